@@ -1,11 +1,17 @@
-"""Training jobs. Their output folders hold ``word_vectors.parquet`` and ``saved_networks.parquet``
-in the form that scoring reads.
+"""Training jobs.
+
+They write ``word_vectors.parquet`` and ``saved_networks.parquet`` in the form that scoring reads,
+so an output folder can be opened with ``Inputs``.
 """
 
 import functools
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.ml.feature import StringIndexerModel, Word2VecModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmood.functions.labels import CATEGORIES, category_of_class, is_training
@@ -21,29 +27,28 @@ from clipmood.sources.models import load_networks, save_network
 from clipmood.sources.scratch import checkpoint
 from clipmood.sources.tables import write_table
 from clipmood.threads import concurrently
-from clipmood.training.networks import STANDARD_LAYERS, Trainer
+from clipmood.training import spark_ml
+from clipmood.training.networks import MAX_PASSES, STANDARD_LAYERS, fit_networks
 from clipmood.training.word_vectors import SkipGram, train_word_vectors
 
 
-def _stored_examples(corpus: DataFrame) -> DataFrame:
-    """What training needs of each row, with a ``row_key`` that tells equal cleaned texts apart."""
-    has_raw_text = "clean_text" in corpus.columns
-    row_key = F.xxhash64("clean_text") if has_raw_text else F.monotonically_increasing_id()
-    return checkpoint(
-        corpus.select(
-            "clean", "category", row_key.alias("row_key"), is_training().alias("is_training")
-        )
-    )
+class Learners(NamedTuple):
+    """The two functions that learn word vectors and networks."""
 
+    word_vectors: Callable[[DataFrame, SkipGram], DataFrame]
+    networks: Callable[..., list[Network]]
 
-def _save_word_vectors(examples: DataFrame, settings: SkipGram, output: str) -> DataFrame:
-    table = train_word_vectors(examples.select("clean", "row_key"), settings)
-    return write_table(table, f"{output}/word_vectors.parquet")
 
+SHARDED = Learners(train_word_vectors, fit_networks)
+SPARK_ML = Learners(spark_ml.train_word_vectors, spark_ml.fit_networks)
 
-def store_word_vectors(corpus: DataFrame, output: str, settings: SkipGram = SkipGram()) -> DataFrame:
+
+def store_word_vectors(
+    corpus: DataFrame, output: str, settings: SkipGram = SkipGram()
+) -> DataFrame:
     """Learn and save a vector for every word of the corpus."""
-    return _save_word_vectors(_stored_examples(corpus), settings, output)
+    texts = checkpoint(_with_row_key(corpus).select("clean", "row_key"))
+    return write_table(train_word_vectors(texts, settings), f"{output}/word_vectors.parquet")
 
 
 def train_models(
@@ -51,7 +56,8 @@ def train_models(
     output: str,
     settings: SkipGram = SkipGram(),
     layer_sets: Sequence[Sequence[int]] = STANDARD_LAYERS,
-    max_passes: int = 1000,
+    max_passes: int = MAX_PASSES,
+    learners: Learners = SHARDED,
 ) -> DataFrame:
     """Learn word vectors and networks from ``clean, category``, and return their test accuracy.
 
@@ -61,42 +67,34 @@ def train_models(
     """
     spark, nulls = corpus.sparkSession, NullReport()
     is_usable = F.col("clean").isNotNull() & F.col("category").isin(*CATEGORIES)
-    examples = _stored_examples(nulls.watch("corpus", corpus).where(is_usable))
-    table, labels = concurrently(
-        spark,
-        lambda: _save_word_vectors(examples, settings, output),
-        lambda: store_label_index(examples, output),
-    )
-    vectors = WordVectors(table)
-
-    def fit() -> tuple[list[Network], int]:
-        with Trainer(examples.where("is_training"), vectors) as trainer:
-            return trainer.fit(layer_sets, max_passes, seed=settings.seed)[0], trainer.n_rows[0]
-
-    dataset = vector_dataset(examples.select("clean", "category"), labels, vectors)
-    dataset = nulls.watch("vector_dataset", dataset)
-    (fitted, n_train), label_rows, _ = concurrently(
-        spark,
-        fit,
-        labels.select("label", "category").collect,
-        lambda: write_table(dataset, f"{output}/vector_dataset.parquet", partition_by="side"),
-    )
-    label_order = [category for _, category in sorted(label_rows)]
-    networks = [network.with_output_order(label_order) for network in fitted]
+    usable = _with_row_key(nulls.watch("corpus", corpus).where(is_usable))
+    rows = checkpoint(usable.select("clean", "category", "row_key", is_training().alias("trains")))
 
-    scored = Scorer(vectors, networks).score_with_each(examples.where("NOT is_training"))
-    n_train_column = F.lit(n_train).cast("bigint").alias("n_train")
-    results = checkpoint(
-        tally(scored, networks).select("model_name", "layers", n_train_column, *held_out_figures())
-    )
-    accuracies = dict(results.select("model_name", "accuracy").collect())
+    def learn_vectors() -> WordVectors:
+        table = learners.word_vectors(rows.select("clean", "row_key"), settings)
+        stored = write_table(table, f"{output}/word_vectors.parquet")
+        return WordVectors(stored, settings.vector_size)
 
-    def save(network: Network) -> None:
-        name = f"{network.name}_ac_{accuracies[network.name]}"
-        save_network(spark, network, f"{output}/saved_networks.parquet/{name}")
+    vectors, labels, n_train = concurrently(
+        spark, learn_vectors, lambda: store_label_index(rows, output), rows.where("trains").count
+    )
 
-    concurrently(spark, *[functools.partial(save, network) for network in networks])
-    files.write_json(spark, f"{output}/accuracies.json", accuracies)
+    def learn_networks() -> list[Network]:
+        training = rows.where("trains")
+        fitted = learners.networks(training, vectors, layer_sets, max_passes, settings.seed)
+        order = [category for _, category in sorted(labels.select("label", "category").collect())]
+        return [network.with_output_order(order) for network in fitted]
+
+    def store_dataset() -> None:
+        dataset = vector_dataset(rows.select("clean", "category"), labels, vectors)
+        path = f"{output}/vector_dataset.parquet"
+        write_table(nulls.watch("vector_dataset", dataset), path, partition_by="side")
+
+    networks, _ = concurrently(spark, learn_networks, store_dataset)
+    tallies = tally(Scorer(vectors, networks).score_with_each(rows.where("NOT trains")), networks)
+    figures = [F.lit(n_train).cast("bigint").alias("n_train"), *held_out_figures()]
+    results = checkpoint(tallies.select("model_name", "layers", *figures))
+    _save_with_accuracy(networks, results, output)
     nulls.save(spark, output)
     return results
 
@@ -106,15 +104,46 @@ def train_and_predict(
     vectors: WordVectors,
     output: str,
     layers: Sequence[int] = STANDARD_LAYERS[0],
-    max_passes: int = 1000,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Fit one network on given word vectors, save it, and score the test rows with it as saved."""
     spark, path = corpus.sparkSession, f"{output}/saved_networks.parquet"
-    rows = checkpoint(corpus.withColumn("is_training", is_training()))
-    with Trainer(rows.where("is_training"), vectors) as trainer:
-        [[network]] = trainer.fit([layers], max_passes)
+    rows = checkpoint(corpus.withColumn("trains", is_training()))
+    [network] = fit_networks(rows.where("trains"), vectors, [layers], max_passes)
     save_network(spark, network, path)
     scorer = Scorer(vectors, load_networks(spark, path))
     predicted = category_of_class(predicted_class()).alias("predicted_category")
-    scored = scorer.score(rows.where("NOT is_training"), network.name)
+    scored = scorer.score(rows.where("NOT trains"), network.name)
     return scored.select(*corpus.columns, predicted, *per_class_columns())
+
+
+def import_spark_ml_models(
+    spark: SparkSession, word2vec: str, classifiers: str, indexer: str, output: str
+) -> None:
+    """Take over saved Spark ML models: word vectors, label indexer, and classifiers by pattern."""
+    table = spark_ml.as_word_vectors(Word2VecModel.load(word2vec))
+    table.write.parquet(f"{output}/word_vectors.parquet")
+    categories = [int(float(label)) for label in StringIndexerModel.load(indexer).labelsArray[0]]
+    for path in files.glob(spark, classifiers):
+        model = MultilayerPerceptronClassificationModel.load(path)
+        target = f"{output}/saved_networks.parquet/{posixpath.basename(path)}"
+        save_network(spark, spark_ml.as_network(model, categories), target)
+
+
+def _with_row_key(corpus: DataFrame) -> DataFrame:
+    """Add a ``row_key`` that tells equal cleaned texts apart, so that copies spread over shards."""
+    if "clean_text" in corpus.columns:
+        return corpus.withColumn("row_key", F.xxhash64("clean_text"))
+    return corpus.withColumn("row_key", F.monotonically_increasing_id())
+
+
+def _save_with_accuracy(networks: Sequence[Network], results: DataFrame, output: str) -> None:
+    spark = results.sparkSession
+    accuracies = dict(results.select("model_name", "accuracy").collect())
+
+    def save(network: Network) -> None:
+        name = f"{network.name}_ac_{accuracies[network.name]}"
+        save_network(spark, network, f"{output}/saved_networks.parquet/{name}")
+
+    concurrently(spark, *[functools.partial(save, network) for network in networks])
+    files.write_json(spark, f"{output}/accuracies.json", accuracies)

@@ -22,11 +22,10 @@ class WordVectors:
     precision. A token without an embedding adds zeros but counts. Null texts give null.
     """
 
-    def __init__(self, table: DataFrame):
-        self.table = table.select("word", "embedding")
-        self._words = WordTable(self.table, tokens)
+    def __init__(self, table: DataFrame, size_if_empty: int = VECTOR_SIZE):
+        self._words = WordTable(table.select("word", "embedding"), tokens)
         first = self._words.first_entry
-        self.size = len(first["embedding"]) if first else VECTOR_SIZE
+        self.size = len(first["embedding"]) if first else size_if_empty
 
     def embed(self, df: DataFrame, **texts: str) -> DataFrame:
         """Add a vector column for each ``new_name="cleaned column"``."""
@@ -87,19 +86,26 @@ def _unknown_tokens(entries: pa.Table, texts: pa.Array) -> pa.Array:
 
 
 def _mean_vectors(entries: pa.Table, size: int, texts: pa.Array) -> np.ndarray:
-    embeddings = to_matrix(entries["embedding"], size)
-    token_lists, rows = _look_up(entries, texts)
-    known = keep_valid(token_lists, rows)
-    offsets, known_rows = known.offsets.to_numpy(), known.values.to_numpy()
+    """One row per text; copies of a text within the batch are worked out once."""
+    coded = texts.dictionary_encode(null_encoding="encode")
+    token_lists, rows = _look_up(entries, coded.dictionary)
+    sums = _sum_rows(to_matrix(entries["embedding"], size), keep_valid(token_lists, rows))
+    sums /= np.maximum(np.diff(token_lists.offsets), 1)[:, None]
+    return sums[coded.indices.to_numpy()]
+
+
+def _sum_rows(matrix: np.ndarray, row_lists: pa.ListArray) -> np.ndarray:
+    """For each list of row numbers, the sum of these rows in double precision."""
+    offsets, rows = row_lists.offsets.to_numpy(), row_lists.values.to_numpy()
     lengths = np.diff(offsets)
-    sums = np.zeros((len(texts), size))
-    # Texts of equal length form a rectangle of rows, which is summed in cache-sized pieces.
+    sums = np.zeros((len(row_lists), matrix.shape[1]))
+    # Lists of equal length form a rectangle, which is summed in cache-sized pieces.
     for length in np.unique(lengths[lengths > 0]):
         members = np.flatnonzero(lengths == length)
         step = max(1, _TOKENS_AT_ONCE // length)
         for group in np.split(members, range(step, len(members), step)):
             for first in range(0, length, _TOKENS_AT_ONCE):
                 places = np.arange(first, min(first + _TOKENS_AT_ONCE, length))
-                rectangle = known_rows[places[:, None] + offsets[group]]
-                sums[group] += embeddings.take(rectangle, axis=0).sum(axis=0, dtype=np.float64)
-    return sums / np.maximum(np.diff(token_lists.offsets), 1)[:, None]
+                rectangle = rows[places[:, None] + offsets[group]]
+                sums[group] += matrix.take(rectangle, axis=0).sum(axis=0, dtype=np.float64)
+    return sums

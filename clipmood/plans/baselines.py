@@ -4,27 +4,18 @@ returns its test rows with their scores.
 
 import math
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipmood.functions.labels import (
-    CATEGORIES,
-    CLASSES,
-    category_of_class,
-    class_of_category,
-    is_training,
-)
+from clipmood.functions.labels import CATEGORIES, CLASSES, category_of_class, is_training
 from clipmood.functions.scores import per_class_columns, predicted_class
 from clipmood.functions.text import token_count, tokens
 from clipmood.operators.embedding import WordVectors
-from clipmood.operators.network import Network
 from clipmood.operators.scoring import Scorer
 from clipmood.plans.corpus import PAIR
 from clipmood.sources.scratch import checkpoint
 from clipmood.threads import concurrently
+from clipmood.training.spark_ml import fit_linear
 
 
 def _split(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,19 +24,9 @@ def _split(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def softmax_regression(corpus: DataFrame, vectors: WordVectors, penalty: float = 5e-4) -> DataFrame:
-    """A linear classifier on text vectors: least log loss plus ``penalty`` times squared weights."""
+    """A linear classifier on the text vectors, with a penalty on its squared weights."""
     training, test = _split(corpus)
-    all_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
-    examples = vectors.embed(training, features="clean").select(
-        array_to_vector(F.col("features")).alias("features"),
-        class_of_category("category").cast("double").alias("label", metadata=all_classes),
-    )
-    learner = LogisticRegression(
-        family="multinomial", regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-12
-    )
-    model = learner.fit(checkpoint(examples))
-    weights = np.append(model.coefficientMatrix.toArray().T, model.interceptVector.toArray())
-    network = Network("linear", (vectors.size, len(CLASSES)), weights)
+    network = fit_linear(training, vectors, penalty)
     return Scorer(vectors, [network]).score(test, network.name).select(*PAIR, *per_class_columns())
 
 

@@ -1,16 +1,11 @@
-"""Networks as rows of a Parquet table, and conversion from models that Spark ML saved."""
-
-from collections.abc import Sequence
+"""Networks as rows of a Parquet table."""
 
 import pyarrow as pa
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel
-from pyspark.ml.feature import Word2VecModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmood.functions.labels import CATEGORIES
-from clipmood.operators.network import Network, network_name
+from clipmood.operators.network import Network
 from clipmood.sources.schemas import TABLES, ddl
 from clipmood.sources.tables import content_path
 
@@ -31,10 +26,13 @@ def load_networks(spark: SparkSession, path: str, model_name: str | None = None)
     networks = networks_of(table)
     if not networks:
         raise ValueError(f"unknown model {model_name!r}" if model_name else f"no model in {path}")
+    if len({network.name for network in networks}) < len(networks):
+        raise ValueError(f"several models in {path} have the same name")
     return networks
 
 
 def networks_of(table: DataFrame) -> list[Network]:
+    """The networks in a table of ``NETWORK_SCHEMA``. Going beyond the bounds is an error."""
     bounded = table.selectExpr(
         "model_name", "layers", "categories", f"if(size(weights) <= {MAX_WEIGHTS}, weights, NULL)"
     )
@@ -60,17 +58,3 @@ def network_row(spark: SparkSession, network: Network) -> DataFrame:
 
 def save_network(spark: SparkSession, network: Network, path: str) -> None:
     network_row(spark, network).write.parquet(path)
-
-
-def network_from_spark_ml(
-    model: MultilayerPerceptronClassificationModel, categories: Sequence[int] = CATEGORIES
-) -> Network:
-    """Convert a fitted classifier whose labels 0, 1 and 2 stand for ``categories``."""
-    layers = tuple(model.getLayers())
-    return Network(network_name(layers), layers, model.weights.toArray(), tuple(categories))
-
-
-def word_vectors_from_spark_ml(model: Word2VecModel) -> DataFrame:
-    """Convert fitted word vectors to a table of ``word, embedding``."""
-    embedding = vector_to_array(F.col("vector"), "float32").alias("embedding")
-    return model.getVectors().select("word", embedding)
