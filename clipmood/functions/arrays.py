@@ -12,8 +12,15 @@ def vector_sum(vector: str, size: int) -> Column:
 
 
 def dot(left: str | Column, right: str | Column) -> Column:
-    products = F.zip_with(left, right, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return _array_sum(F.zip_with(left, right, lambda a, b: a * b))
+
+
+def squared_distance(left: str | Column, right: str | Column) -> Column:
+    return _array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
+
+
+def _array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def is_nonzero(vector: str) -> Column:

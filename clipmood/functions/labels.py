@@ -48,6 +48,10 @@ def category_of_stars(stars: str) -> Column:
     return F.when(rating <= 2, -1).when(rating == 3, 0).otherwise(1)
 
 
+def is_rated(stars: str) -> Column:
+    return F.col(stars).isNotNull() & ~F.isnan(stars)
+
+
 def text_hash(clean: str = "clean") -> Column:
     """A 32-bit number that depends only on the text, and that any tool with MD5 can reproduce."""
     return F.conv(F.substring(F.md5(clean), 1, 8), 16, 10).cast("bigint")

@@ -1,5 +1,6 @@
 """Where a run finds its tables and saved models, and the datasets that most work starts from."""
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +24,16 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **paths: str):
         self.spark = spark
-        self._folder = folder
+        self.folder = folder
         self._paths = paths
 
+    def is_given(self, name: str) -> bool:
+        return name in self._paths or self.folder is not None
+
     def path(self, name: str) -> str:
-        if name in self._paths:
-            return self._paths[name]
-        if self._folder is None:
+        if not self.is_given(name):
             raise ValueError(f"no path was given for the table {name}")
-        return f"{self._folder}/{name}.parquet"
+        return self._paths.get(name, f"{self.folder}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
         """The table. One given by path may be CSV, and gets row numbers if it lacks its id."""
@@ -43,7 +45,13 @@ class Inputs:
         return table
 
     def cleaner(self) -> Cleaner:
-        return Cleaner(self.table("stop_words"), self.table("lemmas"))
+        """Without the two tables, Spark's English stop words are dropped and words stay as is."""
+        if self.is_given("stop_words"):
+            stop_words = self.table("stop_words")
+        else:
+            english = StopWordsRemover.loadDefaultStopWords("english")
+            stop_words = self.spark.createDataFrame(english, "string").toDF("word")
+        return Cleaner(stop_words, self.table("lemmas") if self.is_given("lemmas") else None)
 
     def word_vectors(self) -> WordVectors:
         return WordVectors(self.table("word_vectors"))
@@ -59,7 +67,9 @@ class Inputs:
     def cleaner_and_vectors(self) -> tuple[Cleaner, WordVectors]:
         return concurrently(self.spark, self.cleaner, self.word_vectors)
 
-    def cleaner_and_scorer(self, model_name: str | None = DEFAULT_NETWORK) -> tuple[Cleaner, Scorer]:
+    def cleaner_and_scorer(
+        self, model_name: str | None = DEFAULT_NETWORK
+    ) -> tuple[Cleaner, Scorer]:
         return concurrently(self.spark, self.cleaner, lambda: self.scorer(model_name))
 
     def pooled(self) -> DataFrame:

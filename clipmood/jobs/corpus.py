@@ -12,14 +12,13 @@ from clipmood.operators.profile import NullReport
 from clipmood.plans.corpus import PAIR, build_corpus, keep_usable, label_index, labelled, with_side
 from clipmood.sources import files
 from clipmood.sources.csv import write_csv
+from clipmood.sources.schemas import VECTOR_DATASET, ddl
 from clipmood.sources.scratch import checkpoint
 from clipmood.sources.tables import write_table
 from clipmood.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-_DATASET_SCHEMA = "clean_text string, category int, label int, features array<double>, side string"
-
 
 def store_corpus(pairs: DataFrame, cleaner: Cleaner, output: str) -> DataFrame:
     """Write the CSV folders ``corpus`` and ``clean_corpus`` (no raw texts) and the null counts."""
@@ -31,13 +30,15 @@ def store_corpus(pairs: DataFrame, cleaner: Cleaner, output: str) -> DataFrame:
 
 
 def store_label_index(corpus: DataFrame, output: str) -> DataFrame:
+    """Write ``label_index.parquet``, with which other jobs can turn labels back into classes."""
     return write_table(label_index(corpus), f"{output}/label_index.parquet")
 
 
 def vector_dataset(corpus: DataFrame, labels: DataFrame, vectors: WordVectors) -> DataFrame:
     """The corpus with ``label``, ``side`` and ``features`` in place of ``clean``."""
-    labelled_rows = with_side(corpus).join(F.broadcast(labels.select("category", "label")), "category")
-    return vectors.embed(labelled_rows, features="clean").drop("clean")
+    three_labels = F.broadcast(labels.select("category", "label"))
+    rows = with_side(corpus).join(three_labels, "category")
+    return vectors.embed(rows, features="clean").drop("clean")
 
 
 def store_vector_dataset(corpus: DataFrame, vectors: WordVectors, output: str) -> DataFrame:
@@ -52,14 +53,16 @@ def store_vector_dataset(corpus: DataFrame, vectors: WordVectors, output: str) -
 
     if existing := files.finished_attempt(spark, output):
         log.warning("a complete table exists at %s and is left as it is", existing)
-    return spark.read.schema(_DATASET_SCHEMA).parquet(files.write_once(spark, output, write))
+    reader = spark.read.schema(f"clean_text string, {ddl(VECTOR_DATASET)}")
+    return reader.parquet(files.write_once(spark, output, write))
 
 
 def export_vectors(dataset: DataFrame, output: str) -> DataFrame:
     """Write features and labels as CSV, and return control figures taken from the files."""
     exported = write_csv(dataset.select("features", "label"), output)
     # The outer form adds no filter on the array, which would parse every vector again.
-    components = exported.select("label", F.posexplode_outer("features").alias("dimension", "value"))
+    component = F.posexplode_outer("features").alias("dimension", "value")
+    components = exported.select("label", component)
     return components.groupBy("label", "dimension").agg(
         F.count("*").alias("n_rows"),
         F.min("value").alias("min_value"),

@@ -20,6 +20,9 @@ from clipmood.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# A run with more files than this many waves can hold makes its waves larger.
+MAX_WAVES_PER_RUN = 256
+
 
 def _listed_names(listed: DataFrame) -> DataFrame:
     named = listed.dropna(subset=["file_name"])
@@ -56,9 +59,11 @@ class DescriptionStore:
     def results(self) -> DataFrame:
         return self._table.read().drop("version")
 
-    def problems(self) -> DataFrame:
-        """The missing and the failed files."""
-        return self.results().where(F.col("status") != "ok").drop("summary", "object_text")
+    def write_problems(self, output: str) -> None:
+        """List the files without a description as the CSV folders ``missing`` and ``failed``."""
+        for status in ("missing", "failed"):
+            rows = self.results().where(F.col("status") == status)
+            write_csv(rows.select("file_name", "n_listed", "error"), f"{output}/{status}")
 
     def describe_new(
         self,
@@ -74,15 +79,16 @@ class DescriptionStore:
         the run early, for example to stay within a budget.
         """
         pending = checkpoint(_listed_names(listed).join(self.results(), "file_name", "anti"))
-        n_waves = math.ceil(pending.count() / files_per_wave)
+        n_waves = min(math.ceil(pending.count() / files_per_wave), MAX_WAVES_PER_RUN)
         n_now = n_waves if max_waves is None else min(n_waves, max_waves)
         if n_now == 0:
             return 0
         # Row numbers of stored rows are stable, and give waves of nearly equal size.
         names = pending.withColumn("wave", F.monotonically_increasing_id() % n_waves)
-        files = select_files(names.where(F.col("wave") < n_now), videos)
+        names = names.where(F.col("wave") < n_now)
+        files = select_files(names, videos)
         if n_now > 1:
-            files = store_partitioned(files, "wave")
+            names, files = store_partitioned(names, "wave"), store_partitioned(files, "wave")
         for wave in range(n_now):
             in_wave = F.col("wave") == wave
             results = describe_files(files.where(in_wave), describing, _folder_of(videos))

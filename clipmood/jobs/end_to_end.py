@@ -48,7 +48,7 @@ def run(inputs: Inputs, output: str) -> DataFrame:
     trained = Inputs(spark, models)
 
     def evaluate(path: str) -> None:
-        evaluate_dataset(read(f"{models}/vector_dataset.parquet"), trained.networks(), path)
+        evaluate_dataset(spark, f"{models}/vector_dataset.parquet", trained.networks(), path)
 
     def predict(path: str) -> None:
         results = read(f"{models}/results.parquet")

@@ -10,7 +10,9 @@ from clipmood.operators.network import Network
 from clipmood.operators.scoring import score_features
 from clipmood.plans.evaluation import full_report, ranking, tally
 from clipmood.sources import files
+from clipmood.sources.schemas import VECTOR_DATASET, ddl
 from clipmood.sources.scratch import checkpoint
+from clipmood.sources.tables import content_path
 
 
 def write_reports(scored: DataFrame, networks: Sequence[Network], output: str) -> DataFrame:
@@ -22,9 +24,12 @@ def write_reports(scored: DataFrame, networks: Sequence[Network], output: str) -
     return reports
 
 
-def evaluate_dataset(dataset: DataFrame, networks: Sequence[Network], output: str) -> DataFrame:
+def evaluate_dataset(
+    spark: SparkSession, dataset: str, networks: Sequence[Network], output: str
+) -> DataFrame:
     """Write the reports from a stored vector table, whose ``side`` marks the rows training left."""
-    test_rows = dataset.where(F.col("side") == "test").select("category", "features")
+    rows = spark.read.schema(ddl(VECTOR_DATASET)).parquet(content_path(spark, dataset))
+    test_rows = rows.where(F.col("side") == "test").select("category", "features")
     return write_reports(score_features(test_rows, networks), networks, output)
 
 

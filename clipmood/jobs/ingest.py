@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmood.functions.labels import CATEGORIES
 from clipmood.operators.profile import NullReport
 from clipmood.sources import files
 from clipmood.sources.csv import infer_csv
@@ -17,10 +16,11 @@ log = logging.getLogger(__name__)
 
 POST_HEADER = "clean_text,category"
 
-_CATEGORY_SPELLINGS = [f"{category}{ending}" for category in CATEGORIES for ending in ("", ".0")]
-# Possessive quantifiers never backtrack, so a line of any length is matched in linear time.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_TWO_FIELDS = rf"\A{_FIELD},{_FIELD}\z"
+# Spark's CSV parser would repair stray quotes silently, so lines are checked against patterns.
+# Possessive quantifiers never backtrack, and a line of any length is matched in linear time.
+_FILLED_FIELD = r'(?:"(?:[^"]++|"")++"|[^",]++)'
+_FIELD = rf'(?:{_FILLED_FIELD}|""|)'
+_CATEGORY_FIELD = r'("?)(?:-1|0|1)(?:\.0)?\1'
 
 
 class IngestedPosts(NamedTuple):
@@ -39,55 +39,44 @@ def ingest_csv(spark: SparkSession, export: str, output: str) -> DataFrame:
     return table
 
 
-def parse_post_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status`` to each ``raw_line`` but the header, and the two fields where it is 'ok'.
+def ingest_post_lines(lines: DataFrame, output: str) -> IngestedPosts:
+    """Store the valid posts, the quarantined lines, and the counts per file and status.
 
-    The status is the first that applies of 'malformed' (not exactly two proper fields), 'missing'
-    (an empty field) and 'bad_category'. Spark's CSV parser would repair stray quotes silently.
+    Each ``raw_line`` but the header must be a text and a category. Otherwise the ``reason`` is the
+    first that applies of 'malformed' (not exactly two proper fields), 'missing' (an empty field)
+    and 'bad_category'.
     """
-
-    def field(number: int) -> Column:
-        return F.regexp_extract("raw_line", _TWO_FIELDS, number)
-
-    def unquoted(name: str) -> Column:
-        inner = F.replace(F.substr(name, F.lit(2), F.length(name) - 2), F.lit('""'), F.lit('"'))
-        return F.when(F.col(name).startswith('"'), inner).otherwise(F.col(name))
-
-    text, category = F.col("clean_text"), F.col("category")
-    status = (
-        F.when(~F.col("raw_line").rlike(_TWO_FIELDS), "malformed")
-        .when((text == "") | (category == ""), "missing")
-        .when(~category.isin(_CATEGORY_SPELLINGS), "bad_category")
-        .otherwise("ok")
+    records = lines.where(F.col("raw_line") != POST_HEADER)
+    is_valid = _has_fields(_FILLED_FIELD, _CATEGORY_FIELD)
+    reason = (
+        F.when(~_has_fields(_FIELD, _FIELD), "malformed")
+        .when(~_has_fields(_FILLED_FIELD, _FILLED_FIELD), "missing")
+        .otherwise("bad_category")
+    )
+    others = records.where(~is_valid).withColumn("reason", reason)
+    valid, quarantine = concurrently(
+        lines.sparkSession,
+        lambda: write_table(_typed_posts(records.where(is_valid)), f"{output}/posts.parquet"),
+        lambda: write_table(others, f"{output}/quarantine.parquet"),
     )
-    is_ok = F.col("status") == "ok"
-    return (
-        lines.where(F.col("raw_line") != POST_HEADER)
-        .withColumns({"clean_text": field(1), "category": field(2)})
-        .withColumns({name: unquoted(name) for name in ("clean_text", "category")})
-        .withColumn("status", status)
-        .withColumns(
-            {
-                "clean_text": F.when(is_ok, text),
-                "category": F.when(is_ok, category).cast("double").cast("int"),
-            }
-        )
+    statuses = valid.select("file_name", F.lit("ok").alias("status")).union(
+        quarantine.select("file_name", "reason")
     )
+    counts = statuses.groupBy("file_name", "status").agg(F.count("*").alias("n_lines"))
+    return IngestedPosts(valid, quarantine, write_table(counts, f"{output}/counts.parquet"))
 
 
-def ingest_post_lines(lines: DataFrame, output: str) -> IngestedPosts:
-    """Store the valid posts, the quarantined lines, and the counts per file and status."""
-    parsed, is_ok = parse_post_lines(lines), F.col("status") == "ok"
-    posts = parsed.where(is_ok).select("line_id", "file_name", "clean_text", "category")
-    others = parsed.where(~is_ok).select(
-        "line_id", "file_name", "raw_line", F.col("status").alias("reason")
-    )
-    counts = parsed.groupBy("file_name", "status").agg(F.count("*").alias("n_lines"))
-    return IngestedPosts(
-        *concurrently(
-            lines.sparkSession,
-            lambda: write_table(posts, f"{output}/posts.parquet"),
-            lambda: write_table(others, f"{output}/quarantine.parquet"),
-            lambda: write_table(counts, f"{output}/counts.parquet"),
-        )
-    )
+def _has_fields(first: str, second: str) -> Column:
+    return F.col("raw_line").rlike(rf"\A{first},{second}\z")
+
+
+def _typed_posts(valid_lines: DataFrame) -> DataFrame:
+    # A valid category holds no comma, so the last comma separates the two fields.
+    second = F.substring_index("raw_line", ",", -1)
+    first = F.left("raw_line", F.length("raw_line") - F.length(second) - 1)
+    unquoted = F.replace(F.substr(first, F.lit(2), F.length(first) - 2), F.lit('""'), F.lit('"'))
+    fields = {
+        "clean_text": F.when(F.col("raw_line").startswith('"'), unquoted).otherwise(first),
+        "category": F.btrim(second, F.lit('"')).cast("double").cast("int"),
+    }
+    return valid_lines.withColumns(fields).drop("raw_line")

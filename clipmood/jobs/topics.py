@@ -14,8 +14,9 @@ def store_topics(
     described: DataFrame, cleaner: Cleaner, scorer: Scorer, output: str, count: int = 20
 ) -> DataFrame:
     """Write each description's cluster and sentiment, and the cluster means beside them."""
-    scored = score_videos(described, cleaner, scorer).select("result_id", "object_clean", "sentiment")
-    members, clusters = topic_clusters(scored, scorer.vectors, count)
+    scored = score_videos(described, cleaner, scorer)
+    rows = scored.select("result_id", "object_clean", "sentiment")
+    members, clusters = topic_clusters(rows, scorer.vectors, count)
     members = members.select("result_id", "cluster_id", "squared_distance", "sentiment")
     stored, _ = concurrently(
         described.sparkSession,

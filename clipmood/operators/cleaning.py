@@ -32,9 +32,11 @@ class Cleaner:
     residue tokens are dropped last. The cleaned text is what is left, joined by single spaces.
     """
 
-    def __init__(self, stop_words: DataFrame, lemmas: DataFrame):
+    def __init__(self, stop_words: DataFrame, lemmas: DataFrame | None = None):
         entries = stop_words.select("word", F.lit(None).cast("string").alias("lemma"))
-        self._lexicon = WordTable(entries.union(lemmas.select("word", "lemma").dropna()), words)
+        if lemmas is not None:
+            entries = entries.union(lemmas.select("word", "lemma").dropna())
+        self._lexicon = WordTable(entries, words)
 
     def clean(self, df: DataFrame, *, min_tokens: int = MIN_TOKENS, **texts: str) -> DataFrame:
         """Add a cleaned column for each ``new_name="raw column"``, null if too little is left."""

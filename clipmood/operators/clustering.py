@@ -1,28 +1,48 @@
 """K-means over a column of arrays."""
 
-import numpy as np
-import pyarrow as pa
+from typing import NamedTuple
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipmood.functions.arrays import to_matrix
-
-
-def cluster_centres(
-    df: DataFrame, vector: str, count: int, max_iterations: int = 20, seed: int = 777
-) -> np.ndarray:
-    """At most ``count`` centres, one per row of the result. The table must not be empty."""
-    points = df.select(array_to_vector(F.col(vector)).alias("features"))
-    return np.stack(KMeans(k=count, maxIter=max_iterations, seed=seed).fit(points).clusterCenters())
-
-
-def nearest_centre(vector: str, centres: np.ndarray) -> Column:
-    """The number of the centre at the least Euclidean distance."""
-
-    def assign(vectors: pa.Array) -> pa.Array:
-        distances = (centres**2).sum(axis=1) - 2 * to_matrix(vectors) @ centres.T
-        return pa.array(distances.argmin(axis=1), pa.int32())
-
-    return F.arrow_udf(assign, "int").asNondeterministic()(vector)
+from clipmood.functions.arrays import squared_distance
+from clipmood.sources.scratch import checkpoint
+
+
+class Clustering(NamedTuple):
+    """The input rows with ``cluster_id`` and ``squared_distance``, and one row per cluster."""
+
+    members: DataFrame
+    clusters: DataFrame
+
+
+def k_means(
+    df: DataFrame, point: str, count: int, max_iterations: int = 20, seed: int = 777
+) -> Clustering:
+    """Divide the rows into at most ``count`` clusters, each given as ``cluster_id, n_rows, mean``.
+
+    The last assignment moves some points, so means and distances come from the final clusters.
+    """
+    points = checkpoint(df.withColumn(point, array_to_vector(F.col(point))))
+    if points.isEmpty():
+        assigned = points.withColumn("cluster_id", F.lit(0))
+    else:
+        learner = KMeans(
+            featuresCol=point,
+            predictionCol="cluster_id",
+            k=count,
+            maxIter=max_iterations,
+            seed=seed,
+        )
+        assigned = learner.fit(points).transform(points)
+    mean = vector_to_array(Summarizer.mean(F.col(point))).alias("mean")
+    clusters = checkpoint(assigned.groupBy("cluster_id").agg(F.count("*").alias("n_rows"), mean))
+    members = (
+        assigned.withColumn(point, vector_to_array(F.col(point)))
+        .join(F.broadcast(clusters.drop("n_rows")), "cluster_id")
+        .withColumn("squared_distance", squared_distance(point, "mean"))
+    )
+    return Clustering(members.drop(point, "mean"), clusters)

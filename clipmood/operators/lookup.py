@@ -28,7 +28,7 @@ class TooLargeForStream(ValueError):
 
 
 class WordTable:
-    """A table with a ``word`` column, ready for lookups.
+    """A stored table with a ``word`` column, ready for lookups.
 
     A table within the broadcast bounds is sent to every executor, and lookups shuffle nothing.
     A larger one stays distributed: texts are cut into blocks, and each block is joined with only
@@ -41,6 +41,7 @@ class WordTable:
         self._words_of = words_of
         spark = entries.sparkSession
         max_words = int(spark.conf.get(MAX_BROADCAST_WORDS_SETTING, str(MAX_BROADCAST_WORDS)))
+        # Reading stops one row past the bound, so the check costs the same for any larger table.
         head = entries.coalesce(1).limit(max_words + 1).toArrow()
         fits = head.num_rows <= max_words and head.nbytes <= MAX_BROADCAST_BYTES
         self._shared = spark.sparkContext.broadcast(head.combine_chunks()) if fits else None

@@ -7,11 +7,12 @@ table of pairs ever exists and neither side is broadcast.
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipmood.functions.arrays import to_lists, to_matrix, unit_rows
-from clipmood.operators.clustering import cluster_centres
 from clipmood.operators.ranking import top_per_group
 from clipmood.sources.scratch import checkpoint
 from clipmood.threads import concurrently
@@ -45,9 +46,7 @@ def nearest(
     if recall >= 1 or n_cells < 2 or n_queries * n_candidates <= MAX_EXHAUSTIVE_COMPARISONS:
         return _search_everywhere(queries, n_queries, candidates, n_candidates, count)
 
-    share = min(1.0, n_cells * _TRAINING_ROWS_PER_CELL / n_candidates)
-    training = candidates.sample(fraction=share, seed=seed)
-    centres = unit_rows(cluster_centres(training, "vector", n_cells, max_iterations=8, seed=seed))
+    centres = _cell_centres(candidates, n_candidates, n_cells, seed)
     filed = checkpoint(candidates.withColumn("cell", _closest_cells(centres, 1)[0]))
     n_visits = _visits_for_recall(queries, filed, n_candidates, centres, count, recall)
     routed = checkpoint(queries.withColumn("cell", _closest_cells(centres, n_visits)))
@@ -65,11 +64,19 @@ def _stored(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def _cell_centres(candidates: DataFrame, n_candidates: int, n_cells: int, seed: int) -> np.ndarray:
+    """A sample only places the centres; every candidate is then filed under one of them."""
+    share = min(1.0, n_cells * _TRAINING_ROWS_PER_CELL / n_candidates)
+    points = candidates.sample(fraction=share, seed=seed)
+    k_means = KMeans(k=n_cells, initMode="random", maxIter=6, seed=seed)
+    model = k_means.fit(points.select(array_to_vector(F.col("vector")).alias("features")))
+    return unit_rows(np.stack(model.clusterCenters()))
+
+
 def _closest_cells(centres: np.ndarray, count: int) -> Column:
     def closest(vectors: pa.Array) -> pa.Array:
-        blocks = _blocks(to_matrix(vectors))
-        order = [np.argsort(-block @ centres.T)[:, :count].astype(np.int32) for block in blocks]
-        return to_lists(np.concatenate(order))
+        cells = [_largest(block @ centres.T, count)[0] for block in _blocks(to_matrix(vectors))]
+        return to_lists(np.concatenate(cells).astype(np.int32).reshape(-1, count))
 
     return F.arrow_udf(closest, "array<int>")("vector")
 
@@ -107,6 +114,7 @@ def _search_everywhere(
 
 
 def _search_cells(visits: DataFrame, filed: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    # There is one row of sizes per cell, so at most ``MAX_CELLS``.
     sizes = F.broadcast(sizes)
     return _search_tiles(visits.join(sizes, "cell"), filed.join(sizes, "cell"), count)
 

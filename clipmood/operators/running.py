@@ -99,35 +99,3 @@ def describe(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
         *[exact_quantile(percent / 100).alias(f"p{percent}") for percent in (25, 50, 75)],
         F.max("value").alias("max_value"),
     )
-
-
-def rank_sum_test(df: DataFrame, groups: Sequence[str], value: Column, inside: Column) -> DataFrame:
-    """Compare all rows inside a subset with all outside it, without forming the pairs.
-
-    Gives ``n_inside``, ``n_outside``, ``win_share`` (the share of pairs in which the inside row is
-    greater, ties counting half; also known as the area under the ROC curve) and ``z_score`` (the
-    Mann-Whitney statistic with the correction for ties). Both are null where undefined.
-    """
-    counts = df.groupBy(*groups, value.alias("value")).agg(
-        F.count_if(inside).alias("inside"), F.count_if(~inside).alias("outside")
-    )
-    cumulative = with_running_totals(counts, groups, ["value"], ["outside"])
-    tied = (F.col("inside") + F.col("outside")).cast("double")
-    sums = cumulative.groupBy(*groups).agg(
-        F.sum("inside").alias("n_inside"),
-        F.sum("outside").alias("n_outside"),
-        F.sum(F.col("inside") * (F.col("running_outside") - F.col("outside") / 2)).alias("wins"),
-        F.sum(tied * tied * tied - tied).alias("ties"),
-        F.count("*").alias("n_values"),
-    )
-    pairs = F.col("n_inside").cast("double") * F.col("n_outside")
-    size = (F.col("n_inside") + F.col("n_outside")).cast("double")
-    variance = pairs / 12 * (size + 1 - F.try_divide("ties", size * (size - 1)))
-    z_score = F.try_divide(F.col("wins") - pairs / 2, F.sqrt(variance))
-    return sums.select(
-        *groups,
-        "n_inside",
-        "n_outside",
-        F.try_divide("wins", pairs).alias("win_share"),
-        F.when(F.col("n_values") > 1, z_score).alias("z_score"),
-    )

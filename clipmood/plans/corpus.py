@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clipmood.functions.labels import (
     CATEGORIES,
     category_of_stars,
+    is_rated,
     is_training,
     sentiment_of_category,
 )
@@ -68,7 +69,7 @@ def clean_reviews(reviews: DataFrame, cleaner: Cleaner) -> DataFrame:
     return counted.withColumns(
         {
             "category": category_of_stars("stars"),
-            "rated": F.col("stars").isNotNull() & ~F.isnan("stars"),
+            "rated": is_rated("stars"),
             "clean": F.when(F.col("n_tokens") >= MIN_TOKENS, F.col("clean")),
         }
     )

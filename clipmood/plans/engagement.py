@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from clipmood.functions.labels import sentiment_of_class
 from clipmood.functions.scores import net_score
+from clipmood.operators.rank_sum import rank_sum_test
 from clipmood.operators.reshape import unfold
-from clipmood.operators.running import describe, mean_rank, rank_sum_test, with_running_totals
+from clipmood.operators.running import describe, mean_rank, with_running_totals
 from clipmood.sources.schemas import COUNTERS
 from clipmood.sources.scratch import checkpoint
 

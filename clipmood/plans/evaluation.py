@@ -14,20 +14,14 @@ from pyspark.sql import functions as F
 
 from clipmood.functions import metrics
 from clipmood.functions.arrays import to_lists, to_matrix
-from clipmood.functions.labels import (
-    CLASSES,
-    SENTIMENTS,
-    class_of_category,
-    recode,
-    sentiment_of_class,
-)
+from clipmood.functions.labels import CLASSES, SENTIMENTS, class_of_category, sentiment_of_class
 from clipmood.functions.metrics import CELLS
 from clipmood.functions.scores import confidence, log_loss, predicted_class
 from clipmood.functions.text import token_count
 from clipmood.operators.network import Network
+from clipmood.operators.rank_sum import rank_sum_test
 from clipmood.operators.ranking import top_per_group
 from clipmood.operators.reshape import unfold
-from clipmood.operators.running import rank_sum_test
 
 
 def with_outcome(scored: DataFrame) -> DataFrame:

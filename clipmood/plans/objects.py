@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipmood.functions.arrays import is_nonzero, to_unit_length, vector_sum
+from clipmood.functions.arrays import is_nonzero, to_unit_length
 from clipmood.functions.labels import SENTIMENTS, sentiment_counts
-from clipmood.operators.clustering import cluster_centres, nearest_centre
+from clipmood.operators.clustering import Clustering, k_means
 from clipmood.operators.embedding import WordVectors
 from clipmood.operators.lookup import keep_listed_words
 from clipmood.operators.neighbours import nearest
@@ -76,8 +76,9 @@ def nearest_words(videos: DataFrame, word_vectors: DataFrame, count: int = 10) -
     """For each object word with a non-zero vector, exactly the closest other words by cosine."""
     words = word_vectors.where(is_nonzero("embedding"))
     direction = to_unit_length("embedding").alias("vector")
+    seen = words.join(word_counts(videos), "word", "semi")
     matches = nearest(
-        words.join(word_counts(videos), "word", "semi").select(F.col("word").alias("query"), direction),
+        seen.select(F.col("word").alias("query"), direction),
         words.select(F.col("word").alias("candidate"), direction),
         count + 1,
     )
@@ -88,28 +89,18 @@ def nearest_words(videos: DataFrame, word_vectors: DataFrame, count: int = 10) -
     )
 
 
-def topic_clusters(
-    videos: DataFrame, vectors: WordVectors, count: int = 20
-) -> tuple[DataFrame, DataFrame]:
-    """Cluster the rows by the direction of their ``object_clean`` vector; zero vectors drop out.
-
-    Returns the rows with ``cluster_id`` and the ``squared_distance`` to their cluster's mean, and
-    the clusters as ``cluster_id, n_rows, mean``.
-    """
+def topic_clusters(videos: DataFrame, vectors: WordVectors, count: int = 20) -> Clustering:
+    """Cluster the rows by the direction of their ``object_clean`` vector; zero vectors drop out."""
     embedded = vectors.embed_directions(videos, point="object_clean").drop("object_clean")
-    points = checkpoint(embedded.where(is_nonzero("point")))
-    if points.isEmpty():
-        cluster_id = F.lit(0)
-    else:
-        cluster_id = nearest_centre("point", cluster_centres(points, "point", count))
-    assigned = points.withColumn("cluster_id", cluster_id)
-    # The last assignment moves some points, so the means are taken again from the final clusters.
-    sums = assigned.groupBy("cluster_id").agg(
-        F.count("*").alias("n_rows"), vector_sum("point", vectors.size).alias("mean")
-    )
-    clusters = checkpoint(sums.withColumn("mean", F.transform("mean", lambda x: x / F.col("n_rows"))))
-    squares = F.zip_with("point", "mean", lambda x, y: (x - y) * (x - y))
-    members = assigned.join(F.broadcast(clusters), "cluster_id").withColumn(
-        "squared_distance", F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    )
-    return members.drop("point", "mean", "n_rows"), clusters
+    return k_means(embedded.where(is_nonzero("point")), "point", count)
+
+
+def topic_profiles(members: DataFrame, n_words: int = 10) -> DataFrame:
+    """Each cluster's sentiment mix, and as its name the object words that most of its rows hold."""
+    rows = checkpoint(members.select("cluster_id", "sentiment", "object_words"))
+    counts = one_row_per_word(rows).groupBy("cluster_id", "word").count()
+    commonest = top_per_group(counts, ["cluster_id"], [F.desc("count"), "word"], n_words)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    names = commonest.groupBy("cluster_id").agg(in_order.alias("top_words"))
+    mixes = rows.groupBy("cluster_id").agg(F.count("*").alias("n_rows"), *sentiment_counts())
+    return mixes.join(names, "cluster_id", "left")

@@ -61,6 +61,27 @@ def pair_up(humans: DataFrame, described: DataFrame, cleaner: Cleaner) -> DataFr
     return salted_join(*sides, ADDRESS, "left").select("summary_id", "result_id", *_TEXTS)
 
 
+def unmatched_addresses(humans: DataFrame, described: DataFrame) -> DataFrame:
+    """The addresses under which human summaries find no description, and what was likely meant.
+
+    ``likely_url`` is the first described address that is equal apart from case, surrounding spaces
+    and a query string or fragment. It is null if there is none.
+    """
+    mentions = humans.select(ADDRESS, F.lit(True).alias("is_human")).union(
+        described.select(ADDRESS, F.lit(False))
+    )
+    page = F.lower(F.trim(F.regexp_extract(ADDRESS, "^[^?#]*", 0)))
+    addresses = checkpoint(
+        mentions.groupBy(ADDRESS)
+        .agg(F.count("*").alias("n_summaries"), F.every("is_human").alias("is_unmatched"))
+        .withColumn("page", page)
+    )
+    known = addresses.where("NOT is_unmatched")
+    likely = known.groupBy("page").agg(F.min(ADDRESS).alias("likely_url"))
+    unmatched = addresses.where("is_unmatched").join(likely, "page", "left")
+    return unmatched.select(ADDRESS, "n_summaries", "likely_url")
+
+
 def with_similarity(pairs: DataFrame, vectors: WordVectors) -> DataFrame:
     return vectors.with_similarity(pairs, *_TEXTS)
 

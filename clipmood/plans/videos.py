@@ -45,6 +45,29 @@ def clean_videos(described: DataFrame, cleaner: Cleaner) -> DataFrame:
     return cleaned.dropna(subset=list(NEEDED_FOR_SCORING)).withColumn("object_words", object_words)
 
 
+def rejection_reasons(described: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """For each defect that keeps a row from being scored, the rows that have it.
+
+    ``n_only`` counts the rows without any other defect, which curing this one would win back.
+    """
+    defects = {f"no_{name}": F.isnull(name) for name in (*COUNTERS, "summary", "object_text")}
+    defects["short_summary"] = F.isnotnull("summary") & F.isnull("clean")
+    defects["short_object_text"] = F.isnotnull("object_text") & F.isnull("object_clean")
+    n_defects = sum(F.col(name).cast("int") for name in defects)
+    flagged = clean_descriptions(described, cleaner).withColumns(defects)
+    return flagged.withColumn("is_single", n_defects == 1).agg(
+        unfold(
+            {
+                "reason": name,
+                "n_rows": F.count_if(name),
+                "n_only": F.count_if(F.col(name) & F.col("is_single")),
+                "share": F.try_divide(F.count_if(name), F.count("*")),
+            }
+            for name in defects
+        )
+    )
+
+
 def with_prediction(scored: DataFrame) -> DataFrame:
     """Add ``prediction`` and ``sentiment`` from ``probabilities``."""
     predicted = scored.withColumn("prediction", predicted_class())
@@ -154,16 +177,26 @@ def ensemble_scores(cleaned: DataFrame, scorer: Scorer) -> DataFrame:
 def summary_versus_object(cleaned: DataFrame, scorer: Scorer) -> DataFrame:
     """How often each sentiment of the summary meets each sentiment of the object text."""
     scored = scorer.score(cleaned, of_summary="clean", of_object="object_clean")
-    classes = scored.select(
-        *[predicted_class(name).alias(name) for name in ("of_summary", "of_object")]
+    classes = scored.select(predicted_class("of_summary"), predicted_class("of_object"))
+    return _cross_tabulate(classes, "summary_sentiment", "object_sentiment", "n_rows")
+
+
+def rescrape_changes(scored: DataFrame) -> DataFrame:
+    """The videos scored more than once, by the sentiments of their first and latest scrape."""
+    scrape = F.struct("scraped_at", "result_id", "prediction")
+    videos = scored.groupBy("video_id").agg(
+        F.min(scrape).alias("first"), F.max(scrape).alias("latest"), F.count("*").alias("n_scrapes")
     )
-    return classes.agg(metrics.confusion_counts("of_summary", "of_object")).select(
+    classes = videos.where(F.col("n_scrapes") > 1).select("first.prediction", "latest.prediction")
+    return _cross_tabulate(classes, "first_sentiment", "latest_sentiment", "n_videos")
+
+
+def _cross_tabulate(classes: DataFrame, down: str, across: str, count: str) -> DataFrame:
+    """Nine rows with the given column names, from a table of two class numbers."""
+    matrix = classes.toDF("down", "across").agg(metrics.confusion_counts("down", "across"))
+    return matrix.select(
         unfold(
-            {
-                "summary_sentiment": SENTIMENTS[a],
-                "object_sentiment": SENTIMENTS[b],
-                "n_rows": metrics.n_in([(a, b)]),
-            }
+            {down: SENTIMENTS[a], across: SENTIMENTS[b], count: metrics.n_in([(a, b)])}
             for a, b in metrics.CELLS
         )
     )

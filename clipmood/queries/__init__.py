@@ -4,3 +4,21 @@ Where plain SQL can state a result, the DuckDB statement stands beside the query
 named ``<QUERY>_SQL``, and the tests compare the two. Queries that run a storing job write into a
 new folder of the shared scratch space.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name: the public functions of this package's modules."""
+    queries = {}
+    for found in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(found.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                queries[name] = function
+    return queries

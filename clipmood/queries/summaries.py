@@ -38,6 +38,23 @@ SELECT count(*) AS n_pairs, count(similarity) AS n_scored, avg(similarity) AS me
 FROM ({SUMMARY_SIMILARITY_SQL})"""
 
 
+def unmatched_summary_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses whose human summaries meet no video, each with the one likely meant."""
+    return summaries.unmatched_addresses(*_both_sides(Inputs(spark, data_dir)))
+
+
+_PAGE = "lower(trim(split_part(split_part(web_video_url, '?', 1), '#', 1), ' '))"
+
+UNMATCHED_SUMMARY_ADDRESSES_SQL = f"""
+SELECT web_video_url, count(DISTINCT summary_id) AS n_summaries, min(known) AS likely_url
+FROM (
+    FROM human_summaries h ANTI JOIN described_videos d
+        ON h.web_video_url IS NOT DISTINCT FROM d.web_video_url
+)
+LEFT JOIN (SELECT web_video_url AS known, {_PAGE} AS page FROM described_videos) ON page = {_PAGE}
+GROUP BY web_video_url"""
+
+
 def summary_word_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which share of a human summary's words the machine summary has too, and the reverse."""
     inputs = Inputs(spark, data_dir)

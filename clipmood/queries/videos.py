@@ -31,6 +31,31 @@ SELECT result_id, video_id, play_count, comment_count, digg_count, share_count,
 FROM videos"""
 
 
+def video_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why descriptions are lost before scoring, and which repair would win back the most."""
+    inputs = Inputs(spark, data_dir)
+    return videos.rejection_reasons(inputs.table("described_videos"), inputs.cleaner())
+
+
+VIDEO_REJECTION_REASONS_SQL = f"""{WITH_VIDEOS},
+checked AS (
+    SELECT [play_count IS NULL, comment_count IS NULL, digg_count IS NULL, share_count IS NULL,
+            summary IS NULL, object_text IS NULL, summary IS NOT NULL AND s.clean IS NULL,
+            object_text IS NOT NULL AND o.clean IS NULL] AS defects
+    FROM shortened LEFT JOIN cleaned s ON s.raw = summary LEFT JOIN cleaned o ON o.raw = object_text
+)
+SELECT reason, count(*) FILTER (applies) AS n_rows,
+       count(*) FILTER (applies AND list_sum(defects::INT[]) = 1) AS n_only,
+       n_rows / count(*) AS share
+FROM (
+    SELECT defects, unnest(defects) AS applies,
+           unnest(['no_play_count', 'no_comment_count', 'no_digg_count', 'no_share_count',
+                   'no_summary', 'no_object_text', 'short_summary', 'short_object_text']) AS reason
+    FROM checked
+)
+GROUP BY reason"""
+
+
 def score_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sentiment of every cleaned description, from the default network."""
     inputs = Inputs(spark, data_dir)
@@ -121,6 +146,24 @@ FROM weeks now LEFT JOIN weeks earlier
     ON earlier.week_start = now.week_start - 7 AND earlier.class_name = now.class_name"""
 
 
+def rescrape_sentiment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a video described again keeps its sentiment, as a measure of stability."""
+    return videos.rescrape_changes(Inputs(spark, data_dir).scored_videos())
+
+
+RESCRAPE_SENTIMENT_CHANGES_SQL = f"""{WITH_SCORED_VIDEOS},
+earliest AS (
+    SELECT video_id, first(prediction ORDER BY scraped_at NULLS FIRST, result_id) AS at_first
+    FROM scored GROUP BY video_id HAVING count(*) > 1
+)
+SELECT a.class_name AS first_sentiment, b.class_name AS latest_sentiment,
+       count(video_id) AS n_videos
+FROM classes a CROSS JOIN classes b
+LEFT JOIN (FROM earliest JOIN latest USING (video_id))
+    ON at_first = a.number AND prediction = b.number
+GROUP BY 1, 2"""
+
+
 def ensemble_video_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every description scored by all regular networks together, and whether they agree."""
     inputs = Inputs(spark, data_dir)

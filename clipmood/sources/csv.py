@@ -11,6 +11,8 @@ from clipmood.sources.schemas import Columns
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # The default is the NUL character, which would then be lost from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -44,17 +44,10 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_text(spark, path, json.dumps(document, indent=2) + "\n")
 
 
-def finished_attempts(spark: SparkSession, pattern: str) -> dict[str, str]:
-    """For each matching folder that ``write_once`` completed, the place of its content."""
-    attempts: dict[str, str] = {}
-    for marker in glob(spark, f"{pattern}/attempt-*/{FINISHED_MARKER}"):
-        attempt = posixpath.dirname(marker)
-        attempts.setdefault(posixpath.dirname(attempt), attempt)
-    return attempts
-
-
 def finished_attempt(spark: SparkSession, folder: str) -> str | None:
-    return next(iter(finished_attempts(spark, folder).values()), None)
+    """Where the content lies if ``write_once`` completed the folder."""
+    markers = glob(spark, f"{folder}/attempt-*/{FINISHED_MARKER}")
+    return posixpath.dirname(markers[0]) if markers else None
 
 
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], Any]) -> str:

@@ -62,6 +62,12 @@ ROW_IDS = {
 
 # Tables that one job writes and another reads.
 CLEAN_CORPUS: Columns = {"clean": "string", "category": "int"}
+VECTOR_DATASET: Columns = {
+    "category": "int",
+    "label": "int",
+    "features": "array<double>",
+    "side": "string",
+}
 CLEAN_VIDEOS: Columns = {
     "result_id": "bigint",
     "video_id": "bigint",

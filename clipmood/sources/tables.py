@@ -1,6 +1,7 @@
 """Opening and storing tables by path."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipmood.sources import files
 from clipmood.sources.csv import read_csv
@@ -22,6 +23,12 @@ def read_table(spark: SparkSession, path: str, columns: Columns | None = None) -
     return spark.read.parquet(path)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as ``file_name, raw_line``, for checking them one by one."""
+    file_name = F.col("_metadata.file_name")
+    return spark.read.text(path).select(file_name, F.col("value").alias("raw_line"))
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as stored."""
     df.write.parquet(path, partitionBy=partition_by)
@@ -36,3 +43,15 @@ def read_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
+
+
+def read_file_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow the files of any kind that land in a folder, as ``file_name, content``."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    file_name = F.substring_index("path", "/", -1).alias("file_name")
+    return reader.load(folder).select(file_name, "content")

@@ -6,7 +6,7 @@ readable. Folders before the latest whole version are no longer read and may be
 """
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,28 +37,29 @@ class VersionedTable:
         self._resolve, self._fold_every = resolve, fold_every
 
     def latest_version(self) -> int | None:
-        return max(self._live_versions(), default=None)
+        return next((number for number, _ in self._live_versions()), None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a version."""
-        rows = self._reader.parquet(*self._live_versions(before).values())
+        rows = self._reader.parquet(*[path for _, path in self._live_versions(before)])
         return self._resolve(rows) if self._resolve else rows
 
     def read_version(self, version: int) -> DataFrame:
-        """The rows that one version brought."""
-        path = self._live_versions(version + 1)[version]
+        """The rows that one stored version brought."""
+        _, path = next(self._live_versions(before=version + 1))
         return self._reader.parquet(path).where(F.col("version") == version)
 
     def add(self, rows: DataFrame, version: int | None = None) -> int:
         """Add rows as the given or the next version. Repeating a stored version does nothing."""
-        live = self._live_versions()
-        following = max(live, default=-1) + 1
+        latest = self.latest_version()
+        following = 0 if latest is None else latest + 1
         version = following if version is None else version
         if version < following:
             return version
         rows = _stamped(rows, version)
-        if self._resolve and len(live) >= self._fold_every:
-            stored = self._reader.parquet(*live.values())
+        foldable = [path for _, path in self._live_versions()] if self._resolve else []
+        if len(foldable) >= self._fold_every:
+            stored = self._reader.parquet(*foldable)
             self._write(self._resolve(stored.unionByName(rows)), version, _WHOLE)
         else:
             self._write(rows, version, _ADDED)
@@ -71,18 +72,16 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         files.write_once(self._spark, f"{self._folder}/{version:010d}-{kind}", rows.write.parquet)
 
-    def _live_versions(self, before: int | None = None) -> dict[int, str]:
-        """The paths of the finished versions, back to the latest whole one."""
-        live = {}
+    def _live_versions(self, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """The numbers and paths of the finished versions, from the newest back to a whole one."""
         for folder in reversed(files.glob(self._spark, f"{self._folder}/*-{{{_ADDED},{_WHOLE}}}")):
             number, kind = posixpath.basename(folder).split("-")
             if before is not None and int(number) >= before:
                 continue
             if path := files.finished_attempt(self._spark, folder):
-                live[int(number)] = path
+                yield int(number), path
                 if kind == _WHOLE:
-                    break
-        return live
+                    return
 
 
 def _stamped(rows: DataFrame, version: int) -> DataFrame:

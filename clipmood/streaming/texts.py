@@ -26,8 +26,13 @@ _WINDOWS = Totals(
 )
 
 
-def grown_corpus(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output}/corpus", "clean_text string, category int, clean string")
+def _corpus_table(spark: SparkSession, output: str) -> VersionedTable:
+    schema = "clean_text string, category int, clean string"
+    return VersionedTable(spark, f"{output}/corpus", schema)
+
+
+def grown_corpus(spark: SparkSession, output: str) -> DataFrame:
+    return _corpus_table(spark, output).read().drop("version")
 
 
 def grow_corpus(pairs: DataFrame, cleaner: Cleaner, run: Run) -> StreamingQuery:
@@ -45,7 +50,7 @@ def grow_corpus(pairs: DataFrame, cleaner: Cleaner, run: Run) -> StreamingQuery:
     # copies of a popular text would meet in one task.
     thinned = offered.mapInArrow(distinct_within, offered.schema)
     new = thinned.withColumn("digest", digest("clean_text")).dropDuplicates(["digest", "category"])
-    store = into(grown_corpus(pairs.sparkSession, run.output), lambda df: keep_usable(df, cleaner))
+    store = into(_corpus_table(pairs.sparkSession, run.output), lambda df: keep_usable(df, cleaner))
     return run.start(new.drop("digest"), store, settings=LARGE_STATE)
 
 
@@ -77,11 +82,15 @@ def track_review_accuracy(
     return _WINDOWS.keep_current(reviews, contributions, run)
 
 
-def similarities(spark: SparkSession, output: str) -> VersionedTable:
+def _similarity_table(spark: SparkSession, output: str) -> VersionedTable:
     schema = "summary_id bigint, result_id bigint, similarity double"
     return VersionedTable(spark, f"{output}/similarities", schema)
 
 
+def similarities(spark: SparkSession, output: str) -> DataFrame:
+    return _similarity_table(spark, output).read().drop("version")
+
+
 def compare_summaries(
     humans: DataFrame,
     described: DataFrame,
@@ -113,6 +122,6 @@ def compare_summaries(
         compared = summaries.with_similarity(summaries.clean_pairs(batch, cleaner), vectors)
         return compared.select("summary_id", "result_id", "similarity")
 
-    table = similarities(humans.sparkSession, run.output)
+    table = _similarity_table(humans.sparkSession, run.output)
     one_store_per_partition = {"spark.sql.streaming.join.stateFormatVersion": "3"}
     return run.start(pairs, into(table, measure), settings=LARGE_STATE | one_store_per_partition)

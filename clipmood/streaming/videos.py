@@ -11,10 +11,8 @@ from clipmood.operators.describing import DESCRIPTION_SCHEMA, Describing, descri
 from clipmood.operators.scoring import Scorer
 from clipmood.plans import videos
 from clipmood.plans.objects import one_row_per_word
-from clipmood.sources.scratch import checkpoint
 from clipmood.sources.versioned import VersionedTable
 from clipmood.streaming.runner import LARGE_STATE, Run, Totals
-from clipmood.threads import concurrently
 
 _DAILY = Totals(
     "scrape_day date, sentiment string, n_rows bigint, total_plays bigint",
@@ -33,13 +31,17 @@ _CURRENT = Totals(
 )
 
 
-def descriptions(spark: SparkSession, output: str) -> VersionedTable:
+def _description_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/descriptions", DESCRIPTION_SCHEMA)
 
 
+def descriptions(spark: SparkSession, output: str) -> DataFrame:
+    return _description_table(spark, output).read().drop("version")
+
+
 def describe_arrivals(video_files: DataFrame, describing: Describing, run: Run) -> StreamingQuery:
     """Describe each arriving ``file_name, content`` row; a bad file is stored as 'failed'."""
-    table = descriptions(video_files.sparkSession, run.output)
+    table = _description_table(video_files.sparkSession, run.output)
     return run.start(describe_files(video_files, describing), table.add)
 
 
@@ -79,12 +81,12 @@ def score_arrivals(
 
     def store(batch: DataFrame, number: int) -> None:
         scored = scorer.score(videos.clean_descriptions(batch, cleaner))
-        rows = checkpoint(scored.select(*ids, *outcome))
-        concurrently(
-            spark,
-            lambda: accepted.add(rows.where(is_usable).drop("lacking"), number),
-            lambda: rejected.add(rows.where(~is_usable).select(*ids, "lacking"), number),
-        )
+        rows = scored.select(*ids, *outcome).persist()
+        try:
+            accepted.add(rows.where(is_usable).drop("lacking"), number)
+            rejected.add(rows.where(~is_usable).select(*ids, "lacking"), number)
+        finally:
+            rows.unpersist()
 
     return run.start(described, store)
 
@@ -100,7 +102,10 @@ def track_daily_sentiment(
 
     def contributions(rows: DataFrame) -> DataFrame:
         return videos.score_videos(rows.dropna(subset=["scraped_at"]), cleaner, scorer).selectExpr(
-            "date(scraped_at) AS scrape_day", "sentiment", "1 AS n_rows", "play_count AS total_plays"
+            "date(scraped_at) AS scrape_day",
+            "sentiment",
+            "1 AS n_rows",
+            "play_count AS total_plays",
         )
 
     return _DAILY.keep_current(described, contributions, run)
@@ -137,7 +142,12 @@ def track_current_totals(
     scores, totals = CurrentScores(spark, f"{run.output}/videos"), _CURRENT.table(spark, run.output)
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.selectExpr("sentiment", f"{sign}", f"{sign} * play_count", f"{sign} * digg_count")
+        return rows.select(
+            "sentiment",
+            F.lit(sign).alias("n_videos"),
+            (sign * F.col("play_count")).alias("total_plays"),
+            (sign * F.col("digg_count")).alias("total_likes"),
+        )
 
     def update(batch: DataFrame, number: int) -> None:
         scores.upsert(videos.score_videos(batch, cleaner, scorer), number)
