@@ -60,7 +60,9 @@ def select_files(names: DataFrame, videos: VideoSource) -> DataFrame:
     return videos.select("file_name", "content").join(wanted, "file_name")
 
 
-def describe_files(files: DataFrame, describing: Describing, folder: str | None = None) -> DataFrame:
+def describe_files(
+    files: DataFrame, describing: Describing, folder: str | None = None
+) -> DataFrame:
     """Describe each row's ``content``, or its ``file_name`` in the folder if one is given.
 
     ``status`` is 'ok', 'missing' (not in the folder) or 'failed' (the reason is in ``error``).

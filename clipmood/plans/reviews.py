@@ -27,7 +27,7 @@ def by_stars(scored: DataFrame) -> DataFrame:
 
 
 def by_business(reviews: DataFrame, scored: DataFrame) -> DataFrame:
-    """Every business with its reviews and reviewers, and the figures of its scored reviews."""
+    """Every business with its numbers of reviews and users, and the figures of those scored."""
     totals = reviews.groupBy("business_id").agg(
         F.count("*").alias("n_reviews"), F.count_distinct("user_id").alias("n_users")
     )

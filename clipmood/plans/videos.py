@@ -40,9 +40,11 @@ def clean_descriptions(described: DataFrame, cleaner: Cleaner) -> DataFrame:
 
 def clean_videos(described: DataFrame, cleaner: Cleaner) -> DataFrame:
     """The rows with two usable texts and four counters, plus the sorted set ``object_words``."""
-    cleaned = clean_descriptions(described.dropna(subset=list(COUNTERS)), cleaner)
+    # Unlike ``dropna``, these conditions reach the scan.
+    counted = described.where(" AND ".join(f"{name} IS NOT NULL" for name in COUNTERS))
+    usable = clean_descriptions(counted, cleaner).dropna(subset=["clean", "object_clean"])
     object_words = F.sort_array(F.array_except(tokens("object_clean"), F.lit(FILLER_WORDS)))
-    return cleaned.dropna(subset=list(NEEDED_FOR_SCORING)).withColumn("object_words", object_words)
+    return usable.withColumn("object_words", object_words)
 
 
 def rejection_reasons(described: DataFrame, cleaner: Cleaner) -> DataFrame:

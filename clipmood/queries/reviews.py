@@ -29,7 +29,7 @@ FROM (FROM labelled_reviews, deepest) LEFT JOIN scores USING (model_name, clean)
 
 
 def sentiment_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted sentiment against the star rating, to check the rule that makes classes of stars."""
+    """Predicted sentiment against the stars, to check the rule that turns them into classes."""
     return reviews.by_stars(_scored(Inputs(spark, data_dir)))
 
 
