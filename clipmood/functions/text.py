@@ -1,5 +1,7 @@
 """Expressions over raw texts and over cleaned texts (tokens joined by single spaces)."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ def remove_phrase(text: str, phrase: str) -> Column:
     return F.replace(F.col(text), F.lit(phrase), F.lit(""))
 
 
-def words(text: str | Column) -> Column:
-    """The runs of ASCII letters and straight apostrophes in a raw text, in lower case.
+def ascii_lower(text: str | Column) -> Column:
+    """Lower-case A to Z only. ``lower`` would turn a few other letters into ASCII ones too."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
-    Case is folded last, because a few other letters have an ASCII letter as their lower case.
-    """
-    return F.transform(F.regexp_extract_all(text, F.lit("[A-Za-z']+"), 0), F.lower)
+
+def words(text: str | Column) -> Column:
+    """The runs of ASCII letters and straight apostrophes in a raw text, in lower case."""
+    return F.regexp_extract_all(ascii_lower(text), F.lit("[a-z']+"), 0)
 
 
 def tokens(clean: str | Column) -> Column:
@@ -40,5 +44,4 @@ def digest(text: str) -> Column:
 
 def hashtags(caption: str) -> Column:
     """The distinct lower-case tags of a caption, without their ``#``."""
-    tags = F.regexp_extract_all(caption, F.lit("#([A-Za-z0-9_]+)"), 1)
-    return F.array_distinct(F.transform(tags, F.lower))
+    return F.array_distinct(F.regexp_extract_all(ascii_lower(caption), F.lit("#([a-z0-9_]+)"), 1))

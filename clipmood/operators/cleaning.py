@@ -45,11 +45,14 @@ class Cleaner:
 
 
 def _clean_batch(lexicon: pa.Table, texts: pa.Array, min_tokens: int) -> pa.Array:
-    word_lists = pc.ascii_split_whitespace(_fold(texts.fill_null("")))
+    """Each distinct text of the batch is split once, and each distinct word is looked up once."""
+    coded_texts = texts.dictionary_encode()
+    word_lists = pc.ascii_split_whitespace(_fold(coded_texts.dictionary))
     coded = word_lists.values.dictionary_encode()
     tokens = keep_valid(word_lists, _token_of_word(lexicon, coded.dictionary).take(coded.indices))
     joined = pc.binary_join(tokens, pa.scalar(" ", tokens.type.value_type))
-    return pc.if_else(pc.less(tokens.value_lengths(), min_tokens), None, joined)
+    is_short = pc.less(tokens.value_lengths(), min_tokens)
+    return pc.if_else(is_short, None, joined).take(coded_texts.indices)
 
 
 def _fold(texts: pa.Array) -> pa.Array:

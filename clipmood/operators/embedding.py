@@ -48,7 +48,8 @@ class WordVectors:
         """Add ``similarity``, the cosine of two texts' vectors, which is 0 if either is zero."""
 
         def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            return np.einsum("ij,ij->i", unit_rows(a), unit_rows(b))
+            lengths = np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
+            return np.vecdot(a, b) / np.where(lengths > 0, lengths, 1)
 
         return self.derive(df, cosines, "double", {"similarity": (left, right)})
 

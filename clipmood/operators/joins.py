@@ -1,13 +1,19 @@
-"""An equi-join that splits hot keys over many tasks."""
+"""Joins for the cases that Spark's size estimates misjudge: hot keys and wide vectors."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.clipmood.hotKeyRows"
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 1000
 MAX_HOT_KEYS = 10_000
-MAX_SHARDS = 4096
+# More shards than this per shuffle partition would cost copies without evening the tasks out.
+_SHARDS_PER_PARTITION = 8
+
+
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Ask for a shuffle join. Tables of vectors need this: Spark sizes an array as one element."""
+    return df.hint("merge")
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -18,42 +24,46 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     out to shards, and the smaller side is copied to each. Only the heaviest ``MAX_HOT_KEYS`` are
     split, which bounds the broadcast; all other keys are joined as they are.
     """
-    hot = _hot_keys(left, right, key)
+    # Unlike two nulls, two structs that hold a null are equal.
+    left = left.withColumn("_key", F.struct(key))
+    right = right.withColumn("_key", F.struct(key)).drop(key)
+    hot = _hot_keys(left, right)
     if hot.num_rows == 0:
-        right = right.withColumnRenamed(key, "_key")
-        return left.join(right, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
+        return left.join(right, "_key", how).drop("_key")
 
     hot_keys = F.broadcast(left.sparkSession.createDataFrame(hot))
-    left = _with_shards(left, hot_keys, key, "left")
-    right = _with_shards(right, hot_keys, key, "right").drop("_is_copy")
-    right = right.withColumnsRenamed({key: "_key", "_shard": "_right_shard"})
-    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_shard") == F.col("_right_shard"))
+    left = _sharded(left, hot_keys, "left")
+    right = _sharded(right, hot_keys, "right").drop("_is_copy").withColumn("_is_met", F.lit(True))
+    joined = left.join(never_broadcast(right), "_key", how)
     # A copied left row has partners somewhere, so a shard without any must not report it alone.
-    genuine = ~F.col("_is_copy") | F.col("_right_shard").isNotNull()
-    joined = left.join(right, same, how).where(genuine)
-    return joined.drop("_key", "_shard", "_right_shard", "_is_copy")
+    return joined.where("_is_met OR NOT _is_copy").drop("_key", "_is_copy", "_is_met")
+
 
+def _n_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def _hot_keys(left: DataFrame, right: DataFrame, key: str) -> pa.Table:
-    rows_per_task = int(left.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    sizes = sides.groupBy(key).agg(
+
+def _hot_keys(left: DataFrame, right: DataFrame) -> pa.Table:
+    """The heaviest keys, each with its number of shards and the side that is copied."""
+    rows_per_shard = int(left.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    sides = left.selectExpr("_key", "true AS is_left").union(right.selectExpr("_key", "false"))
+    sizes = sides.groupBy("_key").agg(
         F.greatest(F.count_if("is_left"), F.lit(1)).alias("n_left"),
         F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("n_right"),
     )
     load = F.col("n_left").cast("double") * F.col("n_right")
-    heaviest = sizes.where(load > rows_per_task).orderBy(load.desc(), key).limit(MAX_HOT_KEYS)
+    heaviest = sizes.where(load > rows_per_shard).orderBy(load.desc(), "_key").limit(MAX_HOT_KEYS)
     shards = F.least(
-        F.ceil(load / rows_per_task), F.greatest("n_left", "n_right"), F.lit(MAX_SHARDS)
+        F.ceil(load / rows_per_shard),
+        F.greatest("n_left", "n_right"),
+        F.lit(_SHARDS_PER_PARTITION * _n_partitions(left)),
     )
-    return heaviest.select(
-        F.col(key).alias("_hot_key"),
-        shards.alias("_shards"),
-        F.when(F.col("n_left") < F.col("n_right"), "left").otherwise("right").alias("_copied"),
-    ).toArrow()
+    copied = F.when(F.col("n_left") < F.col("n_right"), "left").otherwise("right")
+    return heaviest.select("_key", shards.alias("_shards"), copied.alias("_copied")).toArrow()
 
 
-def _with_shards(df: DataFrame, hot_keys: DataFrame, key: str, side: str) -> DataFrame:
+def _sharded(df: DataFrame, hot_keys: DataFrame, side: str) -> DataFrame:
+    """Extend ``_key`` by a shard number, and add ``_is_copy``."""
     is_copy = F.col("_copied").eqNullSafe(side)
     # The shard depends on the row's content, so a retried task deals its rows the same way.
     shards = (
@@ -61,6 +71,11 @@ def _with_shards(df: DataFrame, hot_keys: DataFrame, key: str, side: str) -> Dat
         .when(is_copy, F.sequence(F.lit(0), F.col("_shards") - 1))
         .otherwise(F.array(F.pmod(F.xxhash64(*[f"`{name}`" for name in df.columns]), "_shards")))
     )
-    marked = df.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-    sharded = marked.select("*", is_copy.alias("_is_copy"), F.explode(shards).alias("_shard"))
-    return sharded.drop(*hot_keys.columns)
+    sharded = (
+        df.join(hot_keys, "_key", "left")
+        .withColumn("_shard", F.explode(shards))
+        .withColumns({"_key": F.struct("_key", "_shard"), "_is_copy": is_copy})
+        .drop("_shard", "_shards", "_copied")
+    )
+    # With a fixed number of tasks, shards that are small but multiply are not merged again.
+    return sharded.repartition(_n_partitions(df), "_key")

@@ -10,7 +10,7 @@ from clipmood.functions.scores import predicted_class
 from clipmood.functions.text import distinct_tokens, remove_phrase
 from clipmood.operators.cleaning import Cleaner
 from clipmood.operators.embedding import WordVectors
-from clipmood.operators.joins import salted_join
+from clipmood.operators.joins import never_broadcast, salted_join
 from clipmood.operators.neighbours import nearest
 from clipmood.operators.ranking import top_per_group
 from clipmood.operators.reshape import unfold
@@ -92,13 +92,18 @@ def similarity_statistics(similarities: DataFrame) -> DataFrame:
     return statistics.withColumnsRenamed({"n_rows": "n_pairs", "n_values": "n_scored"})
 
 
-def word_overlap(pairs: DataFrame) -> DataFrame:
+def word_overlap(humans: DataFrame, described: DataFrame, cleaner: Cleaner) -> DataFrame:
     """For pairs with two usable texts, the share of each side's words that the other has too."""
-    sets = pairs.dropna(subset=_TEXTS).withColumns(
-        {"human": distinct_tokens("human_clean"), "machine": distinct_tokens("machine_clean")}
-    )
+
+    def word_sets(texts: DataFrame, side: str) -> DataFrame:
+        text = f"{side}_clean"
+        return texts.dropna(subset=[text]).withColumn(side, distinct_tokens(text)).drop(text)
+
+    human = word_sets(clean_human(humans, cleaner), "human")
+    machine = word_sets(clean_machine(described, cleaner), "machine")
+    pairs = salted_join(human.withColumn("human", F.sort_array("human")), machine, ADDRESS)
     n_shared = (F.size("human") - F.size("missed_words")).cast("bigint")
-    return sets.withColumn("missed_words", F.sort_array(F.array_except("human", "machine"))).select(
+    return pairs.withColumn("missed_words", F.array_except("human", "machine")).select(
         "summary_id",
         "result_id",
         n_shared.alias("n_shared"),
@@ -108,22 +113,47 @@ def word_overlap(pairs: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_agreement(pairs: DataFrame, scorer: Scorer) -> DataFrame:
-    """The pairs counted by the sentiments of their two texts, with their mean similarity."""
-    compared = with_similarity(pairs.dropna(subset=_TEXTS), scorer.vectors)
-    scored = scorer.score(compared, human="human_clean", machine="machine_clean")
-    classes = scored.withColumns({side: predicted_class(side) for side in ("human", "machine")})
+def sentiment_agreement(
+    humans: DataFrame, described: DataFrame, cleaner: Cleaner, scorer: Scorer
+) -> DataFrame:
+    """The pairs of usable texts counted by their two sentiments, with their mean similarity.
 
-    def cell(human: int, machine: int) -> dict:
-        inside = F.expr(f"human = {human} AND machine = {machine}")
+    No pair is formed. The cosines between two groups add up to the dot product of the sums of
+    their unit vectors, so each side is first reduced to one row per address and sentiment.
+    """
+
+    def groups(texts: DataFrame, text: str) -> DataFrame:
+        scored = scorer.score(texts.dropna(subset=[text]), probabilities=text)
+        return (
+            scorer.vectors.embed_directions(scored, direction=text)
+            .groupBy(ADDRESS, predicted_class().alias("prediction"))
+            .agg(*_size_and_sum(scorer.vectors))
+        )
+
+    human = groups(clean_human(humans, cleaner), "human_clean")
+    machine = groups(clean_machine(described, cleaner), "machine_clean")
+    same_video = human[ADDRESS].eqNullSafe(machine[ADDRESS])
+    meetings = human.join(never_broadcast(machine), same_video).select(
+        human["prediction"].alias("human"),
+        machine["prediction"].alias("machine"),
+        (human["n"] * machine["n"]).alias("n"),
+        dot(human["directions"], machine["directions"]).alias("cosines"),
+    )
+
+    def cell(of_human: int, of_machine: int) -> dict:
+        inside = f"FILTER (WHERE human = {of_human} AND machine = {of_machine})"
         return {
-            "human_sentiment": SENTIMENTS[human],
-            "machine_sentiment": SENTIMENTS[machine],
-            "n_pairs": F.count_if(inside),
-            "mean_similarity": F.avg(F.when(inside, F.col("similarity"))),
+            "human_sentiment": SENTIMENTS[of_human],
+            "machine_sentiment": SENTIMENTS[of_machine],
+            "n_pairs": F.expr(f"coalesce(sum(n) {inside}, 0)"),
+            "mean_similarity": F.expr(f"sum(cosines) {inside} / sum(n) {inside}"),
         }
 
-    return classes.agg(unfold(cell(*numbers) for numbers in CELLS))
+    return meetings.agg(unfold(cell(*numbers) for numbers in CELLS))
+
+
+def _size_and_sum(vectors: WordVectors) -> list[Column]:
+    return [F.count("*").alias("n"), vector_sum("direction", vectors.size).alias("directions")]
 
 
 def similarity_baseline(
@@ -138,16 +168,13 @@ def similarity_baseline(
     sums = checkpoint(
         vectors.embed_directions(candidates, direction="machine_clean")
         .rollup(ADDRESS)
-        .agg(
-            (F.grouping(ADDRESS) == 1).alias("is_overall"),
-            F.count("*").alias("n"),
-            vector_sum("direction", vectors.size).alias("directions"),
-        )
+        .agg((F.grouping(ADDRESS) == 1).alias("is_overall"), *_size_and_sum(vectors))
     )
     overall = sums.where("is_overall").select("n", "directions").collect()
     n_all, all_directions = overall[0] if overall else (0, [0.0] * vectors.size)
 
-    own = salted_join(clean_human(humans, cleaner), sums.where("NOT is_overall"), ADDRESS, "left")
+    per_address = never_broadcast(sums.where("NOT is_overall"))
+    own = salted_join(clean_human(humans, cleaner), per_address, ADDRESS, "left")
     texts = vectors.embed_directions(own.dropna(subset=["human_clean"]), direction="human_clean")
     totals = texts.select(
         "summary_id",

@@ -58,7 +58,7 @@ GROUP BY web_video_url"""
 def summary_word_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which share of a human summary's words the machine summary has too, and the reverse."""
     inputs = Inputs(spark, data_dir)
-    return summaries.word_overlap(summaries.pair_up(*_both_sides(inputs), inputs.cleaner()))
+    return summaries.word_overlap(*_both_sides(inputs), inputs.cleaner())
 
 
 SUMMARY_WORD_OVERLAP_SQL = f"""{WITH_PAIRS}
@@ -76,8 +76,7 @@ FROM (
 def human_machine_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a video gets the same sentiment from its machine summary as from a human one."""
     inputs = Inputs(spark, data_dir)
-    cleaner, scorer = inputs.cleaner_and_scorer()
-    return summaries.sentiment_agreement(summaries.pair_up(*_both_sides(inputs), cleaner), scorer)
+    return summaries.sentiment_agreement(*_both_sides(inputs), *inputs.cleaner_and_scorer())
 
 
 HUMAN_MACHINE_SENTIMENT_SQL = f"""{WITH_PAIRS},{DEFAULT_SCORES},{SIMILARITIES}

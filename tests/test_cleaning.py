@@ -86,3 +86,8 @@ def test_the_split_is_seventy_to_thirty_in_any_layout(spark):
     training = {row.clean for row in texts.repartition(5).where(is_training()).collect()}
     assert training == {str(n) for n in range(20_000) if by_hand.text_hash(str(n)) % 10 < 7}
     assert len(training) / 20_000 == pytest.approx(0.7, abs=0.01)
+
+
+@pytest.mark.parametrize("texts", [[], [None], [""], ["12 34"]])
+def test_a_batch_without_any_word(inputs, texts):
+    assert _cleaned(inputs, texts) == [None] * len(texts)

@@ -28,11 +28,9 @@ def small_slices(monkeypatch):
 
 @pytest.fixture
 def splitting(spark):
-    """A session in which a key is hot from 50 rows on, and whose tasks stay as they are planned."""
+    """A session in which a key is hot from 50 rows on."""
     session = spark.newSession()
     session.conf.set(joins.HOT_KEY_ROWS_SETTING, "50")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 
