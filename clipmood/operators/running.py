@@ -11,43 +11,47 @@ from pyspark.sql import functions as F
 
 from clipmood.sources.scratch import checkpoint
 
-ROWS_PER_SLICE = 2**18
-
 
 def with_running_totals(
     df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<amount>``, up to and including the row, and the group's ``total_<amount>``.
 
-    The rows are sorted into slices of bounded size. Only the slices' sums meet in a window over
-    the group; each slice then continues from the sum of those before it. Group columns must not
-    be null, and rows should be aggregated so that the order has no ties.
+    The sorted rows are cut into slices of equal size, one per task. Only the slices' sums meet in
+    a window over the group. They come back as an opening row for each slice, from which its own
+    running total goes on. Rows should be aggregated so that the order has no ties.
     """
-    ordered = df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    slice_number = F.shiftright(F.monotonically_increasing_id(), ROWS_PER_SLICE.bit_length() - 1)
     # Range borders are sampled, so the slice numbers are only stable once they are stored.
-    rows = checkpoint(ordered.withColumn("_slice", slice_number))
+    ranges = df.repartitionByRange(*groups, *order)
+    rows = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
+    opened = rows.unionByName(_opening_rows(rows, groups, amounts), allowMissingColumns=True)
+
+    so_far = Window.partitionBy("_slice", *groups).orderBy(F.asc_nulls_last("_opens"), *order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
+    totals = {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in amounts}
+    return (
+        opened.repartitionById(max(rows.rdd.getNumPartitions(), 1), "_slice")
+        .withColumns(running | totals)
+        .where(F.isnull("_opens"))
+        .drop("_slice", "_opens")
+    )
 
-    slice_key = [*groups, "_slice"]
+
+def _opening_rows(rows: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """For each group in each slice, the amounts of its earlier slices and its totals."""
     group = Window.partitionBy(*(groups or [F.lit(0)])).orderBy("_slice")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = rows.groupBy(*slice_key).agg(*[F.sum(name).alias(name) for name in amounts])
-    carried = sums.select(
-        *slice_key,
-        *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in amounts],
+    sums = rows.groupBy("_slice", *groups).agg(*[F.sum(name).alias(name) for name in amounts])
+    return sums.select(
+        "_slice",
+        *groups,
+        F.lit(True).alias("_opens"),
+        *[F.sum(name).over(earlier).alias(name) for name in amounts],
         *[F.sum(name).over(whole).alias(f"total_{name}") for name in amounts],
     )
 
-    so_far = Window.partitionBy(*slice_key).orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {
-        f"running_{name}": F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))
-        for name in amounts
-    }
-    helpers = ["_slice", *[f"_before_{name}" for name in amounts]]
-    return rows.join(carried, slice_key).withColumns(running).drop(*helpers)
-
 
 def cumulative_counts(
     df: DataFrame, groups: Sequence[str], value: str | Column, *aggregates: Column

@@ -22,8 +22,12 @@ def amounts() -> pd.DataFrame:
 
 
 @pytest.fixture
-def small_slices(monkeypatch):
-    monkeypatch.setattr(running, "ROWS_PER_SLICE", 16)
+def slicing(spark):
+    """A session that cuts even these few rows into many slices."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 @pytest.fixture
@@ -34,18 +38,18 @@ def splitting(spark):
     return session
 
 
-def test_running_totals_carry_over_from_slice_to_slice(spark, amounts, small_slices):
+def test_running_totals_carry_over_from_slice_to_slice(slicing, amounts):
     rows = amounts.reset_index(names="place")
-    df = spark.createDataFrame(rows)
+    df = slicing.createDataFrame(rows)
     totals = running.with_running_totals(df, ["name"], ["place"], ["amount"])
     found, by_group = totals.sort("place").toPandas(), rows.groupby("name").amount
     assert found.running_amount.tolist() == by_group.cumsum().tolist()
     assert found.total_amount.tolist() == by_group.transform("sum").tolist()
 
 
-def test_descriptive_statistics_equal_those_of_pandas(spark, amounts, small_slices):
-    df = spark.createDataFrame(amounts).select("name", "amount")
-    with_nulls = df.union(spark.sql("VALUES ('large', NULL), ('nothing', NULL)"))
+def test_descriptive_statistics_equal_those_of_pandas(slicing, amounts):
+    df = slicing.createDataFrame(amounts).select("name", "amount")
+    with_nulls = df.union(slicing.sql("VALUES ('large', NULL), ('nothing', NULL)"))
     statistics = running.describe(with_nulls, ["name"], "amount")
     found = {row.name: row[1:] for row in statistics.collect()}
     assert found.pop("nothing") == (1, 0, *[None] * 7)

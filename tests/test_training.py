@@ -63,7 +63,7 @@ def test_sums_over_shards_survive_lost_tasks_and_a_deep_tree(inputs, cleaner, sc
     cached = examples.Examples(inputs.corpus(cleaner), scorer.vectors, [F.lit(True)])
     expected = sum(by_hand.vector(row["clean"]) for row in CORPUS)
     assert cached.n_shards > 4
-    assert cached.sum_over_shards(add_features) == pytest.approx(expected, abs=1e-4)
+    assert cached.sum_over_shards(add_features, (100,)) == pytest.approx(expected, abs=1e-4)
     cached.release()
 
 
