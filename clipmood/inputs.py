@@ -82,6 +82,9 @@ class Inputs:
     def corpus_with_sources(self, cleaner: Cleaner | None = None) -> DataFrame:
         return corpus.corpus_with_sources(self.pooled(), cleaner or self.cleaner())
 
+    def census(self) -> DataFrame:
+        return corpus.census(self.pooled(), self.cleaner())
+
     def clean_videos(self, cleaner: Cleaner | None = None) -> DataFrame:
         return videos.clean_videos(self.table("described_videos"), cleaner or self.cleaner())
 

@@ -21,6 +21,7 @@ from clipmood.operators.embedding import WordVectors
 from clipmood.operators.network import Network
 from clipmood.operators.profile import NullReport
 from clipmood.operators.scoring import Scorer
+from clipmood.plans.corpus import stored_split
 from clipmood.plans.evaluation import held_out_figures, tally
 from clipmood.sources import files
 from clipmood.sources.models import load_networks, save_network
@@ -108,13 +109,12 @@ def train_and_predict(
 ) -> DataFrame:
     """Fit one network on given word vectors, save it, and score the test rows with it as saved."""
     spark, path = corpus.sparkSession, f"{output}/saved_networks.parquet"
-    rows = checkpoint(corpus.withColumn("trains", is_training()))
-    [network] = fit_networks(rows.where("trains"), vectors, [layers], max_passes)
+    training, test = stored_split(corpus)
+    [network] = fit_networks(training, vectors, [layers], max_passes)
     save_network(spark, network, path)
     scorer = Scorer(vectors, load_networks(spark, path))
     predicted = category_of_class(predicted_class()).alias("predicted_category")
-    scored = scorer.score(rows.where("NOT trains"), network.name)
-    return scored.select(*corpus.columns, predicted, *per_class_columns())
+    return scorer.score(test, network.name).select(*corpus.columns, predicted, *per_class_columns())
 
 
 def import_spark_ml_models(

@@ -1,8 +1,8 @@
-"""Turning one wide row of aggregates into several rows, so that empty cells keep their row."""
+"""Giving a report its fixed rows, also where no data falls into them."""
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -10,3 +10,11 @@ def unfold(rows: Iterable[Mapping[str, Column | str | int]]) -> Column:
     """A generator that yields one row per mapping of column names to expressions or constants."""
     structs = [F.struct(*[F.lit(cell).alias(name) for name, cell in row.items()]) for row in rows]
     return F.inline(F.array(*structs))
+
+
+def with_blank_rows(df: DataFrame, **keys: Iterable[str | int]) -> DataFrame:
+    """Add a row of nulls for each combination of the key values, so that grouping finds it."""
+    blanks = df.sparkSession.range(0, 1, numPartitions=1).drop("id")
+    for name, values in keys.items():
+        blanks = blanks.withColumn(name, F.explode(F.lit(list(values))))
+    return df.unionByName(blanks, allowMissingColumns=True)

@@ -1,5 +1,6 @@
-"""Simple classifiers as yardsticks for the networks. Each fits the training rows of a corpus and
-returns its test rows with their scores.
+"""Simple classifiers as yardsticks for the networks.
+
+Each fits the training rows of a corpus and returns its test rows with their scores.
 """
 
 import math
@@ -7,25 +8,20 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipmood.functions.labels import CATEGORIES, CLASSES, category_of_class, is_training
+from clipmood.functions.labels import CATEGORIES, CLASSES, category_of_class
 from clipmood.functions.scores import per_class_columns, predicted_class
 from clipmood.functions.text import token_count, tokens
 from clipmood.operators.embedding import WordVectors
 from clipmood.operators.scoring import Scorer
-from clipmood.plans.corpus import PAIR
+from clipmood.plans.corpus import PAIR, stored_split
 from clipmood.sources.scratch import checkpoint
 from clipmood.threads import concurrently
 from clipmood.training.spark_ml import fit_linear
 
 
-def _split(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows = checkpoint(corpus.withColumn("is_training", is_training()))
-    return rows.where("is_training"), rows.where("NOT is_training")
-
-
 def softmax_regression(corpus: DataFrame, vectors: WordVectors, penalty: float = 5e-4) -> DataFrame:
     """A linear classifier on the text vectors, with a penalty on its squared weights."""
-    training, test = _split(corpus)
+    training, test = stored_split(corpus)
     network = fit_linear(training, vectors, penalty)
     return Scorer(vectors, [network]).score(test, network.name).select(*PAIR, *per_class_columns())
 
@@ -35,7 +31,7 @@ def naive_bayes(corpus: DataFrame) -> DataFrame:
 
     The model is a table of three log-likelihoods per word, applied like any other word vectors.
     """
-    training, test = _split(corpus)
+    training, test = stored_split(corpus)
     per_class = F.array(*[F.count_if(F.col("category") == c) for c in CATEGORIES]).alias("n")
     words = training.select("category", F.explode(tokens("clean")).alias("word"))
     counts, (n_texts,) = concurrently(

@@ -12,9 +12,10 @@ from clipmood.functions.labels import (
     is_training,
     sentiment_of_category,
 )
-from clipmood.functions.text import token_count
+from clipmood.functions.text import digest, token_count
 from clipmood.operators.cleaning import MIN_TOKENS, Cleaner
 from clipmood.operators.reshape import unfold
+from clipmood.sources.scratch import checkpoint
 
 SOURCES = ("short_posts", "forum_comments", "reviews")
 PAIR = ("clean_text", "category")
@@ -92,17 +93,33 @@ def with_side(corpus: DataFrame) -> DataFrame:
     return corpus.withColumn("side", F.when(is_training(), "train").otherwise("test"))
 
 
-def funnel(pooled: DataFrame, cleaner: Cleaner) -> DataFrame:
-    """The rows left after each stage, per source and for 'all', from one scan and one cleaning."""
-    has_category = F.col("category").isin(*CATEGORIES)
-    pairs = pooled.groupBy(F.when(has_category, F.col("clean_text")).alias("text"), "category").agg(
-        *[F.count_if(F.col("source") == name).alias(name) for name in SOURCES],
-        F.count("*").alias("all"),
-    )
-    is_labelled, is_kept = F.col("text").isNotNull(), F.col("clean").isNotNull()
+def stored_split(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training and the test rows, computed once for work that reads them several times."""
+    rows = checkpoint(with_side(corpus))
+    return rows.where("side = 'train'").drop("side"), rows.where("side = 'test'").drop("side")
+
+
+def census(pooled: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """One row per distinct pair, for reports that need to count the corpus but not to read it.
+
+    Gives ``category``, ``n_tokens``, ``is_labelled``, ``is_kept`` and under each source's name its
+    number of copies. Texts are measured where they lie, and only their digests are shuffled.
+    """
+    if_labelled = F.when(F.col("category").isin(*CATEGORIES), F.col("clean_text"))
+    cleaned = cleaner.clean(pooled.withColumn("text", if_labelled), clean="text")
+    pairs = cleaned.groupBy(
+        digest("text").alias("digest"), "category", token_count("clean").alias("n_tokens")
+    ).agg(*[F.count_if(F.col("source") == name).alias(name) for name in SOURCES])
+    flags = {"is_labelled": F.isnotnull("digest"), "is_kept": F.col("n_tokens") >= MIN_TOKENS}
+    return pairs.withColumns(flags).drop("digest")
+
+
+def funnel(pairs: DataFrame) -> DataFrame:
+    """The rows left after each stage, per source and for 'all', from the ``census``."""
+    is_labelled, is_kept = F.col("is_labelled"), F.col("is_kept")
 
     def stages(source: str) -> dict:
-        copies = F.col(source)
+        copies = sum(map(F.col, SOURCES)) if source == "all" else F.col(source)
         return {
             "source": source,
             "n_raw": F.coalesce(F.sum(copies), F.lit(0)),
@@ -111,15 +128,15 @@ def funnel(pooled: DataFrame, cleaner: Cleaner) -> DataFrame:
             "n_kept": F.count_if(is_kept & (copies > 0)),
         }
 
-    return cleaner.clean(pairs, clean="text").agg(unfold(map(stages, (*SOURCES, "all"))))
+    return pairs.agg(unfold(map(stages, (*SOURCES, "all"))))
 
 
-def class_balance(corpus: DataFrame) -> DataFrame:
-    """Class shares and text lengths within each source, from ``corpus_with_sources``."""
-    lengths = corpus.select("category", "sources", token_count("clean").alias("n_tokens"))
+def class_balance(pairs: DataFrame) -> DataFrame:
+    """Class shares and text lengths within each source, from the ``census``."""
+    kept = pairs.where("is_kept").unpivot(["category", "n_tokens"], SOURCES, "source", "copies")
     # The exact median keeps one counter per distinct length, however many texts there are.
     classes = (
-        lengths.withColumn("source", F.explode("sources"))
+        kept.where(F.col("copies") > 0)
         .groupBy("source", "category")
         .agg(
             F.count("*").alias("n_rows"),

@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 
 from clipmood.functions import metrics
 from clipmood.functions.arrays import to_lists, to_matrix
-from clipmood.functions.labels import CLASSES, SENTIMENTS, class_of_category, sentiment_of_class
+from clipmood.functions.labels import (
+    CLASSES,
+    SENTIMENTS,
+    class_of_category,
+    recode,
+    sentiment_of_class,
+)
 from clipmood.functions.metrics import CELLS
 from clipmood.functions.scores import confidence, log_loss, predicted_class
 from clipmood.functions.text import token_count
 from clipmood.operators.network import Network
 from clipmood.operators.rank_sum import rank_sum_test
 from clipmood.operators.ranking import top_per_group
-from clipmood.operators.reshape import unfold
+from clipmood.operators.reshape import unfold, with_blank_rows
 
 
 def with_outcome(scored: DataFrame) -> DataFrame:
@@ -35,27 +41,17 @@ def with_outcome(scored: DataFrame) -> DataFrame:
 
 def tally(scored: DataFrame, networks: Sequence[Network]) -> DataFrame:
     """Each network's ``layers``, ``n_weights``, ``confusion`` and ``log_loss``, rows or no rows."""
-    counts = (
-        with_outcome(scored)
+    names = [network.name for network in networks]
+    layers = recode("model_name", names, [F.lit(list(network.layers)) for network in networks])
+    n_weights = recode("model_name", names, [len(network.weights) for network in networks])
+    return (
+        with_blank_rows(with_outcome(scored), model_name=names)
         .groupBy("model_name")
-        .agg(metrics.confusion_counts("truth", "prediction"), F.avg("loss").alias("log_loss"))
-    )
-    listing = scored.sparkSession.createDataFrame(
-        pa.table(
-            {
-                "model_name": [network.name for network in networks],
-                "layers": [network.layers for network in networks],
-                "n_weights": [len(network.weights) for network in networks],
-            }
-        ),
-        "model_name string, layers array<int>, n_weights bigint",
-    )
-    no_rows = F.array_repeat(F.lit(0).cast("bigint"), len(CELLS))
-    return listing.join(F.broadcast(counts), "model_name", "left").withColumns(
-        {
-            "confusion": F.coalesce("confusion", no_rows),
-            "log_loss": F.coalesce("log_loss", F.lit(0.0)),
-        }
+        .agg(
+            metrics.confusion_counts("truth", "prediction"),
+            F.coalesce(F.avg("loss"), F.lit(0.0)).alias("log_loss"),
+        )
+        .withColumns({"layers": layers, "n_weights": n_weights.cast("bigint")})
     )
 
 
@@ -211,11 +207,8 @@ def threshold_curves(scored: DataFrame) -> DataFrame:
     nearest = F.rint(F.col("probability") * 100)
     reached = (nearest - (F.col("probability") < nearest / 100).cast("int")).cast("int")
     rows = _one_against_rest(scored).select("number", reached.alias("percent"), "is_inside")
-    every_threshold = scored.sparkSession.range(1, 100, numPartitions=1).select(
-        F.explode(F.lit(list(CLASSES))), F.col("id").cast("int"), F.lit(None)
-    )
     histogram = (
-        rows.union(every_threshold)
+        with_blank_rows(rows, number=CLASSES, percent=range(1, 100))
         .groupBy("number", "percent")
         .agg(F.count("is_inside").alias("n"), F.count_if("is_inside").alias("n_inside"))
     )

@@ -101,9 +101,13 @@ def sentiment_shares(predictions: DataFrame) -> DataFrame:
     ).orderBy(F.desc("n_rows"), "prediction")
 
 
-def most_played(current: DataFrame, count: int = 20) -> DataFrame:
-    """The most played videos of each sentiment, with ``place``."""
-    return top_per_group(current, ["sentiment"], [F.desc("play_count"), "video_id"], count)
+def most_played(current: DataFrame, described: DataFrame, count: int = 20) -> DataFrame:
+    """The most played videos of each sentiment. Only these few fetch their address and summary."""
+    top = top_per_group(current, ["sentiment"], [F.desc("play_count"), "video_id"], count)
+    places = F.broadcast(top.select("result_id", "sentiment", "place"))
+    return described.join(places, "result_id").select(
+        "sentiment", "place", "video_id", "web_video_url", "play_count", "summary"
+    )
 
 
 def by_hashtag(current: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ SELECT clean_text, category, clean FROM corpus"""
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes numbered by falling frequency, as saved for decoding predictions."""
-    rows = Inputs(spark, data_dir).corpus()
+    rows = Inputs(spark, data_dir).census().where("is_kept")
     return corpus_jobs.store_label_index(rows, new_folder(spark, "labels"))
 
 
@@ -119,8 +119,7 @@ SELECT clean_text, category, side FROM corpus"""
 
 def corpus_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each source has left after each stage of building the corpus."""
-    inputs = Inputs(spark, data_dir)
-    return corpus.funnel(inputs.pooled(), inputs.cleaner())
+    return corpus.funnel(Inputs(spark, data_dir).census())
 
 
 CORPUS_FUNNEL_SQL = f"""{WITH_CORPUS}
@@ -135,7 +134,7 @@ GROUP BY ROLLUP (source)"""
 
 def class_balance_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """How classes and text lengths are spread within each source."""
-    return corpus.class_balance(Inputs(spark, data_dir).corpus_with_sources())
+    return corpus.class_balance(Inputs(spark, data_dir).census())
 
 
 CLASS_BALANCE_BY_SOURCE_SQL = f"""{WITH_CORPUS}

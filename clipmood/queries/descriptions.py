@@ -71,12 +71,15 @@ def describe_videos_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_videos_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of descriptions after a run that stopped halfway and a second that finished."""
-    inputs, store = Inputs(spark, data_dir), DescriptionStore(spark, new_folder(spark, "store"))
+    inputs, output = Inputs(spark, data_dir), new_folder(spark, "descriptions")
     listed, video_files = inputs.table("video_list"), inputs.table("video_files")
     n_files = listed.agg(F.count_distinct("file_name")).first()[0]
     work = (listed, video_files, Describing(load_stand_in), max(1, math.ceil(0.6 * n_files)))
-    store.describe_new(*work, max_waves=1)
+    DescriptionStore(spark, f"{output}/store").describe_new(*work, max_waves=1)
+
+    store = DescriptionStore(spark, f"{output}/store")
     store.describe_new(*work)
+    store.write_problems(output)
     return store.results().select("file_name", *_RESULT, "n_listed")
 
 

@@ -4,7 +4,6 @@ Reports over *current* videos count each video once, with its latest scored scra
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clipmood.inputs import Inputs
 from clipmood.jobs.score import score_clean_videos, store_clean_videos
@@ -85,11 +84,8 @@ FROM scored GROUP BY sentiment, prediction"""
 def top_videos_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most played current videos of each sentiment, with their summaries as stored."""
     inputs = Inputs(spark, data_dir)
-    described = inputs.table("described_videos").withColumn("stored", F.col("summary"))
-    current = videos.current_rows(videos.score_videos(described, *inputs.cleaner_and_scorer()))
-    return videos.most_played(current).selectExpr(
-        "sentiment", "place", "video_id", "web_video_url", "play_count", "stored AS summary"
-    )
+    current = videos.current_rows(inputs.scored_videos())
+    return videos.most_played(current, inputs.table("described_videos"))
 
 
 TOP_VIDEOS_BY_SENTIMENT_SQL = f"""{WITH_SCORED_VIDEOS}

@@ -11,6 +11,7 @@ from clipmood.operators.describing import DESCRIPTION_SCHEMA, Describing, descri
 from clipmood.operators.scoring import Scorer
 from clipmood.plans import videos
 from clipmood.plans.objects import one_row_per_word
+from clipmood.sources.schemas import TABLES, ddl
 from clipmood.sources.versioned import VersionedTable
 from clipmood.streaming.runner import LARGE_STATE, Run, Totals
 
@@ -51,8 +52,8 @@ def predictions(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def rejections(spark: SparkSession, output: str) -> VersionedTable:
-    """The rows that could not be scored, with the names of what they were ``lacking``."""
-    schema = "result_id bigint, video_id bigint, lacking array<string>"
+    """The rows that could not be scored, as they came, with the names of what was ``lacking``."""
+    schema = f"{ddl(TABLES['described_videos'])}, lacking array<string>"
     return VersionedTable(spark, f"{output}/rejections", schema)
 
 
@@ -69,7 +70,7 @@ def score_arrivals(
     described: DataFrame, cleaner: Cleaner, scorer: Scorer, run: Run
 ) -> StreamingQuery:
     """Score each arriving description, or set it aside if a text or a counter is unusable."""
-    spark, ids = described.sparkSession, ["result_id", "video_id"]
+    spark = described.sparkSession
     accepted, rejected = predictions(spark, run.output), rejections(spark, run.output)
     gaps = [F.when(F.isnull(name), name) for name in videos.NEEDED_FOR_SCORING]
     outcome = [
@@ -77,14 +78,14 @@ def score_arrivals(
         predicted_sentiment().alias("sentiment"),
         confidence().alias("confidence"),
     ]
-    is_usable = F.size("lacking") == 0
+    prediction = ["arrived.result_id", "arrived.video_id", "sentiment", "confidence"]
 
     def store(batch: DataFrame, number: int) -> None:
-        scored = scorer.score(videos.clean_descriptions(batch, cleaner))
-        rows = scored.select(*ids, *outcome).persist()
+        cleaned = videos.clean_descriptions(batch.withColumn("arrived", F.struct("*")), cleaner)
+        rows = scorer.score(cleaned).select("arrived", *outcome).persist()
         try:
-            accepted.add(rows.where(is_usable).drop("lacking"), number)
-            rejected.add(rows.where(~is_usable).select(*ids, "lacking"), number)
+            accepted.add(rows.where(F.size("lacking") == 0).select(prediction), number)
+            rejected.add(rows.where(F.size("lacking") > 0).select("arrived.*", "lacking"), number)
         finally:
             rows.unpersist()
 

@@ -17,6 +17,7 @@ from clipmood.plans.evaluation import with_outcome
 from clipmood.plans.reviews import score_usable_reviews
 from clipmood.plans.videos import current_rows
 from clipmood.sources import files
+from clipmood.sources.schemas import COUNTERS
 from clipmood.sources.tables import read_file_stream
 from clipmood.streaming import videos
 from clipmood.streaming.catalog import RESULTS, start_stream
@@ -131,3 +132,13 @@ def test_downloads_are_described_once_as_they_land(spark, tmp_path):
 def test_an_unknown_stream_is_refused(inputs, tmp_path):
     with pytest.raises(ValueError, match="unknown stream"):
         start_stream("everything", inputs, Run(str(tmp_path)))
+
+
+def test_rejected_rows_are_kept_whole_with_what_they_lack(inputs, tmp_path):
+    row = made_up.ROWS["described_videos"][0] | dict.fromkeys(COUNTERS, 1)
+    row |= {"play_count": None, "summary": "In the video, no", "object_text": "dog cat day"}
+    pq.write_to_dataset(made_up.table("described_videos", [row]), tmp_path / "landing")
+    landing = Inputs(inputs.spark, inputs.folder, described_videos=str(tmp_path / "landing"))
+    start_stream("scores", landing, Run(str(tmp_path))).awaitTermination()
+    [kept] = videos.rejections(inputs.spark, str(tmp_path)).read().drop("version").collect()
+    assert kept.asDict() == row | {"lacking": ["play_count", "clean"]}
