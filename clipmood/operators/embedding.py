@@ -24,7 +24,7 @@ class WordVectors:
 
     def __init__(self, table: DataFrame, size_if_empty: int = VECTOR_SIZE):
         self._words = WordTable(table.select("word", "embedding"), tokens)
-        first = self._words.first_entry
+        first = self._words.first_entry()
         self.size = len(first["embedding"]) if first else size_if_empty
 
     def embed(self, df: DataFrame, **texts: str) -> DataFrame:

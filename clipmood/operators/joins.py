@@ -1,7 +1,7 @@
-"""Joins for the cases that Spark's size estimates misjudge: hot keys and wide vectors."""
+"""Joins for the cases that Spark's planning misjudges: hot keys, wide rows, few groups."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.clipmood.hotKeyRows"
@@ -16,6 +16,17 @@ def never_broadcast(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+def cogroup_by_number(
+    left: DataFrame, left_number: str, right: DataFrame, right_number: str, count: int
+) -> PandasCogroupedOps:
+    """Bring together groups that are numbered from 0, each in a task of its own.
+
+    Hashing so few and so large groups would put several into one task and leave other tasks idle.
+    """
+    left_groups = left.repartitionById(count, left_number).groupBy(left_number)
+    return left_groups.cogroup(right.repartitionById(count, right_number).groupBy(right_number))
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Inner or left join on one column, with null matching null.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipmood.functions.arrays import keep_valid
+from clipmood.operators.joins import cogroup_by_number
 from clipmood.sources.scratch import checkpoint
 
 MAX_BROADCAST_WORDS_SETTING = "spark.clipmood.maxBroadcastWords"
@@ -37,15 +38,17 @@ class WordTable:
 
     def __init__(self, entries: DataFrame, words_of: Callable[[str], Column]):
         """``words_of(text column)`` must give the words that a text may look up."""
-        self.entries = entries
-        self._words_of = words_of
+        self._entries, self._words_of, self._shared = entries, words_of, None
         spark = entries.sparkSession
         max_words = int(spark.conf.get(MAX_BROADCAST_WORDS_SETTING, str(MAX_BROADCAST_WORDS)))
-        # Reading stops one row past the bound, so the check costs the same for any larger table.
-        head = entries.coalesce(1).limit(max_words + 1).toArrow()
-        fits = head.num_rows <= max_words and head.nbytes <= MAX_BROADCAST_BYTES
-        self._shared = spark.sparkContext.broadcast(head.combine_chunks()) if fits else None
-        self.first_entry = next(iter(head.slice(0, 1).to_pylist()), None)
+        if entries.count() <= max_words:
+            table = entries.toArrow()
+            if table.nbytes <= MAX_BROADCAST_BYTES:
+                self._shared = spark.sparkContext.broadcast(table.combine_chunks())
+
+    def first_entry(self) -> dict | None:
+        rows = self._shared.value if self._shared else self._entries.limit(1).toArrow()
+        return next(iter(rows.slice(0, 1).to_pylist()), None)
 
     def apply(
         self, df: DataFrame, kernel: Kernel, data_type: str, outputs: Mapping[str, Sequence[str]]
@@ -67,14 +70,13 @@ class WordTable:
     ) -> DataFrame:
         if df.isStreaming:
             raise TooLargeForStream("apply this dictionary inside foreachBatch")
-        block = F.floor(F.monotonically_increasing_id() / ROWS_PER_BLOCK)
-        blocks = checkpoint(df.withColumn("_block", block))
+        blocks, n_blocks = _in_blocks(df)
         text_columns = sorted({text for texts in outputs.values() for text in texts})
         wanted = functools.reduce(
             DataFrame.union,
             (blocks.select("_block", F.explode(self._words_of(text))) for text in text_columns),
         )
-        found = wanted.toDF("_wanted_by", "word").distinct().join(self.entries, "word")
+        found = wanted.toDF("_wanted_by", "word").distinct().join(self._entries, "word")
 
         def look_up(rows: pa.Table, entries: pa.Table) -> pa.Table:
             columns = dict(zip(rows.column_names, rows.columns, strict=True))
@@ -83,10 +85,20 @@ class WordTable:
             return pa.table(columns)
 
         schema = blocks.withColumns(dict.fromkeys(outputs, F.lit(None).cast(data_type))).schema
-        pairs = blocks.groupBy("_block").cogroup(found.groupBy("_wanted_by"))
+        pairs = cogroup_by_number(blocks, "_block", found, "_wanted_by", n_blocks)
         return pairs.applyInArrow(look_up, schema).drop("_block")
 
 
+def _in_blocks(df: DataFrame) -> tuple[DataFrame, int]:
+    """Store the rows, and number runs of neighbouring rows in ``_block``. Also gives the count."""
+    # The lower 33 bits of this id count the rows of a partition.
+    run = (F.monotonically_increasing_id() % 2**33 / ROWS_PER_BLOCK).cast("int")
+    stored = checkpoint(df.withColumns({"_part": F.spark_partition_id(), "_run": run}))
+    n_parts, n_runs = ((last or 0) + 1 for last in stored.groupBy().max("_part", "_run").first())
+    blocks = stored.withColumn("_block", F.col("_part") * n_runs + F.col("_run"))
+    return blocks.drop("_part", "_run"), n_parts * n_runs
+
+
 def keep_listed_words(df: DataFrame, words: str, listed: DataFrame) -> DataFrame:
     """Remove from an array column every word that has no row in ``listed``."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clipmood.functions.labels import SENTIMENTS, class_of_category
 from clipmood.functions.scores import log_loss, predicted_class
+from clipmood.operators import lookup
 from clipmood.operators.network import Network
 from clipmood.operators.scoring import Scorer
 from clipmood.plans.evaluation import full_report, tally
@@ -98,3 +99,10 @@ def test_unknown_ambiguous_and_oversized_models_are_refused(inputs, scorer, tmp_
     monkeypatch.setattr(models, "MAX_WEIGHTS", 1000)
     with pytest.raises(ValueError, match="at most"):
         inputs.networks()
+
+
+def test_joined_lookups_hold_across_many_blocks(joining_inputs, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_PER_BLOCK", 3)
+    texts = _frame(joining_inputs.spark, TEXTS[:3] * 7).repartition(2)
+    rows = joining_inputs.word_vectors().with_unknown_tokens(texts, "clean").sort("id").collect()
+    assert [row.unknown_tokens for row in rows] == [[], ["unknown"], ["none", "is", "known"]] * 7
