@@ -78,13 +78,13 @@ class DescriptionStore:
         Each wave is stored as soon as it is done, so a stop loses at most one. ``max_waves`` ends
         the run early, for example to stay within a budget.
         """
-        pending = checkpoint(_listed_names(listed).join(self.results(), "file_name", "anti"))
+        new = _listed_names(listed).join(self.results(), "file_name", "anti")
+        pending = checkpoint(new.withColumn("number", F.monotonically_increasing_id()))
         n_waves = min(math.ceil(pending.count() / files_per_wave), MAX_WAVES_PER_RUN)
         n_now = n_waves if max_waves is None else min(n_waves, max_waves)
         if n_now == 0:
             return 0
-        # Row numbers of stored rows are stable, and give waves of nearly equal size.
-        names = pending.withColumn("wave", F.monotonically_increasing_id() % n_waves)
+        names = pending.withColumn("wave", F.col("number") % n_waves).drop("number")
         names = names.where(F.col("wave") < n_now)
         files = select_files(names, videos)
         if n_now > 1:

@@ -76,17 +76,19 @@ def _hot_keys(left: DataFrame, right: DataFrame) -> pa.Table:
 def _sharded(df: DataFrame, hot_keys: DataFrame, side: str) -> DataFrame:
     """Extend ``_key`` by a shard number, and add ``_is_copy``."""
     is_copy = F.col("_copied").eqNullSafe(side)
-    # The shard depends on the row's content, so a retried task deals its rows the same way.
+    # A retried task deals its rows the same way in any order, and copies of a row still spread.
+    lot = F.xxhash64(F.spark_partition_id(), *[f"`{name}`" for name in df.columns])
     shards = (
         F.when(F.col("_shards").isNull(), F.array(F.lit(0)))
         .when(is_copy, F.sequence(F.lit(0), F.col("_shards") - 1))
-        .otherwise(F.array(F.pmod(F.xxhash64(*[f"`{name}`" for name in df.columns]), "_shards")))
+        .otherwise(F.array(F.pmod("_lot", "_shards")))
     )
     sharded = (
-        df.join(hot_keys, "_key", "left")
+        df.withColumn("_lot", lot)
+        .join(hot_keys, "_key", "left")
         .withColumn("_shard", F.explode(shards))
         .withColumns({"_key": F.struct("_key", "_shard"), "_is_copy": is_copy})
-        .drop("_shard", "_shards", "_copied")
+        .drop("_lot", "_shard", "_shards", "_copied")
     )
     # With a fixed number of tasks, shards that are small but multiply are not merged again.
     return sharded.repartition(_n_partitions(df), "_key")

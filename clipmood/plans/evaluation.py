@@ -238,8 +238,8 @@ def disagreement(side_by_side: DataFrame, networks: Sequence[Network]) -> DataFr
         return F.expr(f"coalesce(sum(n) FILTER (WHERE {condition}), 0)")
 
     by_name = sorted((network.name, f"answers[{at}]") for at, network in enumerate(networks))
-    if len(by_name) < 2:
-        raise ValueError("comparing networks takes at least two of them")
+    # A single network is set against itself only to give the empty result its columns.
+    rivals = list(itertools.combinations(by_name, 2)) or [by_name * 2]
     pairs = patterns.agg(
         unfold(
             {
@@ -249,9 +249,9 @@ def disagreement(side_by_side: DataFrame, networks: Sequence[Network]) -> DataFr
                 "only_a_right": rows_where(f"{a} = truth AND {b} != truth"),
                 "only_b_right": rows_where(f"{b} = truth AND {a} != truth"),
             }
-            for (name_a, a), (name_b, b) in itertools.combinations(by_name, 2)
+            for (name_a, a), (name_b, b) in rivals
         )
-    )
+    ).where(F.col("model_a") != F.col("model_b"))
     only_a, only_b = F.col("only_a_right"), F.col("only_b_right")
     return pairs.withColumn("chi_square", F.try_divide(F.pow(only_a - only_b, 2), only_a + only_b))
 

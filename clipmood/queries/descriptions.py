@@ -64,7 +64,8 @@ def describe_videos_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     without the setting the stand-in runs, and the column ``describer`` says so.
     """
     model = spark.conf.get(MODEL_SETTING, STAND_IN)
-    cpus = int(spark.conf.get(MODEL_CPUS_SETTING, "2"))
+    half_an_executor = math.ceil(int(spark.conf.get("spark.executor.cores", "4")) / 2)
+    cpus = int(spark.conf.get(MODEL_CPUS_SETTING, str(half_an_executor)))
     describing = Describing(pkgutil.resolve_name(model), cpus_per_task=cpus)
     return _describe(spark, data_dir, describing).withColumn("describer", F.lit(model))
 

@@ -98,3 +98,11 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_spread_over_the_tasks(splittin
     per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert per_task.total() == 12_000
     assert max(per_task.values()) < 3000
+
+
+def test_copies_of_one_row_do_not_all_meet_in_one_task(splitting):
+    left = splitting.range(0, 4000, numPartitions=20).selectExpr("'hot' AS key")
+    joined = joins.salted_join(left, splitting.sql("SELECT 'hot' AS key, 1 AS b"), "key")
+    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 4000
+    assert max(per_task.values()) < 2000

@@ -10,7 +10,7 @@ from clipmood.functions.scores import log_loss, predicted_class
 from clipmood.operators import lookup
 from clipmood.operators.network import Network
 from clipmood.operators.scoring import Scorer
-from clipmood.plans.evaluation import full_report, tally
+from clipmood.plans.evaluation import disagreement, full_report, tally
 from clipmood.sources import models
 from clipmood.training.spark_ml import as_network
 from tests import by_hand
@@ -106,3 +106,9 @@ def test_joined_lookups_hold_across_many_blocks(joining_inputs, monkeypatch):
     texts = _frame(joining_inputs.spark, TEXTS[:3] * 7).repartition(2)
     rows = joining_inputs.word_vectors().with_unknown_tokens(texts, "clean").sort("id").collect()
     assert [row.unknown_tokens for row in rows] == [[], ["unknown"], ["none", "is", "known"]] * 7
+
+
+def test_a_single_network_has_none_to_disagree_with(spark, scorer):
+    single = Scorer(scorer.vectors, scorer.networks[:1])
+    scored = single.score_side_by_side(_frame(spark, TEXTS[:2]).withColumn("category", F.lit(1)))
+    assert disagreement(scored, single.networks).isEmpty()
