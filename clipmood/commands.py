@@ -25,7 +25,7 @@ from clipmood.plans import corpus, engagement, videos
 from clipmood.queries import catalog
 from clipmood.sources import schemas
 from clipmood.sources.csv import write_csv
-from clipmood.sources.tables import read_file_stream, read_lines, read_table, write_table
+from clipmood.sources.tables import read_file_stream, read_lines, read_table, spread, write_table
 from clipmood.streaming.catalog import RESULTS, start_stream
 from clipmood.streaming.runner import Run
 from clipmood.streaming.videos import describe_arrivals, descriptions
@@ -204,7 +204,7 @@ def compare(inputs: Inputs, *, output: str, source: str | None = None) -> DataFr
 @_command
 def clean_videos(inputs: Inputs, *, output: str = "clean_videos") -> DataFrame:
     """Clean the texts of --described-videos and write the complete rows as CSV."""
-    return score.store_clean_videos(inputs.table("described_videos"), inputs.cleaner(), output)
+    return score.store_clean_videos(inputs.texts("described_videos"), inputs.cleaner(), output)
 
 
 @_command
@@ -221,7 +221,7 @@ def score_videos(
     --best-of takes the network from the output of the compare command instead of from --model.
     """
     model = best_network_name(inputs.spark, best_of) if best_of else model
-    cleaned = read_table(inputs.spark, source, schemas.CLEAN_VIDEOS)
+    cleaned = spread(read_table(inputs.spark, source, schemas.CLEAN_VIDEOS))
     return score.score_clean_videos(cleaned, inputs.scorer(model), output, model)
 
 
@@ -230,8 +230,8 @@ def score_texts(
     inputs: Inputs, *, source: str, text_column: str, output: str, model: str = DEFAULT_NETWORK
 ) -> DataFrame:
     """Clean and score one raw text column of any table, and write the scores as Parquet."""
-    table, (cleaner, scorer) = read_table(inputs.spark, source), inputs.cleaner_and_scorer(model)
-    return score.score_texts(table, text_column, cleaner, scorer, model, output)
+    table = spread(read_table(inputs.spark, source))
+    return score.score_texts(table, text_column, *inputs.cleaner_and_scorer(model), model, output)
 
 
 @_command
@@ -251,14 +251,14 @@ def report(inputs: Inputs, *, output: str, source: str = "video_scores/predictio
 @_command
 def find_topics(inputs: Inputs, *, output: str, count: int = 20) -> DataFrame:
     """Cluster --described-videos by what they show, and store the members and cluster means."""
-    described = inputs.table("described_videos")
+    described = inputs.texts("described_videos")
     return topics.store_topics(described, *inputs.cleaner_and_scorer(), output, count)
 
 
 @_command
 def check_summaries(inputs: Inputs, *, output: str) -> DataFrame:
     """Store the similarity of each of --human-summaries to the machine summaries of its video."""
-    sides = inputs.table("human_summaries"), inputs.table("described_videos")
+    sides = inputs.texts("human_summaries"), inputs.texts("described_videos")
     return validate.store_similarities(*sides, *inputs.cleaner_and_vectors(), output)
 
 

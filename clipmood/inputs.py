@@ -12,7 +12,7 @@ from clipmood.plans import corpus, videos
 from clipmood.sources.models import load_networks
 from clipmood.sources.schemas import ROW_IDS, TABLES, ddl
 from clipmood.sources.scratch import checkpoint
-from clipmood.sources.tables import read_table
+from clipmood.sources.tables import read_table, spread
 from clipmood.threads import concurrently
 
 
@@ -44,6 +44,10 @@ class Inputs:
             return checkpoint(table.withColumn(ROW_IDS[name], F.monotonically_increasing_id()))
         return table
 
+    def texts(self, name: str) -> DataFrame:
+        """The table, spread over the cores for cleaning and scoring its texts."""
+        return spread(self.table(name))
+
     def cleaner(self) -> Cleaner:
         """Without the two tables, Spark's English stop words are dropped and words stay as is."""
         if self.is_given("stop_words"):
@@ -86,8 +90,8 @@ class Inputs:
         return corpus.census(self.pooled(), self.cleaner())
 
     def clean_videos(self, cleaner: Cleaner | None = None) -> DataFrame:
-        return videos.clean_videos(self.table("described_videos"), cleaner or self.cleaner())
+        return videos.clean_videos(self.texts("described_videos"), cleaner or self.cleaner())
 
     def scored_videos(self) -> DataFrame:
         """The cleaned videos with the scores of the default network."""
-        return videos.score_videos(self.table("described_videos"), *self.cleaner_and_scorer())
+        return videos.score_videos(self.texts("described_videos"), *self.cleaner_and_scorer())

@@ -36,6 +36,8 @@ def k_means(
             k=count,
             maxIter=max_iterations,
             seed=seed,
+            # The default solver fails if there are fewer distinct points than clusters.
+            solver="row",
         )
         assigned = learner.fit(points).transform(points)
     mean = vector_to_array(Summarizer.mean(F.col(point))).alias("mean")

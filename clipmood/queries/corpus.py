@@ -73,7 +73,7 @@ FROM parsed"""
 def clean_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's label and cleaned text under its id, so that each result can be traced."""
     inputs = Inputs(spark, data_dir)
-    cleaned = corpus.clean_reviews(inputs.table("reviews"), inputs.cleaner())
+    cleaned = corpus.clean_reviews(inputs.texts("reviews"), inputs.cleaner())
     return cleaned.select("review_id", "category", "rated", "n_tokens", "clean")
 
 

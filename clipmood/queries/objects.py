@@ -57,13 +57,13 @@ def nearest_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def video_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The descriptions in 20 clusters by what they show, so that sentiment can be read by topic."""
     inputs, output = Inputs(spark, data_dir), new_folder(spark, "topics")
-    return store_topics(inputs.table("described_videos"), *inputs.cleaner_and_scorer(), output)
+    return store_topics(inputs.texts("described_videos"), *inputs.cleaner_and_scorer(), output)
 
 
 def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment mix of each of 20 topics, named by the things most often seen in it."""
     inputs = Inputs(spark, data_dir)
     cleaner, scorer = inputs.cleaner_and_scorer()
-    scored = score_videos(inputs.table("described_videos"), cleaner, scorer)
+    scored = score_videos(inputs.texts("described_videos"), cleaner, scorer)
     rows = scored.select("object_clean", "object_words", "sentiment")
     return objects.topic_profiles(objects.topic_clusters(rows, scorer.vectors).members)

@@ -10,7 +10,7 @@ from clipmood.sources.scratch import new_folder
 
 
 def _scored(inputs: Inputs) -> DataFrame:
-    return reviews.score_usable_reviews(inputs.table("reviews"), *inputs.cleaner_and_scorer())
+    return reviews.score_usable_reviews(inputs.texts("reviews"), *inputs.cleaner_and_scorer())
 
 
 def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     cleaner, scorer = inputs.cleaner_and_scorer(None)
     deepest = min(scorer.networks, key=lambda network: (-len(network.layers), network.name))
-    texts = inputs.table("reviews").select("review_id", "text")
+    texts = inputs.texts("reviews").select("review_id", "text")
     return score_texts(texts, "text", cleaner, scorer, deepest.name, new_folder(spark, "scores"))
 
 

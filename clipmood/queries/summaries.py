@@ -13,6 +13,10 @@ def _both_sides(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return inputs.table("human_summaries"), inputs.table("described_videos")
 
 
+def _both_spread(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    return inputs.texts("human_summaries"), inputs.texts("described_videos")
+
+
 def summary_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of the mean word vectors for each human and machine summary of the same video."""
     inputs, output = Inputs(spark, data_dir), new_folder(spark, "similarities")
@@ -76,7 +80,7 @@ FROM (
 def human_machine_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a video gets the same sentiment from its machine summary as from a human one."""
     inputs = Inputs(spark, data_dir)
-    return summaries.sentiment_agreement(*_both_sides(inputs), *inputs.cleaner_and_scorer())
+    return summaries.sentiment_agreement(*_both_spread(inputs), *inputs.cleaner_and_scorer())
 
 
 HUMAN_MACHINE_SENTIMENT_SQL = f"""{WITH_PAIRS},{DEFAULT_SCORES},{SIMILARITIES}
@@ -110,4 +114,4 @@ GROUP BY summary_id"""
 def summary_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five machine summaries most like each human one, to see if they identify their video."""
     inputs = Inputs(spark, data_dir)
-    return summaries.retrieval(*_both_sides(inputs), *inputs.cleaner_and_vectors())
+    return summaries.retrieval(*_both_spread(inputs), *inputs.cleaner_and_vectors())

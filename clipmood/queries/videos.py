@@ -21,7 +21,7 @@ from clipmood.sources.scratch import new_folder
 def clean_video_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete descriptions without stock phrases, cleaned and stored as input for scoring."""
     inputs, output = Inputs(spark, data_dir), new_folder(spark, "clean-videos")
-    return store_clean_videos(inputs.table("described_videos"), inputs.cleaner(), output)
+    return store_clean_videos(inputs.texts("described_videos"), inputs.cleaner(), output)
 
 
 CLEAN_VIDEO_TEXTS_SQL = f"""{WITH_VIDEOS}

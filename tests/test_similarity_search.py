@@ -106,7 +106,7 @@ def test_video_topic_clusters(spark, made_up_dir):
     assert found.squared_distance.sum() < 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize("points", [[], [[1.0, 0.0]] * 3])
+@pytest.mark.parametrize("points", [[], [[1.0, 0.0]], [[1.0, 0.0]] * 3])
 def test_fewer_points_than_clusters(spark, points):
     df = spark.createDataFrame([(point,) for point in points], "point array<double>")
     members, clusters = k_means(df, "point", 20)

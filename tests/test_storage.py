@@ -15,6 +15,7 @@ from clipmood.plans.corpus import SOURCES, as_pairs
 from clipmood.plans.videos import current_rows
 from clipmood.sources import files, scratch
 from clipmood.sources.schemas import CURRENT_SCORES
+from clipmood.sources.tables import spread
 from clipmood.sources.versioned import VersionedTable
 from tests import by_hand
 
@@ -85,6 +86,13 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert all(Path(scratch.shared_folder(spark)).name in path for path in stored.inputFiles())
 
 
+def test_only_a_scan_with_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 100, numPartitions=cores)
+    assert spread(wide) is wide
+    assert spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
