@@ -19,9 +19,12 @@ class Clustering(NamedTuple):
     clusters: DataFrame
 
 
-def k_means(
-    df: DataFrame, point: str, count: int, max_iterations: int = 20, seed: int = 777
-) -> Clustering:
+def k_means_learner(count: int, seed: int = 777, **options) -> KMeans:
+    # The default solver can fail if there are fewer distinct points than clusters.
+    return KMeans(k=count, seed=seed, solver="row", **options)
+
+
+def k_means(df: DataFrame, point: str, count: int) -> Clustering:
     """Divide the rows into at most ``count`` clusters, each given as ``cluster_id, n_rows, mean``.
 
     The last assignment moves some points, so means and distances come from the final clusters.
@@ -30,15 +33,7 @@ def k_means(
     if points.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        learner = KMeans(
-            featuresCol=point,
-            predictionCol="cluster_id",
-            k=count,
-            maxIter=max_iterations,
-            seed=seed,
-            # The default solver fails if there are fewer distinct points than clusters.
-            solver="row",
-        )
+        learner = k_means_learner(count, featuresCol=point, predictionCol="cluster_id")
         assigned = learner.fit(points).transform(points)
     mean = vector_to_array(Summarizer.mean(F.col(point))).alias("mean")
     clusters = checkpoint(assigned.groupBy("cluster_id").agg(F.count("*").alias("n_rows"), mean))

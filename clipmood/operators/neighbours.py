@@ -7,12 +7,12 @@ table of pairs ever exists and neither side is broadcast.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipmood.functions.arrays import to_lists, to_matrix, unit_rows
+from clipmood.operators.clustering import k_means_learner
 from clipmood.operators.ranking import top_per_group
 from clipmood.sources.scratch import checkpoint
 from clipmood.threads import concurrently
@@ -68,8 +68,8 @@ def _cell_centres(candidates: DataFrame, n_candidates: int, n_cells: int, seed:
     """A sample only places the centres; every candidate is then filed under one of them."""
     share = min(1.0, n_cells * _TRAINING_ROWS_PER_CELL / n_candidates)
     points = candidates.sample(fraction=share, seed=seed)
-    k_means = KMeans(k=n_cells, initMode="random", maxIter=6, seed=seed)
-    model = k_means.fit(points.select(array_to_vector(F.col("vector")).alias("features")))
+    learner = k_means_learner(n_cells, seed, initMode="random", maxIter=6)
+    model = learner.fit(points.select(array_to_vector(F.col("vector")).alias("features")))
     return unit_rows(np.stack(model.clusterCenters()))
 
 

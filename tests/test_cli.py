@@ -18,6 +18,7 @@ from clipmood.commands import COMMANDS
 from clipmood.inputs import Inputs
 from clipmood.jobs.corpus import GrowingCorpus
 from clipmood.jobs.score import CurrentScores
+from clipmood.queries import catalog
 from tests import by_hand, made_up
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -49,6 +50,11 @@ def test_every_command_explains_itself(command, capsys):
     assert "--tables" in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in catalog() if f"| `{name}` |" not in listing] == []
+
+
 def test_from_labelled_csv_files_to_a_report_on_videos(made_up_dir, tmp_path):
     sources = _as_csv(tmp_path, "short_posts", "forum_comments", "reviews")
     corpus, models = tmp_path / "corpus", tmp_path / "models"

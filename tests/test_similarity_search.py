@@ -56,6 +56,14 @@ def test_the_indexed_search_reaches_its_recall(spark, small_tiles, monkeypatch):
     assert np.mean(found.similarity >= fifth_best - 1e-9) >= 0.93
 
 
+def test_the_index_copes_with_fewer_distinct_points_than_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_EXHAUSTIVE_COMPARISONS", 0)
+    monkeypatch.setattr(neighbours, "CANDIDATES_PER_CELL", 100)
+    distinct = _points(3, 1)
+    found = _search(spark, distinct, distinct.repeat(700, axis=0), recall=0.95)
+    assert found.similarity.tolist() == pytest.approx([1] * 15)
+
+
 def test_nearest_words(spark, made_up_dir):
     known = {word: by_hand.unit(v) for word, v in by_hand.EMBEDDINGS.items() if v.any()}
     seen = set().union(*(video["object_words"] for video in by_hand.videos()))
