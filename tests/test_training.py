@@ -75,13 +75,14 @@ def test_no_shard_outgrows_its_bound(n_tokens):
         assert (end - wave.start) * n_tokens / wave.n_shards < word_vectors.MAX_SHARD_TOKENS + 1
 
 
-def test_words_used_alike_lie_close_in_any_layout(spark):
+def test_words_used_alike_lie_close_in_any_layout(spark, monkeypatch):
     draws = np.random.default_rng(0).integers(0, 20, (16_000, 9))
     rows = [(n, " ".join(f"{n % 10}-{word}" for word in words)) for n, words in enumerate(draws)]
     texts = spark.createDataFrame([*rows, (-1, "rare rare 0-0")], "id int, clean string")
     settings = SkipGram(vector_size=20, window_size=5, min_count=3)
 
     table = train_word_vectors(texts, settings).sort("word").collect()
+    monkeypatch.setattr(word_vectors, "MAX_FILTERED_WAVES", 1)
     assert table == train_word_vectors(texts.repartition(3), settings).sort("word").collect()
     assert len(table) == 200
     directions = np.stack([by_hand.unit(np.array(row.embedding)) for row in table])
