@@ -14,25 +14,26 @@ from pyspark.sql import SparkSession
 FINISHED_MARKER = "_FINISHED"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, in ascending order."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return bool(file_system.globStatus(location))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; it is an error if the file exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
