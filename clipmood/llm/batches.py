@@ -74,6 +74,12 @@ def list_offsets(lists: pa.Array) -> np.ndarray:
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def to_lists(values: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.Array:
+    """For each row the list of its values."""
+    offsets = offsets_of(np.bincount(rows, minlength=n_rows))
+    return pa.ListArray.from_arrays(offsets, values[np.argsort(rows, kind="stable")])
+
+
 def _schemas(fields: str) -> tuple[StructType, pa.Schema]:
     struct = StructType.fromDDL(fields)
     return struct, to_arrow_schema(struct)

@@ -1,13 +1,24 @@
 """Ready-made corpus queries over a folder of tables, with DuckDB SQL where it can state them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipmood.llm.decontamination import find_leaks
+from clipmood.llm.domains import fit_domains
+from clipmood.llm.html_extraction import extract_main_text
 from clipmood.llm.jaccard_join import link_similar
+from clipmood.llm.licences import fit_licence_model
+from clipmood.llm.mixing import Mixture, fit_mixture
 from clipmood.llm.substring_dedup import remove_repeated_passages
 from clipmood.llm.suffix_dedup import remove_repeated_bytes
+from clipmood.llm.toxicity import fit_toxicity
 from clipmood.sources.tables import spread
 
+LOW_QUALITY = "low quality"
+
+# The shares of tokens that the mix should have: good texts by language, and a little of the rest.
+DOMAIN_TARGETS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.13, LOW_QUALITY: 0.03}
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -66,3 +77,51 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(F.coalesce("text", F.lit(b"")), 256).alias("kept_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page."""
+    pages = extract_main_text(spread(read(spark, folder, "pages")))
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """A row for each document and test item that it contains, up to a fifth of the words changed."""
+    found = find_leaks(documents(spark, folder), read(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document declares."""
+    return fit_licence_model(spark).scan(documents(spark, folder)).drop("text")
+
+
+def is_held_out() -> Column:
+    """The fifth of the ids whose labels are kept for judging; a null id is not among them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read(spark, folder, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of the held-out documents."""
+    docs = documents(spark, folder)
+    scored = fit_toxicity(docs, training_labels(spark, folder)).score(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def language_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> Mixture:
+    """Rates that bring the documents to ``DOMAIN_TARGETS``, with domains learnt from the folder."""
+    known = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    quality = read(spark, folder, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
+    labels = known.drop("text").distinct().join(quality, "doc_id").withColumn("domain", domain)
+    return fit_mixture(docs, fit_domains(known, labels), DOMAIN_TARGETS)
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document belongs in a mix of the same size that meets ``DOMAIN_TARGETS``."""
+    docs = documents(spark, folder)
+    return language_mixture(spark, docs, folder).with_rates(docs).drop("text")

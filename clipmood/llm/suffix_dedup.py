@@ -11,11 +11,12 @@ and only as deep as a repeat is long:
    too large for a shard is split, and its parts then pool the digests of their distinct suffixes.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipmood.llm.arrays import (
@@ -36,16 +37,22 @@ from clipmood.llm.rows import (
     keyed,
     keys_at,
     total,
+    unused_name,
     with_findings,
     with_texts,
 )
 from clipmood.sources.workspace import Workspace
 
 _FIGURES = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>"
+_SHARD_BLOCKS = 4096
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 200, *, whole_characters: bool = True, shard_blocks: int = 4096
+    docs: DataFrame,
+    length: int = 200,
+    *,
+    whole_characters: bool = True,
+    shard_blocks: int = _SHARD_BLOCKS,
 ) -> DataFrame:
     """Cut every byte of a UTF-8 string of ``length`` bytes that also starts anywhere else.
 
@@ -58,6 +65,32 @@ def remove_repeated_bytes(
     of its own, whether its id is null or repeated, so repeated rows cut each other.
     ``shard_blocks`` sets how much is sorted at once and does not change the result.
     """
+    marks = _mark_repeats(docs, length, shard_blocks)
+    cut = _cutter(length, whole_characters)
+    return with_findings(docs, marks, lambda found: cut("text", found.marks))
+
+
+def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """Like ``remove_repeated_bytes``, without new columns; a text cut down to white space goes."""
+    marks = _mark_repeats(docs, length, _SHARD_BLOCKS)
+    # Spark would run a deterministic cut once more for the filter on its result.
+    cut, name = _cutter(length, whole_characters=True).asNondeterministic(), unused_name(docs)
+    result = with_findings(
+        docs.withColumn(name, F.lit(None)),
+        marks,
+        lambda found: F.struct(cut("text", found.marks).alias(name)),
+    )
+    left = F.col(name)
+    has_content = (left.n_removed == 0) | left.text.rlike(r"\S")
+    return result.where(has_content).withColumn("text", left.text).drop(name)
+
+
+def _cutter(length: int, whole_characters: bool) -> Callable[..., Column]:
+    kind = "string" if whole_characters else "binary"
+    return struct_udf(partial(_cut, length, whole_characters), f"text {kind}, {_FIGURES}")
+
+
+def _mark_repeats(docs: DataFrame, length: int, shard_blocks: int) -> DataFrame:
     if length < TRIGGER_BYTES:
         raise ValueError(f"a repeat has at least {TRIGGER_BYTES} bytes")
     work = Workspace(docs.sparkSession, "suffixes")
@@ -77,10 +110,7 @@ def remove_repeated_bytes(
     suffixes = work.store(map_groups("shard", partial(_sort_shard, length), fields, blocks))
     marks = work.store(_marks(candidates, suffixes))
     work.release(candidates, suffixes)
-
-    kind = "string" if whole_characters else "binary"
-    cut = struct_udf(partial(_cut, length, whole_characters), f"text {kind}, {_FIGURES}")
-    return with_findings(docs, marks, lambda found: cut("text", found.marks))
+    return marks
 
 
 def _parse(length: int, docs: pa.RecordBatch) -> Columns:

@@ -35,8 +35,8 @@ class Words(NamedTuple):
         return hash_ranges(self.data, self.starts, self.lengths)
 
     def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which words have so many bytes, and hashes of those bytes that no whole word shares."""
-        chosen = np.flatnonzero(self.lengths >= size)
+        """Which words go on after so many bytes, and hashes of those bytes, unlike any word's."""
+        chosen = np.flatnonzero(self.lengths > size)
         return chosen, ~hash_ranges(self.data, self.starts[chosen], np.full(len(chosen), size))
 
 
