@@ -10,7 +10,6 @@ building big BWTs", 2019).
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
 from clipmood.llm.arrays import (

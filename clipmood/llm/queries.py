@@ -86,7 +86,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """A row for each document and test item that it contains, up to a fifth of the words changed."""
+    """Each document with each test item that it contains, up to a fifth of the words changed."""
     found = find_leaks(documents(spark, folder), read(spark, folder, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
 

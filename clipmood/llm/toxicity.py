@@ -99,7 +99,10 @@ def fit_toxicity(
 
 
 def _fit_label_model(jury: Jury, docs: DataFrame) -> LabelModel:
-    vote = struct_udf(lambda texts: {"ballot": jury.ballots(texts, plain_words(texts))}, "ballot long")
+    def ballots(texts: pa.Array) -> Columns:
+        return {"ballot": jury.ballots(texts, plain_words(texts))}
+
+    vote = struct_udf(ballots, "ballot long")
     tally = docs.select(vote("text").ballot.alias("ballot"), "toxic").groupBy("ballot", "toxic")
     tally = tally.count().toArrow().sort_by([("ballot", "ascending"), ("toxic", "ascending")])
     return fit_label_model(
@@ -166,7 +169,7 @@ def _is_often(n_hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
 
 def _count_terms(docs: pa.RecordBatch) -> Columns:
     words = plain_words(docs["text"])
-    views = [(np.arange(len(words.starts)), words.hashes()), *map(words.stems, _STEM_BYTES)]
+    views = list(words.with_stems(_STEM_BYTES))
     chosen, hashes = map(np.concatenate, zip(*views))
     stem_bytes = np.repeat([0, *_STEM_BYTES], [len(own) for own, _ in views])
     order, owners = np.argsort(hashes, kind="stable"), words.owners()[chosen]
@@ -174,7 +177,8 @@ def _count_terms(docs: pa.RecordBatch) -> Columns:
     once = order[firsts]
     often = once[_is_often(np.diff(firsts, append=len(order)), words.counts()[owners[once]])]
 
-    uses, is_often = np.concatenate([once, often]), np.repeat([False, True], [len(once), len(often)])
+    uses = np.concatenate([once, often])
+    is_often = np.arange(len(uses)) >= len(once)
     starts = np.flatnonzero(changes(hashes[uses], is_often))
     toxic = np.rint(docs["toxic"].to_numpy() * _CERTAIN).astype(np.int64)[owners[uses]]
     examples, stem_bytes = chosen[uses[starts]], stem_bytes[uses[starts]]
@@ -217,7 +221,9 @@ def _learn_lexicons(labelled: DataFrame) -> list[Lexicon]:
 
 def _sure(telling: list[Row]) -> tuple[bytes, ...]:
     return tuple(
-        row.term for row in telling if row.n_toxic >= _SURE_TEXTS and row.precision >= _SURE_PRECISION
+        row.term
+        for row in telling
+        if row.n_toxic >= _SURE_TEXTS and row.precision >= _SURE_PRECISION
     )
 
 

@@ -80,7 +80,7 @@ class Terms:
 
     def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a word's position and the number of a term that it matches."""
-        views = [(np.arange(len(words.starts)), words.hashes()), *map(words.stems, self._stem_sizes)]
+        views = words.with_stems(self._stem_sizes)
         found = [(chosen, *self._index.find(hashes)) for chosen, hashes in views]
         positions = np.concatenate([chosen[hits] for chosen, hits, _ in found])
         return positions, self._order[np.concatenate([places for *_, places in found])]

@@ -1,5 +1,6 @@
 """The words and word shingles of a slice of texts, without a Python object per word."""
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,10 +35,15 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         return hash_ranges(self.data, self.starts, self.lengths)
 
-    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which words go on after so many bytes, and hashes of those bytes, unlike any word's."""
-        chosen = np.flatnonzero(self.lengths > size)
-        return chosen, ~hash_ranges(self.data, self.starts[chosen], np.full(len(chosen), size))
+    def with_stems(self, sizes: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions and hashes of the words, then of their stems of each size in bytes.
+
+        Only a longer word has a stem of a size, and no stem hashes like a whole word.
+        """
+        yield np.arange(len(self.starts)), self.hashes()
+        for size in sizes:
+            chosen = np.flatnonzero(self.lengths > size)
+            yield chosen, ~hash_ranges(self.data, self.starts[chosen], np.full(len(chosen), size))
 
 
 def split_words(texts: pa.Array) -> Words:

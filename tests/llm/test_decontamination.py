@@ -32,7 +32,8 @@ def test_finds_what_brute_force_finds(spark, block_bytes):
     texts = [None, "", "la " * 300, f"{prose(50, 4000)} {items[2][1]}"]
     for n, (_, item) in enumerate(items[:4]):
         words = item.split()
-        texts += [f"{prose(60, 20)} {edited(item, n, edits)} {prose(61, 9)}" for edits in range(0, 30, 2)]
+        changed = [edited(item, n, n_edits) for n_edits in range(0, 30, 2)]
+        texts += [f"{prose(60, 20)} {passage} {prose(61, 9)}" for passage in changed]
         texts += [item.upper().replace(" ", ",\n"), f"“{item}”", " ".join(words[1:])]
         texts += [" ".join(words[: len(words) // 2]), " ".join(words[len(words) // 2 :])]
         texts += [" ".join([*words[:3], "extra", *words[3:]])]

@@ -13,7 +13,8 @@ def test_estimates_are_near_the_truth_and_exact_for_small_sets(spark):
     a, b = F.col("a"), F.col("b")
     sketches = texts.select(*(fingerprints.sketch(name).alias(name) for name in "ab"))
     measures = fingerprints.resemblance(a, b), fingerprints.containment(a, b)
-    *found, both_empty, one_empty = sketches.select(*measures, fingerprints.distinct_count(a)).collect()
+    estimates = sketches.select(*measures, fingerprints.distinct_count(a))
+    *found, both_empty, one_empty = estimates.collect()
 
     for pair, (resemblance, containment, count) in zip(pairs, found, strict=True):
         ours, theirs = map(shingles_of, pair)
@@ -28,7 +29,8 @@ def test_the_sketches_of_parts_merge_into_that_of_the_whole(spark):
     words = prose(2, 3000).split()
     parts = [("parts", " ".join(words[at : at + 104])) for at in range(0, 3000, 100)]
     rows = [*parts, *parts[:3], ("whole", " ".join(words)), (None, None)]
-    sketched = fingerprints.with_fingerprints(spark.createDataFrame(rows, "name string, text string"))
+    texts = spark.createDataFrame(rows, "name string, text string")
+    sketched = fingerprints.with_fingerprints(texts)
     merged = dict(fingerprints.merge_parts(sketched, "name").collect())
     assert merged["parts"] == merged["whole"] and len(merged["whole"]) == fingerprints.DEFAULT_K
     assert merged[None] == []

@@ -51,6 +51,6 @@ def test_odd_rows_and_empty_tables(spark, model):
 
 
 def test_the_scan_runs_no_python(spark, model):
-    docs = spark.range(5).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    docs = spark.range(5).selectExpr("id AS doc_id", "string(id) AS text")
     plan = model.scan(docs)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|RDD", plan)

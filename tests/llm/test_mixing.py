@@ -47,7 +47,8 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, model):
 def test_an_unreachable_target_is_approached_within_the_bounds(docs, model):
     mixture = fit_mixture(docs, model, {"a": 0, "c": 1}, max_rate=2)
     rows = in_order(mixture.with_rates(docs))
-    assert rows[0].rate < 0.05 and rows[700].rate == pytest.approx(1, abs=0.1) and rows[900].rate == 2
+    assert rows[0].rate < 0.05 and rows[900].rate == 2
+    assert rows[700].rate == pytest.approx(1, abs=0.1)
     assert mixture.expected["c"] < mixture.wanted["c"]
 
 

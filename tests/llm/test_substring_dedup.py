@@ -25,7 +25,8 @@ def test_removes_what_brute_force_removes(spark, window):
     rows = odd_rows()
     docs = frame(spark, rows).withColumn("n_words", F.lit("replaced"))
     found = in_order(remove_repeated_passages(docs, window))
-    for (_, text), removed, row in zip(rows, removed_by_brute_force(rows, window), found, strict=True):
+    expected = removed_by_brute_force(rows, window)
+    for (_, text), removed, row in zip(rows, expected, found, strict=True):
         words = words_of(text)
         assert (row.n_words, row.n_removed) == (len(words), len(removed))
         assert {n for span in row.spans for n in range(*span)} == removed

@@ -1,4 +1,4 @@
-"""The abusive texts here, and the invented insults with the stem "grxz", are made up for the tests."""
+"""The abusive texts here, and the insults with the stem "grxz", are made up for the tests."""
 
 import numpy as np
 import pytest
@@ -33,9 +33,10 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
 def test_learns_unknown_insults_from_labels_and_scores_odd_rows(spark):
     rows = corpus()
     labels = [(n, int(n % 13 < 2)) for n in range(200)] + [(None, 1), (5, None), (0, 0), (9999, 1)]
-    model = fit_toxicity(frame(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    known = spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = fit_toxicity(frame(spark, rows), known)
     long = prose(1, 60_000)
-    odd = [(None, None), (1, ""), (1, long), (1, f"{long} GRXZY! grxzu, Idiot"), (1, f"{long} GRXZY! grxzu, Idiot")]
+    odd = [(None, None), (1, ""), (1, long), *[(1, f"{long} GRXZY! grxzu, Idiot")] * 2]
     docs = frame(spark, rows + odd).withColumn("score", F.lit("replaced"))
     found = in_order(model.score(docs))
     assert [row.predicted for row in found] == [n % 13 < 2 for n, _ in rows] + [0, 0, 0, 1, 1]
