@@ -13,19 +13,21 @@ from clipmood.describers import STAND_IN
 from clipmood.functions.labels import is_rated
 from clipmood.inputs import Inputs
 from clipmood.jobs import corpus as corpus_jobs
-from clipmood.jobs import end_to_end, ingest, refine, score, topics, validate
+from clipmood.jobs import end_to_end, ingest, promote, refine, score, study, topics, validate
 from clipmood.jobs import train as training
-from clipmood.jobs.describe import DescriptionStore, describe_list
+from clipmood.jobs.describe import FILES_PER_WAVE, DescriptionStore
 from clipmood.jobs.evaluate import best_network_name, evaluate_dataset, record_best_network
 from clipmood.operators.describing import Describing
 from clipmood.operators.network import DEFAULT_NETWORK
 from clipmood.operators.profile import null_profile
-from clipmood.operators.scoring import regular_networks
 from clipmood.plans import corpus, engagement, videos
 from clipmood.queries import catalog
 from clipmood.sources import schemas
-from clipmood.sources.csv import write_csv
+from clipmood.sources.csv import check_csv, write_csv
+from clipmood.sources.models import regular
+from clipmood.sources.scratch import new_folder
 from clipmood.sources.tables import read_file_stream, read_lines, read_table, spread, write_table
+from clipmood.sources.versioned import VersionedTable
 from clipmood.streaming.catalog import RESULTS, start_stream
 from clipmood.streaming.runner import Run
 from clipmood.streaming.videos import describe_arrivals, descriptions
@@ -60,22 +62,45 @@ def describe(
     cpus_per_task: int = 1,
     by_path: bool = False,
     store: str | None = None,
+    retry: bool = False,
+    files_per_wave: int = FILES_PER_WAVE,
+    max_waves: int | None = None,
+    problems: str | None = None,
 ) -> DataFrame:
     """Describe the videos of --video-list and write the list with both texts as CSV.
 
     Videos come from --video-folder or else from --video-files. --describer names the function that
     loads the model, as module:function; with --by-path it gets paths instead of bytes. With
-    --store, results are kept there as they come, files already in it are skipped, and --output
-    gets the lists of missing and failed files.
+    --store, results are kept there wave by wave, and files already in it are skipped; --retry tries
+    its failed and missing files again. --problems gets the lists of these two kinds.
     """
     listed, files = inputs.table("video_list"), video_folder or inputs.table("video_files")
     describing = Describing(pkgutil.resolve_name(describer), max_concurrent, cpus_per_task, by_path)
-    if store is None:
-        return describe_list(listed, files, describing, output)
-    stored = DescriptionStore(inputs.spark, store)
-    stored.describe_new(listed, files, describing)
-    stored.write_problems(output)
-    return stored.results()
+    stored = DescriptionStore(inputs.spark, store or new_folder(inputs.spark, "descriptions"))
+    stored.describe_new(listed, files, describing, files_per_wave, max_waves, retry)
+    if problems:
+        stored.write_problems(problems)
+    return stored.write_list(listed, output)
+
+
+@_command
+def score_video_files(
+    inputs: Inputs,
+    *,
+    store: str,
+    output: str,
+    video_folder: str | None = None,
+    describer: str = STAND_IN,
+    max_concurrent: int | None = None,
+    cpus_per_task: int = 1,
+    model: str = DEFAULT_NETWORK,
+    retry: bool = False,
+) -> DataFrame:
+    """Describe the videos of --video-list as describe does, then clean and score the result."""
+    listed, files = inputs.table("video_list"), video_folder or inputs.table("video_files")
+    describing = Describing(pkgutil.resolve_name(describer), max_concurrent, cpus_per_task)
+    models = inputs.cleaner_and_scorer(model)
+    return score.score_video_files(listed, files, describing, *models, store, output, model, retry)
 
 
 @_command
@@ -103,6 +128,18 @@ def ingest_csv(inputs: Inputs, *, source: str, output: str) -> DataFrame:
     return ingest.ingest_csv(inputs.spark, source, output)
 
 
+@_command
+def check_table(inputs: Inputs, table: str, *, output: str) -> DataFrame:
+    """Read a table's CSV files strictly, and count the records that are unreadable.
+
+    The readable ones go to TABLE.parquet in --output, the others to quarantine.parquet.
+    """
+    scratch = new_folder(inputs.spark, "checked")
+    checked = check_csv(inputs.spark, inputs.path(table), schemas.TABLES[table], scratch)
+    write_table(checked.accepted, f"{output}/{table}.parquet")
+    return write_table(checked.quarantined, f"{output}/quarantine.parquet").groupBy("file").count()
+
+
 @_command
 def ingest_posts(inputs: Inputs, *, output: str, source: str | None = None) -> DataFrame:
     """Store the valid lines of labelled posts and quarantine the others.
@@ -153,18 +190,20 @@ def train(
     output: str,
     source: str | None = None,
     min_count: int = 1,
+    shrinkage: int = 0,
     max_passes: int = MAX_PASSES,
     spark_ml: bool = False,
 ) -> DataFrame:
     """Learn and save word vectors and three networks, and show their test accuracy.
 
     --source is a cleaned corpus with the columns clean and category; without it, the corpus is
-    built from the tables. --spark-ml trains with Spark ML's estimators.
+    built from the tables. --shrinkage halves the vector of a word seen that often, and shortens
+    those of rarer words more. --spark-ml trains with Spark ML's estimators.
     """
     return training.train_models(
         _cleaned_corpus(inputs, source),
         output,
-        SkipGram(min_count=min_count),
+        SkipGram(min_count=min_count, shrinkage=shrinkage),
         max_passes=max_passes,
         learners=training.SPARK_ML if spark_ml else training.SHARDED,
     )
@@ -187,10 +226,26 @@ def continue_training(
     return refine.continue_training(rows, scorer.vectors, *scorer.networks, output).sort("round_no")
 
 
+@_command
+def retrain(
+    inputs: Inputs, *, output: str, source: str | None = None, model: str = DEFAULT_NETWORK
+) -> DataFrame:
+    """Add a new network to the folder of saved ones, and score the videos with the most accurate.
+
+    --model is the network in use, to which changes of sentiment refer. score-videos takes --output
+    as its --best-of.
+    """
+    split = corpus.stored_split(_cleaned_corpus(inputs, source))
+    folder = inputs.path("saved_networks")
+    cleaned, vectors = inputs.clean_videos(), inputs.word_vectors()
+    return promote.retrain_and_promote(*split, cleaned, vectors, folder, output, incumbent=model)
+
+
 @_command
 def evaluate(inputs: Inputs, *, source: str, output: str) -> DataFrame:
     """Write a JSON report for each saved network, from the test rows of a stored vector table."""
-    return evaluate_dataset(inputs.spark, source, regular_networks(inputs.networks()), output)
+    cleaner = inputs.cleaner() if inputs.has("stop_words") else None
+    return evaluate_dataset(inputs.spark, source, inputs.networks(regular), output, cleaner)
 
 
 @_command
@@ -248,6 +303,27 @@ def report(inputs: Inputs, *, output: str, source: str = "video_scores/predictio
     return write_csv(videos.sentiment_shares(predictions), f"{output}/sentiments")
 
 
+@_command
+def study_report(
+    inputs: Inputs, *, output: str, model: str = DEFAULT_NETWORK, strict: bool = False
+) -> DataFrame:
+    """Report words, sentiments, engagement and similarity from two CSV exports.
+
+    They are --described-videos and --human-summaries. Unreadable records are quarantined, or with
+    --strict refused.
+    """
+    exports = inputs.path("described_videos"), inputs.path("human_summaries")
+    models = inputs.cleaner_and_scorer(model)
+    return study.write_study_report(inputs.spark, *exports, *models, output, model, strict)
+
+
+@_command
+def draw_videos(inputs: Inputs, *, output: str, size: int = 100, seed: int = 777) -> DataFrame:
+    """Draw videos of each sentiment that lack --human-summaries, and write a sheet to fill in."""
+    current, humans = videos.current_rows(inputs.scored_videos()), inputs.table("human_summaries")
+    return validate.write_checking_sheet(current, humans, inputs.cleaner(), output, size, seed)
+
+
 @_command
 def find_topics(inputs: Inputs, *, output: str, count: int = 20) -> DataFrame:
     """Cluster --described-videos by what they show, and store the members and cluster means."""
@@ -281,13 +357,19 @@ def stream(
     return RESULTS[name](inputs.spark, output)
 
 
+@_command
+def compact(inputs: Inputs, *, source: str) -> None:
+    """Merge the versions of a table that grows batch by batch; its writer may keep running."""
+    VersionedTable(inputs.spark, source).compact()
+
+
 @_command
 def query(inputs: Inputs, name: str, *, output: str | None = None) -> DataFrame:
-    """Run a ready-made query over --tables, and store it as Parquet if --output is given."""
+    """Run a ready-made query over the tables and models; --output stores it as Parquet."""
     queries = catalog()
-    if name not in queries or inputs.folder is None:
-        raise ValueError(f"give --tables and one of the queries {', '.join(sorted(queries))}")
-    result = queries[name](inputs.spark, inputs.folder)
+    if name not in queries:
+        raise ValueError(f"unknown query {name!r}; there are {', '.join(sorted(queries))}")
+    result = queries[name](inputs.spark, inputs)
     return write_table(result, output) if output else result
 
 

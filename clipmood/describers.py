@@ -13,14 +13,29 @@ CLIP_SIGNATURE = b"CLIP"
 FRAME_BYTES = 64
 
 
-def describe_raw_clip(content: bytes) -> tuple[str, str]:
-    """A stand-in for a video-to-text model that tells a raw clip's length and brightness."""
+def _frames(content: bytes) -> np.ndarray:
     n_frames, rest = divmod(len(content) - len(CLIP_SIGNATURE), FRAME_BYTES)
     if not content.startswith(CLIP_SIGNATURE) or n_frames < 1 or rest:
         raise ValueError("not a clip of whole frames")
-    levels = np.frombuffer(content, np.uint8, offset=len(CLIP_SIGNATURE))
-    shade = "bright" if levels.mean() >= 128 else "dark"
-    return f"In the video, {n_frames} frames pass", f"The video is {shade}"
+    return np.frombuffer(content, np.uint8, offset=len(CLIP_SIGNATURE)).reshape(n_frames, -1)
+
+
+def describe_raw_clip(content: bytes) -> tuple[str, str]:
+    """A stand-in for a video-to-text model that tells a raw clip's length and brightness."""
+    frames = _frames(content)
+    shade = "bright" if frames.mean() >= 128 else "dark"
+    return f"In the video, {len(frames)} frames pass", f"The video is {shade}"
+
+
+def describe_frame_moods(content: bytes) -> tuple[str, str]:
+    """A wordier stand-in, whose summaries can be scored: a word for each frame's brightness."""
+    levels = np.digitize(_frames(content).mean(axis=1), (85, 128))
+    moods = np.take(("gloomy", "plain", "cheerful"), levels)
+    return " ".join(["In the video,", *moods]), "The video shows small grey frames"
+
+
+def load_wordy_stand_in() -> Describer:
+    return describe_frame_moods
 
 
 def load_stand_in() -> Describer:

@@ -17,7 +17,7 @@ def predicted_class(probabilities: str | Column = "probabilities") -> Column:
     return (F.array_position(probabilities, F.array_max(probabilities)) - 1).cast("int")
 
 
-def predicted_sentiment(probabilities: str = "probabilities") -> Column:
+def predicted_sentiment(probabilities: str | Column = "probabilities") -> Column:
     return sentiment_of_class(predicted_class(probabilities))
 
 

@@ -9,7 +9,8 @@ from clipmood.operators.embedding import WordVectors
 from clipmood.operators.network import DEFAULT_NETWORK, Network
 from clipmood.operators.scoring import Scorer
 from clipmood.plans import corpus, videos
-from clipmood.sources.models import load_networks
+from clipmood.sources import files
+from clipmood.sources.models import Choice, load_networks
 from clipmood.sources.schemas import ROW_IDS, TABLES, ddl
 from clipmood.sources.scratch import checkpoint
 from clipmood.sources.tables import read_table, spread
@@ -19,19 +20,22 @@ from clipmood.threads import concurrently
 class Inputs:
     """The tables of ``schemas.TABLES``, each at ``<folder>/<name>.parquet`` or at its own path.
 
-    For example, ``Inputs(spark, "s3a://lake/tables", reviews="s3a://drop/reviews.csv")``.
+    For example, ``Inputs(spark, "s3a://lake/tables", reviews="s3a://drop/reviews.csv")``. Other
+    inputs may stand in for the folder, and then bring their paths along.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **paths: str):
+    def __init__(self, spark: SparkSession, folder: "Tables | None" = None, **paths: str):
         self.spark = spark
-        self.folder = folder
-        self._paths = paths
+        self.folder = folder.folder if isinstance(folder, Inputs) else folder
+        self._paths = folder._paths | paths if isinstance(folder, Inputs) else paths
 
-    def is_given(self, name: str) -> bool:
-        return name in self._paths or self.folder is not None
+    def has(self, name: str) -> bool:
+        """Whether the table was named by its own path, or lies in the folder."""
+        in_folder = self.folder is not None and files.exists(self.spark, self.path(name))
+        return name in self._paths or in_folder
 
     def path(self, name: str) -> str:
-        if not self.is_given(name):
+        if name not in self._paths and self.folder is None:
             raise ValueError(f"no path was given for the table {name}")
         return self._paths.get(name, f"{self.folder}/{name}.parquet")
 
@@ -50,31 +54,28 @@ class Inputs:
 
     def cleaner(self) -> Cleaner:
         """Without the two tables, Spark's English stop words are dropped and words stay as is."""
-        if self.is_given("stop_words"):
+        if self.has("stop_words"):
             stop_words = self.table("stop_words")
         else:
             english = StopWordsRemover.loadDefaultStopWords("english")
             stop_words = self.spark.createDataFrame(english, "string").toDF("word")
-        return Cleaner(stop_words, self.table("lemmas") if self.is_given("lemmas") else None)
+        return Cleaner(stop_words, self.table("lemmas") if self.has("lemmas") else None)
 
     def word_vectors(self) -> WordVectors:
         return WordVectors(self.table("word_vectors"))
 
-    def networks(self, model_name: str | None = None) -> list[Network]:
-        return load_networks(self.spark, self.path("saved_networks"), model_name)
+    def networks(self, choice: Choice = None) -> list[Network]:
+        return load_networks(self.spark, self.path("saved_networks"), choice)
 
-    def scorer(self, model_name: str | None = DEFAULT_NETWORK) -> Scorer:
-        """The word vectors with the named network, or with all networks for ``None``."""
-        parts = concurrently(self.spark, self.word_vectors, lambda: self.networks(model_name))
-        return Scorer(*parts)
+    def scorer(self, choice: Choice = DEFAULT_NETWORK) -> Scorer:
+        """The word vectors with the named or chosen networks, or with all for ``None``."""
+        return Scorer(*concurrently(self.spark, self.word_vectors, lambda: self.networks(choice)))
 
     def cleaner_and_vectors(self) -> tuple[Cleaner, WordVectors]:
         return concurrently(self.spark, self.cleaner, self.word_vectors)
 
-    def cleaner_and_scorer(
-        self, model_name: str | None = DEFAULT_NETWORK
-    ) -> tuple[Cleaner, Scorer]:
-        return concurrently(self.spark, self.cleaner, lambda: self.scorer(model_name))
+    def cleaner_and_scorer(self, choice: Choice = DEFAULT_NETWORK) -> tuple[Cleaner, Scorer]:
+        return concurrently(self.spark, self.cleaner, lambda: self.scorer(choice))
 
     def pooled(self) -> DataFrame:
         """All rows of the three labelled sources."""
@@ -95,3 +96,7 @@ class Inputs:
     def scored_videos(self) -> DataFrame:
         """The cleaned videos with the scores of the default network."""
         return videos.score_videos(self.texts("described_videos"), *self.cleaner_and_scorer())
+
+
+# Where a ready-made query finds its tables: a folder, or inputs with paths of their own.
+type Tables = str | Inputs

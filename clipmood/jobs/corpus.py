@@ -13,7 +13,7 @@ from clipmood.plans.corpus import PAIR, build_corpus, keep_usable, label_index,
 from clipmood.sources import files
 from clipmood.sources.csv import write_csv
 from clipmood.sources.schemas import VECTOR_DATASET, ddl
-from clipmood.sources.scratch import checkpoint
+from clipmood.sources.scratch import store
 from clipmood.sources.tables import write_table
 from clipmood.sources.versioned import VersionedTable
 
@@ -46,7 +46,7 @@ def store_vector_dataset(corpus: DataFrame, vectors: WordVectors, output: str) -
     spark = corpus.sparkSession
 
     def write(path: str) -> None:
-        rows, nulls = checkpoint(corpus), NullReport()
+        rows, nulls = store(corpus), NullReport()
         dataset = nulls.watch("vector_dataset", vector_dataset(rows, label_index(rows), vectors))
         write_table(dataset, path, partition_by="side")
         nulls.save(spark, path)
@@ -84,11 +84,13 @@ class GrowingCorpus:
     def merge(self, pairs: DataFrame, cleaner: Cleaner, batch_number: int) -> int:
         """Insert the batch's new usable pairs and return how many there were.
 
-        Of the stored rows only digests and categories are read, and only new pairs are cleaned.
+        Of the stored rows only digests and categories are read, and only those that the batch
+        also has are shuffled. Only new pairs are cleaned.
         """
-        offered = labelled(pairs).select(*PAIR, digest("clean_text").alias("digest"))
         key = ["digest", "category"]
-        new = offered.dropDuplicates(key).join(self._table.read().select(key), key, "anti")
+        offered = labelled(pairs).select(*PAIR, digest("clean_text").alias("digest"))
+        offered = store(offered.dropDuplicates(key))
+        new = offered.join(self._table.read(among=offered.select(key)).select(key), key, "anti")
         version = self._table.add(
             keep_usable(new, cleaner).withColumn("first_batch", F.lit(batch_number))
         )

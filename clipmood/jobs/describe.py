@@ -1,4 +1,7 @@
-"""Describing the videos of a list, in one go or in waves that survive a stop."""
+"""Describing the videos of a list, in waves that survive a stop.
+
+Waves are planned from names alone. Video bytes are read once, in the task that describes them.
+"""
 
 import logging
 import math
@@ -12,53 +15,53 @@ from clipmood.operators.describing import (
     VideoSource,
     describe_files,
     select_files,
+    with_parts,
 )
 from clipmood.operators.joins import salted_join
+from clipmood.operators.ranking import first_per_group
+from clipmood.operators.running import with_running_totals
 from clipmood.sources.csv import write_csv
-from clipmood.sources.scratch import checkpoint, store_partitioned
+from clipmood.sources.scratch import checkpoint, new_folder, store
 from clipmood.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-# A run with more files than this many waves can hold makes its waves larger.
-MAX_WAVES_PER_RUN = 256
-
-
-def _listed_names(listed: DataFrame) -> DataFrame:
-    named = listed.dropna(subset=["file_name"])
-    return named.groupBy("file_name").agg(F.count("*").alias("n_listed"))
+FILES_PER_WAVE = 10_000
 
-
-def _folder_of(videos: VideoSource) -> str | None:
-    return videos if isinstance(videos, str) else None
+_RESULT = ("status", "summary", "object_text", "error")
 
 
 def describe_list(
     listed: DataFrame, videos: VideoSource, describing: Describing, output: str
 ) -> DataFrame:
-    """Write the list as CSV with ``status``, ``summary``, ``object_text`` and ``error`` added.
-
-    A file is described once, however often it is listed, and its result is stored before the join,
-    so that a retry further down never pays for the describer again.
-    """
-    files = select_files(checkpoint(_listed_names(listed)), videos)
-    results = checkpoint(describe_files(files, describing, _folder_of(videos)).drop("n_bytes"))
-    replaced = [name for name in results.columns if name != "file_name"]
-    joined = salted_join(listed.drop(*replaced), results, "file_name", "left")
-    enriched = joined.fillna({"status": "missing"})
-    write_csv(enriched, output)
-    return enriched
+    """Describe every listed file once, and write the list like ``DescriptionStore.write_list``."""
+    spark = listed.sparkSession
+    stored = DescriptionStore(spark, new_folder(spark, "descriptions"))
+    stored.describe_new(listed, videos, describing)
+    return stored.write_list(listed, output)
 
 
 class DescriptionStore:
-    """One durable result per file. ``n_listed`` is as of the run that described the file."""
+    """The latest durable result of each file. ``n_listed`` is as of the run that described it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, folder, f"{DESCRIPTION_SCHEMA}, n_listed bigint")
+        def latest(rows: DataFrame) -> DataFrame:
+            return first_per_group(rows, ["file_name"], [F.desc("version")])
+
+        schema = f"{DESCRIPTION_SCHEMA}, n_listed bigint"
+        self._table = VersionedTable(spark, folder, schema, latest)
 
     def results(self) -> DataFrame:
         return self._table.read().drop("version")
 
+    def write_list(self, listed: DataFrame, output: str) -> DataFrame:
+        """Write the list as CSV, adding ``status``, ``summary``, ``object_text`` and ``error``."""
+        results = self.results().select("file_name", *_RESULT)
+        joined = salted_join(listed.drop(*_RESULT), results, "file_name", "left")
+        enriched = joined.fillna({"status": "missing"})
+        write_csv(enriched, output)
+        return enriched
+
     def write_problems(self, output: str) -> None:
         """List the files without a description as the CSV folders ``missing`` and ``failed``."""
         for status in ("missing", "failed"):
@@ -70,29 +73,38 @@ class DescriptionStore:
         listed: DataFrame,
         videos: VideoSource,
         describing: Describing,
-        files_per_wave: int = 10_000,
+        files_per_wave: int = FILES_PER_WAVE,
         max_waves: int | None = None,
+        retry: bool = False,
     ) -> int:
         """Describe the listed files that have no result yet, and return the number of waves run.
 
         Each wave is stored as soon as it is done, so a stop loses at most one. ``max_waves`` ends
-        the run early, for example to stay within a budget.
+        the run early, for example to stay within a budget. With ``retry``, files that failed or
+        were missing are tried again; one that was described never is.
         """
-        new = _listed_names(listed).join(self.results(), "file_name", "anti")
-        pending = checkpoint(new.withColumn("number", F.monotonically_increasing_id()))
-        n_waves = min(math.ceil(pending.count() / files_per_wave), MAX_WAVES_PER_RUN)
+        done = self.results().where("status = 'ok'") if retry else self.results()
+        counts = listed.dropna(subset=["file_name"]).groupBy("file_name").count()
+        pending = checkpoint(counts.toDF("file_name", "n_listed").join(done, "file_name", "anti"))
+        n_waves = math.ceil(pending.count() / files_per_wave)
         n_now = n_waves if max_waves is None else min(n_waves, max_waves)
-        if n_now == 0:
-            return 0
-        names = pending.withColumn("wave", F.col("number") % n_waves).drop("number")
-        names = names.where(F.col("wave") < n_now)
-        files = select_files(names, videos)
-        if n_now > 1:
-            names, files = store_partitioned(names, "wave"), store_partitioned(files, "wave")
+        if n_waves > 1:
+            pending = _in_waves(with_parts(pending, videos), files_per_wave)
+
+        describing = describing.kept_loaded(listed.sparkSession)
+        folder = videos if isinstance(videos, str) else None
         for wave in range(n_now):
-            in_wave = F.col("wave") == wave
-            results = describe_files(files.where(in_wave), describing, _folder_of(videos))
-            every_name = names.where(in_wave).join(checkpoint(results), "file_name", "left")
-            self._table.add(every_name.fillna({"status": "missing"}).drop("wave"))
+            names = pending.where(F.col("wave") == wave) if n_waves > 1 else pending
+            # Stored before the join, so that a retry further down never pays for the describer.
+            results = checkpoint(describe_files(select_files(names, videos), describing, folder))
+            every_name = names.select("file_name", "n_listed").join(results, "file_name", "left")
+            self._table.add(every_name.fillna({"status": "missing"}))
             log.info("stored wave %d of %d", wave + 1, n_waves)
         return n_now
+
+
+def _in_waves(names: DataFrame, files_per_wave: int) -> DataFrame:
+    """Number the waves in the order of the video table's parts, so that each reads only a few."""
+    counted = with_running_totals(names.withColumn("n", F.lit(1)), [], ["part", "file_name"], ["n"])
+    wave = F.expr(f"(running_n - 1) div {files_per_wave}").alias("wave")
+    return store(counted.select(*names.columns, wave))

@@ -6,13 +6,15 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipmood.operators.cleaning import Cleaner
 from clipmood.operators.network import Network
 from clipmood.operators.scoring import score_features
+from clipmood.plans.corpus import with_side
 from clipmood.plans.evaluation import full_report, ranking, tally
 from clipmood.sources import files
 from clipmood.sources.schemas import VECTOR_DATASET, ddl
 from clipmood.sources.scratch import checkpoint
-from clipmood.sources.tables import content_path
+from clipmood.sources.tables import content_path, read_table
 
 
 def write_reports(scored: DataFrame, networks: Sequence[Network], output: str) -> DataFrame:
@@ -25,14 +27,34 @@ def write_reports(scored: DataFrame, networks: Sequence[Network], output: str) -
 
 
 def evaluate_dataset(
-    spark: SparkSession, dataset: str, networks: Sequence[Network], output: str
+    spark: SparkSession,
+    dataset: str,
+    networks: Sequence[Network],
+    output: str,
+    cleaner: Cleaner | None = None,
 ) -> DataFrame:
-    """Write the reports from a stored vector table, whose ``side`` marks the rows training left."""
-    rows = spark.read.schema(ddl(VECTOR_DATASET)).parquet(content_path(spark, dataset))
+    """Write the reports from the test rows of a stored table of ``features`` and ``category``.
+
+    ``side`` marks the test rows. Without it they are found as training found them, from ``clean``,
+    or from ``clean_text`` with the cleaner that training used. Any other table is refused.
+    """
+    rows = _stored_dataset(spark, dataset)
+    if not {"side", "clean"} & {*rows.columns} and "clean_text" in rows.columns and cleaner:
+        rows = cleaner.clean(rows, clean="clean_text")
+    if "side" not in rows.columns and "clean" in rows.columns:
+        rows = with_side(rows.dropna(subset=["clean"]))
+    if lacking := sorted({"category", "features", "side"} - {*rows.columns}):
+        raise ValueError(f"the table at {dataset} lacks {', '.join(lacking)}")
     test_rows = rows.where(F.col("side") == "test").select("category", "features")
     return write_reports(score_features(test_rows, networks), networks, output)
 
 
+def _stored_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """The table with its own columns. One that was split by side and has no rows has no files."""
+    declared = spark.read.schema(ddl(VECTOR_DATASET)).parquet(content_path(spark, path))
+    return read_table(spark, path, VECTOR_DATASET) if declared.inputFiles() else declared
+
+
 def record_best_network(scored: DataFrame, networks: Sequence[Network], output: str) -> DataFrame:
     """Rank the networks; write ``comparison.json`` and the winner as ``best_network.json``."""
     ranked = checkpoint(ranking(tally(scored, networks)))

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clipmood.functions.labels import is_training
 from clipmood.operators.embedding import WordVectors
 from clipmood.operators.network import Network
 from clipmood.operators.scoring import Scorer
+from clipmood.plans.corpus import with_row_key, with_side
 from clipmood.plans.evaluation import with_outcome
 from clipmood.sources import files
 from clipmood.sources.models import NETWORK_SCHEMA, network_row, networks_of, save_network
 from clipmood.sources.schemas import ddl
-from clipmood.sources.scratch import checkpoint
+from clipmood.sources.scratch import store
 from clipmood.sources.versioned import VersionedTable
 from clipmood.training.networks import SEED, Trainer
 
@@ -44,7 +44,8 @@ def continue_training(
     spark = corpus.sparkSession
     schema = f"{NETWORK_SCHEMA}, rate double, {ddl(FIGURES)}"
     history = VersionedTable(spark, f"{output}/history", schema)
-    rows = checkpoint(corpus.select("clean", "category", is_training().alias("is_training")))
+    rows = store(with_side(with_row_key(corpus)), partition_by="side")
+    rows = rows.withColumn("is_training", F.col("side") == "train")
 
     def record(number: int) -> None:
         cells = {name: F.lit(figures[name]).cast(kind) for name, kind in FIGURES.items()}

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from clipmood.functions.scores import per_class_columns, predicted_sentiment
 from clipmood.functions.text import tokens
+from clipmood.jobs.describe import DescriptionStore
 from clipmood.operators.cleaning import Cleaner
+from clipmood.operators.describing import Describing, VideoSource
 from clipmood.operators.network import DEFAULT_NETWORK
 from clipmood.operators.profile import NullReport
-from clipmood.operators.scoring import Scorer
-from clipmood.plans.videos import clean_videos, current_rows, with_prediction
-from clipmood.sources.csv import write_csv
-from clipmood.sources.schemas import CLEAN_VIDEOS, CURRENT_SCORES, ddl
-from clipmood.sources.tables import write_table
+from clipmood.operators.scoring import Scorer, find_network
+from clipmood.plans.videos import clean_videos, current_rows, score_every_row, with_prediction
+from clipmood.sources.csv import read_csv, write_csv
+from clipmood.sources.schemas import CLEAN_VIDEOS, CURRENT_SCORES, TABLES, ddl
+from clipmood.sources.tables import spread, write_table
 from clipmood.sources.versioned import VersionedTable
 
 
@@ -31,15 +33,42 @@ def score_clean_videos(
     """
     nulls = NullReport()
     texts = nulls.watch("before_vectors", cleaned.withColumn("tokens", tokens("clean")))
-    embedded = nulls.watch("after_vectors", scorer.vectors.embed(texts, features="clean"))
-    scored = with_prediction(scorer.score(embedded, model_name)).select(
-        *embedded.columns, *per_class_columns(), "prediction", "sentiment"
+    embedded = nulls.watch("after_vectors", scorer.embed_and_score(texts, model_name))
+    scored = with_prediction(embedded).select(
+        *embedded.drop("probabilities").columns, *per_class_columns(), "prediction", "sentiment"
     )
     predictions = write_csv(scored, f"{output}/predictions")
     nulls.save(cleaned.sparkSession, output)
     return predictions
 
 
+def score_video_files(
+    listed: DataFrame,
+    videos: VideoSource,
+    describing: Describing,
+    cleaner: Cleaner,
+    scorer: Scorer,
+    store: str,
+    output: str,
+    model_name: str = DEFAULT_NETWORK,
+    retry: bool = False,
+) -> DataFrame:
+    """Take listed video files all the way to a sentiment, with a row for every row of the list.
+
+    Descriptions are kept in ``store``, from which any later run goes on; with ``retry`` it tries
+    failed and missing files again. Each run needs its own ``output``, which gets the enriched list
+    as the CSV folder ``described``, and ``predictions.parquet`` made from these files.
+    """
+    spark = listed.sparkSession
+    find_network(scorer.networks, model_name)
+    descriptions = DescriptionStore(spark, store)
+    descriptions.describe_new(listed, videos, describing, retry=retry)
+    descriptions.write_list(listed, f"{output}/described")
+    written = spread(read_csv(spark, f"{output}/described", TABLES["described_videos"]))
+    scored = score_every_row(written, cleaner, scorer, model_name)
+    return write_table(scored, f"{output}/predictions.parquet")
+
+
 def score_texts(
     table: DataFrame, text: str, cleaner: Cleaner, scorer: Scorer, model_name: str, output: str
 ) -> DataFrame:
@@ -62,8 +91,8 @@ def score_texts(
 class CurrentScores(VersionedTable):
     """One row per video: its latest scored scrape, in whatever order and however often it came."""
 
-    def __init__(self, spark: SparkSession, folder: str, fold_every: int = 16):
-        super().__init__(spark, folder, ddl(CURRENT_SCORES), current_rows, fold_every)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, ddl(CURRENT_SCORES), current_rows)
 
     def upsert(self, scored: DataFrame, version: int | None = None) -> int:
         """Merge a batch of scored rows. Its cost follows the batch, not the table."""

@@ -14,18 +14,18 @@ from pyspark.ml.feature import StringIndexerModel, Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmood.functions.labels import CATEGORIES, category_of_class, is_training
+from clipmood.functions.labels import CATEGORIES, category_of_class
 from clipmood.functions.scores import per_class_columns, predicted_class
 from clipmood.jobs.corpus import store_label_index, vector_dataset
-from clipmood.operators.embedding import WordVectors
+from clipmood.operators.embedding import StoredVectors, WordVectors
 from clipmood.operators.network import Network
 from clipmood.operators.profile import NullReport
-from clipmood.operators.scoring import Scorer
-from clipmood.plans.corpus import stored_split
+from clipmood.operators.scoring import Scorer, score_features
+from clipmood.plans.corpus import stored_split, with_row_key
 from clipmood.plans.evaluation import held_out_figures, tally
 from clipmood.sources import files
-from clipmood.sources.models import load_networks, save_network
-from clipmood.sources.scratch import checkpoint
+from clipmood.sources.models import load_networks, save_network, unused_saved_name
+from clipmood.sources.scratch import checkpoint, store
 from clipmood.sources.tables import write_table
 from clipmood.threads import concurrently
 from clipmood.training import spark_ml
@@ -48,7 +48,7 @@ def store_word_vectors(
     corpus: DataFrame, output: str, settings: SkipGram = SkipGram()
 ) -> DataFrame:
     """Learn and save a vector for every word of the corpus."""
-    texts = checkpoint(_with_row_key(corpus).select("clean", "row_key"))
+    texts = store(with_row_key(corpus).drop("category"))
     return write_table(train_word_vectors(texts, settings), f"{output}/word_vectors.parquet")
 
 
@@ -64,35 +64,35 @@ def train_models(
 
     Saves the vectors, the label order, the table of text vectors, each network under its layers
     and accuracy, the accuracies as JSON, and the null counts between the stages. Rows without a
-    text or a known category are counted and left out.
+    text or a known category are counted and left out. Each text is embedded once, into that table,
+    and the networks are fitted and tested from there.
     """
     spark, nulls = corpus.sparkSession, NullReport()
     is_usable = F.col("clean").isNotNull() & F.col("category").isin(*CATEGORIES)
-    usable = _with_row_key(nulls.watch("corpus", corpus).where(is_usable))
-    rows = checkpoint(usable.select("clean", "category", "row_key", is_training().alias("trains")))
+    rows = store(with_row_key(nulls.watch("corpus", corpus).where(is_usable)))
 
     def learn_vectors() -> WordVectors:
         table = learners.word_vectors(rows.select("clean", "row_key"), settings)
         stored = write_table(table, f"{output}/word_vectors.parquet")
         return WordVectors(stored, settings.vector_size)
 
-    vectors, labels, n_train = concurrently(
-        spark, learn_vectors, lambda: store_label_index(rows, output), rows.where("trains").count
-    )
+    vectors, labels = concurrently(spark, learn_vectors, lambda: store_label_index(rows, output))
+    dataset = nulls.watch("vector_dataset", vector_dataset(rows, labels, vectors))
+    dataset = write_table(dataset, f"{output}/vector_dataset.parquet", partition_by="side")
+    # The label numbers depend on the test rows too, so training does not get to see them.
+    training = dataset.where("side = 'train'").select("features", "category", "row_key")
 
     def learn_networks() -> list[Network]:
-        training = rows.where("trains")
-        fitted = learners.networks(training, vectors, layer_sets, max_passes, settings.seed)
-        order = [category for _, category in sorted(labels.select("label", "category").collect())]
-        return [network.with_output_order(order) for network in fitted]
-
-    def store_dataset() -> None:
-        dataset = vector_dataset(rows.select("clean", "category"), labels, vectors)
-        path = f"{output}/vector_dataset.parquet"
-        write_table(nulls.watch("vector_dataset", dataset), path, partition_by="side")
-
-    networks, _ = concurrently(spark, learn_networks, store_dataset)
-    tallies = tally(Scorer(vectors, networks).score_with_each(rows.where("NOT trains")), networks)
+        stored = StoredVectors(vectors.size)
+        return learners.networks(training, stored, layer_sets, max_passes, settings.seed)
+
+    fitted, n_train, numbered = concurrently(
+        spark, learn_networks, training.count, labels.select("label", "category").collect
+    )
+    order = [category for _, category in sorted(numbered)]
+    networks = [network.with_output_order(order) for network in fitted]
+    test_rows = dataset.where("side = 'test'").select("features", "category")
+    tallies = tally(score_features(test_rows, networks), networks)
     figures = [F.lit(n_train).cast("bigint").alias("n_train"), *held_out_figures()]
     results = checkpoint(tallies.select("model_name", "layers", *figures))
     _save_with_accuracy(networks, results, output)
@@ -130,20 +130,13 @@ def import_spark_ml_models(
         save_network(spark, spark_ml.as_network(model, categories), target)
 
 
-def _with_row_key(corpus: DataFrame) -> DataFrame:
-    """Add a ``row_key`` that tells equal cleaned texts apart, so that copies spread over shards."""
-    if "clean_text" in corpus.columns:
-        return corpus.withColumn("row_key", F.xxhash64("clean_text"))
-    return corpus.withColumn("row_key", F.monotonically_increasing_id())
-
-
 def _save_with_accuracy(networks: Sequence[Network], results: DataFrame, output: str) -> None:
-    spark = results.sparkSession
+    spark, folder = results.sparkSession, f"{output}/saved_networks.parquet"
     accuracies = dict(results.select("model_name", "accuracy").collect())
 
     def save(network: Network) -> None:
-        name = f"{network.name}_ac_{accuracies[network.name]}"
-        save_network(spark, network, f"{output}/saved_networks.parquet/{name}")
+        name = unused_saved_name(spark, folder, network, accuracies[network.name])
+        save_network(spark, network, f"{folder}/{name}")
 
     concurrently(spark, *[functools.partial(save, network) for network in networks])
     files.write_json(spark, f"{output}/accuracies.json", accuracies)

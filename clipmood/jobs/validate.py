@@ -1,11 +1,13 @@
 """Checking machine summaries against human ones, with an account of what the pairing did."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clipmood.operators.cleaning import Cleaner
 from clipmood.operators.embedding import WordVectors
 from clipmood.operators.profile import NullReport
-from clipmood.plans.summaries import ADDRESS, pair_up, with_similarity
+from clipmood.plans.summaries import ADDRESS, draw_for_checking, pair_up, with_similarity
+from clipmood.sources.csv import write_csv
 from clipmood.sources.tables import write_table
 from clipmood.threads import concurrently
 
@@ -28,3 +30,15 @@ def store_similarities(
     )
     counts.save(spark, output)
     return similarities
+
+
+def write_checking_sheet(
+    current: DataFrame, humans: DataFrame, cleaner: Cleaner, output: str, size: int, seed: int
+) -> DataFrame:
+    """Draw videos for people to summarise; store the draw, and a CSV ``sheet`` to be filled in."""
+    drawn = draw_for_checking(current, humans, cleaner, size, seed)
+    drawn = write_table(drawn, f"{output}/drawn.parquet")
+    blank = F.lit(None).cast("string").alias("summary_from_human")
+    # In the order of addresses, the sheet does not give away the predicted sentiments.
+    write_csv(drawn.select(ADDRESS, blank).sort(ADDRESS), f"{output}/sheet")
+    return drawn

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clipmood.functions.arrays import keep_valid
 from clipmood.functions.text import words
-from clipmood.operators.lookup import WordTable
+from clipmood.operators.lookup import Entries, WordTable
 
 # Meaningless letter pairs that markup leaves behind in scraped texts.
 RESIDUE_TOKENS = ("cq", "rg", "bb")
@@ -44,7 +44,7 @@ class Cleaner:
         return self._lexicon.apply(df, kernel, "string", outputs)
 
 
-def _clean_batch(lexicon: pa.Table, texts: pa.Array, min_tokens: int) -> pa.Array:
+def _clean_batch(lexicon: Entries, texts: pa.Array, min_tokens: int) -> pa.Array:
     """Each distinct text of the batch is split once, and each distinct word is looked up once."""
     coded_texts = texts.dictionary_encode()
     word_lists = pc.ascii_split_whitespace(_fold(coded_texts.dictionary))
@@ -62,11 +62,9 @@ def _fold(texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
 
 
-def _token_of_word(lexicon: pa.Table, distinct_words: pa.Array) -> pa.Array:
+def _token_of_word(lexicon: Entries, distinct_words: pa.Array) -> pa.Array:
     """Each word's token, or null if the word is dropped. Stop words are entries without a lemma."""
-    stop_words = lexicon["word"].filter(lexicon["lemma"].is_null())
-    lemmas = lexicon.drop_null()
-    lemma = lemmas["lemma"].combine_chunks().take(pc.index_in(distinct_words, lemmas["word"]))
-    token = pc.coalesce(lemma, distinct_words)
-    is_residue = pc.is_in(token, pa.array(("", *RESIDUE_TOKENS)))
-    return pc.if_else(pc.or_(pc.is_in(distinct_words, stop_words), is_residue), None, token)
+    rows = lexicon.rows_of(distinct_words)
+    lemma = lexicon["lemma"].take(rows).combine_chunks()
+    token = pc.if_else(rows.is_valid(), lemma, distinct_words)
+    return pc.if_else(pc.is_in(token, pa.array(("", *RESIDUE_TOKENS))), None, token)

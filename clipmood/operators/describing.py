@@ -8,13 +8,15 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.resource import ResourceProfile, ResourceProfileBuilder, TaskResourceRequests
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmood.describers import Describer
+from clipmood.sources.tables import spread
 
-MAX_BROADCAST_NAME_BYTES = 32 * 2**20
+MAX_BROADCAST_NAME_BYTES = 256 * 2**20
 
 DESCRIPTION_SCHEMA = (
     "file_name string, n_bytes bigint, status string, summary string, object_text string, "
@@ -32,7 +34,7 @@ VideoSource = DataFrame | str
 class Describing(NamedTuple):
     """Which describer runs, and with what resources.
 
-    ``load`` is called once per task, so a large model is built where it runs and never shipped.
+    ``load`` is called in the tasks, so a large model is built where it runs and never shipped.
     At most ``max_concurrent`` calls run at once, each in a task with ``cpus_per_task`` cores.
     With ``by_path``, a file of a folder is handed over as its path and not as its bytes.
     """
@@ -47,17 +49,49 @@ class Describing(NamedTuple):
         """For a describer that needs no loading."""
         return cls(lambda: describer, **options)
 
+    def kept_loaded(self, spark: SparkSession) -> "Describing":
+        """The same, loading the describer once per worker process for as long as that is reused."""
+        load, shelf = self.load, spark.sparkContext.broadcast({})
+
+        def load_once() -> Describer:
+            if "describer" not in shelf.value:
+                shelf.value["describer"] = load()
+            return shelf.value["describer"]
+
+        return self._replace(load=load_once)
+
+
+def _part_of(videos: VideoSource) -> Column | None:
+    """The path of the file that a row of the video table lies in, if the table is a plain scan."""
+    if isinstance(videos, str) or not videos.inputFiles():
+        return None
+    try:
+        return videos.metadataColumn("_metadata").file_path
+    except AnalysisException:
+        return None
+
+
+def with_parts(names: DataFrame, videos: VideoSource) -> DataFrame:
+    """Add the ``part`` of the video table that holds each ``file_name``, null if none is known."""
+    if (part := _part_of(videos)) is None:
+        return names.withColumn("part", F.lit(None).cast("string"))
+    return names.join(videos.select("file_name", part.alias("part")), "file_name", "left")
+
 
 def select_files(names: DataFrame, videos: VideoSource) -> DataFrame:
-    """What ``describe_files`` needs for a stored table of distinct ``file_name`` values.
+    """What ``describe_files`` needs for one stored wave of distinct ``file_name`` values.
 
-    Names of checked size go to the video table, so that its bytes need no shuffle for the join.
+    The names, whose size is checked, go to the video table, so its bytes need no shuffle. If they
+    come ``with_parts``, no other part of the table is opened.
     """
     if isinstance(videos, str):
         return names
     size = names.agg(F.sum(F.octet_length("file_name") + 16)).first()[0] or 0
-    wanted = F.broadcast(names) if size <= MAX_BROADCAST_NAME_BYTES else names
-    return videos.select("file_name", "content").join(wanted, "file_name")
+    if size > MAX_BROADCAST_NAME_BYTES:
+        raise ValueError(f"the names of a wave take {size} bytes; put fewer files into a wave")
+    if "part" in names.columns and (part := _part_of(videos)) is not None:
+        videos = videos.where(part.isin(names.agg(F.collect_set("part")).first()[0]))
+    return videos.select("file_name", "content").join(F.broadcast(names), "file_name", "semi")
 
 
 def describe_files(
@@ -75,14 +109,15 @@ def describe_files(
         n_tasks = min(n_tasks or slots, slots)
     elif describing.cpus_per_task > 1:
         profile = task_profile(describing.cpus_per_task)
-    if folder is None:
-        files = files.select("file_name", "content")
-    else:
+    if folder is not None:
         # Names are tiny, so their size says nothing about the work they stand for.
         n_tasks = n_tasks or 4 * context.defaultParallelism
-        files = files.select("file_name")
+        tasks = files.select("file_name").repartition(n_tasks, "file_name")
         folder = folder if urlparse(folder).scheme else os.path.abspath(folder)
-    tasks = files.repartition(n_tasks, "file_name") if n_tasks else files
+    else:
+        # Bytes move only if they lie in too few splits for the cores, and then they are few.
+        tasks = spread(files.select("file_name", "content"), n_tasks)
+        tasks = tasks.coalesce(n_tasks) if n_tasks else tasks
 
     def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = functools.cache(describing.load)

@@ -1,15 +1,18 @@
 """From cleaned texts to vectors: the mean of the tokens' word vectors."""
 
+import functools
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clipmood.functions.arrays import keep_valid, pack, to_lists, to_matrix, unit_rows
 from clipmood.functions.text import tokens
-from clipmood.operators.lookup import WordTable
+from clipmood.operators.lookup import Entries, WordTable
 
 VECTOR_SIZE = 100
 _TOKENS_AT_ONCE = 4096
@@ -39,7 +42,7 @@ class WordVectors:
         """Like ``embed`` for non-null texts, with compact vectors as in ``arrays.pack``."""
         size = self.size
 
-        def kernel(entries: pa.Table, text: pa.Array) -> pa.Array:
+        def kernel(entries: Entries, text: pa.Array) -> pa.Array:
             return pack(_mean_vectors(entries, size, text))
 
         return self._words.apply(df, kernel, "binary", {name: [of] for name, of in texts.items()})
@@ -57,6 +60,18 @@ class WordVectors:
         """Add ``unknown_tokens``, the tokens without an embedding, repeats included."""
         return self._words.apply(df, _unknown_tokens, "array<string>", {"unknown_tokens": [text]})
 
+    def leave_each_word_out(
+        self, df: DataFrame, function: Callable[[np.ndarray], np.ndarray], **texts: str
+    ) -> DataFrame:
+        """Add a list of each distinct ``word`` and the ``result`` for the text's vector without it.
+
+        A word's part is subtracted from the text's sum, so the work is linear in a text's length.
+        """
+        kernel = functools.partial(_without_each_word, function, self.size)
+        outputs = {name: [text] for name, text in texts.items()}
+        data_type = "array<struct<word: string, result: array<double>>>"
+        return self._words.apply(df, kernel, data_type, outputs)
+
     def derive(
         self,
         df: DataFrame,
@@ -67,7 +82,7 @@ class WordVectors:
         """Add columns computed from matrices of text vectors, which never leave the task."""
         size = self.size
 
-        def kernel(entries: pa.Table, *texts: pa.Array) -> pa.Array:
+        def kernel(entries: Entries, *texts: pa.Array) -> pa.Array:
             missing = np.any([text.is_null() for text in texts], axis=0)
             result = function(*(_mean_vectors(entries, size, text) for text in texts))
             return to_lists(result, pa.array(missing))
@@ -76,17 +91,35 @@ class WordVectors:
         return self._words.apply(df, kernel, data_type, columns)
 
 
-def _look_up(entries: pa.Table, texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+class StoredVectors(NamedTuple):
+    """Takes the place of ``WordVectors`` in training, for rows that have their vectors already."""
+
+    size: int
+
+    def embed(self, df: DataFrame, **texts: str) -> DataFrame:
+        return df
+
+    def embed_packed(self, df: DataFrame, **texts: str) -> DataFrame:
+        def packed(vectors: pa.Array) -> pa.Array:
+            return pack(to_matrix(vectors, self.size))
+
+        return df.withColumns({name: F.arrow_udf(packed, "binary")(name) for name in texts})
+
+
+type Embedder = WordVectors | StoredVectors
+
+
+def _look_up(entries: Entries, texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
     token_lists = pc.split_pattern(texts, " ")
-    return token_lists, pc.index_in(token_lists.values, entries["word"])
+    return token_lists, entries.rows_of(token_lists.values)
 
 
-def _unknown_tokens(entries: pa.Table, texts: pa.Array) -> pa.Array:
+def _unknown_tokens(entries: Entries, texts: pa.Array) -> pa.Array:
     token_lists, rows = _look_up(entries, texts)
     return keep_valid(token_lists, pc.if_else(rows.is_null(), token_lists.values, None))
 
 
-def _mean_vectors(entries: pa.Table, size: int, texts: pa.Array) -> np.ndarray:
+def _mean_vectors(entries: Entries, size: int, texts: pa.Array) -> np.ndarray:
     """One row per text; copies of a text within the batch are worked out once."""
     coded = texts.dictionary_encode(null_encoding="encode")
     token_lists, rows = _look_up(entries, coded.dictionary)
@@ -95,6 +128,29 @@ def _mean_vectors(entries: pa.Table, size: int, texts: pa.Array) -> np.ndarray:
     return sums[coded.indices.to_numpy()]
 
 
+def _without_each_word(
+    function: Callable, size: int, entries: Entries, texts: pa.Array
+) -> pa.Array:
+    token_lists, rows = _look_up(entries, texts)
+    matrix, n_tokens = to_matrix(entries["embedding"], size), np.diff(token_lists.offsets)
+    sums = _sum_rows(matrix, keep_valid(token_lists, rows))
+    owners = token_lists.value_parent_indices().to_numpy()
+    pairs = owners << 32 | token_lists.values.dictionary_encode().indices.to_numpy()
+    _, firsts, counts = np.unique(pairs, return_index=True, return_counts=True)
+    owners, rows = owners[firsts], rows.fill_null(-1).to_numpy()[firsts]
+
+    results = []
+    for some in np.array_split(np.arange(len(firsts)), len(firsts) // _TOKENS_AT_ONCE + 1):
+        rest, known = sums[owners[some]], some[rows[some] >= 0]
+        rest[rows[some] >= 0] -= counts[known, None] * matrix[rows[known]]
+        n_left = (n_tokens[owners[some]] - counts[some])[:, None]
+        results.append(function(np.where(n_left > 0, rest / np.maximum(n_left, 1), 0)))
+    columns = [token_lists.values.take(firsts), to_lists(np.concatenate(results))]
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+    trials = pa.StructArray.from_arrays(columns, ["word", "result"])
+    return pa.ListArray.from_arrays(offsets, trials)
+
+
 def _sum_rows(matrix: np.ndarray, row_lists: pa.ListArray) -> np.ndarray:
     """For each list of row numbers, the sum of these rows in double precision."""
     offsets, rows = row_lists.offsets.to_numpy(), row_lists.values.to_numpy()

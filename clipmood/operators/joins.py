@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.clipmood.hotKeyRows"
 HOT_KEY_ROWS = 1000
-MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_KEYS = 4_000_000
 # More shards than this per shuffle partition would cost copies without evening the tasks out.
 _SHARDS_PER_PARTITION = 8
 
@@ -16,6 +16,19 @@ def never_broadcast(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+def with_keys_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of the stored ``keys`` in all its columns, nulls too.
+
+    A few other rows may pass, since only hashes are compared. Up to ``MAX_BROADCAST_KEYS`` of these
+    go to the rows, so that a small batch never makes a large table shuffle.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    wanted = keys.select(key_hash.alias("_wanted")).distinct()
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    return rows.join(wanted, key_hash == F.col("_wanted"), "semi")
+
+
 def cogroup_by_number(
     left: DataFrame, left_number: str, right: DataFrame, right_number: str, count: int
 ) -> PandasCogroupedOps:
@@ -32,8 +45,8 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
 
     Adaptive execution judges skew by input bytes and cannot split the right side of a left join,
     so keys are first weighed by the rows they will produce. The larger side of a hot key is dealt
-    out to shards, and the smaller side is copied to each. Only the heaviest ``MAX_HOT_KEYS`` are
-    split, which bounds the broadcast; all other keys are joined as they are.
+    out to shards, and the smaller side is copied to each. Every key that outweighs an even shard
+    is split. There cannot be more of these than shards, which bounds the broadcast.
     """
     # Unlike two nulls, two structs that hold a null are equal.
     left = left.withColumn("_key", F.struct(key))
@@ -55,7 +68,7 @@ def _n_partitions(df: DataFrame) -> int:
 
 
 def _hot_keys(left: DataFrame, right: DataFrame) -> pa.Table:
-    """The heaviest keys, each with its number of shards and the side that is copied."""
+    """The hot keys, each with its number of shards and the side that is copied."""
     rows_per_shard = int(left.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     sides = left.selectExpr("_key", "true AS is_left").union(right.selectExpr("_key", "false"))
     sizes = sides.groupBy("_key").agg(
@@ -63,14 +76,12 @@ def _hot_keys(left: DataFrame, right: DataFrame) -> pa.Table:
         F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("n_right"),
     )
     load = F.col("n_left").cast("double") * F.col("n_right")
-    heaviest = sizes.where(load > rows_per_shard).orderBy(load.desc(), "_key").limit(MAX_HOT_KEYS)
-    shards = F.least(
-        F.ceil(load / rows_per_shard),
-        F.greatest("n_left", "n_right"),
-        F.lit(_SHARDS_PER_PARTITION * _n_partitions(left)),
-    )
+    n_shards = _SHARDS_PER_PARTITION * _n_partitions(left)
+    shard_load = F.greatest(sizes.agg(F.sum(load)).scalar() / n_shards, F.lit(rows_per_shard))
+    hot = sizes.withColumn("shares", load / shard_load).where("shares > 1")
+    shards = F.least(F.ceil("shares"), F.greatest("n_left", "n_right"))
     copied = F.when(F.col("n_left") < F.col("n_right"), "left").otherwise("right")
-    return heaviest.select("_key", shards.alias("_shards"), copied.alias("_copied")).toArrow()
+    return hot.select("_key", shards.alias("_shards"), copied.alias("_copied")).toArrow()
 
 
 def _sharded(df: DataFrame, hot_keys: DataFrame, side: str) -> DataFrame:

@@ -5,27 +5,49 @@ lookup itself is a hash probe over an Arrow batch, and Spark brings batch and en
 """
 
 import functools
+import itertools
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipmood.functions.arrays import keep_valid
-from clipmood.operators.joins import cogroup_by_number
-from clipmood.sources.scratch import checkpoint
+from clipmood.sources.scratch import store
 
 MAX_BROADCAST_WORDS_SETTING = "spark.clipmood.maxBroadcastWords"
 MAX_BROADCAST_WORDS = 500_000
 MAX_BROADCAST_BYTES = 256 * 2**20
-ROWS_PER_BLOCK = 2**15
+BLOCK_BYTES = 8 * 2**20
+BLOCKS_PER_TASK = 16
+# What a row is taken to weigh beside its texts, results included.
+_ROW_BYTES = 256
 
 Kernel = Callable[..., pa.Array]
 
 
-class TooLargeForStream(ValueError):
-    """A table beyond the broadcast bounds can only be applied to a stream batch by batch."""
+class Entries:
+    """Rows of a dictionary inside a task, indexed by word.
+
+    Of a word's rows, one whose last column is null counts. So a stop word overrules a lemma.
+    """
+
+    def __init__(self, table: pa.Table):
+        self._table = table
+        nulls_last = np.argsort(table.columns[-1].is_null(), kind="stable")
+        self._rows = dict(zip(table["word"].to_numpy()[nulls_last], nulls_last.tolist()))
+
+    def __getitem__(self, column: str) -> pa.ChunkedArray:
+        return self._table[column]
+
+    def rows_of(self, words: pa.Array) -> pa.Array:
+        """The row of each word, or null if it has none."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._rows.get, distinct, itertools.repeat(-1)), np.int32)
+        return pa.array(rows, mask=rows < 0).take(coded.indices)
 
 
 class WordTable:
@@ -41,13 +63,13 @@ class WordTable:
         self._entries, self._words_of, self._shared = entries, words_of, None
         spark = entries.sparkSession
         max_words = int(spark.conf.get(MAX_BROADCAST_WORDS_SETTING, str(MAX_BROADCAST_WORDS)))
-        if entries.count() <= max_words:
-            table = entries.toArrow()
-            if table.nbytes <= MAX_BROADCAST_BYTES:
-                self._shared = spark.sparkContext.broadcast(table.combine_chunks())
+        n_words, n_bytes = entries.agg(F.count("*"), F.sum(_row_bytes(entries))).first()
+        if n_words <= max_words and (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+            table = entries.toArrow().combine_chunks()
+            self._shared = spark.sparkContext.broadcast({"table": table})
 
     def first_entry(self) -> dict | None:
-        rows = self._shared.value if self._shared else self._entries.limit(1).toArrow()
+        rows = self._shared.value["table"] if self._shared else self._entries.limit(1).toArrow()
         return next(iter(rows.slice(0, 1).to_pylist()), None)
 
     def apply(
@@ -59,7 +81,10 @@ class WordTable:
         shared = self._shared
 
         def look_up(*texts):
-            return kernel(shared.value, *texts)
+            # A worker keeps a broadcast's value between batches and tasks, and the index with it.
+            if "entries" not in shared.value:
+                shared.value["entries"] = Entries(shared.value["table"])
+            return kernel(shared.value["entries"], *texts)
 
         # Without this mark, a filter on the result would make Spark run the function twice.
         function = F.arrow_udf(look_up, data_type).asNondeterministic()
@@ -69,42 +94,69 @@ class WordTable:
         self, df: DataFrame, kernel: Kernel, data_type: str, outputs: Mapping[str, Sequence[str]]
     ) -> DataFrame:
         if df.isStreaming:
-            raise TooLargeForStream("apply this dictionary inside foreachBatch")
-        blocks, n_blocks = _in_blocks(df)
+            raise ValueError("apply this dictionary inside foreachBatch")
         text_columns = sorted({text for texts in outputs.values() for text in texts})
+        blocks, n_tasks = _in_blocks(df, text_columns)
         wanted = functools.reduce(
             DataFrame.union,
             (blocks.select("_block", F.explode(self._words_of(text))) for text in text_columns),
         )
         found = wanted.toDF("_wanted_by", "word").distinct().join(self._entries, "word")
 
-        def look_up(rows: pa.Table, entries: pa.Table) -> pa.Table:
+        def look_up(rows: pa.Table, own_entries: pa.Table) -> pa.Table:
+            entries = Entries(own_entries)
             columns = dict(zip(rows.column_names, rows.columns, strict=True))
             for name, texts in outputs.items():
                 columns[name] = kernel(entries, *(rows[text].combine_chunks() for text in texts))
             return pa.table(columns)
 
         schema = blocks.withColumns(dict.fromkeys(outputs, F.lit(None).cast(data_type))).schema
-        pairs = cogroup_by_number(blocks, "_block", found, "_wanted_by", n_blocks)
+        pairs = blocks.repartition(n_tasks, "_block").groupBy("_block").cogroup(
+            found.repartition(n_tasks, "_wanted_by").groupBy("_wanted_by")
+        )
         return pairs.applyInArrow(look_up, schema).drop("_block")
 
 
-def _in_blocks(df: DataFrame) -> tuple[DataFrame, int]:
-    """Store the rows, and number runs of neighbouring rows in ``_block``. Also gives the count."""
-    # The lower 33 bits of this id count the rows of a partition.
-    run = (F.monotonically_increasing_id() % 2**33 / ROWS_PER_BLOCK).cast("int")
-    stored = checkpoint(df.withColumns({"_part": F.spark_partition_id(), "_run": run}))
-    n_parts, n_runs = ((last or 0) + 1 for last in stored.groupBy().max("_part", "_run").first())
-    blocks = stored.withColumn("_block", F.col("_part") * n_runs + F.col("_run"))
-    return blocks.drop("_part", "_run"), n_parts * n_runs
+def _row_bytes(df: DataFrame) -> Column:
+    """About how much room a row of texts, numbers and arrays of either takes in Arrow."""
+
+    def size(name: str, kind: str) -> Column:
+        if kind in ("string", "array<string>"):
+            return F.octet_length(F.concat_ws(" ", name))
+        if kind.startswith("array"):
+            return F.coalesce(F.array_size(name), F.lit(0)) * (4 if "float" in kind else 8)
+        return F.lit(0)
+
+    return sum(size(name, kind).cast("bigint") + 8 for name, kind in df.dtypes)
+
+
+def _in_blocks(df: DataFrame, texts: Sequence[str]) -> tuple[DataFrame, int]:
+    """Store the rows and deal them evenly to blocks of about ``BLOCK_BYTES``; also count tasks."""
+    stored = store(df)
+    n_bytes = stored.agg(F.sum(_row_bytes(stored.select(*texts)) + _ROW_BYTES)).first()[0] or 0
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(n_bytes // BLOCK_BYTES, 2 * cores)
+    lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    blocks = stored.withColumn("_block", F.pmod(lot, F.lit(n_blocks)))
+    return blocks, max(n_blocks // BLOCKS_PER_TASK, 2 * cores)
 
 
 def keep_listed_words(df: DataFrame, words: str, listed: DataFrame) -> DataFrame:
     """Remove from an array column every word that has no row in ``listed``."""
 
-    def keep(entries: pa.Table, lists: pa.ListArray) -> pa.ListArray:
-        is_listed = pc.is_in(lists.values, entries["word"])
+    def keep(entries: Entries, lists: pa.ListArray) -> pa.ListArray:
+        is_listed = entries.rows_of(lists.values).is_valid()
         return keep_valid(lists, pc.if_else(is_listed, lists.values, None))
 
     table = WordTable(listed.select("word"), F.col)
     return table.apply(df, keep, "array<string>", {words: [words]})
+
+
+def with_word_counts(df: DataFrame, counts: DataFrame, **words: str) -> DataFrame:
+    """Add ``counts.n_rows`` of a word for each ``new_name="word column"``, however common it is."""
+
+    def count(entries: Entries, own: pa.Array) -> pa.Array:
+        return entries["n_rows"].take(entries.rows_of(own)).combine_chunks()
+
+    table = WordTable(counts.select("word", "n_rows"), F.array)
+    return table.apply(df, count, "bigint", {name: [word] for name, word in words.items()})

@@ -5,106 +5,52 @@ tiles of bounded size. A task multiplies one tile and emits only each query's be
 table of pairs ever exists and neither side is broadcast.
 """
 
+import functools
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipmood.functions.arrays import to_lists, to_matrix, unit_rows
-from clipmood.operators.clustering import k_means_learner
+from clipmood.functions.arrays import to_matrix
+from clipmood.operators.cells import build_index
+from clipmood.operators.joins import salted_join
 from clipmood.operators.ranking import top_per_group
 from clipmood.sources.scratch import checkpoint
 from clipmood.threads import concurrently
 
 QUERIES_PER_TILE = 4096
 CANDIDATES_PER_TILE = 8192
-# Below this many comparisons, building an index costs more than it saves.
-MAX_EXHAUSTIVE_COMPARISONS = 2 * 10**9
-CANDIDATES_PER_CELL = 2048
-MAX_CELLS = 2**15
+CANDIDATES_PER_CELL = 128
 
-_TRAINING_ROWS_PER_CELL = 128
-_CALIBRATION_QUERIES = 512
 _QUERIES_AT_ONCE = 128
 
 
 def nearest(
-    queries: DataFrame, candidates: DataFrame, count: int, recall: float = 1.0, seed: int = 777
+    queries: DataFrame, candidates: DataFrame, count: int, margin: float = 0.22
 ) -> DataFrame:
-    """Each query's ``count`` best matches as ``query, candidate, similarity, place``.
+    """Each query's ``count`` best matches as ``query, candidate, similarity, place``, by an index.
 
-    With a ``recall`` of 1 the result is exact, ties going to the smaller candidate. With less,
-    large inputs are searched through an inverted file: candidates are filed under their nearest
-    k-means centre, and a query visits only as many cells as it takes to find that share of the
-    true neighbours. Returned similarities are always exact.
+    A query searches only the cells near it; see ``CellIndex.visits`` for the ``margin``. The
+    default finds over 95% of the true neighbours among text vectors, and a larger one more.
+    Returned similarities are exact.
     """
-    (queries, n_queries), (candidates, n_candidates) = concurrently(
-        queries.sparkSession, lambda: _stored(queries), lambda: _stored(candidates)
-    )
-    n_cells = min(n_candidates // CANDIDATES_PER_CELL, MAX_CELLS)
-    if recall >= 1 or n_cells < 2 or n_queries * n_candidates <= MAX_EXHAUSTIVE_COMPARISONS:
-        return _search_everywhere(queries, n_queries, candidates, n_candidates, count)
-
-    centres = _cell_centres(candidates, n_candidates, n_cells, seed)
-    filed = checkpoint(candidates.withColumn("cell", _closest_cells(centres, 1)[0]))
-    n_visits = _visits_for_recall(queries, filed, n_candidates, centres, count, recall)
-    routed = checkpoint(queries.withColumn("cell", _closest_cells(centres, n_visits)))
-    visits = routed.withColumn("cell", F.explode("cell"))
-    sizes = (
-        visits.groupBy("cell")
-        .agg(F.count("*").alias("n_queries"))
-        .join(filed.groupBy("cell").agg(F.count("*").alias("n_candidates")), "cell")
-    )
-    return _search_cells(visits, filed, checkpoint(sizes), count)
-
-
-def _stored(df: DataFrame) -> tuple[DataFrame, int]:
-    stored = checkpoint(df)
-    return stored, stored.count()
-
-
-def _cell_centres(candidates: DataFrame, n_candidates: int, n_cells: int, seed: int) -> np.ndarray:
-    """A sample only places the centres; every candidate is then filed under one of them."""
-    share = min(1.0, n_cells * _TRAINING_ROWS_PER_CELL / n_candidates)
-    points = candidates.sample(fraction=share, seed=seed)
-    learner = k_means_learner(n_cells, seed, initMode="random", maxIter=6)
-    model = learner.fit(points.select(array_to_vector(F.col("vector")).alias("features")))
-    return unit_rows(np.stack(model.clusterCenters()))
-
-
-def _closest_cells(centres: np.ndarray, count: int) -> Column:
-    def closest(vectors: pa.Array) -> pa.Array:
-        cells = [_largest(block @ centres.T, count)[0] for block in _blocks(to_matrix(vectors))]
-        return to_lists(np.concatenate(cells).astype(np.int32).reshape(-1, count))
-
-    return F.arrow_udf(closest, "array<int>")("vector")
-
-
-def _visits_for_recall(
-    queries: DataFrame,
-    filed: DataFrame,
-    n_candidates: int,
-    centres: np.ndarray,
-    count: int,
-    recall: float,
-) -> int:
-    """How many cells a query must visit, measured by searching exhaustively for a few queries."""
-    trial = checkpoint(queries.orderBy(F.xxhash64("query")).limit(_CALIBRATION_QUERIES))
-    tagged = filed.select(F.struct("candidate", "cell").alias("candidate"), "vector")
-    truth = _search_everywhere(trial, _CALIBRATION_QUERIES, tagged, n_candidates, count)
-    routes = trial.select("query", _closest_cells(centres, len(centres)).alias("route"))
-    visit = F.array_position("route", F.col("candidate.cell"))
-    needed = truth.join(routes, "query").agg(F.ceil(F.percentile(visit, recall))).first()[0]
-    # Even a query that meets the smallest cells must see enough candidates.
-    sizes = np.sort(filed.groupBy("cell").count().toArrow()["count"])
-    n_too_small = len(centres) - len(sizes) + np.searchsorted(np.cumsum(sizes), count)
-    return int(min(max(needed, n_too_small + 1), len(centres)))
-
-
-def _search_everywhere(
-    queries: DataFrame, n_queries: int, candidates: DataFrame, n_candidates: int, count: int
-) -> DataFrame:
+    (queries, _), (candidates, n_candidates) = _stored(queries, candidates)
+    index = build_index(candidates, "candidate", n_candidates, CANDIDATES_PER_CELL)
+    visits = index.visits(queries, "query", margin, count)
+    filled = index.levels[-1].select("cell", F.col("size").alias("n_candidates"))
+    sizes = visits.groupBy("cell").agg(F.count("*").alias("n_queries")).join(filled, "cell")
+    sizes = checkpoint(sizes)
+    sides = (salted_join(side, sizes, "cell") for side in (visits, index.filed))
+    return _search_tiles(*sides, count)
+
+
+def exactly_nearest(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """Like ``nearest``, but exact, with ties going to the smaller candidate.
+
+    Every query meets every candidate, tile by tile. That suits a fixed table such as a vocabulary.
+    """
+    (queries, n_queries), (candidates, n_candidates) = _stored(queries, candidates)
     one_cell = {
         "cell": F.lit(0),
         "n_queries": F.lit(max(n_queries, 1)),
@@ -113,10 +59,13 @@ def _search_everywhere(
     return _search_tiles(queries.withColumns(one_cell), candidates.withColumns(one_cell), count)
 
 
-def _search_cells(visits: DataFrame, filed: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    # There is one row of sizes per cell, so at most ``MAX_CELLS``.
-    sizes = F.broadcast(sizes)
-    return _search_tiles(visits.join(sizes, "cell"), filed.join(sizes, "cell"), count)
+def _stored(*tables: DataFrame) -> tuple[tuple[DataFrame, int], ...]:
+    def with_count(table: DataFrame) -> tuple[DataFrame, int]:
+        stored = checkpoint(table)
+        return stored, stored.count()
+
+    actions = [functools.partial(with_count, table) for table in tables]
+    return concurrently(tables[0].sparkSession, *actions)
 
 
 def _search_tiles(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """A feed-forward sentiment classifier as plain data, with its forward pass."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,9 @@ from clipmood.functions.labels import CATEGORIES
 REGULAR_PREFIX = "mlp_layers"
 DEFAULT_NETWORK = "mlp_layers100_200_3"
 
+# A task holds this many weights at a time, or one network if that has more.
+WEIGHTS_AT_ONCE = 4_000_000
+
 _ROWS_AT_ONCE = 256
 
 
@@ -18,6 +21,19 @@ def network_name(layers: Sequence[int]) -> str:
     return REGULAR_PREFIX + "_".join(map(str, layers))
 
 
+def in_groups[T](networks: Sequence[T]) -> Iterator[list[T]]:
+    """Runs of networks, or of anything else with ``layers``, that fit into a task together."""
+    group, n_weights = [], 0
+    for network in networks:
+        size = sum((n_in + 1) * n_out for n_in, n_out in itertools.pairwise(network.layers))
+        if group and n_weights + size > WEIGHTS_AT_ONCE:
+            yield group
+            group, n_weights = [], 0
+        group.append(network)
+        n_weights += size
+    yield group
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         result = np.exp(-values)

@@ -1,16 +1,18 @@
 """Scoring cleaned texts or stored vectors with saved networks, without a shuffle."""
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipmood.functions.arrays import to_lists, to_matrix
+from clipmood.functions.arrays import to_lists, to_matrix, unit_rows
+from clipmood.functions.labels import CLASSES
 from clipmood.operators.embedding import WordVectors
-from clipmood.operators.network import DEFAULT_NETWORK, REGULAR_PREFIX, Network
+from clipmood.operators.network import DEFAULT_NETWORK, Network, in_groups
+from clipmood.sources.scratch import store
 
 _ALL_PROBABILITIES = "array<array<double>>"
 
@@ -22,9 +24,6 @@ class Scorer:
         self.vectors = vectors
         self.networks = list(networks)
 
-    def only_regular(self) -> "Scorer":
-        return Scorer(self.vectors, regular_networks(self.networks))
-
     def score(self, df: DataFrame, model_name: str = DEFAULT_NETWORK, **texts: str) -> DataFrame:
         """Add class probabilities for each ``new_name="cleaned column"``.
 
@@ -34,24 +33,65 @@ class Scorer:
         outputs = texts or {"probabilities": "clean"}
         return self.vectors.derive(df, network.probabilities, "array<double>", outputs)
 
+    def embed_and_score(
+        self,
+        df: DataFrame,
+        model_name: str = DEFAULT_NETWORK,
+        text: str = "clean",
+        as_direction: bool = False,
+    ) -> DataFrame:
+        """Add ``features``, the text's vector or its direction, and ``probabilities`` at once."""
+        network, n_classes = find_network(self.networks, model_name), len(CLASSES)
+
+        def both(vectors: np.ndarray) -> np.ndarray:
+            features = unit_rows(vectors) if as_direction else vectors
+            return np.hstack([network.probabilities(vectors), features])
+
+        parts = {
+            "features": F.slice("features", n_classes + 1, self.vectors.size),
+            "probabilities": F.slice("features", 1, n_classes),
+        }
+        return self.vectors.derive(df, both, "array<double>", {"features": text}).withColumns(parts)
+
     def score_side_by_side(self, df: DataFrame) -> DataFrame:
-        """Add ``scores``: the probabilities of ``clean`` from every network, embedding it once."""
-        predict = functools.partial(_predict_with_all, self.networks)
-        return self.vectors.derive(df, predict, _ALL_PROBABILITIES, {"scores": "clean"})
+        """Add ``scores``: the probabilities of ``clean`` from every network, in their order."""
+        first, *others = in_groups(self.networks)
+        scored = self._score_group(df, first, "scores")
+        for group in others:
+            scored = self._score_group(store(scored), group, "_more")
+            scored = scored.withColumn("scores", F.concat("scores", "_more")).drop("_more")
+        return scored
 
     def score_with_each(self, df: DataFrame) -> DataFrame:
-        """One row per input row and network, with ``model_name`` and ``probabilities``."""
-        return _one_row_per_network(self.score_side_by_side(df), self.networks)
+        """One row per input row and network, with ``model_name`` and ``probabilities``.
+
+        The networks that fit into a task together share one pass over the rows.
+        """
+        return _by_groups(df, self.networks, functools.partial(self._score_group, name="scores"))
+
+    def _score_group(self, df: DataFrame, group: Sequence[Network], name: str) -> DataFrame:
+        predict = functools.partial(_predict_with_all, group)
+        return self.vectors.derive(df, predict, _ALL_PROBABILITIES, {name: "clean"})
 
 
 def score_features(df: DataFrame, networks: Sequence[Network]) -> DataFrame:
     """Like ``Scorer.score_with_each``, for rows that already have non-null ``features``."""
 
-    def predict(features: pa.Array) -> pa.Array:
-        return to_lists(_predict_with_all(networks, to_matrix(features).astype(np.float64)))
+    def score_group(rows: DataFrame, group: Sequence[Network]) -> DataFrame:
+        def predict(features: pa.Array) -> pa.Array:
+            return to_lists(_predict_with_all(group, to_matrix(features).astype(np.float64)))
 
-    scores = F.arrow_udf(predict, _ALL_PROBABILITIES).asNondeterministic()("features")
-    return _one_row_per_network(df.withColumn("scores", scores).drop("features"), networks)
+        scores = F.arrow_udf(predict, _ALL_PROBABILITIES).asNondeterministic()("features")
+        return rows.withColumn("scores", scores).drop("features")
+
+    return _by_groups(df, networks, score_group)
+
+
+def _by_groups(df: DataFrame, networks: Sequence[Network], score_group: Callable) -> DataFrame:
+    groups = list(in_groups(networks))
+    rows = store(df) if len(groups) > 1 else df
+    parts = [_one_row_per_network(score_group(rows, group), group) for group in groups]
+    return functools.reduce(DataFrame.union, parts)
 
 
 def find_network(networks: Sequence[Network], model_name: str) -> Network:
@@ -61,11 +101,6 @@ def find_network(networks: Sequence[Network], model_name: str) -> Network:
     return by_name[model_name]
 
 
-def regular_networks(networks: Sequence[Network]) -> list[Network]:
-    """The networks that the training job names, as opposed to trials."""
-    return [network for network in networks if network.name.startswith(REGULAR_PREFIX)]
-
-
 def _predict_with_all(networks: Sequence[Network], features: np.ndarray) -> np.ndarray:
     return np.stack([network.probabilities(features) for network in networks], axis=1)
 

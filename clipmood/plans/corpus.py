@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clipmood.functions.labels import (
     CATEGORIES,
+    CLASSES,
+    category_of_class,
     category_of_stars,
     is_rated,
     is_training,
@@ -15,11 +17,13 @@ from clipmood.functions.labels import (
 from clipmood.functions.text import digest, token_count
 from clipmood.operators.cleaning import MIN_TOKENS, Cleaner
 from clipmood.operators.reshape import unfold
-from clipmood.sources.scratch import checkpoint
+from clipmood.sources.scratch import store
 
 SOURCES = ("short_posts", "forum_comments", "reviews")
 PAIR = ("clean_text", "category")
 
+_COPIES_AT_ONCE = 2**16
+
 
 def pool_sources(posts: DataFrame, comments: DataFrame, reviews: DataFrame) -> DataFrame:
     """All rows of the three sources as ``clean_text`` (still raw), ``category`` and ``source``."""
@@ -93,9 +97,31 @@ def with_side(corpus: DataFrame) -> DataFrame:
     return corpus.withColumn("side", F.when(is_training(), "train").otherwise("test"))
 
 
+def with_row_key(corpus: DataFrame) -> DataFrame:
+    """``clean``, ``category`` and a ``row_key``, by which copies of a text spread over shards.
+
+    The keys follow from the texts, not from their labels or the layout of the table. Without raw
+    texts to tell copies apart, these are counted and numbered.
+    """
+    if "clean_text" in corpus.columns:
+        return corpus.select("clean", "category", F.xxhash64("clean_text").alias("row_key"))
+    category, number = F.col("category"), F.col("row_key")
+    ends = [F.count_if(category.isin(*CATEGORIES[: at + 1])) for at in CLASSES]
+    texts = corpus.groupBy("clean").agg(F.array(*ends).alias("ends"), F.count("*").alias("n"))
+    firsts = F.sequence(F.lit(0), F.col("n") - 1, F.lit(_COPIES_AT_ONCE))
+    last = F.least(F.col("first") + _COPIES_AT_ONCE, "n") - 1
+    return (
+        texts.withColumn("first", F.explode(firsts))
+        .repartition("clean", "first")
+        .withColumn("row_key", F.explode(F.sequence("first", last)))
+        .withColumn("category", category_of_class(F.size(F.filter("ends", lambda e: e <= number))))
+        .select("clean", "category", F.xxhash64("clean", number).alias("row_key"))
+    )
+
+
 def stored_split(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training and the test rows, computed once for work that reads them several times."""
-    rows = checkpoint(with_side(corpus))
+    rows = store(with_side(corpus), partition_by="side")
     return rows.where("side = 'train'").drop("side"), rows.where("side = 'test'").drop("side")
 
 

@@ -4,7 +4,6 @@ The input is a scored table with ``category`` and ``probabilities``, and with ``
 networks are compared. Nearly every report reduces it to a few counts in one aggregation.
 """
 
-import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -188,16 +187,19 @@ def _one_against_rest(scored: DataFrame) -> DataFrame:
     return rows.withColumn("is_inside", class_of_category("category") == F.col("number"))
 
 
-def area_under_curve(scored: DataFrame) -> DataFrame:
+def area_under_curve(scored: DataFrame, networks: Sequence[Network]) -> DataFrame:
     """The exact one-against-rest ROC area per network and class, at nine decimals."""
     billionths = F.floor(F.col("probability") * 1e9 + 0.5).cast("int")
     rows = _one_against_rest(scored)
-    return rank_sum_test(rows, ["model_name", "number"], billionths, F.col("is_inside")).select(
-        "model_name",
-        sentiment_of_class("number").alias("class_name"),
-        "n_inside",
-        "n_outside",
-        F.col("win_share").alias("auc"),
+    tests = rank_sum_test(rows, ["model_name", "number"], billionths, F.col("is_inside"))
+    return (
+        with_blank_rows(tests, model_name=[network.name for network in networks], number=CLASSES)
+        .groupBy("model_name", sentiment_of_class("number").alias("class_name"))
+        .agg(
+            F.coalesce(F.max("n_inside"), F.lit(0)).alias("n_inside"),
+            F.coalesce(F.max("n_outside"), F.lit(0)).alias("n_outside"),
+            F.max("win_share").alias("auc"),
+        )
     )
 
 
@@ -237,21 +239,20 @@ def disagreement(side_by_side: DataFrame, networks: Sequence[Network]) -> DataFr
     def rows_where(condition: str) -> Column:
         return F.expr(f"coalesce(sum(n) FILTER (WHERE {condition}), 0)")
 
-    by_name = sorted((network.name, f"answers[{at}]") for at, network in enumerate(networks))
-    # A single network is set against itself only to give the empty result its columns.
-    rivals = list(itertools.combinations(by_name, 2)) or [by_name * 2]
-    pairs = patterns.agg(
-        unfold(
-            {
-                "model_a": name_a,
-                "model_b": name_b,
-                "n_differ": rows_where(f"{a} != {b}"),
-                "only_a_right": rows_where(f"{a} = truth AND {b} != truth"),
-                "only_b_right": rows_where(f"{b} = truth AND {a} != truth"),
-            }
-            for (name_a, a), (name_b, b) in rivals
+    names = F.lit([network.name for network in networks])
+    pairs = (
+        with_blank_rows(patterns, n=[0])
+        .select("*", F.posexplode(names).alias("at_a", "model_a"))
+        .select("*", F.posexplode(names).alias("at_b", "model_b"))
+        .where(F.col("model_a") < F.col("model_b"))
+        .withColumns({"a": F.get("answers", "at_a"), "b": F.get("answers", "at_b")})
+        .groupBy("model_a", "model_b")
+        .agg(
+            rows_where("a != b").alias("n_differ"),
+            rows_where("a = truth AND b != truth").alias("only_a_right"),
+            rows_where("b = truth AND a != truth").alias("only_b_right"),
         )
-    ).where(F.col("model_a") != F.col("model_b"))
+    )
     only_a, only_b = F.col("only_a_right"), F.col("only_b_right")
     return pairs.withColumn("chi_square", F.try_divide(F.pow(only_a - only_b, 2), only_a + only_b))
 

@@ -7,8 +7,8 @@ from clipmood.functions.arrays import is_nonzero, to_unit_length
 from clipmood.functions.labels import SENTIMENTS, sentiment_counts
 from clipmood.operators.clustering import Clustering, k_means
 from clipmood.operators.embedding import WordVectors
-from clipmood.operators.lookup import keep_listed_words
-from clipmood.operators.neighbours import nearest
+from clipmood.operators.lookup import keep_listed_words, with_word_counts
+from clipmood.operators.neighbours import exactly_nearest
 from clipmood.operators.ranking import top_per_group
 from clipmood.operators.running import cumulative_counts, exact_quantile
 from clipmood.sources.scratch import checkpoint
@@ -65,9 +65,8 @@ def word_pairs(videos: DataFrame, min_rows: int = 3) -> DataFrame:
         .groupBy("word_a", "word_b")
         .agg(F.sum("n").alias("n_rows"))
         .where(F.col("n_rows") >= min_rows)
-        .join(frequent.toDF("word_a", "n_a"), "word_a")
-        .join(frequent.toDF("word_b", "n_b"), "word_b")
     )
+    pairs = with_word_counts(pairs, frequent, n_a="word_a", n_b="word_b")
     lift = F.col("n_rows") / F.col("n_a") * rows.agg(F.count("*")).scalar() / F.col("n_b")
     return pairs.select("word_a", "word_b", "n_rows", lift.alias("lift"))
 
@@ -77,7 +76,7 @@ def nearest_words(videos: DataFrame, word_vectors: DataFrame, count: int = 10) -
     words = word_vectors.where(is_nonzero("embedding"))
     direction = to_unit_length("embedding").alias("vector")
     seen = words.join(word_counts(videos), "word", "semi")
-    matches = nearest(
+    matches = exactly_nearest(
         seen.select(F.col("word").alias("query"), direction),
         words.select(F.col("word").alias("candidate"), direction),
         count + 1,

@@ -46,10 +46,11 @@ def clean_machine(described: DataFrame, cleaner: Cleaner) -> DataFrame:
     return cleaner.clean(texts, machine_clean="machine_clean")
 
 
-def clean_pairs(joined: DataFrame, cleaner: Cleaner) -> DataFrame:
-    """The columns of ``pair_up``, for rows that were joined while their texts were still raw."""
-    texts = joined.select("summary_id", "result_id", _human_text(), _machine_text())
-    return cleaner.clean(texts, **{name: name for name in _TEXTS})
+def both_sides(humans: DataFrame, described: DataFrame) -> DataFrame:
+    """All summaries as ``is_human``, ``row_id``, address, and ``text`` without stock phrases."""
+    human = humans.select(F.lit(True), "summary_id", ADDRESS, _human_text())
+    machine = described.select(F.lit(False), "result_id", ADDRESS, _machine_text())
+    return human.union(machine).toDF("is_human", "row_id", ADDRESS, "text")
 
 
 def pair_up(humans: DataFrame, described: DataFrame, cleaner: Cleaner) -> DataFrame:
@@ -97,11 +98,13 @@ def word_overlap(humans: DataFrame, described: DataFrame, cleaner: Cleaner) -> D
 
     def word_sets(texts: DataFrame, side: str) -> DataFrame:
         text = f"{side}_clean"
-        return texts.dropna(subset=[text]).withColumn(side, distinct_tokens(text)).drop(text)
+        return texts.withColumn(side, distinct_tokens(text)).drop(text)
 
     human = word_sets(clean_human(humans, cleaner), "human")
     machine = word_sets(clean_machine(described, cleaner), "machine")
+    # Unusable texts go only after the join, so that weighing its keys reads just the addresses.
     pairs = salted_join(human.withColumn("human", F.sort_array("human")), machine, ADDRESS)
+    pairs = pairs.dropna(subset=["human", "machine"])
     n_shared = (F.size("human") - F.size("missed_words")).cast("bigint")
     return pairs.withColumn("missed_words", F.array_except("human", "machine")).select(
         "summary_id",
@@ -123,12 +126,11 @@ def sentiment_agreement(
     """
 
     def groups(texts: DataFrame, text: str) -> DataFrame:
-        scored = scorer.score(texts.dropna(subset=[text]), probabilities=text)
-        return (
-            scorer.vectors.embed_directions(scored, direction=text)
-            .groupBy(ADDRESS, predicted_class().alias("prediction"))
-            .agg(*_size_and_sum(scorer.vectors))
+        scored = scorer.embed_and_score(texts.dropna(subset=[text]), text=text, as_direction=True)
+        by_sentiment = scored.withColumnRenamed("features", "direction").groupBy(
+            ADDRESS, predicted_class().alias("prediction")
         )
+        return by_sentiment.agg(*_size_and_sum(scorer.vectors))
 
     human = groups(clean_human(humans, cleaner), "human_clean")
     machine = groups(clean_machine(described, cleaner), "machine_clean")
@@ -198,7 +200,6 @@ def retrieval(
     cleaner: Cleaner,
     vectors: WordVectors,
     count: int = 5,
-    recall: float = 0.95,
 ) -> DataFrame:
     """The machine summaries most similar to each human one, and whether they are of its video."""
 
@@ -213,7 +214,6 @@ def retrieval(
         points(clean_human(humans, cleaner), "query", "summary_id", "human_clean"),
         points(needed, "candidate", "result_id", "machine_clean"),
         count,
-        recall,
     )
     same_video = F.col(f"query.{ADDRESS}").eqNullSafe(F.col(f"candidate.{ADDRESS}"))
     return matches.select(
@@ -223,3 +223,23 @@ def retrieval(
         "similarity",
         same_video.alias("same_video"),
     )
+
+
+def draw_for_checking(
+    current: DataFrame, humans: DataFrame, cleaner: Cleaner, size: int, seed: int
+) -> DataFrame:
+    """For each sentiment, ``size`` of the videos that no usable human summary is about yet.
+
+    The videos with the smallest lots are drawn, a lot being the MD5 digest of ``seed:video_id``.
+    So the draw can be repeated anywhere, and a greater size only adds videos. ``weight`` is the
+    number of such videos that a drawn one stands for.
+    """
+    covered = clean_human(humans, cleaner).dropna(subset=["human_clean"]).select(ADDRESS).distinct()
+    addressed = current.select("video_id", ADDRESS, "sentiment").dropna(subset=[ADDRESS])
+    candidates = checkpoint(addressed.join(covered, ADDRESS, "anti"))
+    lot = F.md5(F.concat(F.lit(f"{seed}:"), F.col("video_id").cast("string")))
+    drawn = top_per_group(candidates, ["sentiment"], [lot, "video_id"], size)
+    weight = (F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight")
+    three_weights = F.broadcast(candidates.groupBy("sentiment").agg(weight))
+    weighed = drawn.join(three_weights, "sentiment")
+    return weighed.select("video_id", ADDRESS, "sentiment", "place", "weight")

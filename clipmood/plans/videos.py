@@ -1,17 +1,23 @@
 """Cleaning and scoring machine-written video descriptions, and counting their sentiments."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipmood.functions import metrics
 from clipmood.functions.labels import CLASSES, SENTIMENTS, sentiment_counts, sentiment_of_class
-from clipmood.functions.scores import net_score, per_class_columns, predicted_class
+from clipmood.functions.scores import (
+    confidence,
+    net_score,
+    per_class_columns,
+    predicted_class,
+    predicted_sentiment,
+)
 from clipmood.functions.text import hashtags, remove_phrase, tokens
 from clipmood.operators.cleaning import Cleaner
 from clipmood.operators.network import DEFAULT_NETWORK
 from clipmood.operators.ranking import first_per_group, top_per_group
 from clipmood.operators.reshape import unfold
-from clipmood.operators.scoring import Scorer
+from clipmood.operators.scoring import Scorer, find_network
 from clipmood.sources.schemas import COUNTERS
 
 # The stock phrases with which the video-to-text model opens its two texts.
@@ -83,6 +89,17 @@ def score_videos(
     return with_prediction(scorer.score(clean_videos(described, cleaner), model_name))
 
 
+def score_every_row(
+    described: DataFrame, cleaner: Cleaner, scorer: Scorer, model_name: str = DEFAULT_NETWORK
+) -> DataFrame:
+    """All rows unchanged, with probabilities and ``sentiment``; null where cleaning drops a row."""
+    cleaned = clean_descriptions(described.withColumn("_given", F.struct("*")), cleaner)
+    is_usable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in NEEDED_FOR_SCORING))
+    usable = cleaned.withColumn("clean", F.when(is_usable, F.col("clean")))
+    scored = scorer.score(usable, model_name)
+    return scored.select("_given.*", *per_class_columns(), predicted_sentiment().alias("sentiment"))
+
+
 def current_rows(scored: DataFrame) -> DataFrame:
     """Each video's latest scrape. A null time is the oldest; ties go to the greatest result id."""
     newest_first = [F.desc_nulls_last("scraped_at"), F.desc("result_id")]
@@ -163,13 +180,12 @@ def by_week(current: DataFrame) -> DataFrame:
 
 def ensemble_scores(cleaned: DataFrame, scorer: Scorer) -> DataFrame:
     """The mean probabilities of all the scorer's networks, and how far these agree."""
-    means = [
-        sum(F.col("scores")[at][number] for at in range(len(scorer.networks))) / F.size("scores")
-        for number in CLASSES
-    ]
+    zeros = F.lit([0.0] * len(CLASSES))
+    sums = F.aggregate("scores", zeros, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+    means = F.transform(sums, lambda total: total / len(scorer.networks))
     answers = F.transform("scores", lambda scores: predicted_class(scores))
     pooled = scorer.score_side_by_side(cleaned).withColumns(
-        {"probabilities": F.array(*means), "answers": answers}
+        {"probabilities": means, "answers": answers}
     )
     return with_prediction(pooled).select(
         "result_id",
@@ -180,6 +196,38 @@ def ensemble_scores(cleaned: DataFrame, scorer: Scorer) -> DataFrame:
     )
 
 
+def telling_words(
+    scored: DataFrame, scorer: Scorer, model_name: str = DEFAULT_NETWORK, count: int = 3
+) -> DataFrame:
+    """For each scored row, the words of its summary without which its sentiment is least likely.
+
+    ``p_without`` is that probability, and ``sentiment_without`` what would then be predicted.
+    Probabilities that agree to nine decimals are ordered by word.
+    """
+    network = find_network(scorer.networks, model_name)
+    tried = scorer.vectors.leave_each_word_out(scored, network.probabilities, trials="clean")
+
+    def effect(trial: Column) -> Column:
+        p_without = F.get(trial.result, "prediction")
+        return F.struct(
+            F.rint(p_without * 1e9).alias("billionths"),
+            trial.word.alias("word"),
+            p_without.alias("p_without"),
+            predicted_sentiment(trial.result).alias("sentiment_without"),
+        )
+
+    strongest = F.slice(F.sort_array(F.transform("trials", effect)), 1, count)
+    return tried.select("*", F.posexplode(strongest).alias("at", "effect")).select(
+        "result_id",
+        (F.col("at") + 1).alias("place"),
+        "effect.word",
+        "sentiment",
+        confidence().alias("confidence"),
+        "effect.p_without",
+        "effect.sentiment_without",
+    )
+
+
 def summary_versus_object(cleaned: DataFrame, scorer: Scorer) -> DataFrame:
     """How often each sentiment of the summary meets each sentiment of the object text."""
     scored = scorer.score(cleaned, of_summary="clean", of_object="object_clean")

@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of tables, each a function of ``(spark, data_dir)``.
+"""Ready-made queries over a folder of tables or other ``Inputs``, as ``query(spark, tables)``.
 
 Where plain SQL can state a result, the DuckDB statement stands beside the query as a constant
 named ``<QUERY>_SQL``, and the tests compare the two. Queries that run a storing job write into a

@@ -5,7 +5,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmood.inputs import Inputs
+from clipmood.inputs import Inputs, Tables
 from clipmood.jobs import corpus as corpus_jobs
 from clipmood.jobs.ingest import ingest_post_lines
 from clipmood.operators import profile
@@ -17,9 +17,9 @@ from clipmood.sources.scratch import checkpoint, new_folder
 RAW_TABLES = (*corpus.SOURCES, "video_list", "described_videos", "human_summaries")
 
 
-def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """The missing values in every column of the raw inputs, as a check before the jobs run."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     profiles = (
         profile.null_profile(inputs.table(name)).selectExpr(f"'{name}' AS table_name", "*")
         for name in RAW_TABLES
@@ -43,9 +43,9 @@ FROM {table}"""
 NULL_PROFILE_SQL = "\nUNION ALL".join(map(_null_profile_sql, RAW_TABLES))
 
 
-def ingest_post_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_post_csv(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every delivered CSV line with its status, from the stored posts and the quarantine."""
-    lines = Inputs(spark, data_dir).table("post_csv_lines")
+    lines = Inputs(spark, tables).table("post_csv_lines")
     stored = ingest_post_lines(lines, new_folder(spark, "posts"))
     every_line = stored.valid.withColumn("status", F.lit("ok")).unionByName(
         stored.quarantine.withColumnRenamed("reason", "status"), allowMissingColumns=True
@@ -70,9 +70,9 @@ SELECT line_id, file_name, status, if(status = 'ok', first_field, NULL) AS clean
 FROM parsed"""
 
 
-def clean_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_review_texts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every review's label and cleaned text under its id, so that each result can be traced."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     cleaned = corpus.clean_reviews(inputs.texts("reviews"), inputs.cleaner())
     return cleaned.select("review_id", "category", "rated", "n_tokens", "clean")
 
@@ -82,9 +82,9 @@ SELECT review_id, category, coalesce(NOT isnan(stars), false) AS rated, n_tokens
 FROM labelled_reviews"""
 
 
-def build_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_corpus(spark: SparkSession, tables: Tables) -> DataFrame:
     """The three labelled sources as one cleaned corpus without repeats, as stored for training."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     return corpus_jobs.store_corpus(inputs.pooled(), inputs.cleaner(), new_folder(spark, "corpus"))
 
 
@@ -92,9 +92,9 @@ BUILD_CORPUS_SQL = f"""{WITH_CORPUS}
 SELECT clean_text, category, clean FROM corpus"""
 
 
-def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_index(spark: SparkSession, tables: Tables) -> DataFrame:
     """The classes numbered by falling frequency, as saved for decoding predictions."""
-    rows = Inputs(spark, data_dir).census().where("is_kept")
+    rows = Inputs(spark, tables).census().where("is_kept")
     return corpus_jobs.store_label_index(rows, new_folder(spark, "labels"))
 
 
@@ -108,18 +108,18 @@ labels AS (
 LABEL_INDEX_SQL = f"{WITH_CORPUS},{_LABELS} FROM labels"
 
 
-def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_corpus(spark: SparkSession, tables: Tables) -> DataFrame:
     """The 70 to 30 division into training and test rows that every job arrives at on its own."""
-    return corpus.with_side(Inputs(spark, data_dir).corpus()).drop("clean")
+    return corpus.with_side(Inputs(spark, tables).corpus()).drop("clean")
 
 
 SPLIT_CORPUS_SQL = f"""{WITH_CORPUS}
 SELECT clean_text, category, side FROM corpus"""
 
 
-def corpus_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_funnel(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many rows each source has left after each stage of building the corpus."""
-    return corpus.funnel(Inputs(spark, data_dir).census())
+    return corpus.funnel(Inputs(spark, tables).census())
 
 
 CORPUS_FUNNEL_SQL = f"""{WITH_CORPUS}
@@ -132,9 +132,9 @@ LEFT JOIN cleaned ON raw = clean_text
 GROUP BY ROLLUP (source)"""
 
 
-def class_balance_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_balance_by_source(spark: SparkSession, tables: Tables) -> DataFrame:
     """How classes and text lengths are spread within each source."""
-    return corpus.class_balance(Inputs(spark, data_dir).census())
+    return corpus.class_balance(Inputs(spark, tables).census())
 
 
 CLASS_BALANCE_BY_SOURCE_SQL = f"""{WITH_CORPUS}
@@ -144,9 +144,9 @@ SELECT source, category, count(*) AS n_rows,
 FROM by_source GROUP BY source, category"""
 
 
-def build_vector_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_vector_dataset(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stored table of text vectors and labels that training and evaluation read."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     cleaner, vectors = inputs.cleaner_and_vectors()
     output = new_folder(spark, "vector-dataset")
     return corpus_jobs.store_vector_dataset(inputs.corpus(cleaner), vectors, output).drop("side")
@@ -157,9 +157,9 @@ SELECT clean_text, category, label, vector AS features
 FROM corpus JOIN labels USING (category) JOIN vectors USING (clean)"""
 
 
-def export_vectors_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_vectors_csv(spark: SparkSession, tables: Tables) -> DataFrame:
     """Control figures per label and dimension, from a CSV export of all vectors and labels."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     cleaner, vectors = inputs.cleaner_and_vectors()
     rows = checkpoint(inputs.corpus(cleaner).drop("clean_text"))
     dataset = corpus_jobs.vector_dataset(rows, corpus.label_index(rows), vectors)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmood.describers import STAND_IN, load_stand_in
-from clipmood.inputs import Inputs
+from clipmood.inputs import Inputs, Tables
 from clipmood.jobs.describe import DescriptionStore, describe_list
 from clipmood.operators.describing import Describing
 from clipmood.plans.backlog import pending_files
@@ -19,16 +19,16 @@ MODEL_CPUS_SETTING = "spark.clipmood.videoModelCpus"
 _RESULT = ("status", "summary", "object_text")
 
 
-def _describe(spark: SparkSession, data_dir: str, describing: Describing) -> DataFrame:
-    inputs, output = Inputs(spark, data_dir), new_folder(spark, "described")
+def _describe(spark: SparkSession, tables: Tables, describing: Describing) -> DataFrame:
+    inputs, output = Inputs(spark, tables), new_folder(spark, "described")
     listed, video_files = inputs.table("video_list"), inputs.table("video_files")
     enriched = describe_list(listed, video_files, describing, output)
     return enriched.select("video_id", "web_video_url", "file_name", *_RESULT)
 
 
-def describe_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_videos(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every row of the video list with the two texts that the stand-in describer gives its file."""
-    return _describe(spark, data_dir, Describing(load_stand_in))
+    return _describe(spark, tables, Describing(load_stand_in))
 
 
 # descriptions: what the stand-in describer says of every file.
@@ -56,7 +56,7 @@ SELECT video_id, web_video_url, file_name, coalesce(status, 'missing') AS status
 FROM video_list LEFT JOIN descriptions USING (file_name)"""
 
 
-def describe_videos_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_videos_with_model(spark: SparkSession, tables: Tables) -> DataFrame:
     """The video list described by a large model, in few tasks with many cores each.
 
     ``spark.clipmood.videoModel`` names the function that loads the model, as ``module:function``,
@@ -67,12 +67,12 @@ def describe_videos_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     half_an_executor = math.ceil(int(spark.conf.get("spark.executor.cores", "4")) / 2)
     cpus = int(spark.conf.get(MODEL_CPUS_SETTING, str(half_an_executor)))
     describing = Describing(pkgutil.resolve_name(model), cpus_per_task=cpus)
-    return _describe(spark, data_dir, describing).withColumn("describer", F.lit(model))
+    return _describe(spark, tables, describing).withColumn("describer", F.lit(model))
 
 
-def describe_videos_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_videos_resume(spark: SparkSession, tables: Tables) -> DataFrame:
     """The store of descriptions after a run that stopped halfway and a second that finished."""
-    inputs, output = Inputs(spark, data_dir), new_folder(spark, "descriptions")
+    inputs, output = Inputs(spark, tables), new_folder(spark, "descriptions")
     listed, video_files = inputs.table("video_list"), inputs.table("video_files")
     n_files = listed.agg(F.count_distinct("file_name")).first()[0]
     work = (listed, video_files, Describing(load_stand_in), max(1, math.ceil(0.6 * n_files)))
@@ -89,9 +89,9 @@ SELECT file_name, status, summary, object_text, count(*) AS n_listed
 FROM ({DESCRIBE_VIDEOS_SQL}) WHERE file_name IS NOT NULL GROUP BY ALL"""
 
 
-def pending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_videos(spark: SparkSession, tables: Tables) -> DataFrame:
     """The files that still need describing: new ones, and those whose descriptions failed."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     return pending_files(*map(inputs.table, ("video_list", "described_videos", "video_files")))
 
 

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipmood.inputs import Inputs
-from clipmood.plans import engagement
+from clipmood.inputs import Inputs, Tables
+from clipmood.plans import engagement, inference
 from clipmood.plans.videos import current_rows
 from clipmood.queries.shared_sql import WITH_SCORED_VIDEOS
 
 
-def engagement_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_by_sentiment(spark: SparkSession, tables: Tables) -> DataFrame:
     """Exact descriptive statistics of the four counters for positive and for negative videos."""
-    return engagement.statistics_by_sentiment(Inputs(spark, data_dir).scored_videos())
+    return engagement.statistics_by_sentiment(Inputs(spark, tables).scored_videos())
 
 
 ENGAGEMENT_BY_SENTIMENT_SQL = f"""{WITH_SCORED_VIDEOS}
@@ -21,14 +21,14 @@ SELECT sentiment, counter, count(*) AS n_rows, round_even(avg(amount), 2) AS mea
 FROM amounts WHERE sentiment <> 'normal' GROUP BY sentiment, counter"""
 
 
-def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_engagement_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimated quartiles and upper tails of the counters per sentiment, without any sort."""
-    return engagement.estimated_quantiles(Inputs(spark, data_dir).scored_videos())
+    return engagement.estimated_quantiles(Inputs(spark, tables).scored_videos())
 
 
-def sentiment_engagement_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_engagement_correlation(spark: SparkSession, tables: Tables) -> DataFrame:
     """How strongly each counter goes with a video's net sentiment score."""
-    return engagement.correlation_with_score(Inputs(spark, data_dir).scored_videos())
+    return engagement.correlation_with_score(Inputs(spark, tables).scored_videos())
 
 
 SENTIMENT_ENGAGEMENT_CORRELATION_SQL = f"""{WITH_SCORED_VIDEOS}
@@ -44,9 +44,9 @@ FROM (
 GROUP BY counter"""
 
 
-def engagement_gap_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_gap_test(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whether positive videos draw more response than negative ones, by ranks and not by sums."""
-    return engagement.gap_test(current_rows(Inputs(spark, data_dir).scored_videos()))
+    return engagement.gap_test(current_rows(Inputs(spark, tables).scored_videos()))
 
 
 ENGAGEMENT_GAP_TEST_SQL = f"""{WITH_SCORED_VIDEOS},
@@ -64,3 +64,8 @@ ties AS (
 SELECT counter, p AS n_positive, q AS n_negative, u / (p * q) AS win_share,
        (u - p * q / 2) / nullif(sqrt(p * q / 12 * (n + 1 - t / (n * (n - 1)))), 0) AS z_score
 FROM duels JOIN ties USING (counter)"""
+
+
+def sentiment_effect_within_authors(spark: SparkSession, tables: Tables) -> DataFrame:
+    """How much each counter differs by sentiment among videos of the same author and age."""
+    return inference.effects_within_authors(current_rows(Inputs(spark, tables).scored_videos()))

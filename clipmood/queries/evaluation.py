@@ -3,29 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clipmood.functions.labels import SENTIMENTS, is_training
-from clipmood.inputs import Inputs
+from clipmood.inputs import Inputs, Tables
 from clipmood.jobs.evaluate import record_best_network, write_reports
 from clipmood.operators.network import DEFAULT_NETWORK
 from clipmood.operators.scoring import Scorer
 from clipmood.plans import evaluation
 from clipmood.queries.shared_sql import ACCURACY_AND_LOSS, ALL_SCORES, DEFAULT_SCORES, WITH_CORPUS
+from clipmood.sources.models import Choice, regular
 from clipmood.sources.scratch import new_folder
 
 
 def _corpus_and_scorer(
-    spark: SparkSession, data_dir: str, model_name: str | None = None
+    spark: SparkSession, tables: Tables, choice: Choice = None
 ) -> tuple[DataFrame, Scorer]:
-    inputs = Inputs(spark, data_dir)
-    cleaner, scorer = inputs.cleaner_and_scorer(model_name)
+    inputs = Inputs(spark, tables)
+    cleaner, scorer = inputs.cleaner_and_scorer(choice)
     return inputs.corpus(cleaner), scorer
 
 
-def evaluate_saved_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_saved_networks(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each regular network's confusion matrix, losses and per-class measures on the test rows."""
-    corpus, scorer = _corpus_and_scorer(spark, data_dir)
-    regular = scorer.only_regular()
-    scored = regular.score_with_each(corpus.where(~is_training()))
-    return write_reports(scored, regular.networks, new_folder(spark, "reports"))
+    corpus, scorer = _corpus_and_scorer(spark, tables, regular)
+    scored = scorer.score_with_each(corpus.where(~is_training()))
+    return write_reports(scored, scorer.networks, new_folder(spark, "reports"))
 
 
 _PER_CLASS = """
@@ -63,9 +63,9 @@ SELECT model_name, layers, n_test, confusion, 1 - accuracy AS hamming_loss, log_
 FROM saved_networks JOIN overall USING (model_name) JOIN measures USING (model_name)"""
 
 
-def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrices(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every network's confusion matrix over the whole corpus, as cells for a heat map."""
-    corpus, scorer = _corpus_and_scorer(spark, data_dir)
+    corpus, scorer = _corpus_and_scorer(spark, tables)
     tallies = evaluation.tally(scorer.score_with_each(corpus), scorer.networks)
     return evaluation.confusion_cells(tallies)
 
@@ -78,9 +78,9 @@ SELECT model_name, actual.class_name AS true_class, guess.class_name AS predicte
 FROM per_class JOIN classes actual USING (number), classes guess"""
 
 
-def compare_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_networks(spark: SparkSession, tables: Tables) -> DataFrame:
     """All networks ranked on the whole corpus; the best is recorded for the scoring job."""
-    corpus, scorer = _corpus_and_scorer(spark, data_dir)
+    corpus, scorer = _corpus_and_scorer(spark, tables)
     output = new_folder(spark, "comparison")
     return record_best_network(scorer.score_with_each(corpus), scorer.networks, output)
 
@@ -93,16 +93,16 @@ SELECT model_name, any_value(len(weights)) AS n_weights, sum(n_right) / sum(n_tr
 FROM per_class JOIN saved_networks USING (model_name) GROUP BY model_name"""
 
 
-def accuracy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_intervals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Bootstrap intervals around each network's test accuracy and macro F1."""
-    corpus, scorer = _corpus_and_scorer(spark, data_dir)
+    corpus, scorer = _corpus_and_scorer(spark, tables)
     scored = scorer.score_with_each(corpus.where(~is_training()))
     return evaluation.resampling_intervals(evaluation.tally(scored, scorer.networks))
 
 
-def metrics_by_source_and_length(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_by_source_and_length(spark: SparkSession, tables: Tables) -> DataFrame:
     """For which sources and text lengths the default network is weak, with subtotals."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     cleaner, scorer = inputs.cleaner_and_scorer()
     return evaluation.by_source_and_length(scorer.score(inputs.corpus_with_sources(cleaner)))
 
@@ -118,9 +118,9 @@ FROM (
 GROUP BY CUBE (source, band)"""
 
 
-def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_bins(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whether each network's confidence matches how often it is right."""
-    corpus, scorer = _corpus_and_scorer(spark, data_dir)
+    corpus, scorer = _corpus_and_scorer(spark, tables)
     return evaluation.calibration(scorer.score_with_each(corpus))
 
 
@@ -130,10 +130,10 @@ SELECT model_name, least(floor(10 * list_max(p)), 9)::INT AS bin, count(*) AS n_
 FROM outcomes GROUP BY model_name, bin"""
 
 
-def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_auc(spark: SparkSession, tables: Tables) -> DataFrame:
     """How well each network ranks every class above the other two, whatever the threshold."""
-    corpus, scorer = _corpus_and_scorer(spark, data_dir)
-    return evaluation.area_under_curve(scorer.score_with_each(corpus))
+    corpus, scorer = _corpus_and_scorer(spark, tables)
+    return evaluation.area_under_curve(scorer.score_with_each(corpus), scorer.networks)
 
 
 CLASS_AUC_SQL = f"""{_WITH_OUTCOMES},
@@ -149,9 +149,9 @@ SELECT model_name, class_name, count(*) FILTER (is_inside) AS n_inside,
 FROM ranked GROUP BY model_name, class_name"""
 
 
-def class_threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_threshold_curves(spark: SparkSession, tables: Tables) -> DataFrame:
     """Precision against recall per class, to choose a threshold for the often missed normal one."""
-    corpus, scorer = _corpus_and_scorer(spark, data_dir, DEFAULT_NETWORK)
+    corpus, scorer = _corpus_and_scorer(spark, tables, DEFAULT_NETWORK)
     return evaluation.threshold_curves(scorer.score(corpus))
 
 
@@ -165,9 +165,9 @@ FROM corpus JOIN scores USING (clean), classes, range(1, 100) steps(step)
 GROUP BY classes.class_name, step"""
 
 
-def network_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_disagreement(spark: SparkSession, tables: Tables) -> DataFrame:
     """The networks compared two by two on the same rows, to see whether depth really helps."""
-    corpus, scorer = _corpus_and_scorer(spark, data_dir)
+    corpus, scorer = _corpus_and_scorer(spark, tables)
     return evaluation.disagreement(scorer.score_side_by_side(corpus), scorer.networks)
 
 
@@ -181,9 +181,9 @@ FROM outcomes a JOIN scores b ON a.clean = b.clean AND a.model_name < b.model_na
 GROUP BY model_a, model_b"""
 
 
-def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def confident_errors(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each kind of mistake, the 20 texts that the default network gets most surely wrong."""
-    corpus, scorer = _corpus_and_scorer(spark, data_dir, DEFAULT_NETWORK)
+    corpus, scorer = _corpus_and_scorer(spark, tables, DEFAULT_NETWORK)
     return evaluation.confident_errors(scorer.score(corpus))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipmood.inputs import Inputs
+from clipmood.inputs import Inputs, Tables
 from clipmood.jobs.topics import store_topics
 from clipmood.plans import objects
 from clipmood.plans.videos import score_videos
@@ -11,9 +11,9 @@ from clipmood.queries.shared_sql import SENTIMENT_COUNTS, WITH_SCORED_VIDEOS, WI
 from clipmood.sources.scratch import new_folder
 
 
-def object_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def object_word_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """In how many descriptions each object word occurs, the commonest first."""
-    counts = objects.word_counts(Inputs(spark, data_dir).clean_videos())
+    counts = objects.word_counts(Inputs(spark, tables).clean_videos())
     return counts.orderBy(F.desc("n_rows"), "word")
 
 
@@ -23,9 +23,9 @@ OBJECT_WORD_COUNTS_SQL = f"""{WITH_VIDEOS}, {_SIGHTINGS}
 SELECT word, count(*) AS n_rows FROM sightings GROUP BY word ORDER BY n_rows DESC, word"""
 
 
-def object_word_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def object_word_sentiment(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which things go with which sentiment and with how many plays."""
-    return objects.word_sentiment(Inputs(spark, data_dir).scored_videos())
+    return objects.word_sentiment(Inputs(spark, tables).scored_videos())
 
 
 OBJECT_WORD_SENTIMENT_SQL = f"""{WITH_SCORED_VIDEOS}, {_SIGHTINGS}
@@ -35,9 +35,9 @@ SELECT word, count(*) AS n_rows, {SENTIMENT_COUNTS}, median(play_count) AS media
 FROM sightings JOIN scored USING (result_id) GROUP BY word"""
 
 
-def object_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def object_word_pairs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which things are seen together, and how much more often than by chance."""
-    return objects.word_pairs(Inputs(spark, data_dir).clean_videos())
+    return objects.word_pairs(Inputs(spark, tables).clean_videos())
 
 
 OBJECT_WORD_PAIRS_SQL = f"""{WITH_VIDEOS}, {_SIGHTINGS},
@@ -48,21 +48,21 @@ FROM counted a JOIN counted b ON a.result_id = b.result_id AND a.word < b.word
 GROUP BY a.word, b.word, a.n, b.n HAVING count(*) >= 3"""
 
 
-def nearest_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_words(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ten closest words to every object word, to inspect what the vectors mean."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     return objects.nearest_words(inputs.clean_videos(), inputs.table("word_vectors"))
 
 
-def video_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_topic_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
     """The descriptions in 20 clusters by what they show, so that sentiment can be read by topic."""
-    inputs, output = Inputs(spark, data_dir), new_folder(spark, "topics")
+    inputs, output = Inputs(spark, tables), new_folder(spark, "topics")
     return store_topics(inputs.texts("described_videos"), *inputs.cleaner_and_scorer(), output)
 
 
-def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_sentiment(spark: SparkSession, tables: Tables) -> DataFrame:
     """The sentiment mix of each of 20 topics, named by the things most often seen in it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     cleaner, scorer = inputs.cleaner_and_scorer()
     scored = score_videos(inputs.texts("described_videos"), cleaner, scorer)
     rows = scored.select("object_clean", "object_words", "sentiment")

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipmood.inputs import Inputs
+from clipmood.inputs import Inputs, Tables
 from clipmood.jobs.score import score_texts
 from clipmood.plans import reviews
 from clipmood.queries.shared_sql import ALL_SCORES, DEFAULT_SCORES, SENTIMENT_COUNTS, WITH_REVIEWS
+from clipmood.sources.models import deepest
 from clipmood.sources.scratch import new_folder
 
 
@@ -13,13 +14,13 @@ def _scored(inputs: Inputs) -> DataFrame:
     return reviews.score_usable_reviews(inputs.texts("reviews"), *inputs.cleaner_and_scorer())
 
 
-def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_reviews(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stored scores that the network with the most layers gives to every review."""
-    inputs = Inputs(spark, data_dir)
-    cleaner, scorer = inputs.cleaner_and_scorer(None)
-    deepest = min(scorer.networks, key=lambda network: (-len(network.layers), network.name))
+    inputs = Inputs(spark, tables)
+    cleaner, scorer = inputs.cleaner_and_scorer(deepest)
+    [network] = scorer.networks
     texts = inputs.texts("reviews").select("review_id", "text")
-    return score_texts(texts, "text", cleaner, scorer, deepest.name, new_folder(spark, "scores"))
+    return score_texts(texts, "text", cleaner, scorer, network.name, new_folder(spark, "scores"))
 
 
 SCORE_REVIEWS_SQL = f"""{WITH_REVIEWS},{ALL_SCORES},
@@ -28,9 +29,9 @@ SELECT review_id, model_name, p[1] AS p_positive, p[2] AS p_negative, p[3] AS p_
 FROM (FROM labelled_reviews, deepest) LEFT JOIN scores USING (model_name, clean)"""
 
 
-def sentiment_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_stars(spark: SparkSession, tables: Tables) -> DataFrame:
     """Predicted sentiment against the stars, to check the rule that turns them into classes."""
-    return reviews.by_stars(_scored(Inputs(spark, data_dir)))
+    return reviews.by_stars(_scored(Inputs(spark, tables)))
 
 
 SENTIMENT_BY_STARS_SQL = f"""{WITH_REVIEWS},{DEFAULT_SCORES}
@@ -39,9 +40,9 @@ SELECT if(isnan(stars), NULL, stars) AS stars, count(*) AS n_reviews, {SENTIMENT
 FROM labelled_reviews JOIN scores USING (clean) GROUP BY 1"""
 
 
-def business_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_sentiment(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each business's predicted sentiment, and how well it agrees with the stars."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     return reviews.by_business(inputs.table("reviews"), _scored(inputs))
 
 
@@ -52,9 +53,9 @@ SELECT business_id, count(*) AS n_reviews, count(DISTINCT user_id) AS n_users,
 FROM labelled_reviews LEFT JOIN scores USING (clean) GROUP BY business_id"""
 
 
-def business_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_sentiment_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each business's predicted sentiment over time, as a moving 30-day mean at every review."""
-    return reviews.moving_mean(_scored(Inputs(spark, data_dir)))
+    return reviews.moving_mean(_scored(Inputs(spark, tables)))
 
 
 BUSINESS_SENTIMENT_TREND_SQL = f"""{WITH_REVIEWS},{DEFAULT_SCORES}

@@ -2,10 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipmood.inputs import Inputs
-from clipmood.jobs.validate import store_similarities
-from clipmood.plans import summaries
-from clipmood.queries.shared_sql import COSINE, DEFAULT_SCORES, SIMILARITIES, VECTORS, WITH_PAIRS
+from clipmood.inputs import Inputs, Tables
+from clipmood.jobs.validate import store_similarities, write_checking_sheet
+from clipmood.plans import summaries, videos
+from clipmood.queries.shared_sql import (
+    COSINE,
+    DEFAULT_SCORES,
+    SIMILARITIES,
+    VECTORS,
+    WITH_PAIRS,
+    WITH_SCORED_VIDEOS,
+)
 from clipmood.sources.scratch import new_folder
 
 
@@ -17,18 +24,18 @@ def _both_spread(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return inputs.texts("human_summaries"), inputs.texts("described_videos")
 
 
-def summary_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_similarity(spark: SparkSession, tables: Tables) -> DataFrame:
     """The cosine of the mean word vectors for each human and machine summary of the same video."""
-    inputs, output = Inputs(spark, data_dir), new_folder(spark, "similarities")
+    inputs, output = Inputs(spark, tables), new_folder(spark, "similarities")
     return store_similarities(*_both_sides(inputs), *inputs.cleaner_and_vectors(), output)
 
 
 SUMMARY_SIMILARITY_SQL = f"{WITH_PAIRS},{VECTORS},{SIMILARITIES} FROM similarities"
 
 
-def summary_similarity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_similarity_stats(spark: SparkSession, tables: Tables) -> DataFrame:
     """In one row, how close the machine summaries come to the human ones."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     cleaner, vectors = inputs.cleaner_and_vectors()
     pairs = summaries.pair_up(*_both_sides(inputs), cleaner)
     return summaries.similarity_statistics(summaries.with_similarity(pairs, vectors))
@@ -42,9 +49,9 @@ SELECT count(*) AS n_pairs, count(similarity) AS n_scored, avg(similarity) AS me
 FROM ({SUMMARY_SIMILARITY_SQL})"""
 
 
-def unmatched_summary_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_summary_addresses(spark: SparkSession, tables: Tables) -> DataFrame:
     """The addresses whose human summaries meet no video, each with the one likely meant."""
-    return summaries.unmatched_addresses(*_both_sides(Inputs(spark, data_dir)))
+    return summaries.unmatched_addresses(*_both_sides(Inputs(spark, tables)))
 
 
 _PAGE = "lower(trim(split_part(split_part(web_video_url, '?', 1), '#', 1), ' '))"
@@ -59,9 +66,9 @@ LEFT JOIN (SELECT web_video_url AS known, {_PAGE} AS page FROM described_videos)
 GROUP BY web_video_url"""
 
 
-def summary_word_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_word_overlap(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which share of a human summary's words the machine summary has too, and the reverse."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     return summaries.word_overlap(*_both_sides(inputs), inputs.cleaner())
 
 
@@ -77,9 +84,9 @@ FROM (
 )"""
 
 
-def human_machine_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def human_machine_sentiment(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whether a video gets the same sentiment from its machine summary as from a human one."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     return summaries.sentiment_agreement(*_both_spread(inputs), *inputs.cleaner_and_scorer())
 
 
@@ -93,9 +100,9 @@ FROM similarities JOIN scores h ON h.clean = human_clean JOIN scores m ON m.clea
 GROUP BY 1, 2"""
 
 
-def summary_similarity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_similarity_baseline(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whether a human summary is closer to its own video than to videos in general."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     return summaries.similarity_baseline(*_both_sides(inputs), *inputs.cleaner_and_vectors())
 
 
@@ -111,7 +118,26 @@ FROM (
 GROUP BY summary_id"""
 
 
-def summary_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_retrieval(spark: SparkSession, tables: Tables) -> DataFrame:
     """The five machine summaries most like each human one, to see if they identify their video."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     return summaries.retrieval(*_both_spread(inputs), *inputs.cleaner_and_vectors())
+
+
+def videos_for_human_check(spark: SparkSession, tables: Tables) -> DataFrame:
+    """A repeatable draw of 100 videos of each sentiment that people should summarise next."""
+    inputs, output = Inputs(spark, tables), new_folder(spark, "checking")
+    cleaner, scorer = inputs.cleaner_and_scorer()
+    scored = videos.score_videos(inputs.texts("described_videos"), cleaner, scorer)
+    current, humans = videos.current_rows(scored), inputs.table("human_summaries")
+    return write_checking_sheet(current, humans, cleaner, output, size=100, seed=777)
+
+
+VIDEOS_FOR_HUMAN_CHECK_SQL = f"""
+SELECT video_id, web_video_url, sentiment,
+       row_number() OVER (PARTITION BY sentiment ORDER BY md5('777:' || video_id), video_id)::INT
+           AS place,
+       greatest(count(*) OVER (PARTITION BY sentiment) / 100, 1) AS weight
+FROM ({WITH_SCORED_VIDEOS} FROM latest WHERE web_video_url IS NOT NULL)
+ANTI JOIN ({WITH_PAIRS} FROM humans WHERE clean IS NOT NULL) USING (web_video_url)
+QUALIFY place <= 100"""

@@ -5,22 +5,24 @@ Reports over *current* videos count each video once, with its latest scored scra
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipmood.inputs import Inputs
+from clipmood.functions.labels import is_training
+from clipmood.inputs import Inputs, Tables
 from clipmood.jobs.score import score_clean_videos, store_clean_videos
-from clipmood.plans import videos
+from clipmood.plans import evaluation, inference, videos
 from clipmood.queries.shared_sql import (
     ALL_SCORES,
     SENTIMENT_COUNTS,
     WITH_SCORED_VIDEOS,
     WITH_VIDEOS,
 )
+from clipmood.sources.models import regular
 from clipmood.sources.schemas import CLEAN_VIDEOS
 from clipmood.sources.scratch import new_folder
 
 
-def clean_video_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_video_texts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The complete descriptions without stock phrases, cleaned and stored as input for scoring."""
-    inputs, output = Inputs(spark, data_dir), new_folder(spark, "clean-videos")
+    inputs, output = Inputs(spark, tables), new_folder(spark, "clean-videos")
     return store_clean_videos(inputs.texts("described_videos"), inputs.cleaner(), output)
 
 
@@ -30,9 +32,9 @@ SELECT result_id, video_id, play_count, comment_count, digg_count, share_count,
 FROM videos"""
 
 
-def video_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_rejection_reasons(spark: SparkSession, tables: Tables) -> DataFrame:
     """Why descriptions are lost before scoring, and which repair would win back the most."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     return videos.rejection_reasons(inputs.table("described_videos"), inputs.cleaner())
 
 
@@ -55,9 +57,9 @@ FROM (
 GROUP BY reason"""
 
 
-def score_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_videos(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stored sentiment of every cleaned description, from the default network."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     cleaner, scorer = inputs.cleaner_and_scorer()
     cleaned = inputs.clean_videos(cleaner).select(*CLEAN_VIDEOS)
     return score_clean_videos(cleaned, scorer, new_folder(spark, "video-scores")).select(
@@ -71,9 +73,9 @@ SELECT result_id, video_id, p[1] AS p_positive, p[2] AS p_negative, p[3] AS p_no
 FROM scored"""
 
 
-def video_sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_sentiment_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many scored video rows are positive, negative and normal."""
-    return videos.sentiment_shares(Inputs(spark, data_dir).scored_videos())
+    return videos.sentiment_shares(Inputs(spark, tables).scored_videos())
 
 
 VIDEO_SENTIMENT_COUNTS_SQL = f"""{WITH_SCORED_VIDEOS}
@@ -81,9 +83,9 @@ SELECT sentiment, prediction, count(*) AS n_rows, count(*) / sum(count(*)) OVER
 FROM scored GROUP BY sentiment, prediction"""
 
 
-def top_videos_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_videos_by_sentiment(spark: SparkSession, tables: Tables) -> DataFrame:
     """The 20 most played current videos of each sentiment, with their summaries as stored."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     current = videos.current_rows(inputs.scored_videos())
     return videos.most_played(current, inputs.table("described_videos"))
 
@@ -95,9 +97,9 @@ SELECT sentiment,
 FROM latest QUALIFY place <= 20"""
 
 
-def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def hashtag_sentiment(spark: SparkSession, tables: Tables) -> DataFrame:
     """The sentiment mix and reach of every hashtag of the current videos."""
-    return videos.by_hashtag(videos.current_rows(Inputs(spark, data_dir).scored_videos()))
+    return videos.by_hashtag(videos.current_rows(Inputs(spark, tables).scored_videos()))
 
 
 HASHTAG_SENTIMENT_SQL = f"""{WITH_SCORED_VIDEOS}
@@ -111,9 +113,9 @@ FROM (
 GROUP BY tag"""
 
 
-def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_sentiment(spark: SparkSession, tables: Tables) -> DataFrame:
     """For every author, the sentiment of their current videos and the response to them."""
-    return videos.by_author(videos.current_rows(Inputs(spark, data_dir).scored_videos()))
+    return videos.by_author(videos.current_rows(Inputs(spark, tables).scored_videos()))
 
 
 AUTHOR_SENTIMENT_SQL = f"""{WITH_SCORED_VIDEOS}
@@ -125,9 +127,9 @@ FROM (SELECT *, count(*) OVER (PARTITION BY author_id, sentiment) AS n_alike FRO
 WHERE author_id IS NOT NULL GROUP BY author_id"""
 
 
-def weekly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_sentiment_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """The sentiment mix of the current videos from one week of upload to the next."""
-    return videos.by_week(videos.current_rows(Inputs(spark, data_dir).scored_videos()))
+    return videos.by_week(videos.current_rows(Inputs(spark, tables).scored_videos()))
 
 
 WEEKLY_SENTIMENT_TREND_SQL = f"""{WITH_SCORED_VIDEOS},
@@ -142,9 +144,9 @@ FROM weeks now LEFT JOIN weeks earlier
     ON earlier.week_start = now.week_start - 7 AND earlier.class_name = now.class_name"""
 
 
-def rescrape_sentiment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescrape_sentiment_changes(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often a video described again keeps its sentiment, as a measure of stability."""
-    return videos.rescrape_changes(Inputs(spark, data_dir).scored_videos())
+    return videos.rescrape_changes(Inputs(spark, tables).scored_videos())
 
 
 RESCRAPE_SENTIMENT_CHANGES_SQL = f"""{WITH_SCORED_VIDEOS},
@@ -160,11 +162,11 @@ LEFT JOIN (FROM earliest JOIN latest USING (video_id))
 GROUP BY 1, 2"""
 
 
-def ensemble_video_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_video_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every description scored by all regular networks together, and whether they agree."""
-    inputs = Inputs(spark, data_dir)
-    cleaner, scorer = inputs.cleaner_and_scorer(None)
-    return videos.ensemble_scores(inputs.clean_videos(cleaner), scorer.only_regular())
+    inputs = Inputs(spark, tables)
+    cleaner, scorer = inputs.cleaner_and_scorer(regular)
+    return videos.ensemble_scores(inputs.clean_videos(cleaner), scorer)
 
 
 ENSEMBLE_VIDEO_SCORES_SQL = f"""{WITH_VIDEOS},{ALL_SCORES}
@@ -179,9 +181,9 @@ FROM (
 JOIN classes ON number = list_position(m, list_max(m)) - 1"""
 
 
-def summary_versus_object_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_versus_object_sentiment(spark: SparkSession, tables: Tables) -> DataFrame:
     """How much a video's sentiment depends on which of its two texts is scored."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     cleaner, scorer = inputs.cleaner_and_scorer()
     return videos.summary_versus_object(inputs.clean_videos(cleaner), scorer)
 
@@ -190,3 +192,20 @@ SUMMARY_VERSUS_OBJECT_SENTIMENT_SQL = f"""{WITH_SCORED_VIDEOS}
 SELECT a.class_name AS summary_sentiment, b.class_name AS object_sentiment,
        count(*) FILTER (s.prediction = a.number AND o.prediction = b.number) AS n_rows
 FROM scored s JOIN scores o ON o.clean = s.object_clean, classes a, classes b GROUP BY 1, 2"""
+
+
+def explain_video_sentiment(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The three words that carry each video's sentiment, and the sentiment without each."""
+    inputs = Inputs(spark, tables)
+    cleaner, scorer = inputs.cleaner_and_scorer()
+    scored = videos.score_videos(inputs.texts("described_videos"), cleaner, scorer)
+    return videos.telling_words(scored, scorer)
+
+
+def corrected_sentiment_shares(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The sentiment shares of the videos, corrected for the network's confusion on test rows."""
+    inputs = Inputs(spark, tables)
+    cleaner, scorer = inputs.cleaner_and_scorer()
+    tested = scorer.score_with_each(inputs.corpus(cleaner).where(~is_training()))
+    scored = videos.score_videos(inputs.texts("described_videos"), cleaner, scorer)
+    return inference.corrected_shares(evaluation.tally(tested, scorer.networks), scored)

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipmood.inputs import Inputs
+from clipmood.inputs import Inputs, Tables
 from clipmood.plans import vocabulary
 from clipmood.queries.shared_sql import WITH_CORPUS, WITH_VIDEOS
 
 
-def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_vocabulary(spark: SparkSession, tables: Tables) -> DataFrame:
     """All corpus words with their frequencies and running coverage, to size the vector model."""
-    return vocabulary.ranked_vocabulary(Inputs(spark, data_dir).corpus())
+    return vocabulary.ranked_vocabulary(Inputs(spark, tables).corpus())
 
 
 CORPUS_VOCABULARY_SQL = f"""{WITH_CORPUS}
@@ -20,9 +20,9 @@ FROM corpus JOIN tokens ON raw = clean_text
 GROUP BY token WINDOW commonest_first AS (ORDER BY count(*) DESC, token)"""
 
 
-def telling_words_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def telling_words_by_class(spark: SparkSession, tables: Tables) -> DataFrame:
     """The 50 words that most set each class apart from the other two."""
-    return vocabulary.telling_words(Inputs(spark, data_dir).corpus())
+    return vocabulary.telling_words(Inputs(spark, tables).corpus())
 
 
 TELLING_WORDS_BY_CLASS_SQL = f"""{WITH_CORPUS},
@@ -42,9 +42,9 @@ SELECT category,
 FROM counts JOIN sizes USING (category) WHERE n_inside >= 5 QUALIFY place <= 50"""
 
 
-def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     """How much of the corpus and the video texts the word vectors know; the rest dilutes scores."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     cleaner, vectors = inputs.cleaner_and_vectors()
     return vocabulary.vector_coverage(inputs.corpus(cleaner), inputs.clean_videos(cleaner), vectors)
 
@@ -70,9 +70,9 @@ FROM (SELECT *, word IN (SELECT word FROM word_vectors) AS is_known FROM all_tok
 GROUP BY text_set"""
 
 
-def video_vocabulary_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_vocabulary_shift(spark: SparkSession, tables: Tables) -> DataFrame:
     """Word use in video summaries against the corpus, to find words the model rarely saw."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     cleaner = inputs.cleaner()
     return vocabulary.vocabulary_shift(inputs.clean_videos(cleaner), inputs.corpus(cleaner))
 
@@ -85,12 +85,12 @@ SELECT word, count(*) FILTER (text_set = 'video_summary') AS n_video,
 FROM all_tokens GROUP BY word QUALIFY n_video > 0"""
 
 
-def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_vocabulary_size(spark: SparkSession, tables: Tables) -> DataFrame:
     """The estimated vocabulary of each raw source, to foresee the size of the word vectors."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, tables)
     return vocabulary.estimated_vocabulary_size(inputs.pooled(), inputs.cleaner())
 
 
-def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_words(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each class's dominant words, found in bounded memory, as candidates for the stop list."""
-    return vocabulary.frequent_words(Inputs(spark, data_dir).corpus())
+    return vocabulary.frequent_words(Inputs(spark, tables).corpus())

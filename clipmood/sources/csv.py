@@ -1,6 +1,7 @@
 """CSV files with headers, doubled inner quotes and line breaks inside quoted fields."""
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,16 +37,60 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     return stored.withColumns({name: F.from_json(name, kind) for name, kind in arrays.items()})
 
 
+class CheckedCsv(NamedTuple):
+    """The typed rows, and the others as their ``record``, its ``file`` and the ``reason``."""
+
+    accepted: DataFrame
+    quarantined: DataFrame
+
+
 def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read CSV files, giving the declared columns their types and keeping the others as text.
 
-    Columns are found by header name, in any order and in snake or camel case. A value that does
-    not fit its type becomes null.
+    Columns are found by header name, in any order and in snake or camel case. An empty field is
+    null. A value that does not fit its type stops the job that needs it; ``check_csv`` sets such
+    records aside instead.
     """
-    text = spark.read.options(**_READ_OPTIONS).csv(path)
+    text = spark.read.options(**_READ_OPTIONS).csv(path, mode="FAILFAST")
     text = text.toDF(*[_declared_name(header, columns) for header in text.columns])
-    present = [name for name in text.columns if name in columns]
-    return text.withColumns({name: _parse(F.col(name), columns[name]) for name in present})
+
+    def strictly(name: str) -> Column:
+        complaint = _complaint(name, columns[name])
+        refusal = F.raise_error(F.concat(F.lit(f"{path}: "), complaint))
+        return F.when(complaint.isNotNull(), refusal).otherwise(_parse(F.col(name), columns[name]))
+
+    return text.withColumns({name: strictly(name) for name in text.columns if name in columns})
+
+
+def check_csv(spark: SparkSession, path: str, columns: Columns, output: str) -> CheckedCsv:
+    """Read like ``read_csv`` in one pass, and store the records as Parquet, divided by status.
+
+    A record with a wrong number of fields, or with a value that does not fit, is quarantined.
+    """
+    header = spark.read.options(**_READ_OPTIONS).csv(path).schema
+    names = [_declared_name(name, columns) for name in header.names]
+    declared = [name for name in names if name in columns]
+    reader = spark.read.options(**_READ_OPTIONS, columnNameOfCorruptRecord="_broken")
+    text = reader.csv(path, schema=header.add("_broken", "string"))
+    text = text.select("*", "_metadata.file_name").toDF(*names, "_broken", "_file")
+
+    miscounted = F.when(F.isnotnull("_broken"), "a wrong number of fields")
+    reason = F.coalesce(miscounted, *[_complaint(name, columns[name]) for name in declared])
+    as_read = F.to_csv(F.struct(*[f"`{name}`" for name in names]), _DIALECT | {"header": False})
+    checked = text.withColumn("_reason", reason).withColumns(
+        {
+            "_record": F.when(F.isnotnull("_reason"), F.coalesce("_broken", as_read)),
+            "record_status": F.when(F.isnull("_reason"), "accepted").otherwise("quarantined"),
+            **{name: _parse(F.col(name), columns[name]) for name in declared},
+        }
+    )
+    checked.write.parquet(output, partitionBy="record_status")
+    stored = spark.read.schema(checked.schema).parquet(output)
+    accepted, others = (stored.where(f"record_status {test} 'accepted'") for test in ("=", "!="))
+    return CheckedCsv(
+        accepted.select([f"`{name}`" for name in names]),
+        others.select("_record", "_file", "_reason").toDF("record", "file", "reason"),
+    )
 
 
 def infer_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -63,6 +108,12 @@ def _declared_name(header: str, columns: Columns) -> str:
     return name if name in columns else header
 
 
+def _complaint(name: str, data_type: str) -> Column:
+    """Why a column's text cannot be read as its type, or null if it can."""
+    is_unreadable = F.isnotnull(name) & _parse(F.col(name), data_type).isNull()
+    return F.when(is_unreadable, F.format_string(f"{name} '%s' is unreadable as {data_type}", name))
+
+
 def _parse(text: Column, data_type: str) -> Column:
     if data_type.startswith("array"):
         return F.from_json(text, data_type)

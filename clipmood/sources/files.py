@@ -20,6 +20,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme and host."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, in ascending order."""
     file_system, location = locate(spark, pattern)

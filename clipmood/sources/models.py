@@ -1,45 +1,95 @@
-"""Networks as rows of a Parquet table."""
+"""Networks as rows of Parquet tables in or below a folder."""
 
+import itertools
+import posixpath
+from collections import Counter
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote, urlparse
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipmood.functions.labels import CATEGORIES
-from clipmood.operators.network import Network
+from clipmood.operators.network import REGULAR_PREFIX, Network, in_groups, network_name
+from clipmood.sources import files
 from clipmood.sources.schemas import TABLES, ddl
 from clipmood.sources.tables import content_path
 
-# Every scoring task holds the networks it applies, so their number and size are bounded.
-MAX_NETWORKS = 32
-MAX_WEIGHTS = 1_000_000
-
 # Tables without ``categories`` have their outputs in the standard order.
 NETWORK_SCHEMA = ddl({**TABLES["saved_networks"], "categories": "array<int>"})
 
 
-def load_networks(spark: SparkSession, path: str, model_name: str | None = None) -> list[Network]:
-    """The networks saved in or below a path, ordered by name; only the named one if given."""
-    reader = spark.read.schema(NETWORK_SCHEMA).option("recursiveFileLookup", True)
-    table = reader.parquet(content_path(spark, path))
-    if model_name is not None:
-        table = table.where(F.col("model_name") == model_name)
-    networks = networks_of(table)
-    if not networks:
-        raise ValueError(f"unknown model {model_name!r}" if model_name else f"no model in {path}")
-    if len({network.name for network in networks}) < len(networks):
-        raise ValueError(f"several models in {path} have the same name")
-    return networks
+class Listed(NamedTuple):
+    """A saved network without its weights.
+
+    ``saved_name`` is the subfolder that it was saved as, if any. ``name`` is its ``model_name``,
+    unless another network has that too; then the saved name tells them apart.
+    """
+
+    name: str
+    model_name: str
+    saved_name: str
+    layers: tuple[int, ...]
+    file: str
+
+
+# A name of either kind, a function that picks from the list, or ``None`` for all networks.
+Choice = str | Callable[[list[Listed]], list[Listed]] | None
+
+
+def regular(listed: list[Listed]) -> list[Listed]:
+    """The networks that the training job names, as opposed to trials."""
+    return [one for one in listed if one.model_name.startswith(REGULAR_PREFIX)]
+
+
+def deepest(listed: list[Listed]) -> list[Listed]:
+    """The network with the most layers, the first by name on a tie."""
+    return sorted(listed, key=lambda one: (-len(one.layers), one.name))[:1]
+
+
+def list_networks(spark: SparkSession, path: str) -> list[Listed]:
+    """What is saved in or below a path, ordered by name. No weights are read."""
+    path = content_path(spark, path)
+    rows = _read(spark, path).select("model_name", "layers", "_metadata.file_path").collect()
+    root, uses = files.absolute_path(spark, path), Counter(row.model_name for row in rows)
+    listed = []
+    for model_name, layers, file in rows:
+        saved_name = posixpath.dirname(posixpath.relpath(unquote(urlparse(file).path), root))
+        name = model_name if uses[model_name] == 1 else saved_name or model_name
+        listed.append(Listed(name, model_name, saved_name, tuple(layers), file))
+    return sorted(listed)
+
+
+def load_networks(spark: SparkSession, path: str, choice: Choice = None) -> list[Network]:
+    """The chosen networks, ordered by name. One that is asked for by a name gets that name."""
+    chosen = _choose(list_networks(spark, path), choice)
+    if not chosen:
+        lack = f"unknown model {choice!r}" if isinstance(choice, str) else "no model"
+        raise ValueError(f"{lack} in {path}")
+    if len({one.name for one in chosen}) < len(chosen):
+        saved_names = sorted(one.saved_name for one in chosen)
+        raise ValueError(f"several models in {path} have the same name; they are {saved_names}")
+
+    table = _read(spark, content_path(spark, path))
+    table = table.withColumn("model_name", F.concat("_metadata.file_path", "model_name"))
+
+    def load(group: Sequence[Listed]) -> list[Network]:
+        names = {one.file + one.model_name: one.name for one in group}
+        in_files = table.where(F.col("_metadata.file_path").isin([one.file for one in group]))
+        found = networks_of(in_files.where(F.col("model_name").isin(*names)))
+        return [network._replace(name=names[network.name]) for network in found]
+
+    networks = itertools.chain.from_iterable(map(load, in_groups(chosen)))
+    return sorted(networks, key=lambda network: network.name)
 
 
 def networks_of(table: DataFrame) -> list[Network]:
-    """The networks in a table of ``NETWORK_SCHEMA``. Going beyond the bounds is an error."""
-    bounded = table.selectExpr(
-        "model_name", "layers", "categories", f"if(size(weights) <= {MAX_WEIGHTS}, weights, NULL)"
-    )
-    *descriptions, weights = bounded.limit(MAX_NETWORKS + 1).toArrow().sort_by("model_name").columns
-    if len(weights) > MAX_NETWORKS or weights.null_count:
-        raise ValueError(f"at most {MAX_NETWORKS} networks of {MAX_WEIGHTS} weights load at once")
-    rows = zip(*[column.to_pylist() for column in descriptions], weights, strict=True)
+    """The networks in a few rows of ``NETWORK_SCHEMA``."""
+    columns = table.select("model_name", "layers", "categories", "weights").toArrow().columns
+    rows = zip(*[column.to_pylist() for column in columns[:-1]], columns[-1], strict=True)
     return [
         Network(name, tuple(layers), values.values.to_numpy(), tuple(categories or CATEGORIES))
         for name, layers, categories, values in rows
@@ -56,5 +106,24 @@ def network_row(spark: SparkSession, network: Network) -> DataFrame:
     return spark.createDataFrame(pa.table(row), NETWORK_SCHEMA)
 
 
+def unused_saved_name(spark: SparkSession, folder: str, network: Network, accuracy: float) -> str:
+    """``mlp_layers<sizes>_ac_<accuracy>``, with a number if the folder has that name already."""
+    name = f"{network_name(network.layers)}_ac_{np.format_float_positional(accuracy, trim='0')}"
+    names = itertools.chain([name], (f"{name}_v{number}" for number in itertools.count(2)))
+    return next(name for name in names if not files.exists(spark, f"{folder}/{name}"))
+
+
 def save_network(spark: SparkSession, network: Network, path: str) -> None:
     network_row(spark, network).write.parquet(path)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(NETWORK_SCHEMA).option("recursiveFileLookup", True).parquet(path)
+
+
+def _choose(listed: list[Listed], choice: Choice) -> list[Listed]:
+    if not isinstance(choice, str):
+        return choice(listed) if choice else listed
+    named = [one for one in listed if choice in (one.name, one.saved_name)]
+    named = named or [one for one in listed if one.model_name == choice]
+    return [one._replace(name=choice) for one in named]

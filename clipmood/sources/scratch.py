@@ -46,8 +46,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store_partitioned(df: DataFrame, column: str) -> DataFrame:
-    """Like ``checkpoint``, laid out so that a filter on the column reads only the matching rows."""
-    folder = new_folder(df.sparkSession, f"by-{column}")
-    df.write.partitionBy(column).parquet(folder)
+def store(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like ``checkpoint`` for large results: as Parquet, so that reads skip columns and rows."""
+    folder = new_folder(df.sparkSession, "table")
+    df.write.parquet(folder, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -23,12 +23,12 @@ def read_table(spark: SparkSession, path: str, columns: Columns | None = None) -
     return spark.read.parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, cores: int | None = None) -> DataFrame:
     """Before costly work on each row, deal out a scan that would leave half the cores idle.
 
     That is the case for a small table or a multi-line CSV file. A large table is left as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = cores or scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 

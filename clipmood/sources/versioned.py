@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipmood.operators.joins import with_keys_among
 from clipmood.sources import files
 
 _ADDED, _WHOLE = "added", "whole"
@@ -20,57 +21,60 @@ class VersionedTable:
     """A stored table whose rows carry the ``version`` that wrote them. It takes one writer.
 
     ``resolve`` reduces the rows of several versions to the current ones, such as the newest per
-    key; without it, rows only accumulate. With it, adding rows costs only their own size, and
-    every ``fold_every``-th version writes the resolved table, so that reading stays cheap.
+    key; without it, rows only accumulate. Adding rows costs only their own size.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        schema: str,
+        schema: str | None = None,
         resolve: Callable[[DataFrame], DataFrame] | None = None,
-        fold_every: int = 16,
     ):
-        self._spark, self._folder = spark, folder
-        self._reader = spark.read.schema(f"{schema}, version bigint")
-        self._resolve, self._fold_every = resolve, fold_every
+        self._spark, self._folder, self._resolve = spark, folder, resolve
+        self._reader = spark.read.schema(f"{schema}, version bigint") if schema else spark.read
 
-    def latest_version(self) -> int | None:
-        return next((number for number, _ in self._live_versions()), None)
+    def latest_version(self, before: int | None = None) -> int | None:
+        return next((number for number, _ in self._live_versions(before)), None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a version."""
+    def has_version(self, version: int) -> bool:
+        return files.finished_attempt(self._spark, self._path(version, _ADDED)) is not None
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current before a version.
+
+        ``among`` is a stored table of keys. Other keys are then dropped where they are read.
+        """
         rows = self._reader.parquet(*[path for _, path in self._live_versions(before)])
+        rows = rows if among is None else with_keys_among(rows, among)
         return self._resolve(rows) if self._resolve else rows
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one stored version brought."""
-        _, path = next(self._live_versions(before=version + 1))
-        return self._reader.parquet(path).where(F.col("version") == version)
+        attempt = files.finished_attempt(self._spark, self._path(version, _ADDED))
+        return self._reader.parquet(attempt)
 
     def add(self, rows: DataFrame, version: int | None = None) -> int:
         """Add rows as the given or the next version. Repeating a stored version does nothing."""
-        latest = self.latest_version()
-        following = 0 if latest is None else latest + 1
-        version = following if version is None else version
-        if version < following:
-            return version
-        rows = _stamped(rows, version)
-        foldable = [path for _, path in self._live_versions()] if self._resolve else []
-        if len(foldable) >= self._fold_every:
-            stored = self._reader.parquet(*foldable)
-            self._write(self._resolve(stored.unionByName(rows)), version, _WHOLE)
-        else:
-            self._write(rows, version, _ADDED)
+        if version is None:
+            latest = self.latest_version()
+            version = 0 if latest is None else latest + 1
+        stamped = rows.withColumn("version", F.lit(version).cast("bigint"))
+        files.write_once(self._spark, self._path(version, _ADDED), stamped.write.parquet)
         return version
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make the rows the whole table. Repeating a stored version does nothing."""
-        self._write(_stamped(rows, version), version, _WHOLE)
+    def compact(self) -> None:
+        """Merge all versions but the latest into one, so that reading stays cheap.
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        files.write_once(self._spark, f"{self._folder}/{version:010d}-{kind}", rows.write.parquet)
+        This may run beside the writer, which only ever repeats its latest version.
+        """
+        latest = self.latest_version()
+        if (merged := self.latest_version(before=latest)) is not None:
+            write = self.read(before=latest).write.parquet
+            files.write_once(self._spark, self._path(merged, _WHOLE), write)
+
+    def _path(self, version: int, kind: str) -> str:
+        return f"{self._folder}/{version:010d}-{kind}"
 
     def _live_versions(self, before: int | None = None) -> Iterator[tuple[int, str]]:
         """The numbers and paths of the finished versions, from the newest back to a whole one."""
@@ -82,7 +86,3 @@ class VersionedTable:
                 yield int(number), path
                 if kind == _WHOLE:
                     return
-
-
-def _stamped(rows: DataFrame, version: int) -> DataFrame:
-    return rows.withColumn("version", F.lit(version).cast("bigint"))

@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipmood.operators.lookup import TooLargeForStream
-from clipmood.operators.ranking import first_per_group
 from clipmood.sources.versioned import VersionedTable
 
 # State that grows with the data lives on disk, and each batch uploads only its changes.
@@ -38,7 +36,6 @@ class Run(NamedTuple):
         self,
         stream: DataFrame,
         on_batch: Callable[[DataFrame, int], object],
-        output_mode: str = "append",
         settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Feed each batch and its number to ``on_batch``, which must ignore a repeated number."""
@@ -46,7 +43,7 @@ class Run(NamedTuple):
         settings = dict(settings or {})
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
-        writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**pace)
+        writer = stream.writeStream.foreachBatch(on_batch).trigger(**pace)
         # A stream copies the session's settings as it starts.
         with _temporarily(stream.sparkSession, settings):
             return writer.start(checkpointLocation=f"{self.output}/progress")
@@ -73,7 +70,7 @@ def into(
     """A batch function that stores the output of a stateful stream exactly once."""
 
     def store(batch: DataFrame, number: int) -> None:
-        if table.latest_version() == number:
+        if table.has_version(number):
             # The rows are stored, but the state only catches up if the batch is computed again.
             batch.write.format("noop").mode("append").save()
         else:
@@ -90,35 +87,28 @@ class Totals(NamedTuple):
     measures: Mapping[str, Callable[[str], Column]]
 
     def table(self, spark: SparkSession, output: str) -> VersionedTable:
-        def newest(rows: DataFrame) -> DataFrame:
-            return first_per_group(rows, self.keys, [F.desc("version")])
+        """Each version holds one batch's own totals, and reading combines them."""
 
-        return VersionedTable(spark, f"{output}/totals", self.schema, newest)
+        def combined(rows: DataFrame) -> DataFrame:
+            return self.aggregate(rows, F.max("version").alias("version"))
 
-    def aggregate(self, rows: DataFrame) -> DataFrame:
+        return VersionedTable(spark, f"{output}/totals", self.schema, combined)
+
+    def aggregate(self, rows: DataFrame, *more: Column) -> DataFrame:
         measures = [measure(name).alias(name) for name, measure in self.measures.items()]
-        return rows.groupBy(*self.keys).agg(*measures)
+        return rows.groupBy(*self.keys).agg(*measures, *more)
 
     def keep_current(
-        self,
-        stream: DataFrame,
-        contributions: Callable[[DataFrame], DataFrame],
-        run: Run,
-        settings: Mapping[str, str] | None = None,
+        self, stream: DataFrame, contributions: Callable[[DataFrame], DataFrame], run: Run
     ) -> StreamingQuery:
-        """Aggregate ``contributions(stream)`` and store the changed keys after every batch.
+        """Aggregate the ``contributions`` of every batch, and store only the keys that it touches.
 
-        There is no watermark, because a row counts however late it is. If the dictionaries are
-        too large to apply within a stream, each batch is added to the stored totals instead.
+        The stream has no state and no watermark. A row counts however late it is, and the
+        dictionaries may have any size and change it between two starts.
         """
         table = self.table(stream.sparkSession, run.output)
 
-        def add_to_stored(batch: DataFrame, number: int) -> None:
-            stored = table.read(before=number).drop("version")
-            table.replace(self.aggregate(stored.unionByName(contributions(batch))), number)
+        def add(batch: DataFrame, number: int) -> None:
+            table.add(self.aggregate(contributions(batch)), number)
 
-        try:
-            totals = self.aggregate(contributions(stream))
-        except TooLargeForStream:
-            return run.start(stream, add_to_stored)
-        return run.start(totals, into(table), "update", settings)
+        return run.start(stream, add)

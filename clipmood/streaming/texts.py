@@ -10,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from clipmood.functions.text import digest
 from clipmood.operators.cleaning import Cleaner
 from clipmood.operators.embedding import WordVectors
+from clipmood.operators.joins import salted_join
 from clipmood.operators.scoring import Scorer
 from clipmood.plans import summaries
 from clipmood.plans.corpus import PAIR, keep_usable, labelled
 from clipmood.plans.evaluation import with_outcome
 from clipmood.plans.reviews import score_usable_reviews
 from clipmood.plans.summaries import ADDRESS
+from clipmood.sources.scratch import checkpoint
 from clipmood.sources.versioned import VersionedTable
 from clipmood.streaming.runner import LARGE_STATE, Run, Totals, into
 
@@ -92,36 +94,34 @@ def similarities(spark: SparkSession, output: str) -> DataFrame:
 
 
 def compare_summaries(
-    humans: DataFrame,
-    described: DataFrame,
-    cleaner: Cleaner,
-    vectors: WordVectors,
-    run: Run,
-    human_shards: int = 2,
-    machine_shards: int = 4,
+    humans: DataFrame, described: DataFrame, cleaner: Cleaner, vectors: WordVectors, run: Run
 ) -> StreamingQuery:
     """Append the similarity of a human and a machine summary once both have arrived.
 
-    Either may wait for any time, so the join's state never expires. Each side is dealt to its own
-    shards and copied to those of the other side, so every pair meets exactly once and a popular
-    address is spread over a grid of tasks. The shard counts must stay the same across restarts.
+    Each summary is cleaned and stored once, and may wait for any time. A batch is paired with the
+    stored summaries at its own addresses, and a popular address is split over as many tasks as its
+    pairs call for.
     """
+    spark = humans.sparkSession
+    schema = f"is_human boolean, row_id bigint, {ADDRESS} string, clean string"
+    texts = VersionedTable(spark, f"{run.output}/summaries", schema)
+    table = _similarity_table(spark, run.output)
+
+    def compare(batch: DataFrame, number: int) -> None:
+        texts.add(cleaner.clean(batch, clean="text").drop("text"), number)
+        at_hand = checkpoint(texts.read(among=texts.read_version(number).select(ADDRESS)))
+        # New human rows meet all machine rows, and earlier human rows meet only the new ones.
+        is_new = F.col("version") == number
+        partners = F.array_distinct(F.array(F.lit(True), ~is_new))
+        human = at_hand.where("is_human").withColumn("is_new", is_new)
+        machine = at_hand.where("NOT is_human").withColumn("is_new", F.explode(partners))
+        columns = F.struct(ADDRESS, "is_new"), "row_id", "clean"
+        pairs = salted_join(
+            human.select(*columns).toDF("meeting", "summary_id", "human_clean"),
+            machine.select(*columns).toDF("meeting", "result_id", "machine_clean"),
+            "meeting",
+        )
+        compared = summaries.with_similarity(pairs.drop("meeting"), vectors)
+        table.add(compared.select("summary_id", "result_id", "similarity"), number)
 
-    def spread(rows: DataFrame, row_id: str, text: str, own: int, other: int) -> DataFrame:
-        address = F.coalesce(digest(ADDRESS), F.lit(b""))
-        copies = F.explode(F.sequence(F.lit(0), F.lit(other - 1).cast("bigint")))
-        return rows.select(row_id, text, address, F.pmod(F.xxhash64(row_id), own), copies)
-
-    left = spread(humans, "summary_id", "summary_from_human", human_shards, machine_shards)
-    right = spread(described, "result_id", "summary", machine_shards, human_shards)
-    pairs = left.toDF(*left.columns[:2], "address", "row", "column").join(
-        right.toDF(*right.columns[:2], "address", "column", "row"), ["address", "row", "column"]
-    )
-
-    def measure(batch: DataFrame) -> DataFrame:
-        compared = summaries.with_similarity(summaries.clean_pairs(batch, cleaner), vectors)
-        return compared.select("summary_id", "result_id", "similarity")
-
-    table = _similarity_table(humans.sparkSession, run.output)
-    one_store_per_partition = {"spark.sql.streaming.join.stateFormatVersion": "3"}
-    return run.start(pairs, into(table, measure), settings=LARGE_STATE | one_store_per_partition)
+    return run.start(summaries.both_sides(humans, described), compare)

@@ -13,7 +13,7 @@ from clipmood.plans import videos
 from clipmood.plans.objects import one_row_per_word
 from clipmood.sources.schemas import TABLES, ddl
 from clipmood.sources.versioned import VersionedTable
-from clipmood.streaming.runner import LARGE_STATE, Run, Totals
+from clipmood.streaming.runner import Run, Totals
 
 _DAILY = Totals(
     "scrape_day date, sentiment string, n_rows bigint, total_plays bigint",
@@ -43,7 +43,12 @@ def descriptions(spark: SparkSession, output: str) -> DataFrame:
 def describe_arrivals(video_files: DataFrame, describing: Describing, run: Run) -> StreamingQuery:
     """Describe each arriving ``file_name, content`` row; a bad file is stored as 'failed'."""
     table = _description_table(video_files.sparkSession, run.output)
-    return run.start(describe_files(video_files, describing), table.add)
+    describing = describing.kept_loaded(video_files.sparkSession)
+
+    def describe(batch: DataFrame, number: int) -> None:
+        table.add(describe_files(batch, describing), number)
+
+    return run.start(video_files, describe)
 
 
 def predictions(spark: SparkSession, output: str) -> VersionedTable:
@@ -124,11 +129,11 @@ def track_object_words(described: DataFrame, cleaner: Cleaner, run: Run) -> Stre
             "word", "1 AS n_rows", "scraped_at AS first_seen", "scraped_at AS last_seen"
         )
 
-    return _WORDS.keep_current(described, contributions, run, LARGE_STATE)
+    return _WORDS.keep_current(described, contributions, run)
 
 
 def current_totals(spark: SparkSession, output: str) -> DataFrame:
-    return _CURRENT.table(spark, output).read().drop("version")
+    return _CURRENT.table(spark, output).read().where("n_videos > 0").drop("version")
 
 
 def track_current_totals(
@@ -137,7 +142,7 @@ def track_current_totals(
     """Keep totals per sentiment over each video's latest scrape.
 
     A batch takes the earlier rows of its own videos out of the totals and puts the winning rows
-    in, so no other video is aggregated again.
+    in. No other video is shuffled or written again.
     """
     spark = described.sparkSession
     scores, totals = CurrentScores(spark, f"{run.output}/videos"), _CURRENT.table(spark, run.output)
@@ -153,10 +158,8 @@ def track_current_totals(
     def update(batch: DataFrame, number: int) -> None:
         scores.upsert(videos.score_videos(batch, cleaner, scorer), number)
         arrived = scores.read_version(number)
-        earlier = scores.read(before=number).join(arrived, "video_id", "semi")
+        earlier = scores.read(before=number, among=arrived.select("video_id"))
         winners = videos.current_rows(earlier.unionByName(arrived))
-        stored = totals.read(before=number).drop("version")
-        updated = _CURRENT.aggregate(stored.union(signed(earlier, -1)).union(signed(winners, 1)))
-        totals.replace(updated.where("n_videos > 0"), number)
+        totals.add(_CURRENT.aggregate(signed(earlier, -1).union(signed(winners, 1))), number)
 
     return run.start(described, update)

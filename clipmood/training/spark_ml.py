@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clipmood.functions.labels import CATEGORIES, CLASSES, class_of_category
 from clipmood.functions.text import tokens
-from clipmood.operators.embedding import WordVectors
+from clipmood.operators.embedding import Embedder
 from clipmood.operators.network import Network, network_name
 from clipmood.sources.scratch import checkpoint
 from clipmood.training.networks import MAX_PASSES, SEED
@@ -43,7 +43,7 @@ def train_word_vectors(
 
 def fit_networks(
     texts: DataFrame,
-    vectors: WordVectors,
+    vectors: Embedder,
     layer_sets: Sequence[Sequence[int]],
     max_passes: int = MAX_PASSES,
     seed: int = SEED,
@@ -54,7 +54,7 @@ def fit_networks(
     return [as_network(learner.setLayers(list(layers)).fit(examples)) for layers in layer_sets]
 
 
-def fit_linear(texts: DataFrame, vectors: WordVectors, penalty: float) -> Network:
+def fit_linear(texts: DataFrame, vectors: Embedder, penalty: float) -> Network:
     """The network without hidden layers of least log loss plus ``penalty`` times squared weights.
 
     The biases are not penalised. Without any text, all classes are equally likely.
@@ -84,7 +84,7 @@ def as_word_vectors(model: Word2VecModel) -> DataFrame:
     return model.getVectors().select("word", embedding)
 
 
-def _stored_examples(texts: DataFrame, vectors: WordVectors) -> DataFrame:
+def _stored_examples(texts: DataFrame, vectors: Embedder) -> DataFrame:
     # The metadata keeps all three outputs even if a class has no rows.
     all_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
     return checkpoint(

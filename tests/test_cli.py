@@ -143,8 +143,20 @@ def test_a_csv_list_is_described_with_and_without_a_store(made_up_dir, tmp_path)
     options = {"tables": made_up_dir, **_as_csv(tmp_path, "video_list"), "max_concurrent": 2}
     _run("describe", **options, output=tmp_path / "all")
     assert Counter(_read(tmp_path / "all").status) == {"ok": 11, "failed": 5, "missing": 3}
-    _run("describe", **options, store=tmp_path / "store", output=tmp_path / "problems")
+    stored = {"store": tmp_path / "store", "describer": "clipmood.describers:load_wordy_stand_in"}
+    _run("describe", **options, **stored, output=tmp_path / "list", problems=tmp_path / "problems")
     assert set(_read(tmp_path / "problems/missing").file_name) == {"BRIGHT.clip", "gone.clip"}
+    assert Counter(_read(tmp_path / "list").status) == {"ok": 11, "failed": 5, "missing": 3}
+    _run("clean-videos", described_videos=tmp_path / "list", output=tmp_path / "clean")
+
+
+def test_a_query_takes_tables_by_path_and_falls_back_on_english_stop_words(tmp_path):
+    videos = tmp_path / "videos.csv"
+    header = "summary,object,playCount,commentCount,diggCount,shareCount"
+    videos.write_text(f"{header}\none two three,the red hat and the dog,1,1,1,1\n")
+    options = {"tables": tmp_path, "described_videos": videos, "output": tmp_path / "out"}
+    _run("query", "object_word_counts", **options)
+    assert sorted(pd.read_parquet(tmp_path / "out").word) == ["dog", "hat", "red"]
 
 
 def test_vectors_are_stored_and_exported(made_up_dir, tmp_path):

@@ -5,9 +5,12 @@ import json
 import math
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+
 from clipmood.inputs import Inputs
 from clipmood.jobs.ingest import ingest_csv, ingest_post_lines
-from clipmood.sources.csv import write_csv
+from clipmood.sources.csv import check_csv, write_csv
 from clipmood.sources.tables import read_lines
 from tests.comparing import assert_same_table
 
@@ -51,12 +54,31 @@ def test_an_export_is_loaded_with_its_types_in_any_time_zone(spark, tmp_path):
 
 def test_a_scraper_export_is_read_by_its_headers(spark, tmp_path):
     path = tmp_path / "videos.csv"
-    path.write_text('object,playCount,authorMeta.name\n"a ""b""\nc",12.0,x\nd,many,y\n')
+    path.write_text('object,playCount,authorMeta.name\n"a ""b""\nc",12.0,x\nd,,y\n')
     table = Inputs(spark, described_videos=str(path)).table("described_videos")
     assert table.columns == ["object_text", "play_count", "authorMeta.name", "result_id"]
     assert table.collect() == [('a "b"\nc', 12, "x", 0), ("d", None, "y", 1)]
 
 
+def test_unreadable_values_are_refused_or_quarantined(spark, tmp_path):
+    # Deliberately broken records, made up for the test.
+    path = tmp_path / "reviews.csv"
+    path.write_text('text,stars\n"a\nb",2\nc,\nd,"1,0"\ne,1 star\n')
+    with pytest.raises(PySparkException, match="stars '1,0' is unreadable as double"):
+        Inputs(spark, reviews=str(path)).table("reviews").collect()
+
+    path.write_text(path.read_text() + "f\ng,1,extra\n")
+    columns = {"text": "string", "stars": "double"}
+    accepted, quarantined = check_csv(spark, str(path), columns, str(tmp_path / "checked"))
+    assert sorted(accepted.collect()) == [("a\nb", 2.0), ("c", None)]
+    assert {row.record.strip(): row.reason for row in quarantined.collect()} == {
+        'd,"1,0"': "stars '1,0' is unreadable as double",
+        "e,1 star": "stars '1 star' is unreadable as double",
+        "f": "a wrong number of fields",
+        "g,1,extra": "a wrong number of fields",
+    }
+
+
 def test_bad_lines_of_delivered_files_are_quarantined_with_their_reason(spark, tmp_path):
     # Deliberately broken lines, made up for the test.
     (tmp_path / "a.csv").write_text('clean_text,category\n"x, y",-1.0\n"open,1\n\n,0\nz,good\n')

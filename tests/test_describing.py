@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from clipmood.describers import describe_raw_clip
 from clipmood.jobs.describe import DescriptionStore, describe_list
 from clipmood.operators import describing
-from clipmood.operators.describing import Describing, describe_files
+from clipmood.operators.describing import Describing, describe_files, select_files, with_parts
 from clipmood.queries import descriptions
 from clipmood.sources.tables import read_table
 from tests.comparing import assert_matches_sql
@@ -46,9 +46,7 @@ def _recording(calls: Path, seconds: float = 0, **options) -> Describing:
     return Describing.using(describe, **options)
 
 
-@pytest.mark.parametrize("name_bytes", [0, 2**20])
-def test_every_row_gets_a_result_from_one_call_per_file(inputs, tmp_path, monkeypatch, name_bytes):
-    monkeypatch.setattr(describing, "MAX_BROADCAST_NAME_BYTES", name_bytes)
+def test_every_row_gets_a_result_from_one_call_per_file(inputs, tmp_path):
     listed, output = inputs.table("video_list"), str(tmp_path / "out")
     how = _recording(tmp_path / "calls")
     returned = describe_list(listed, inputs.table("video_files"), how, output)
@@ -120,6 +118,40 @@ def test_a_stopped_run_goes_on_without_describing_any_file_twice(inputs, tmp_pat
         assert names == {name for name in LISTED if name and EXPECTED[name][0] == status}
 
 
+def test_a_wave_has_the_size_that_was_asked_for(spark, tmp_path):
+    files = spark.range(3000).selectExpr("string(id) AS file_name", "X'00' AS content")
+    store, how = DescriptionStore(spark, str(tmp_path / "store")), _recording(tmp_path / "calls")
+    store.describe_new(files.drop("content"), files, how, files_per_wave=2, max_waves=1)
+    assert store.results().count() == len(list(tmp_path.glob("calls/*"))) == 2
+
+
+def test_failed_and_missing_files_are_retried_on_request_and_no_others(inputs, tmp_path):
+    listed, files = inputs.table("video_list"), inputs.table("video_files")
+    store, how = DescriptionStore(inputs.spark, f"{tmp_path}/store"), _recording(tmp_path / "calls")
+    downloaded = files.where("file_name != 'bright.clip'")
+    store.describe_new(listed, downloaded, Describing.using(describe_raw_clip))
+    assert store.describe_new(listed, files, how) == 0
+    store.describe_new(listed, files, how, retry=True)
+    assert _results(store.results()) == {(n, *EXPECTED[n]): 1 for n in LISTED if n is not None}
+    assert len(list(tmp_path.glob("calls/*"))) == N_WITH_CONTENT - 1
+
+
+def test_bytes_stay_in_a_large_table_and_a_single_split_uses_all_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 40 * cores, numPartitions=4 * cores)
+    rows.selectExpr("string(id) AS file_name", "X'00' AS content").write.parquet(f"{tmp_path}/all")
+    videos = spark.read.parquet(f"{tmp_path}/all")
+    by_task = Describing.using(lambda _: (str(TaskContext.get().partitionId()), ""))
+
+    limited = by_task._replace(max_concurrent=2)
+    described = describe_files(select_files(videos.drop("content"), videos), limited)
+    assert "partitioning" not in described._jdf.queryExecution().executedPlan().toString().lower()
+    first_part = with_parts(videos.drop("content").where("int(file_name) < 10"), videos)
+    assert select_files(first_part, videos).rdd.getNumPartitions() == 1
+    from_one_split = describe_files(videos.coalesce(1), by_task).collect()
+    assert len({row.summary for row in from_one_split}) == cores
+
+
 def test_tasks_with_many_cores_give_the_same_descriptions(spark, made_up_dir):
     result = descriptions.describe_videos_with_model(spark, made_up_dir)
     assert_matches_sql(result.drop("describer"), descriptions.DESCRIBE_VIDEOS_SQL, made_up_dir)

@@ -74,9 +74,9 @@ def test_the_rank_sum_equals_a_count_over_all_pairs(spark, amounts):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("max_hot_keys", [2, 100])
-def test_a_salted_join_gives_every_pair_once(splitting, monkeypatch, how, max_hot_keys):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
+@pytest.mark.parametrize("n_tasks", [1, 8])
+def test_a_salted_join_gives_every_pair_once(splitting, how, n_tasks):
+    splitting.conf.set("spark.sql.shuffle.partitions", n_tasks)
     sizes = {"left": (300, 2), "right": (2, 300), None: (20, 20), "alone": (200, 0), "few": (1, 1)}
     left = [(key, n // 2) for key, (size, _) in sizes.items() for n in range(size)]
     right = [(key, n // 2) for key, (_, size) in sizes.items() for n in range(size)]

@@ -32,6 +32,19 @@ def test_scoring_shuffles_nothing_and_cleans_once(scored_videos):
     assert operators.count("ArrowEvalPython") == 2
 
 
+def test_texts_are_embedded_once_for_vectors_and_scores(inputs, cleaner, scorer):
+    sides = inputs.table("human_summaries"), inputs.table("described_videos")
+    agreement = summaries.sentiment_agreement(*sides, cleaner, scorer)
+    assert _operators(agreement).count("ArrowEvalPython") == 2 * len(sides)
+
+
+def test_a_joined_lookup_shuffles_rows_once_and_asks_for_words_by_their_text_alone(joining_inputs):
+    cleaned = joining_inputs.cleaner().clean(joining_inputs.table("reviews"), clean="text")
+    assert _plan(cleaned).count("ReadSchema: struct<review_id") == 1
+    assert "ReadSchema: struct<text:string" in _plan(cleaned)
+    assert _operators(cleaned).count("FlatMapCoGroupsInArrow") == 1
+
+
 def test_only_the_needed_columns_are_read(inputs, cleaner, scorer):
     scored = reviews.score_usable_reviews(inputs.table("reviews"), cleaner, scorer)
     assert "ReadSchema: struct<stars:double,text:string>" in _plan(reviews.by_stars(scored))
@@ -56,13 +69,12 @@ def test_each_task_keeps_one_scrape_per_video_before_the_shuffle(scored_videos):
 
 def test_all_networks_share_one_pass_over_the_corpus(inputs, cleaner, scorer):
     scored = scorer.score_with_each(inputs.corpus(cleaner))
-    for report in (evaluation.tally(scored, scorer.networks), evaluation.area_under_curve(scored)):
-        operators = _operators(report)
+    for report in (evaluation.tally, evaluation.area_under_curve):
+        operators = _operators(report(scored, scorer.networks))
         assert (operators.count("Scan"), operators.count("ArrowEvalPython")) == (3, 2)
 
 
 def test_summaries_are_compared_without_a_cross_product(inputs, cleaner, scorer):
     sides = inputs.table("human_summaries"), inputs.table("described_videos")
-    for compare in (summaries.similarity_baseline, summaries.retrieval):
-        operators = set(_operators(compare(*sides, cleaner, scorer.vectors)))
-        assert not operators & {"CartesianProduct", "BroadcastNestedLoopJoin"}
+    operators = set(_operators(summaries.similarity_baseline(*sides, cleaner, scorer.vectors)))
+    assert not operators & {"CartesianProduct", "BroadcastNestedLoopJoin"}

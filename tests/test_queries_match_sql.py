@@ -20,24 +20,34 @@ def _compare(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, made_up_dir, data_root):
-    """The selected comparisons, running side by side because each leaves most cores idle."""
-    folders = {"made-up": made_up_dir, "sample": str(data_root / "sf0.001")}
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if item.function is test_query_matches_its_sql
-    ]
+def _comparisons(request, spark, test, data_dir: str):
+    """The test's selected comparisons, running side by side because each leaves most cores idle."""
+    selected = [item for item in request.session.items if item.function is test]
+    names = [item.callspec.params["name"] for item in selected]
     pool = ThreadPoolExecutor(4)
-    yield {key: pool.submit(_compare, spark, key[0], folders[key[1]]) for key in selected}
+    yield {name: pool.submit(_compare, spark, name, data_dir) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="module")
+def on_made_up_tables(request, spark, made_up_dir):
+    yield from _comparisons(request, spark, test_query_matches_its_sql_on_odd_rows, made_up_dir)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, data_root):
+    samples = str(data_root / "sf0.001")
+    yield from _comparisons(request, spark, test_query_matches_its_sql_on_samples, samples)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql_on_odd_rows(on_made_up_tables, name):
+    on_made_up_tables[name].result()
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["made-up", "sample"])
-def test_query_matches_its_sql(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_query_matches_its_sql_on_samples(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
 @pytest.mark.parametrize("name", ["score_videos", "object_word_pairs", "word_count_baseline"])

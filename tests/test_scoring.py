@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 
 from clipmood.functions.labels import SENTIMENTS, class_of_category
 from clipmood.functions.scores import log_loss, predicted_class
+from clipmood.inputs import Inputs
 from clipmood.operators import lookup
-from clipmood.operators.network import Network
+from clipmood.operators.network import Network, in_groups
 from clipmood.operators.scoring import Scorer
 from clipmood.plans.evaluation import disagreement, full_report, tally
 from clipmood.sources import models
+from clipmood.training.descent import random_network
 from clipmood.training.spark_ml import as_network
-from tests import by_hand
+from tests import by_hand, made_up
 
 TEXTS = ["good dog good", "good unknown bad", "none is known", None, " ".join(["bad day"] * 5000)]
 
@@ -89,20 +92,46 @@ def test_the_order_of_the_outputs_survives_saving(spark, scorer, tmp_path):
     assert loaded.probabilities(features) == pytest.approx(network.probabilities(features))
 
 
-def test_unknown_ambiguous_and_oversized_models_are_refused(inputs, scorer, tmp_path, monkeypatch):
+def test_networks_load_by_their_saved_names_also_with_equal_layers(inputs, scorer, tmp_path):
+    spark, folder, network = inputs.spark, str(tmp_path / "my models"), scorer.networks[0]
+    names = []
+    for _ in range(2):
+        names.append(models.unused_saved_name(spark, folder, network, 0.85))
+        models.save_network(spark, network, f"{folder}/{names[-1]}")
+        assert [own.name for own in models.load_networks(spark, folder, names[0])] == names[:1]
+    assert names == [f"{network.name}_ac_0.85", f"{network.name}_ac_0.85_v2"]
+    assert [own.name for own in models.load_networks(spark, folder, models.regular)] == names
+    with pytest.raises(ValueError, match="same name"):
+        models.load_networks(spark, folder, network.name)
     with pytest.raises(ValueError, match="unknown model"):
         inputs.networks("MLP_LAYERS100_200_3")
-    for copy in "ab":
-        models.save_network(inputs.spark, scorer.networks[0], str(tmp_path / copy))
-    with pytest.raises(ValueError, match="same name"):
-        models.load_networks(inputs.spark, str(tmp_path))
-    monkeypatch.setattr(models, "MAX_WEIGHTS", 1000)
-    with pytest.raises(ValueError, match="at most"):
-        inputs.networks()
+
+
+def test_any_number_of_networks_of_any_size_is_evaluated(inputs, tmp_path):
+    widths = [*range(1, 40), 40_000]
+    networks = [random_network((100, width, 3), width) for width in widths]
+    rows = [{"model_name": n.name, "layers": n.layers, "weights": n.weights} for n in networks]
+    pq.write_table(made_up.table("saved_networks", rows), tmp_path / "networks.parquet")
+    many = Inputs(inputs.spark, inputs, saved_networks=f"{tmp_path}/networks.parquet").scorer(None)
+    assert len(list(in_groups(many.networks))) > 1
+
+    text = _frame(inputs.spark, TEXTS[:1]).coalesce(1).withColumn("category", F.lit(1))
+    expected = {n.name: n.probabilities(by_hand.vector(TEXTS[0])[None])[0] for n in networks}
+    reports = tally(many.score_with_each(text), many.networks).collect()
+    losses = {name: -np.log(scores[0]) for name, scores in expected.items()}
+    assert {row.model_name: row.log_loss for row in reports} == pytest.approx(losses)
+    side_by_side = np.array(many.score_side_by_side(text).first().scores)
+    assert side_by_side == pytest.approx(np.array([expected[name] for name in sorted(expected)]))
+
+
+def test_a_dictionary_of_too_many_bytes_is_not_fetched(inputs, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.delattr(type(inputs.table("word_vectors")), "toArrow")
+    lookup.WordTable(inputs.table("word_vectors"), F.col)
 
 
 def test_joined_lookups_hold_across_many_blocks(joining_inputs, monkeypatch):
-    monkeypatch.setattr(lookup, "ROWS_PER_BLOCK", 3)
+    monkeypatch.setattr(lookup, "BLOCK_BYTES", 100)
     texts = _frame(joining_inputs.spark, TEXTS[:3] * 7).repartition(2)
     rows = joining_inputs.word_vectors().with_unknown_tokens(texts, "clean").sort("id").collect()
     assert [row.unknown_tokens for row in rows] == [[], ["unknown"], ["none", "is", "known"]] * 7

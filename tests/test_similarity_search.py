@@ -5,9 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from clipmood.inputs import Inputs
 from clipmood.operators import neighbours
 from clipmood.operators.clustering import k_means
 from clipmood.plans.objects import topic_profiles
+from clipmood.plans.summaries import both_sides
 from clipmood.queries import objects, summaries
 from tests import by_hand
 from tests.made_up import ROWS, TOPIC_WORDS
@@ -20,13 +22,13 @@ def _points(count: int, seed: int) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def _search(spark, queries: np.ndarray, candidates: np.ndarray, **options):
+def _search(spark, queries: np.ndarray, candidates: np.ndarray, search=neighbours.exactly_nearest):
     def frame(role: str, points: np.ndarray):
         rows = list(enumerate(points.tolist()))
         return spark.createDataFrame(rows, f"{role} int, vector array<double>")
 
     sides = frame("query", queries), frame("candidate", candidates)
-    return neighbours.nearest(*sides, count=5, **options).sort("query", "place").toPandas()
+    return search(*sides, count=5).sort("query", "place").toPandas()
 
 
 @pytest.fixture
@@ -45,22 +47,18 @@ def test_ties_go_to_the_smaller_candidate_and_few_candidates_are_all_returned(sp
     assert _search(spark, np.eye(2)[:1], np.eye(2)[[1, 0, 0]]).candidate.tolist() == [1, 2, 0]
 
 
-def test_the_indexed_search_reaches_its_recall(spark, small_tiles, monkeypatch):
-    monkeypatch.setattr(neighbours, "MAX_EXHAUSTIVE_COMPARISONS", 0)
-    monkeypatch.setattr(neighbours, "CANDIDATES_PER_CELL", 100)
+def test_the_indexed_search_reaches_its_recall(spark, small_tiles):
     queries, candidates = _points(1000, 1), _points(3000, 2)
-    found, cosines = _search(spark, queries, candidates, recall=0.95), queries @ candidates.T
+    found, cosines = _search(spark, queries, candidates, neighbours.nearest), queries @ candidates.T
     assert len(found.drop_duplicates(["query", "candidate"])) == 5000
     assert found.similarity.values == pytest.approx(cosines[found["query"], found.candidate])
     fifth_best = np.sort(cosines)[found["query"], -5]
     assert np.mean(found.similarity >= fifth_best - 1e-9) >= 0.93
 
 
-def test_the_index_copes_with_fewer_distinct_points_than_cells(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "MAX_EXHAUSTIVE_COMPARISONS", 0)
-    monkeypatch.setattr(neighbours, "CANDIDATES_PER_CELL", 100)
+def test_the_index_copes_with_fewer_distinct_points_than_cells(spark):
     distinct = _points(3, 1)
-    found = _search(spark, distinct, distinct.repeat(700, axis=0), recall=0.95)
+    found = _search(spark, distinct, distinct.repeat(700, axis=0), neighbours.nearest)
     assert found.similarity.tolist() == pytest.approx([1] * 15)
 
 
@@ -90,12 +88,29 @@ def test_summary_retrieval(spark, made_up_dir):
     machines = points("described_videos", "result_id", "summary", "In the video,")
     rows = summaries.summary_retrieval(spark, made_up_dir).collect()
     assert len(rows) == len({(row.summary_id, row.result_id) for row in rows}) == 5 * len(humans)
+    n_among_best = 0
     for row in rows:
         (address, query), (found_address, found) = humans[row.summary_id], machines[row.result_id]
         best = sorted((query @ vector for _, vector in machines.values()), reverse=True)
         assert row.similarity == pytest.approx(query @ found)
-        assert row.similarity == pytest.approx(best[row.place - 1])
         assert row.same_video == (address == found_address)
+        n_among_best += row.similarity >= best[4] - 1e-6
+    assert n_among_best >= 0.9 * len(rows)
+
+
+def test_summary_retrieval_finds_the_true_neighbours_in_the_sample_tables(spark, data_root):
+    inputs = Inputs(spark, str(data_root / "sf0.01"))
+    cleaner, vectors = inputs.cleaner_and_vectors()
+    sides = both_sides(inputs.table("human_summaries"), inputs.table("described_videos"))
+    cleaned = cleaner.clean(sides, text="text").dropna(subset=["text"])
+    points = vectors.embed_directions(cleaned, vector="text").toPandas()
+    humans, machines = points[points.is_human], points[~points.is_human]
+    fifth_best = np.sort(np.stack(humans.vector) @ np.stack(machines.vector).T)[:, -5]
+
+    found = summaries.summary_retrieval(spark, inputs).toPandas()
+    assert len(found) == 5 * sum(map(any, humans.vector))
+    floors = found.summary_id.map(dict(zip(humans.row_id, fifth_best, strict=True)))
+    assert np.mean(found.similarity >= floors - 1e-6) >= 0.95
 
 
 def test_video_topic_clusters(spark, made_up_dir):

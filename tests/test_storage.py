@@ -47,6 +47,21 @@ def test_a_failed_version_leaves_the_earlier_state_readable(spark, tmp_path):
     assert table.read(before=1).count() == 2
 
 
+def test_a_batch_neither_rewrites_nor_shuffles_the_stored_rows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = VersionedTable(session, str(tmp_path), "id bigint", resolve=lambda rows: rows)
+    for number in range(18):
+        table.add(session.range(number, number + 1, numPartitions=1))
+    assert not list(tmp_path.glob("*-whole"))
+
+    wanted = table.read(among=session.range(3, 5))
+    assert sorted(wanted.collect()) == [(3, 3), (4, 4)]
+    assert "SortMergeJoin" not in wanted._jdf.queryExecution().executedPlan().toString()
+    VersionedTable(session, str(tmp_path)).compact()
+    assert table.read().count() == 18 and table.read_version(17).count() == 1
+
+
 def test_a_growing_corpus_takes_each_pair_from_its_first_batch(inputs, cleaner, tmp_path):
     stored, expected = GrowingCorpus(inputs.spark, str(tmp_path)), {}
     for number, source in enumerate([*SOURCES, SOURCES[0]]):
@@ -59,11 +74,13 @@ def test_a_growing_corpus_takes_each_pair_from_its_first_batch(inputs, cleaner,
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 2, 1, 0)])
-def test_current_scores_ignore_order_repeats_and_folding(inputs, tmp_path, order):
+def test_current_scores_ignore_order_repeats_and_compaction(inputs, tmp_path, order):
     scored = scratch.checkpoint(inputs.scored_videos().select(*CURRENT_SCORES))
-    stored = CurrentScores(inputs.spark, str(tmp_path), fold_every=3)
+    stored = CurrentScores(inputs.spark, str(tmp_path))
     for batch in order:
         stored.upsert(scored.where(F.col("result_id") % 3 == batch))
+        stored.compact()
+    assert len({Path(path).parent for path in stored.read().inputFiles()}) == 2
     assert sorted(stored.read().drop("version").collect()) == sorted(current_rows(scored).collect())
 
 
@@ -81,7 +98,7 @@ def test_a_complete_vector_table_is_left_as_it_is(inputs, cleaner, scorer, tmp_p
 
 
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
-    stored = scratch.store_partitioned(spark.range(4).withColumn("half", F.col("id") % 2), "half")
+    stored = scratch.store(spark.range(4).withColumn("half", F.col("id") % 2), "half")
     assert stored.where("half = 1").count() == 2
     assert all(Path(scratch.shared_folder(spark)).name in path for path in stored.inputFiles())
 

@@ -76,7 +76,8 @@ STREAMS = {
 }
 
 
-def _check_stream(name: str, inputs: Inputs, folder: Path, monkeypatch) -> None:
+def _check_stream(name: str, inputs: Inputs, later: Inputs, folder: Path, monkeypatch) -> None:
+    """Crash in the session of ``inputs``, and go on in that of ``later``."""
     tables, compute = STREAMS[name]
     landing = Inputs(inputs.spark, inputs.folder, **{t: str(folder / t) for t in tables})
     run = Run(str(folder / "output"), partitions=2)
@@ -98,7 +99,7 @@ def _check_stream(name: str, inputs: Inputs, folder: Path, monkeypatch) -> None:
         patch.setattr(files, "write_once", crash_after_storing_the_second_batch)
         start_stream(name, landing, run, files_per_batch=1).awaitTermination()
     deliver(1)
-    start_stream(name, landing, run, files_per_batch=1).awaitTermination()
+    start_stream(name, Inputs(later.spark, landing), run, files_per_batch=1).awaitTermination()
 
     result = RESULTS[name](inputs.spark, run.output)
     assert_same_table(result.toArrow(), compute(inputs).toDF(*result.columns).toArrow())
@@ -106,12 +107,26 @@ def _check_stream(name: str, inputs: Inputs, folder: Path, monkeypatch) -> None:
 
 @pytest.mark.parametrize("name", RESULTS)
 def test_a_stream_loses_and_doubles_nothing(name, inputs, tmp_path, monkeypatch):
-    _check_stream(name, inputs, tmp_path, monkeypatch)
+    _check_stream(name, inputs, inputs, tmp_path, monkeypatch)
     assert inputs.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_totals_are_kept_when_no_dictionary_is_broadcast(joining_inputs, tmp_path, monkeypatch):
-    _check_stream("object-words", joining_inputs, tmp_path, monkeypatch)
+@pytest.mark.parametrize(("name", "direction"), [("object-words", 1), ("daily-sentiment", -1)])
+def test_a_stream_goes_on_when_its_dictionaries_cross_the_broadcast_bound(
+    inputs, joining_inputs, tmp_path, monkeypatch, name, direction
+):
+    _check_stream(name, *(inputs, joining_inputs)[::direction], tmp_path, monkeypatch)
+
+
+def test_each_summary_is_stored_once_and_cleaned(inputs, tmp_path):
+    tables = STREAMS["summary-similarity"][0]
+    for table in tables:
+        pq.write_to_dataset(made_up.table(table), tmp_path / table)
+    landing = Inputs(inputs.spark, inputs, **{table: str(tmp_path / table) for table in tables})
+    start_stream("summary-similarity", landing, Run(str(tmp_path))).awaitTermination()
+    stored = pq.read_table(list(tmp_path.glob("summaries/*/*/*.parquet")))
+    assert stored.num_rows == sum(len(made_up.ROWS[table]) for table in tables)
+    assert stored.column_names == ["is_human", "row_id", "web_video_url", "clean", "version"]
 
 
 def test_downloads_are_described_once_as_they_land(spark, tmp_path):

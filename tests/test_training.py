@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import functions as F
 
 from clipmood.functions.labels import is_training
@@ -52,7 +52,6 @@ def test_a_step_of_descent_follows_the_gradient_of_the_saved_network():
 
 
 def test_sums_over_shards_survive_lost_tasks_and_a_deep_tree(inputs, cleaner, scorer, monkeypatch):
-    monkeypatch.setattr(examples, "MAX_SHARD_ROWS", 100)
     monkeypatch.setattr(examples, "FAN_IN", 2)
 
     def add_features(shard, batches):
@@ -60,9 +59,8 @@ def test_sums_over_shards_survive_lost_tasks_and_a_deep_tree(inputs, cleaner, sc
             raise ConnectionError("a failure made up for the test")
         return sum(batch.features.sum(axis=0, dtype=float) for batch in batches)
 
-    cached = examples.Examples(inputs.corpus(cleaner), scorer.vectors, [F.lit(True)])
+    cached = examples.Examples(inputs.corpus(cleaner), scorer.vectors, [F.lit(True)], n_shards=5)
     expected = sum(by_hand.vector(row["clean"]) for row in CORPUS)
-    assert cached.n_shards > 4
     assert cached.sum_over_shards(add_features, (100,)) == pytest.approx(expected, abs=1e-4)
     cached.release()
 
@@ -132,6 +130,37 @@ def test_saved_models_give_the_same_accuracy(spark, inputs, cleaner, tmp_path, l
     assert nulls["corpus"]["n_missing"] == {"clean": 1, "category": 1}
 
 
+def test_the_weights_depend_neither_on_cores_nor_on_the_layout(inputs, tmp_path, monkeypatch):
+    corpus = inputs.corpus().select("clean", "category", F.explode(F.lit([0] * 5))).drop("col")
+    weights = []
+    for cores in (1, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        output = str(tmp_path / str(cores))
+        rows = corpus.repartition(cores)
+        train.train_models(rows, output, layer_sets=[(100, 5, 3)], max_passes=6)
+        weights.append(Inputs(inputs.spark, output).networks()[0].weights)
+    assert np.array_equal(*weights)
+
+
+def test_rare_words_are_shortened_only_on_request(spark):
+    texts = spark.createDataFrame([("often often often rare",)], "clean string")
+    plain, shrunk = (
+        {row.word: np.array(row.embedding) for row in train_word_vectors(texts, settings).collect()}
+        for settings in (SkipGram(), SkipGram(shrinkage=3))
+    )
+    assert shrunk["often"] == pytest.approx(plain["often"] / 2)
+    assert shrunk["rare"] == pytest.approx(plain["rare"] / 4)
+
+
+def test_a_vector_table_without_sides_is_split_or_refused(spark, inputs, cleaner, scorer, tmp_path):
+    path = str(tmp_path / "vectors")
+    scorer.vectors.embed(inputs.corpus(cleaner), features="clean").drop("clean").write.parquet(path)
+    with pytest.raises(ValueError, match="lacks side"):
+        evaluate_dataset(spark, path, scorer.networks, str(tmp_path))
+    reports = evaluate_dataset(spark, path, scorer.networks, str(tmp_path), cleaner).collect()
+    assert {report.n_test for report in reports} == {len(TEST_ROWS)}
+
+
 def test_predict_test_rows_whose_labels_shape_nothing(spark, inputs, cleaner, scorer, tmp_path):
     rows = queries.predict_test_rows(spark, inputs.folder).collect()
     assert _pairs(rows) == _pairs(TEST_ROWS)
@@ -254,3 +283,26 @@ def test_quality_on_the_sample_tables(spark, data_root, tmp_path):
     directions = np.stack([by_hand.unit(np.array(values)) for values in commonest.embedding])
     closest = (directions @ directions.T - np.eye(300)).argmax(axis=1)
     assert np.corrcoef(commonest.leaning, commonest.leaning[closest])[0, 1] > 0.7
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.cross_validate_layers, queries.cross_source_transfer, queries.tune_word_vectors],
+)
+def test_experiments_beat_the_largest_class_on_the_sample_tables(spark, data_root, query):
+    for row in query(spark, str(data_root / "sf0.01")).collect():
+        assert row.accuracy >= row.majority_share + 0.05
+
+
+def test_new_and_continued_networks_are_good_on_the_sample_tables(spark, data_root):
+    inputs = Inputs(spark, str(data_root / "sf0.01"))
+    rows = queries.predict_test_rows(spark, inputs).toPandas()
+    majority_share = rows.category.value_counts(normalize=True).max()
+    assert np.mean(rows.category == rows.predicted_category) >= majority_share + 0.05
+
+    first, *_, last = sorted(queries.continue_training(spark, inputs).collect())
+    assert last.train_loss <= 0.98 * first.train_loss
+
+    given = inputs.scored_videos().select("result_id", F.col("sentiment").alias("given"))
+    both = queries.video_sentiment_end_to_end(spark, inputs).join(given, "result_id").toPandas()
+    assert np.mean(both.sentiment == both.given) >= 0.7
