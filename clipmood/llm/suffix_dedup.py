@@ -4,7 +4,8 @@ Repeats are neighbours in the suffix array. Only its intervals that can hold a r
 and only as deep as a repeat is long:
 
 1. The texts are parsed into blocks of suffixes. Suffixes that could be equal share a bucket.
-2. Spark counts the buckets. A block that is alone in its bucket repeats nothing and is done.
+   Blocks that a task finds to be the same, phrase and sequel, are repeats, and one stands for all.
+2. Spark counts the buckets. A block that is alone in its bucket repeats nothing else and is done.
 3. The other blocks are highly repetitive. They are read from the texts and dealt to shards of a
    fixed size, where the suffix arrays of dictionary and parse combine into the suffixes' order.
 4. A suffix that differs from both its neighbours is unique, and all others are repeats. A bucket
@@ -19,15 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipmood.llm.arrays import (
-    changes,
-    digests,
-    expand,
-    merge_spans,
-    offsets_of,
-    substrings,
-    to_bytes,
-)
+from clipmood.llm.arrays import changes, digests, merge_spans, offsets_of, substrings, to_bytes
 from clipmood.llm.batches import Columns, list_offsets, map_groups, map_slices, struct_udf
 from clipmood.llm.prefix_free import TRIGGER_BYTES, order_suffixes, parse_into_blocks
 from clipmood.llm.rows import (
@@ -97,10 +90,12 @@ def _mark_repeats(docs: DataFrame, length: int, shard_blocks: int) -> DataFrame:
 
     fields = f"{KEY_FIELDS}, start int, width int, trigger int, bucket long"
     parse = work.store(map_slices(keyed(docs), partial(_parse, length), fields))
-    counts = parse.groupBy("bucket").agg(F.count("*").alias("n_rows"))
+    blocks, known = parse.where("bucket IS NOT NULL"), parse.where("bucket IS NULL")
+    counts = blocks.groupBy("bucket").agg(F.count("*").alias("n_rows"))
     buckets = work.store(counts.where("n_rows > 1"))
     n_shards = total(buckets, "n_rows") // shard_blocks + 1
-    shared = join_totals(parse, buckets, "bucket", parse.count())
+    shared = join_totals(blocks, buckets, "bucket", parse.count())
+    shared = shared.unionByName(known, allowMissingColumns=True)
     candidates = work.store(_by_document(shared, n_shards, max(shard_blocks // 4, 1)))
     work.release(parse, buckets)
 
@@ -114,14 +109,25 @@ def _mark_repeats(docs: DataFrame, length: int, shard_blocks: int) -> DataFrame:
 
 
 def _parse(length: int, docs: pa.RecordBatch) -> Columns:
+    """The distinct blocks, and without a bucket the runs of suffixes in blocks that have copies."""
     data, offsets = to_bytes(docs["text"])
     blocks = parse_into_blocks(data, offsets, length)
-    owners = np.searchsorted(offsets, blocks.starts, side="right") - 1
+    _, buckets, sizes = np.unique(blocks.buckets, return_inverse=True, return_counts=True)
+    alone, rivals = (np.flatnonzero((sizes[buckets] > 1) == side) for side in (False, True))
+    contents = digests(data.tobytes(), blocks.starts[rivals], blocks.ends[rivals] + length - 1)
+    codes = contents.dictionary_encode().indices.to_numpy()
+    _, firsts, copies = np.unique(codes, return_index=True, return_counts=True)
+    kept, copied = np.sort(np.concatenate([alone, rivals[firsts]])), rivals[copies[codes] > 1]
+    run_starts, run_ends = merge_spans(blocks.starts[copied], blocks.ends[copied])
+
+    starts = np.concatenate([blocks.starts[kept], run_starts])
+    owners = np.searchsorted(offsets, starts, side="right") - 1
+    absent = pa.nulls(len(run_starts), pa.int64())
     return keys_at(docs, owners) | {
-        "start": blocks.starts - offsets[owners],
-        "width": blocks.ends - blocks.starts,
-        "trigger": blocks.triggers - blocks.starts,
-        "bucket": blocks.buckets,
+        "start": starts - offsets[owners],
+        "width": np.concatenate([blocks.ends[kept], run_ends]) - starts,
+        "trigger": pa.concat_arrays([pa.array((blocks.triggers - blocks.starts)[kept]), absent]),
+        "bucket": pa.concat_arrays([pa.array(blocks.buckets[kept]), absent]),
     }
 
 
@@ -136,8 +142,9 @@ def _by_document(blocks: DataFrame, n_shards: int, part_blocks: int) -> DataFram
 
 def _read_blocks(length: int, docs: pa.RecordBatch) -> Columns:
     data, offsets = to_bytes(docs["text"])
-    owners = docs["blocks"].value_parent_indices().to_numpy()
     blocks = pa.RecordBatch.from_struct_array(docs["blocks"].flatten())
+    owners = docs["blocks"].value_parent_indices().filter(blocks["trigger"].is_valid()).to_numpy()
+    blocks = blocks.drop_null()
     starts = offsets[owners] + blocks["start"].to_numpy()
     content = substrings(data, starts, starts + blocks["width"].to_numpy() + length - 1)
     passed = {name: blocks[name] for name in blocks.schema.names}
@@ -171,7 +178,7 @@ def _sort_shard(length: int, blocks: pa.RecordBatch) -> Columns:
 
 
 def _marks(candidates: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """For each document, runs ``(start, width, sign)``: +1 for sorted suffixes, -1 for unique."""
+    """For each document, runs ``(start, width, sign)``: +1 for suspects, -1 for unique ones."""
     place = [*KEY, "start", "width"]
     pooled = (
         suffixes.where(F.col("digest").isNotNull())
