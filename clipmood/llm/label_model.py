@@ -64,7 +64,9 @@ def _maximise(
     mass = np.stack([weights * (1 - labels), weights * labels])
     totals = mass.sum(axis=1)
     is_right = np.stack([~says_positive, says_positive])
-    prior = np.where(is_right, _PRIOR_RIGHT, _PRIOR_WRONG) * _PRIOR_ROWS
+    # The silence of a voter that never votes must not count against the rarer label.
+    strength = np.where(votes.any(axis=0), _PRIOR_ROWS, 1e-9)
+    prior = np.where(is_right, _PRIOR_RIGHT, _PRIOR_WRONG) * strength
     cast = mass @ votes + prior
 
     sides = np.stack([1 - votes, votes], axis=2)

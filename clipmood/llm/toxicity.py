@@ -149,7 +149,7 @@ def _telling_terms(sample: DataFrame) -> list[Row]:
     counts = map_slices(sample.select("text", F.col("toxic").cast("double")), _count_terms, fields)
     mark = F.when(F.col("is_stem"), F.lit(STEM_MARK)).otherwise(F.lit(b""))
     n_texts, n_toxic = F.sum("n_texts"), F.sum("toxic") / _CERTAIN
-    return (
+    return _most_specific(
         counts.groupBy(F.concat("spelling", mark).alias("term"), "is_often")
         .agg(
             n_toxic.alias("n_toxic"),
@@ -163,6 +163,16 @@ def _telling_terms(sample: DataFrame) -> list[Row]:
     )
 
 
+def _most_specific(telling: list[Row]) -> list[Row]:
+    """Leave out each stem that finds no more toxic texts than a longer term does."""
+    redundant = {
+        (row.term[:size] + STEM_MARK, row.is_often, row.n_toxic)
+        for row in telling
+        for size in range(len(row.term.removesuffix(STEM_MARK)))
+    }
+    return [row for row in telling if (row.term, row.is_often, row.n_toxic) not in redundant]
+
+
 def _is_often(n_hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return n_hits >= np.maximum(_OFTEN_HITS, _OFTEN_SHARE * n_words)
 
