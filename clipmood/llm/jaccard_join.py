@@ -30,12 +30,17 @@ from clipmood.sources.workspace import Workspace
 
 # A distinct text. The least node of a component carries its least id.
 _NODE = "struct<lacks_id: boolean, doc_id: long, serial: long>"
+_GROUP_SHINGLES = 1 << 17
+# A text weighs at least this many shingles, which bounds the members of a group.
 _LEAST_WEIGHT = 256
 _COLUMNS_AT_ONCE = 4096
 
 
 def link_similar(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, group_shingles: int = 1 << 17
+    docs: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    group_shingles: int = _GROUP_SHINGLES,
 ) -> DataFrame:
     """Link documents whose sets of word shingles have at least this Jaccard similarity.
 
@@ -49,6 +54,36 @@ def link_similar(
     only if no row of the component has an id. ``group_shingles`` sets the size of a group and
     does not change the result.
     """
+    name = unused_name(docs)
+    classified = _classify(docs, threshold, shingle_words, group_shingles)
+    component = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
+    found = F.struct("n_shingles", component.alias("component_id"), "n_links").alias(name)
+    return with_fields(classified.select("row.*", found), F.col(name)).drop(name)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5
+) -> DataFrame:
+    """Keep one row of each component of ``link_similar``; the columns stay as they are.
+
+    It is the row with the least id, a null id counting as the greatest, or one of several such
+    rows. Rows that link with nothing all stay.
+    """
+    classified = _classify(docs, threshold, shingle_words, _GROUP_SHINGLES)
+    has_copies = (F.col("n_rows") > 1) & (F.col("n_shingles") > 0)
+    leading = classified.where("is_root")
+    first_copies = (
+        leading.where(has_copies & F.col("doc_id").eqNullSafe(F.col("first_id")))
+        .groupBy("digest")
+        .agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+    )
+    return leading.where(~has_copies).select("row.*").union(first_copies.select("row.*"))
+
+
+def _classify(
+    docs: DataFrame, threshold: float, shingle_words: int, group_shingles: int
+) -> DataFrame:
+    """Each document as the struct ``row``, beside its id and the class of its text."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold is above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -75,31 +110,8 @@ def link_similar(
     classes = work.store(_classes(profiles, forest, roots))
     work.release(profiles, groups, forest)
 
-    name = unused_name(docs)
-    rows = docs.select(F.struct("*").alias("row"), _digest(text).alias("digest"))
-    joined = join_totals(rows, classes, "digest", n_docs)
-    component = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("row.doc_id"))
-    found = F.struct("n_shingles", component.alias("component_id"), "n_links").alias(name)
-    return with_fields(joined.select("row.*", found), F.col(name)).drop(name)
-
-
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
-    """Keep one row of each component, that with the least id; the columns stay as they are.
-
-    Of several rows with that id one stays, always the same. Rows that link with nothing all stay,
-    and so do the rows of a component in which no row has an id.
-    """
-    linked = link_similar(docs.select("doc_id", "text", _other_columns(docs)), threshold)
-    leading = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    is_class = (F.col("n_links") > 0) & F.col("component_id").isNotNull()
-    chosen = leading.where(is_class).groupBy("doc_id").agg(F.min(F.struct("text", "others")))
-    kept = chosen.toDF("doc_id", "row").select("doc_id", "row.*")
-    kept = kept.unionByName(leading.where(~is_class).select("doc_id", "text", "others"))
-    return kept.select("text", "others.*").to(docs.schema.toNullable())
-
-
-def _other_columns(docs: DataFrame) -> Column:
-    return F.struct(*(f"`{name}`" for name in docs.drop("text").columns)).alias("others")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest(text).alias("digest"))
+    return join_totals(rows, classes, "digest", n_docs)
 
 
 def _digest(text: Column) -> Column:
@@ -251,5 +263,6 @@ def _classes(profiles: DataFrame, forest: DataFrame, roots: DataFrame) -> DataFr
         "n_shingles",
         F.col("copies").alias("n_rows"),
         F.coalesce("root", "node").doc_id.alias("first_id"),
+        (F.coalesce("root", "node") == F.col("node")).alias("is_root"),
         (F.coalesce("n_links", F.lit(0)) + own_copies).alias("n_links"),
     )

@@ -70,7 +70,8 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, n_rows: int) -> Da
     share = max(n_rows // (_PARTS_PER_TASK * tasks), _LEAST_PART_ROWS)
     parts = F.ceil(F.col("n_rows") / share)
     hot = totals.where(F.col("n_rows") > share).select(key, parts.alias("_parts"))
-    lot = F.pmod(F.xxhash64(*rows.columns), "_parts")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    lot = F.pmod(F.xxhash64(*hashable), "_parts")
     part = F.when(F.col("_parts").isNull(), 0).otherwise(lot)
     salted = rows.join(F.broadcast(hot), key, "left").withColumn("_part", part)
     copied = totals.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))

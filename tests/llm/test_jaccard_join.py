@@ -44,8 +44,8 @@ def test_a_similarity_right_on_the_threshold_links(spark):
 def test_one_document_of_each_class_stays(spark):
     story, other = prose(1, 100), prose(2, 100)
     rows = [(3, story), (2, f"{story} more"), (2, f"{story} more"), (None, story), (7, other)]
-    docs = frame(spark, [*rows, (8, None), (9, None), (None, "alone")])
-    kept = drop_near_duplicates(docs.withColumn("component_id", F.lit("mine")))
+    docs = frame(spark, [*rows, (8, None), (9, None), (None, "alone"), (None, "alone")])
+    kept = drop_near_duplicates(docs.withColumn("component_id", F.expr("map('mine', 1)")))
     assert kept.columns == [*docs.columns, "component_id"]
     assert [row.row for row in in_order(kept)] == [1, 4, 5, 6, 7]
 
