@@ -33,7 +33,11 @@ class LineBlocks:
     share: float = 0.5
 
     def main_text(self, page: str | None) -> str:
-        texts, lengths = self._lay_out(*strip_markup(page or ""))
+        lines, boxes = strip_markup(page or "")
+        # Some pages wrap everything in a form, or in a box that is named like furniture.
+        if not lines and _story(*(unwrapped := strip_markup(page or "", trust_names=False))):
+            lines, boxes = unwrapped
+        texts, lengths = self._lay_out(lines, boxes)
         sums = [sum(lengths[at : at + self.window]) for at in range(len(lengths))]
         surge = min(self.surge, max(sums, default=0))
         runs = []

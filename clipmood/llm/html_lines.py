@@ -15,7 +15,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_LAYOUT_CLASS = re.compile(r"\S*\b(?:has|with|without|no)[-_]\S*")
+_LAYOUT_CLASS = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Kinds of HTML elements.
@@ -66,13 +67,14 @@ class _Element(NamedTuple):
     in_link: bool
 
 
-def strip_markup(page: str) -> tuple[list[Line], list[Box]]:
+def strip_markup(page: str, trust_names: bool = True) -> tuple[list[Line], list[Box]]:
     """The lines, and the boxes from the inside out. Missing and stray end tags are forgiven.
 
     Scripts, styles, comments, controls, hidden elements, page furniture that is named as such, and
-    blocks that are mostly links give no line.
+    blocks that are mostly links give no line. Without ``trust_names``, forms and the names of
+    classes hide nothing.
     """
-    reader, done = _Reader(), 0
+    reader, done = _Reader(trust_names), 0
     for match in _MARKUP.finditer(page):
         if match.start() > done:
             reader.text(page[done : match.start()])
@@ -101,7 +103,8 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 class _Reader:
-    def __init__(self):
+    def __init__(self, trust_names: bool):
+        self._trust_names = trust_names
         self.lines: list[Line] = []
         self.boxes: list[Box] = []
         self._open = [_Element("", 0, "", 0, 0, False, False, False)]
@@ -113,7 +116,8 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self._open[-1].is_hidden:
-            self._pieces.append(text := html.unescape(raw))
+            text = html.unescape(_ENDLESS_NUMBER.sub("\ufffd", raw))
+            self._pieces.append(text)
             self._link_chars += len(text.strip()) * self._open[-1].in_link
             self._after_break &= text.isspace()
 
@@ -130,7 +134,10 @@ class _Reader:
             return
         above, is_block = self._open[-1], tag in _BLOCKS
         self._n_containers += tag in _CONTAINERS
-        is_hidden = above.is_hidden or _is_furniture(tag, attributes, above.in_article)
+        if self._trust_names:
+            is_furniture = _is_furniture(tag, attributes, above.in_article)
+        else:
+            is_furniture = tag != "form" and _is_furniture(tag, "", above.in_article)
         self._depths[tag] += 1
         self._open.append(
             _Element(
@@ -139,7 +146,7 @@ class _Reader:
                 block=tag if is_block else above.block,
                 container=above.inner_container if is_block else above.container,
                 inner_container=self._n_containers if tag in _CONTAINERS else above.inner_container,
-                is_hidden=is_hidden and tag != "main",
+                is_hidden=(above.is_hidden or is_furniture) and tag != "main",
                 in_article=above.in_article or tag in ("article", "main"),
                 in_link=above.in_link or tag == "a",
             )

@@ -39,7 +39,9 @@ PAGES = {
         '<P title="a > b"> 1 &lt; 2 &amp;&#32;&#x1F600;\n\t<b>bo</b>ld<br>3 < 4 &amp;lt; </P>',
         "1 < 2 & 😀 bold 3 < 4 &lt;",
     ),
-    "no article": (f"<nav>{MENU}</nav><footer>{OTHER}</footer>", ""),
+    "all in a form": (f"<form><nav>{MENU}</nav><article>{BODY}</article><p>{OTHER}", ARTICLE),
+    "no article": (f"<nav>{MENU}</nav><div class=ad>{ONE}</div><footer>{OTHER}</footer>", ""),
+    "endless reference": (f"<p>a&#{'9' * 5000};b", "a\ufffdb"),
     "cut off": (f"</div></p><p>{ONE}<a href='", ONE),
     "deep and long": ("<div>" * 3000 + BODY * 500, "\n\n".join([ARTICLE] * 500)),
 }
