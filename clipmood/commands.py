@@ -15,7 +15,7 @@ from clipmood.inputs import Inputs
 from clipmood.jobs import corpus as corpus_jobs
 from clipmood.jobs import end_to_end, ingest, promote, refine, score, study, topics, validate
 from clipmood.jobs import train as training
-from clipmood.jobs.describe import FILES_PER_WAVE, DescriptionStore
+from clipmood.jobs.describe import DescriptionStore
 from clipmood.jobs.evaluate import best_network_name, evaluate_dataset, record_best_network
 from clipmood.operators.describing import Describing
 from clipmood.operators.network import DEFAULT_NETWORK
@@ -63,7 +63,7 @@ def describe(
     by_path: bool = False,
     store: str | None = None,
     retry: bool = False,
-    files_per_wave: int = FILES_PER_WAVE,
+    files_per_wave: int | None = None,
     max_waves: int | None = None,
     problems: str | None = None,
 ) -> DataFrame:

@@ -26,8 +26,8 @@ from clipmood.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-FILES_PER_WAVE = 10_000
-
+_LEAST_FILES_PER_WAVE = 10_000
+_FILES_PER_CORE = 100
 _RESULT = ("status", "summary", "object_text", "error")
 
 
@@ -73,16 +73,19 @@ class DescriptionStore:
         listed: DataFrame,
         videos: VideoSource,
         describing: Describing,
-        files_per_wave: int = FILES_PER_WAVE,
+        files_per_wave: int | None = None,
         max_waves: int | None = None,
         retry: bool = False,
     ) -> int:
         """Describe the listed files that have no result yet, and return the number of waves run.
 
-        Each wave is stored as soon as it is done, so a stop loses at most one. ``max_waves`` ends
-        the run early, for example to stay within a budget. With ``retry``, files that failed or
-        were missing are tried again; one that was described never is.
+        Each wave is stored as soon as it is done, so a stop loses at most one. Unless its size is
+        given, it is large enough to keep all cores busy. ``max_waves`` ends the run early, for
+        example to stay within a budget. With ``retry``, files that failed or were missing are
+        tried again; one that was described never is.
         """
+        cores = listed.sparkSession.sparkContext.defaultParallelism
+        files_per_wave = files_per_wave or max(_LEAST_FILES_PER_WAVE, _FILES_PER_CORE * cores)
         done = self.results().where("status = 'ok'") if retry else self.results()
         counts = listed.dropna(subset=["file_name"]).groupBy("file_name").count()
         pending = checkpoint(counts.toDF("file_name", "n_listed").join(done, "file_name", "anti"))

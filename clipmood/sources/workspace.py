@@ -31,13 +31,20 @@ class Workspace:
         self._tables.append((stored, folder))
         return stored
 
-    def release(self, *tables: DataFrame) -> None:
+    def release(self, *tables: DataFrame | None) -> None:
         """Delete tables that ``store`` of this workspace returned; any other is left alone."""
         for stored, folder in self._tables:
             if any(stored is table for table in tables):
                 file_system, location = files.locate(self._spark, folder)
                 file_system.delete(location, True)
 
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Store the last step, and delete all the earlier ones."""
+        earlier = [stored for stored, _ in self._tables]
+        result = self.store(df)
+        self.release(*earlier)
+        return result
+
 
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:

@@ -9,7 +9,6 @@ from pyspark import TaskContext
 
 from clipmood.describers import describe_raw_clip
 from clipmood.jobs.describe import DescriptionStore, describe_list
-from clipmood.operators import describing
 from clipmood.operators.describing import Describing, describe_files, select_files, with_parts
 from clipmood.queries import descriptions
 from clipmood.sources.tables import read_table
@@ -155,4 +154,11 @@ def test_bytes_stay_in_a_large_table_and_a_single_split_uses_all_cores(spark, tm
 def test_tasks_with_many_cores_give_the_same_descriptions(spark, made_up_dir):
     result = descriptions.describe_videos_with_model(spark, made_up_dir)
     assert_matches_sql(result.drop("describer"), descriptions.DESCRIBE_VIDEOS_SQL, made_up_dir)
-    assert describing.task_profile(14).taskResources["cpus"].amount == 14
+
+
+def test_on_a_cluster_only_the_describing_stage_asks_for_many_cores(inputs, monkeypatch):
+    files = inputs.table("video_files")
+    monkeypatch.setattr(inputs.spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(type(files), "mapInArrow", lambda *_, profile: profile)
+    profile = describe_files(files, Describing.using(describe_raw_clip, cpus_per_task=14))
+    assert profile.taskResources["cpus"].amount == 14 and not profile.executorResources

@@ -15,8 +15,9 @@ from clipmood.plans.corpus import SOURCES, as_pairs
 from clipmood.plans.videos import current_rows
 from clipmood.sources import files, scratch
 from clipmood.sources.schemas import CURRENT_SCORES
-from clipmood.sources.tables import spread
+from clipmood.sources.tables import spread, write_table
 from clipmood.sources.versioned import VersionedTable
+from clipmood.sources.workspace import Workspace
 from tests import by_hand
 
 
@@ -103,6 +104,15 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert all(Path(scratch.shared_folder(spark)).name in path for path in stored.inputFiles())
 
 
+def test_a_workspace_deletes_only_its_own_tables(spark, tmp_path):
+    given, work = write_table(spark.range(3), str(tmp_path / "given")), Workspace(spark, "test")
+    step = work.store(given)
+    step_files = step.inputFiles()
+    work.release(given)
+    assert work.finish(step).count() == given.count() == 3
+    assert not any(files.exists(spark, path) for path in step_files)
+
+
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(0, 100, numPartitions=cores)
