@@ -99,4 +99,4 @@ class Inputs:
 
 
 # Where a ready-made query finds its tables: a folder, or inputs with paths of their own.
-type Tables = str | Inputs
+Tables = str | Inputs

@@ -106,7 +106,7 @@ class StoredVectors(NamedTuple):
         return df.withColumns({name: F.arrow_udf(packed, "binary")(name) for name in texts})
 
 
-type Embedder = WordVectors | StoredVectors
+Embedder = WordVectors | StoredVectors
 
 
 def _look_up(entries: Entries, texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:

@@ -15,6 +15,8 @@ def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
+        # Workers must not find the package in their working folder, as they would not on a cluster.
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
