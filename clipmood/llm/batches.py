@@ -14,7 +14,7 @@ from clipmood.llm.arrays import changes, offsets_of
 
 SLICE_BYTES = 1 << 19
 
-type Columns = dict[str, pa.Array | np.ndarray | list]
+Columns = dict[str, pa.Array | np.ndarray | list]
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:

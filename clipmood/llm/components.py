@@ -10,7 +10,7 @@ from clipmood.sources.workspace import Workspace
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """``node, root`` for the nodes of a two-column table of links; the root is the least node.
 
-    In each round every node points at its least neighbour, and the links move to the nodes that
+    In each pass every node points at its least neighbour, and the links move to the nodes that
     their ends point at. That halves long chains, and ends when every component is a star. A link
     of a node with itself is ignored.
     """

@@ -15,7 +15,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_LAYOUT_CLASS = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
+_LAYOUT_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 

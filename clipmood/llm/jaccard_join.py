@@ -107,8 +107,7 @@ def _classify(
     )
     forest = work.store(opened)
     roots = connected_components(forest.select("node", "partner"), work)
-    classes = work.store(_classes(profiles, forest, roots))
-    work.release(profiles, groups, forest)
+    classes = work.finish(_classes(profiles, forest, roots))
 
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest(text).alias("digest"))
     return join_totals(rows, classes, "digest", n_docs)

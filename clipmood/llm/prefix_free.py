@@ -105,7 +105,7 @@ def order_suffixes(
 def suffix_ranks(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The inverse suffix array of several strings, from 1; equal suffixes get equal ranks.
 
-    This is prefix doubling, except that each round joins as many ranks as fit into 63 bits.
+    This is prefix doubling, except that each pass joins as many ranks as fit into 63 bits.
     """
     lengths = np.diff(offsets)
     left = np.repeat(offsets[1:], lengths) - np.arange(len(symbols))

@@ -64,8 +64,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     spans = work.store(map_slices(sources, partial(_read_spans, window), fields))
     origins = work.store(_shared(spans, "digest"))
     later = join_totals(spans, origins, "digest", spans.count()).where("doc_id > first_id")
-    cuts = work.store(later.groupBy(*KEY).agg(F.collect_set(F.array("start", "end")).alias("cuts")))
-    work.release(paths, spans, origins)
+    ranges = F.collect_set(F.array("start", "end")).alias("cuts")
+    cuts = work.finish(later.groupBy(*KEY).agg(ranges))
 
     cut = struct_udf(_cut, _RESULT)
     return with_findings(docs, cuts, lambda found: cut("text", found.cuts))

@@ -103,9 +103,7 @@ def _mark_repeats(docs: DataFrame, length: int, shard_blocks: int) -> DataFrame:
     blocks = map_slices(with_texts(candidates, docs), partial(_read_blocks, length), fields)
     fields = f"{KEY_FIELDS}, start int, width int, digest binary, copies long"
     suffixes = work.store(map_groups("shard", partial(_sort_shard, length), fields, blocks))
-    marks = work.store(_marks(candidates, suffixes))
-    work.release(candidates, suffixes)
-    return marks
+    return work.finish(_marks(candidates, suffixes))
 
 
 def _parse(length: int, docs: pa.RecordBatch) -> Columns:

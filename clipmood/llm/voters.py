@@ -39,7 +39,7 @@ class Pattern:
     says_toxic: bool = True
 
 
-type Voter = Lexicon | Pattern
+Voter = Lexicon | Pattern
 
 
 def lexicon(name: str, terms: str, says_toxic: bool = True) -> Lexicon:

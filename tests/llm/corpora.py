@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-type Rows = list[tuple[int | None, str | None]]
+Rows = list[tuple[int | None, str | None]]
 
 _SYLLABLES = ("ka", "lo", "mi", "ne", "su", "ta", "vé", "zö", "ri", "語", "Bo", "de")
 

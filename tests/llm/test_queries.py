@@ -3,7 +3,6 @@
 import html
 import re
 import zlib
-from collections import Counter
 from hashlib import sha256
 
 import duckdb
