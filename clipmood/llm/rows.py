@@ -45,11 +45,12 @@ def with_findings(
 
     The findings have at most one row for each ``KEY``.
     """
-    name = unused_name(docs)
-    found = F.col(name)
-    same = F.col("doc_id").eqNullSafe(found.doc_id) & (F.xxhash64("text") == found.text_hash)
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same, "left")
-    return with_fields(joined, derive(found)).drop(name)
+    # With the hash taken before the join, texts that nobody reads afterwards are not shuffled.
+    hashed = docs.withColumn(own_hash := unused_name(docs), F.xxhash64("text"))
+    found = F.col(name := unused_name(hashed))
+    same = F.col("doc_id").eqNullSafe(found.doc_id) & (F.col(own_hash) == found.text_hash)
+    joined = hashed.join(findings.select(F.struct("*").alias(name)), same, "left")
+    return with_fields(joined, derive(found)).drop(own_hash, name)
 
 
 def with_texts(findings: DataFrame, docs: DataFrame) -> DataFrame:
