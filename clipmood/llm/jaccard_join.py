@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from clipmood.llm.arrays import unpack
 from clipmood.llm.components import connected_components
-from clipmood.llm.rows import join_totals, unused_name, with_fields
-from clipmood.llm.shingle_counts import shingle_profiles
+from clipmood.llm.rows import join_totals, total, unused_name, with_fields
+from clipmood.llm.shingle_counts import shingle_profiles, text_digest
 from clipmood.sources.workspace import Workspace
 
 # A distinct text. The least node of a component carries its least id.
@@ -88,17 +88,8 @@ def _classify(
         raise ValueError("the threshold is above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
     work = Workspace(docs.sparkSession, "jaccard")
-    text = F.coalesce("text", F.lit(""))
-    n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length(text))).first()
-
-    texts = (
-        docs.select(text.alias("text"), F.col("doc_id").cast("long").alias("doc_id"))
-        .groupBy("text")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        .withColumn("digest", _digest(F.col("text")))
-    )
     node = F.struct(F.isnull("doc_id"), "doc_id", F.monotonically_increasing_id()).cast(_NODE)
-    profiles = shingle_profiles(texts, n_bytes or 0, shingle_words, least)
+    profiles = shingle_profiles(docs, shingle_words, least, work)
     profiles = work.store(profiles.withColumn("node", node))
 
     groups = work.store(_groups(profiles.where(F.col("label").isNotNull()), group_shingles, work))
@@ -109,12 +100,8 @@ def _classify(
     roots = connected_components(forest.select("node", "partner"), work)
     classes = work.finish(_classes(profiles, forest, roots))
 
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest(text).alias("digest"))
-    return join_totals(rows, classes, "digest", n_docs)
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_digest().alias("digest"))
+    return join_totals(rows, classes, "digest", total(classes, "n_rows"))
 
 
 def _groups(profiles: DataFrame, group_shingles: int, work: Workspace) -> DataFrame:

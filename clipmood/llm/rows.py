@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 KEY = ("doc_id", "text_hash")
 KEY_FIELDS = "doc_id long, text_hash long"
 
-_PARTS_PER_TASK = 2
 _LEAST_PART_ROWS = 64
 
 
@@ -60,15 +59,21 @@ def with_texts(findings: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.join(findings, same).drop("own_id", "own_hash")
 
 
+def hot_share(df: DataFrame, amount: int) -> int:
+    """Half of a task's fair share of an amount.
+
+    At most two keys for each shuffle partition can have more, so a table of these may be broadcast.
+    """
+    return amount // (2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, n_rows: int) -> DataFrame:
     """Join rows with the stored totals of their key, splitting each hot key over many tasks.
 
     ``totals.n_rows`` counts a key's rows, and the argument ``n_rows`` is at least the sum of these
-    counts. A key is hot if it has over half of a task's fair share. So there are at most two hot
-    keys for each shuffle partition, which bounds the broadcast, and all of them are split.
+    counts. Every key beyond ``hot_share`` is split.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(n_rows // (_PARTS_PER_TASK * tasks), _LEAST_PART_ROWS)
+    share = max(hot_share(rows, n_rows), _LEAST_PART_ROWS)
     parts = F.ceil(F.col("n_rows") / share)
     hot = totals.where(F.col("n_rows") > share).select(key, parts.alias("_parts"))
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]

@@ -13,19 +13,29 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipmood.llm.arrays import HashIndex, changes, offsets_of, pack, unpack
 from clipmood.llm.batches import Columns, map_groups, slices
+from clipmood.llm.rows import hot_share, keyed, total
 from clipmood.llm.words import shingle_sets
+from clipmood.sources.workspace import Workspace
 
 _CHUNK_BYTES = 4 << 20
-_PROFILE = "n_shingles long, label long, prefix array<long>, shared binary"
+_ROW_BYTES = 64
+_PROFILE = """
+    digest binary, doc_id long, copies long,
+    n_shingles long, label long, prefix array<long>, shared binary
+"""
+
 
+def text_digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
-def shingle_profiles(texts: DataFrame, n_bytes: int, size: int, threshold: Fraction) -> DataFrame:
-    """Replace ``text`` in a table of distinct texts, of up to ``n_bytes`` in all, by a profile.
+
+def shingle_profiles(docs: DataFrame, size: int, threshold: Fraction, work: Workspace) -> DataFrame:
+    """Each distinct text's ``digest``, least ``doc_id``, number of ``copies``, and its profile.
 
     ``shared`` packs the hashes of the shingles that another text may have. ``prefix`` holds those
     of them that are among the text's rarest, so many that two texts which reach the threshold
@@ -33,15 +43,32 @@ def shingle_profiles(texts: DataFrame, n_bytes: int, size: int, threshold: Fract
     near copies tend to agree on it, and boilerplate that they merely contain has no say. These
     three are null if too few shingles are shared to reach the threshold.
     """
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_chunks = max(n_bytes // _CHUNK_BYTES, 2 * cores)
-    chunks = texts.withColumn("chunk", F.pmod(F.xxhash64("text"), F.lit(n_chunks)))
+    chunks, n_chunks = _distinct_in_chunks(docs, work)
     packed = "chunk long, bucket long, cells binary, amounts binary"
     counts = map_groups("chunk", partial(_count_chunk, size, n_chunks), packed, chunks)
     answers = map_groups("bucket", _count_bucket, packed, counts).where("length(cells) > 0")
-    fields = f"{texts.drop('text').schema.toNullable().toDDL()}, {_PROFILE}"
     profile = partial(_profile_chunk, size, n_chunks, threshold)
-    return map_groups("chunk", profile, fields, chunks, answers)
+    return map_groups("chunk", profile, _PROFILE, chunks, answers)
+
+
+def _distinct_in_chunks(docs: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
+    """Copies merge in their chunk. Only those that would overload a task merge on the way there."""
+
+    def merged(rows: DataFrame, key: str) -> DataFrame:
+        figures = F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies")
+        return rows.groupBy(key, "text").agg(*figures)
+
+    rows = keyed(docs.select("doc_id", "text").fillna({"text": ""})).withColumn("copies", F.lit(1))
+    weight = F.sum(F.octet_length("text") + _ROW_BYTES).alias("n_bytes")
+    weights = work.store(rows.groupBy("text_hash").agg(weight))
+    n_bytes = total(weights, "n_bytes")
+    hot = F.broadcast(weights.where(F.col("n_bytes") > hot_share(docs, n_bytes)))
+    many, few = (rows.join(hot, "text_hash", how) for how in ("semi", "anti"))
+    thinned = few.unionByName(merged(many, "text_hash"))
+
+    n_chunks = max(n_bytes // _CHUNK_BYTES, 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    dealt = thinned.withColumn("chunk", F.pmod("text_hash", F.lit(n_chunks))).repartition("chunk")
+    return merged(dealt, "chunk").withColumn("digest", text_digest()), n_chunks
 
 
 def _cells(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
