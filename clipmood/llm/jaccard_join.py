@@ -8,8 +8,9 @@
 4. A query's overlap with a group's union bounds its overlap with every member. The group is opened,
    and exact overlaps are counted, only for queries whose bound reaches the threshold.
 
-An opened group returns link counts and a spanning forest, never its pairs. Counting links among
-*different* near copies still takes time in the square of their number, in tiles of fixed size.
+An opened group returns link counts and a spanning forest, never its pairs. A crowd of near copies
+that provably all link is a clique. Its links are counted from its size, and its groups are opened
+only for queries from outside, so its cost grows with its size and not with the square of that.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipmood.llm.arrays import unpack
+from clipmood.llm.cliques import clique_links, with_cliques
 from clipmood.llm.components import connected_components
 from clipmood.llm.rows import join_totals, total, unused_name, with_fields
 from clipmood.llm.shingle_counts import shingle_profiles, text_digest
@@ -92,11 +94,14 @@ def _classify(
     profiles = shingle_profiles(docs, shingle_words, least, work)
     profiles = work.store(profiles.withColumn("node", node))
 
-    groups = work.store(_groups(profiles.where(F.col("label").isNotNull()), group_shingles, work))
+    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
+    members = profiles.where(F.col("label").isNotNull()).withColumn("weight", weight)
+    members = with_cliques(members, least, group_shingles, work)
+    groups = work.store(_groups(members, group_shingles, work))
     opened = _tiles(groups, least).mapInArrow(
         partial(_open_groups, least), f"node {_NODE}, partner {_NODE}, n_links long"
     )
-    forest = work.store(opened)
+    forest = work.store(opened.union(clique_links(members, work)))
     roots = connected_components(forest.select("node", "partner"), work)
     classes = work.finish(_classes(profiles, forest, roots))
 
@@ -104,15 +109,15 @@ def _classify(
     return join_totals(rows, classes, "digest", total(classes, "n_rows"))
 
 
-def _groups(profiles: DataFrame, group_shingles: int, work: Workspace) -> DataFrame:
-    """One row for each group. The texts of a label make as many groups as their size asks for."""
-    members = profiles.withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
+def _groups(members: DataFrame, group_shingles: int, work: Workspace) -> DataFrame:
+    """One row for each group. A clique, or the rest of a label, makes as many as it needs."""
+    members = members.withColumn("label", F.struct("clique", F.coalesce("clique", "label")))
     n_groups = F.ceil(F.sum("weight") / group_shingles).alias("n_groups")
     labels = work.store(members.groupBy("label").agg(F.count("*").alias("n_rows"), n_groups))
     group = F.xxhash64("label", F.pmod(F.xxhash64("digest"), "n_groups")).alias("group")
     gathered = (
         join_totals(members, labels, "label", members.count())
-        .groupBy(group)
+        .groupBy(group, "clique")
         .agg(
             F.collect_list(F.struct("node", "copies", "n_shingles", "shared")).alias("members"),
             F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("prefixes"),
@@ -145,23 +150,31 @@ def _incidence(groups: pa.Array) -> pa.Array:
 
 
 def _tiles(groups: DataFrame, least: Fraction) -> DataFrame:
-    """Each group beside itself, and beside every heavier group that could hold a partner."""
+    """Each group beside itself and every heavier group that could hold a partner.
+
+    A group first meets the cliques that have its shingles, and only then their groups. So the
+    tiles within a clique, which need no opening, are never formed.
+    """
     rank = F.struct("weight", "group").alias("rank")
-    matrix = groups.select(F.explode("prefixes").alias("shingle"), rank, "smallest", "largest")
+    shingle = F.explode("prefixes").alias("shingle")
+    matrix = groups.select(shingle, "clique", rank, "smallest", "largest")
+    holders = matrix.select("shingle", F.col("clique").alias("holder")).distinct()
+    queries = matrix.join(holders, "shingle").where("(clique = holder) IS NOT TRUE")
+    meet = F.expr("query.shingle = target.shingle AND query.holder <=> target.clique")
 
     def can_reach(one: str, other: str) -> Column:
         largest, smallest = F.col(f"{one}.largest"), F.col(f"{other}.smallest")
         return largest * least.denominator >= smallest * least.numerator
 
     pairs = (
-        matrix.alias("query")
-        .join(matrix.alias("target"), "shingle")
+        queries.alias("query")
+        .join(matrix.alias("target"), meet)
         .where(F.col("query.rank") < F.col("target.rank"))
         .where(can_reach("query", "target") & can_reach("target", "query"))
         .select("query.rank.group", "target.rank.group")
         .toDF("query_group", "target_group")
         .distinct()
-        .union(groups.select("group", "group"))
+        .union(groups.where("clique IS NULL").select("group", "group"))
     )
     for side in ("query", "target"):
         content = F.struct("members", "incidence.union", "incidence.bits").alias(side)

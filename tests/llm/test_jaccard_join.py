@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from clipmood.llm import jaccard_join
 from clipmood.llm.components import connected_components
 from clipmood.llm.jaccard_join import drop_near_duplicates, link_similar
 from clipmood.sources.workspace import Workspace
@@ -35,6 +36,45 @@ def test_links_what_brute_force_links(spark, percent, group_shingles):
     assert results == linked_by_brute_force(rows, percent)
 
 
+def near_copies(seed: int, n_copies: int, most_edits: int) -> list[str]:
+    """One made-up story, with a few words replaced in each copy."""
+    chance, copies = random.Random(seed), []
+    for number in range(n_copies):
+        words = prose(seed, 150).split()
+        for place in chance.sample(range(len(words)), chance.randint(1, most_edits)):
+            words[place] = f"edit{number}"
+        copies.append(" ".join(words))
+    return copies
+
+
+@pytest.mark.parametrize("percent", [60, 75, 100])
+def test_crowds_with_fringes_link_as_by_brute_force(spark, percent):
+    crowd = near_copies(1, 200, most_edits=6)
+    longer = [f"{text} {prose(2, 30)}" for text in near_copies(1, 80, most_edits=1)]
+    much_longer = [f"{text} {prose(3, 70)}" for text in near_copies(1, 60, most_edits=1)]
+    excerpt = " ".join(prose(1, 150).split()[:40])
+    texts = [*crowd, *crowd[:20], *longer, *much_longer, excerpt, *near_copies(4, 50, most_edits=2)]
+    rows = [(None if n % 17 == 0 else 1000 - n, text) for n, text in enumerate(texts)]
+    found = in_order(link_similar(frame(spark, rows), percent / 100, group_shingles=2048))
+    results = [(row.n_shingles, row.component_id, row.n_links) for row in found]
+    assert results == linked_by_brute_force(rows, percent)
+
+
+def test_a_crowd_of_close_copies_is_linked_without_opening_a_group(spark, monkeypatch):
+    tiles_of, n_tiles = jaccard_join._tiles, []
+
+    def counted(*arguments):
+        tiles = tiles_of(*arguments)
+        n_tiles.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    docs = frame(spark, list(enumerate(near_copies(1, 3000, most_edits=2))))
+    found = link_similar(docs, group_shingles=8192).select("component_id", "n_links").collect()
+    assert list(map(tuple, found)) == [(0, 2999)] * 3000
+    assert n_tiles == [0]
+
+
 def test_a_similarity_right_on_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h"), (2, "A B C D E F G"), (3, "a b c d e f"), (4, "É"), (5, "é")]
     found = in_order(link_similar(frame(spark, rows)))
