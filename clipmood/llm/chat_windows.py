@@ -11,7 +11,7 @@ import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -32,7 +32,7 @@ DEFAULT_TOKENIZER = "piece_bpe_32k.model"
 _WINDOW = """
     conv_id long, segment long, window int, n_turns int, n_repeated int, text string,
     loss_spans array<struct<start: int, end: int>>, token_ids array<int>, loss_mask array<boolean>,
-    n_tokens int, over_budget boolean
+    n_tokens int, over_budget boolean, is_split boolean
 """
 _LAST_TURN = (1 << 63) - 1
 _ROWS_AT_ONCE = 1024
@@ -64,7 +64,9 @@ def format_chats(
     ``segment`` and ``window`` order a conversation's windows. Each has its ``text``, in which the
     first ``n_repeated`` turns are context and ``n_turns`` are new; ``loss_spans``, the code points
     of the new assistant texts; ``token_ids`` with their ``loss_mask``; and ``n_tokens``. The
-    tokenizer is a SentencePiece model, by default from the folder in ``TOKENIZER_DIR``.
+    tokenizer is a SentencePiece model, by default from the folder in ``TOKENIZER_DIR``. Unless
+    a conversation ``is_split`` over segments, its windows come out together and in order, so they
+    can be processed as a whole without another shuffle.
 
     No text is cut: a turn that does not fit beside the system turn gets a window of its own,
     marked ``over_budget``. The first system turn is the one retained. A null text or role is
@@ -84,7 +86,10 @@ def format_chats(
 
 
 def _segments(turns: DataFrame, policy: WindowPolicy) -> DataFrame:
-    """Each turn as a new one of its own segment, and as context of the segments that repeat it."""
+    """Each turn as a new one of its own segment, and as context of the segments that repeat it.
+
+    A row without a turn, which sorts first, tells a first segment that others follow.
+    """
     size = policy.segment_turns
     own = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
@@ -106,7 +111,9 @@ def _segments(turns: DataFrame, policy: WindowPolicy) -> DataFrame:
         "conv_id", "system.turn", "system.role", "system.text", "segment"
     )
     context = history.unionByName(system).withColumn("is_new", F.lit(False))
-    return own.withColumn("is_new", F.lit(True)).unionByName(context)
+    notices = later.select("conv_id", F.lit(0).alias("segment")).distinct()
+    rows = own.withColumn("is_new", F.lit(True)).unionByName(context)
+    return rows.unionByName(notices, allowMissingColumns=True)
 
 
 class _Turn(NamedTuple):
@@ -130,16 +137,27 @@ def _format_partition(
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = SentencePieceProcessor(model_proto=model)
     rows = (row for batch in batches for row in batch.to_pylist())
-    windows = (
-        {"conv_id": conv_id, "segment": segment, "window": number}
-        | _render(tokenizer.bos_id(), policy.budget, repeated, new)
-        for (conv_id, segment), own in groupby(rows, itemgetter("conv_id", "segment"))
-        for number, (repeated, new) in enumerate(_spans(tokenizer, policy, own))
-    )
+    segments = groupby(rows, itemgetter("conv_id", "segment"))
+    windows = chain.from_iterable(_format_segment(tokenizer, policy, own) for _, own in segments)
     for some in batched(windows, _ROWS_AT_ONCE // 4):
         yield pa.RecordBatch.from_pylist(some, schema)
 
 
+def _format_segment(
+    tokenizer: SentencePieceProcessor, policy: WindowPolicy, rows: Iterator[dict]
+) -> Iterator[dict]:
+    first = next(rows)
+    is_notice = first["turn"] is None
+    place = {
+        "conv_id": first["conv_id"],
+        "segment": first["segment"],
+        "is_split": is_notice or first["segment"] > 0,
+    }
+    spans = _spans(tokenizer, policy, rows if is_notice else chain([first], rows))
+    for number, (repeated, new) in enumerate(spans):
+        yield place | {"window": number} | _render(tokenizer.bos_id(), policy.budget, repeated, new)
+
+
 def _spans(
     tokenizer: SentencePieceProcessor, policy: WindowPolicy, rows: Iterable[dict]
 ) -> Iterator[tuple[list[_Turn], list[_Turn]]]:

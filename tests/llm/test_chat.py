@@ -70,6 +70,16 @@ def test_odd_rows_and_empty_tables(spark):
     assert windows_by_conversation(spark, []) == {}
 
 
+def test_only_conversations_beyond_the_first_segment_are_split(spark):
+    numbers = {1: range(16), 2: range(17), 3: [0, 900], 4: [40], None: [0, None]}
+    rows = [(own, n, "user", prose(1, 20)) for own in numbers for n in numbers[own]]
+    found = windows_by_conversation(spark, rows)
+    assert {own: {window.is_split for window in found[own]} for own in found} == {
+        own: {own != 1} for own in numbers
+    }
+    assert all(len(new_turns(found[own])) == len(numbers[own]) for own in numbers)
+
+
 def test_a_policy_without_room_is_refused():
     with pytest.raises(ValueError):
         WindowPolicy(budget=0)
