@@ -176,6 +176,9 @@ def _tiles(groups: DataFrame, least: Fraction) -> DataFrame:
         .distinct()
         .union(groups.where("clique IS NULL").select("group", "group"))
     )
+    # Two ids say nothing of a tile's work, and by their size Spark would give all to one task.
+    n_tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.repartition(n_tasks, "query_group", "target_group")
     for side in ("query", "target"):
         content = F.struct("members", "incidence.union", "incidence.bits").alias(side)
         key = f"{side}_group"

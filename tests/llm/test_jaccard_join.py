@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -60,19 +61,30 @@ def test_crowds_with_fringes_link_as_by_brute_force(spark, percent):
     assert results == linked_by_brute_force(rows, percent)
 
 
-def test_a_crowd_of_close_copies_is_linked_without_opening_a_group(spark, monkeypatch):
-    tiles_of, n_tiles = jaccard_join._tiles, []
+@pytest.fixture
+def tiles_by_task(monkeypatch) -> Counter:
+    tiles_of, counts = jaccard_join._tiles, Counter()
 
     def counted(*arguments):
         tiles = tiles_of(*arguments)
-        n_tiles.append(tiles.count())
+        counts.update(task for (task,) in tiles.select(F.spark_partition_id()).collect())
         return tiles
 
     monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    return counts
+
+
+def test_the_tiles_of_a_loose_crowd_are_shared_among_tasks(spark, tiles_by_task):
+    docs = frame(spark, list(enumerate(near_copies(1, 300, most_edits=7))))
+    link_similar(docs, group_shingles=2048)
+    assert max(tiles_by_task.values()) < tiles_by_task.total() / 4
+
+
+def test_a_crowd_of_close_copies_is_linked_without_opening_a_group(spark, tiles_by_task):
     docs = frame(spark, list(enumerate(near_copies(1, 3000, most_edits=2))))
     found = link_similar(docs, group_shingles=8192).select("component_id", "n_links").collect()
     assert list(map(tuple, found)) == [(0, 2999)] * 3000
-    assert n_tiles == [0]
+    assert not tiles_by_task
 
 
 def test_a_similarity_right_on_the_threshold_links(spark):
