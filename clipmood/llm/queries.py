@@ -92,8 +92,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence that each document declares."""
-    return fit_licence_model(spark).scan(documents(spark, folder)).drop("text")
+    """The licence that each document declares, found with DataFrame functions alone."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return fit_licence_model(spark).scan(docs).drop("text")
 
 
 def is_held_out() -> Column:
