@@ -16,6 +16,7 @@ from clipmood.sources.schemas import VECTOR_DATASET, ddl
 from clipmood.sources.scratch import store
 from clipmood.sources.tables import write_table
 from clipmood.sources.versioned import VersionedTable
+from clipmood.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -89,11 +90,12 @@ class GrowingCorpus:
         """
         key = ["digest", "category"]
         offered = labelled(pairs).select(*PAIR, digest("clean_text").alias("digest"))
-        offered = store(offered.dropDuplicates(key))
-        new = offered.join(self._table.read(among=offered.select(key)).select(key), key, "anti")
-        version = self._table.add(
-            keep_usable(new, cleaner).withColumn("first_batch", F.lit(batch_number))
-        )
+        with Workspace(pairs.sparkSession, "merge") as work:
+            offered = work.store(offered.dropDuplicates(key))
+            new = offered.join(self._table.read(among=offered.select(key)).select(key), key, "anti")
+            version = self._table.add(
+                keep_usable(new, cleaner).withColumn("first_batch", F.lit(batch_number))
+            )
         n_inserted = self._table.read_version(version).count()
         log.info("batch %d inserted %d rows", batch_number, n_inserted)
         return n_inserted

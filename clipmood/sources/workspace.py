@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,8 @@ class Workspace:
     """Parquet tables in the shared folder, which outlive any executor and cut the lineage.
 
     A stored step needs its shuffle files no more, so Spark is told to free them at once. The
-    job's disk use is then that of its largest step, not the sum of all steps.
+    job's disk use is then that of its largest step, not the sum of all steps. As a context
+    manager it deletes its tables at the end of the block, also after an error.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -23,6 +25,12 @@ class Workspace:
         self._purpose = purpose
         self._tables: list[tuple[DataFrame, str]] = []
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*(stored for stored, _ in self._tables))
+
     def store(self, df: DataFrame) -> DataFrame:
         folder = new_folder(self._spark, self._purpose)
         with _setting(self._spark, _SHUFFLE_CLEANUP, "true"):

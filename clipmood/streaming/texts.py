@@ -17,8 +17,8 @@ from clipmood.plans.corpus import PAIR, keep_usable, labelled
 from clipmood.plans.evaluation import with_outcome
 from clipmood.plans.reviews import score_usable_reviews
 from clipmood.plans.summaries import ADDRESS
-from clipmood.sources.scratch import checkpoint
 from clipmood.sources.versioned import VersionedTable
+from clipmood.sources.workspace import Workspace
 from clipmood.streaming.runner import LARGE_STATE, Run, Totals, into
 
 _WINDOWS = Totals(
@@ -109,19 +109,23 @@ def compare_summaries(
 
     def compare(batch: DataFrame, number: int) -> None:
         texts.add(cleaner.clean(batch, clean="text").drop("text"), number)
-        at_hand = checkpoint(texts.read(among=texts.read_version(number).select(ADDRESS)))
-        # New human rows meet all machine rows, and earlier human rows meet only the new ones.
-        is_new = F.col("version") == number
-        partners = F.array_distinct(F.array(F.lit(True), ~is_new))
-        human = at_hand.where("is_human").withColumn("is_new", is_new)
-        machine = at_hand.where("NOT is_human").withColumn("is_new", F.explode(partners))
-        columns = F.struct(ADDRESS, "is_new"), "row_id", "clean"
-        pairs = salted_join(
-            human.select(*columns).toDF("meeting", "summary_id", "human_clean"),
-            machine.select(*columns).toDF("meeting", "result_id", "machine_clean"),
-            "meeting",
-        )
-        compared = summaries.with_similarity(pairs.drop("meeting"), vectors)
-        table.add(compared.select("summary_id", "result_id", "similarity"), number)
+        with Workspace(spark, "summaries") as work:
+            at_hand = work.store(texts.read(among=texts.read_version(number).select(ADDRESS)))
+            compared = summaries.with_similarity(_new_pairs(at_hand, number), vectors)
+            table.add(compared.select("summary_id", "result_id", "similarity"), number)
 
     return run.start(summaries.both_sides(humans, described), compare)
+
+
+def _new_pairs(texts: DataFrame, version: int) -> DataFrame:
+    """New human rows meet all machine rows, and earlier human rows meet only the new ones."""
+    is_new = F.col("version") == version
+    partners = F.array_distinct(F.array(F.lit(True), ~is_new))
+    human = texts.where("is_human").withColumn("is_new", is_new)
+    machine = texts.where("NOT is_human").withColumn("is_new", F.explode(partners))
+    columns = F.struct(ADDRESS, "is_new"), "row_id", "clean"
+    return salted_join(
+        human.select(*columns).toDF("meeting", "summary_id", "human_clean"),
+        machine.select(*columns).toDF("meeting", "result_id", "machine_clean"),
+        "meeting",
+    ).drop("meeting")

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from clipmood.inputs import Inputs
 from clipmood.operators.lookup import MAX_BROADCAST_WORDS_SETTING
+from clipmood.sources.scratch import checkpoint, shared_folder
 from tests import made_up
 
 
@@ -26,6 +27,20 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def new_scratch_files(spark):
+    """A function that lists the files which the test has left in the shared folder so far."""
+
+    def listed() -> set[Path]:
+        folder = Path(shared_folder(spark).removeprefix("file:"))
+        return {path for path in folder.rglob("*") if path.is_file()}
+
+    # The first checkpoint of a session moves the shared folder into a subfolder of its own.
+    checkpoint(spark.range(1))
+    before = listed()
+    return lambda: listed() - before
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at several scales."""

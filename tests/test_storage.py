@@ -104,6 +104,20 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert all(Path(scratch.shared_folder(spark)).name in path for path in stored.inputFiles())
 
 
+def test_a_merged_batch_leaves_no_scratch_files(inputs, cleaner, tmp_path, new_scratch_files):
+    batch = as_pairs(SOURCES[0], inputs.table(SOURCES[0]))
+    assert GrowingCorpus(inputs.spark, str(tmp_path)).merge(batch, cleaner, 0) > 0
+    assert not new_scratch_files()
+
+
+def test_a_workspace_block_tidies_up_after_an_error(spark, new_scratch_files):
+    with pytest.raises(InterruptedError), Workspace(spark, "test") as work:
+        work.store(spark.range(3))
+        assert new_scratch_files()
+        raise InterruptedError
+    assert not new_scratch_files()
+
+
 def test_a_workspace_deletes_only_its_own_tables(spark, tmp_path):
     given, work = write_table(spark.range(3), str(tmp_path / "given")), Workspace(spark, "test")
     step = work.store(given)

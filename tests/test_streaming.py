@@ -118,7 +118,7 @@ def test_a_stream_goes_on_when_its_dictionaries_cross_the_broadcast_bound(
     _check_stream(name, *(inputs, joining_inputs)[::direction], tmp_path, monkeypatch)
 
 
-def test_each_summary_is_stored_once_and_cleaned(inputs, tmp_path):
+def test_each_summary_is_stored_once_and_cleaned(inputs, tmp_path, new_scratch_files):
     tables = STREAMS["summary-similarity"][0]
     for table in tables:
         pq.write_to_dataset(made_up.table(table), tmp_path / table)
@@ -127,6 +127,7 @@ def test_each_summary_is_stored_once_and_cleaned(inputs, tmp_path):
     stored = pq.read_table(list(tmp_path.glob("summaries/*/*/*.parquet")))
     assert stored.num_rows == sum(len(made_up.ROWS[table]) for table in tables)
     assert stored.column_names == ["is_human", "row_id", "web_video_url", "clean", "version"]
+    assert not new_scratch_files()
 
 
 def test_downloads_are_described_once_as_they_land(spark, tmp_path):
