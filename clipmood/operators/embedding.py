@@ -23,10 +23,12 @@ class WordVectors:
 
     A text's vector is the sum of its tokens' embeddings over the number of tokens, in double
     precision. A token without an embedding adds zeros but counts. Null texts give null.
+    A table that also has ``n_occurrences`` keeps its common words at hand, however large it is.
     """
 
     def __init__(self, table: DataFrame, size_if_empty: int = VECTOR_SIZE):
-        self._words = WordTable(table.select("word", "embedding"), tokens)
+        counts = [name for name in table.columns if name == "n_occurrences"]
+        self._words = WordTable(table.select("word", *counts, "embedding"), tokens, *counts)
         first = self._words.first_entry()
         self.size = len(first["embedding"]) if first else size_if_empty
 

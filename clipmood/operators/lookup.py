@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipmood.functions.arrays import keep_valid
+from clipmood.operators.ranking import is_among_largest
 from clipmood.sources.scratch import store
 
 MAX_BROADCAST_WORDS_SETTING = "spark.clipmood.maxBroadcastWords"
 MAX_BROADCAST_WORDS = 500_000
-MAX_BROADCAST_BYTES = 256 * 2**20
+# Every Python worker holds a copy of its own, and an executor has two or more for each core.
+MAX_BROADCAST_BYTES = 32 * 2**20
 BLOCK_BYTES = 8 * 2**20
 BLOCKS_PER_TASK = 16
 # What a row is taken to weigh beside its texts, results included.
@@ -56,17 +58,27 @@ class WordTable:
     A table within the broadcast bounds is sent to every executor, and lookups shuffle nothing.
     A larger one stays distributed: texts are cut into blocks, and each block is joined with only
     the entries it uses. A word is asked for once per block, so common words cause no skew.
+    If a column tells the ``frequency`` of its words, the commonest are still sent out, and only
+    the texts with some other word are joined.
     """
 
-    def __init__(self, entries: DataFrame, words_of: Callable[[str], Column]):
+    def __init__(
+        self, entries: DataFrame, words_of: Callable[[str], Column], frequency: str | None = None
+    ):
         """``words_of(text column)`` must give the words that a text may look up."""
-        self._entries, self._words_of, self._shared = entries, words_of, None
+        self._entries = entries.drop(frequency) if frequency else entries
+        self._words_of, self._shared, self._common = words_of, None, None
         spark = entries.sparkSession
         max_words = int(spark.conf.get(MAX_BROADCAST_WORDS_SETTING, str(MAX_BROADCAST_WORDS)))
-        n_words, n_bytes = entries.agg(F.count("*"), F.sum(_row_bytes(entries))).first()
+        n_words, n_bytes = entries.agg(F.count("*"), F.sum(_row_bytes(self._entries))).first()
         if n_words <= max_words and (n_bytes or 0) <= MAX_BROADCAST_BYTES:
-            table = entries.toArrow().combine_chunks()
+            table = self._entries.toArrow().combine_chunks()
             self._shared = spark.sparkContext.broadcast({"table": table})
+        elif frequency and n_words and max_words > 0:
+            room = min(max_words, MAX_BROADCAST_BYTES * n_words // n_bytes)
+            commonest = entries.where(is_among_largest(entries, frequency, room))
+            common = WordTable(commonest.drop(frequency), words_of)
+            self._common = common if common._shared else None
 
     def first_entry(self) -> dict | None:
         rows = self._shared.value["table"] if self._shared else self._entries.limit(1).toArrow()
@@ -76,6 +88,10 @@ class WordTable:
         self, df: DataFrame, kernel: Kernel, data_type: str, outputs: Mapping[str, Sequence[str]]
     ) -> DataFrame:
         """Add each output column as ``kernel(entries, *its text columns)``, batch by batch."""
+        if self._shared is None and df.isStreaming:
+            raise ValueError("apply this dictionary inside foreachBatch")
+        if self._common:
+            return self._apply_in_parts(df, kernel, data_type, outputs)
         if self._shared is None:
             return self._apply_by_join(df, kernel, data_type, outputs)
         shared = self._shared
@@ -90,12 +106,23 @@ class WordTable:
         function = F.arrow_udf(look_up, data_type).asNondeterministic()
         return df.withColumns({name: function(*texts) for name, texts in outputs.items()})
 
+    def _apply_in_parts(
+        self, df: DataFrame, kernel: Kernel, data_type: str, outputs: Mapping[str, Sequence[str]]
+    ) -> DataFrame:
+        words = F.flatten(F.array_compact(F.array(*map(self._words_of, _text_columns(outputs)))))
+        flagged = self._common.apply(
+            df.withColumn("_words", words), _has_unlisted, "boolean", {"_is_rare": ["_words"]}
+        )
+        rows = store(flagged.drop("_words"))
+        rare, usual = (rows.where(test).drop("_is_rare") for test in ("_is_rare", "NOT _is_rare"))
+        return self._common.apply(usual, kernel, data_type, outputs).unionByName(
+            self._apply_by_join(rare, kernel, data_type, outputs)
+        )
+
     def _apply_by_join(
         self, df: DataFrame, kernel: Kernel, data_type: str, outputs: Mapping[str, Sequence[str]]
     ) -> DataFrame:
-        if df.isStreaming:
-            raise ValueError("apply this dictionary inside foreachBatch")
-        text_columns = sorted({text for texts in outputs.values() for text in texts})
+        text_columns = _text_columns(outputs)
         blocks, n_tasks = _in_blocks(df, text_columns)
         wanted = functools.reduce(
             DataFrame.union,
@@ -117,6 +144,15 @@ class WordTable:
         return pairs.applyInArrow(look_up, schema).drop("_block")
 
 
+def _text_columns(outputs: Mapping[str, Sequence[str]]) -> list[str]:
+    return sorted({text for texts in outputs.values() for text in texts})
+
+
+def _has_unlisted(entries: Entries, lists: pa.ListArray) -> pa.Array:
+    listed = keep_valid(lists, entries.rows_of(lists.values))
+    return pc.less(listed.value_lengths(), lists.value_lengths())
+
+
 def _row_bytes(df: DataFrame) -> Column:
     """About how much room a row of texts, numbers and arrays of either takes in Arrow."""
 

@@ -14,6 +14,16 @@ def top_per_group(
     return df.withColumn("place", place).where(F.col("place") <= count)
 
 
+def is_among_largest(df: DataFrame, column: str, count: int) -> Column:
+    """A condition that picks at most ``count`` rows of a stored table, those of largest value.
+
+    Rows that tie at the limit are all left out. Only that column is read to find the limit.
+    """
+    largest = df.select(column).dropna().orderBy(F.desc(column)).limit(count + 1)
+    n_rows, least = largest.agg(F.count("*"), F.min(column)).first()
+    return F.isnotnull(column) & (F.col(column) > least if n_rows > count else F.lit(True))
+
+
 def first_per_group(
     df: DataFrame, groups: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +11,7 @@ from clipmood.functions.labels import SENTIMENTS, class_of_category
 from clipmood.functions.scores import log_loss, predicted_class
 from clipmood.inputs import Inputs
 from clipmood.operators import lookup
+from clipmood.operators.embedding import WordVectors
 from clipmood.operators.network import Network, in_groups
 from clipmood.operators.scoring import Scorer
 from clipmood.plans.evaluation import disagreement, full_report, tally
@@ -130,6 +132,28 @@ def test_a_dictionary_of_too_many_bytes_is_not_fetched(inputs, monkeypatch):
     lookup.WordTable(inputs.table("word_vectors"), F.col)
 
 
+def test_workers_get_only_the_common_words_of_a_large_vocabulary(spark, monkeypatch):
+    sent, broadcast = [], SparkContext.broadcast
+
+    def weighed(context, value):
+        sent.append(value["table"].nbytes if isinstance(value, dict) else 0)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", weighed)
+    table = spark.range(100_000).selectExpr(
+        "'w' || id AS word",
+        "if(id < 100, 50, 1) AS n_occurrences",
+        "array_repeat(float(id), 100) AS embedding",
+    )
+    vectors, texts = WordVectors(table), ["w1 w3", "w2 w99998", "w4 unknown", None, "w1 w3"]
+    assert 0 < sum(sent) < 100_000
+    rows = vectors.embed(_frame(spark, texts), v="clean").sort("id").collect()
+    assert [row.v for row in rows] == [mean and [mean] * 100 for mean in (2, 50_000, 2, None, 2)]
+    pairs = _frame(spark, texts).withColumn("other", F.expr("if(id = 0, 'w500', 'w5')"))
+    compared = vectors.with_similarity(pairs, "clean", "other").sort("id").collect()
+    assert [row.similarity for row in compared] == [1, 1, 1, None, 1]
+
+
 def test_joined_lookups_hold_across_many_blocks(joining_inputs, monkeypatch):
     monkeypatch.setattr(lookup, "BLOCK_BYTES", 100)
     texts = _frame(joining_inputs.spark, TEXTS[:3] * 7).repartition(2)
