@@ -1,119 +1,134 @@
-"""An inverted file over unit vectors: two levels of k-means cells, all kept in tables.
+"""An inverted file over unit vectors: two levels of k-means cells.
 
-The first level has the square root of the number of cells, and each of its cells is divided again.
-So a vector meets few centres however many cells there are, and no task holds all centres.
+The first level has the square root of the number of cells. Its few centres go to the rows, so
+fitting it shuffles only sums. Its cells are divided again by the task that searches them, so a
+query is never copied for the many small cells that it visits.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipmood.functions.arrays import to_matrix, unit_rows, vector_sum
-from clipmood.sources.scratch import checkpoint
-
-ROWS_PER_TASK = 8192
+from clipmood.functions.arrays import to_lists, to_matrix, unit_rows, vector_sum
 
 _LLOYD_STEPS = 2
 _ROWS_AT_ONCE = 256
 
 
-class CellIndex(NamedTuple):
-    """The vectors with their ``cell``, and for each level its ``parent, cell, size, centre``."""
+class Cells(NamedTuple):
+    """The id, the centre and the number of vectors of each cell of one level. None is empty."""
 
-    filed: DataFrame
-    levels: list[DataFrame]
+    ids: np.ndarray
+    centres: np.ndarray
+    sizes: np.ndarray
 
-    def visits(self, queries: DataFrame, key: str, margin: float, least: int) -> DataFrame:
-        """Each query once for every ``cell`` that it should search, with ``least`` vectors in all.
+    def visits(self, queries: np.ndarray, margin: float, least: int) -> np.ndarray:
+        """For each query, flags for the cells that it should search, with ``least`` vectors in all.
 
         Beside its nearest cell, a query visits those whose border with that cell is closer than
         ``margin`` times the nearest centre. So one deep inside a cell visits few, and one between
         cells many.
         """
-        visits = queries.withColumn("cell", F.lit(0).cast("bigint"))
-        for centres in self.levels:
-            visits = checkpoint(_route(visits, key, centres, margin, least).drop("parent"))
+        centres, visits = self.centres, np.zeros((len(queries), len(self.ids)), bool)
+        for block, chosen in zip(_blocks(queries), _blocks(visits), strict=True):
+            cosines = block @ centres.T
+            nearest, best = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True)
+            reach = margin * _distance(best) * _distance(centres[nearest] @ centres.T)
+            order = np.argsort(-cosines, axis=1)[:, :least]
+            sizes = self.sizes[order]
+            np.put_along_axis(chosen, order, sizes.cumsum(axis=1) - sizes < least, axis=1)
+            chosen |= best - cosines <= reach
         return visits
 
+    def visited_by(self, vector: str, margin: float, least: int) -> Column:
+        """The ids of the cells that ``visits`` chooses for a column of queries."""
+
+        def visited(queries: pa.Array) -> pa.Array:
+            rows, chosen = np.nonzero(self.visits(to_matrix(queries), margin, least))
+            offsets = np.searchsorted(rows, np.arange(len(queries) + 1))
+            return pa.ListArray.from_arrays(offsets, self.ids[chosen])
 
-def build_index(vectors: DataFrame, key: str, n_vectors: int, cell_size: int) -> CellIndex:
-    """Fit the centres to all stored rows of ``key, vector``, and file every row."""
-    filed, levels = vectors.withColumn("cell", F.lit(0).cast("bigint")), []
-    n_axes = max((len(row.vector) for row in vectors.take(1)), default=1)
-    for size in (math.sqrt(max(n_vectors, 1) * cell_size), cell_size):
-        centres = _seeds(filed, key, size)
-        for _ in range(_LLOYD_STEPS):
-            centres = checkpoint(_means(filed, key, centres, n_axes))
-        filed = checkpoint(_route(filed, key, centres, margin=-1, least=0).drop("parent"))
-        sizes = filed.groupBy("cell").agg(F.count("*").alias("size"))
-        levels.append(checkpoint(centres.drop("size").join(sizes, "cell")))
-    return CellIndex(filed, levels)
+        return F.arrow_udf(visited, "array<bigint>").asNondeterministic()(vector)
 
+    def nearest_to(self, vector: str) -> Column:
+        """The id of the cell in which a vector is filed."""
 
-def _shares(rows: DataFrame, size: float) -> DataFrame:
-    """Into how many shares of that size each cell falls; there is a row per first-level cell."""
-    return F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("n_shares")))
+        def nearest(vectors: pa.Array) -> pa.Array:
+            return pa.array(self.ids[_nearest(to_matrix(vectors), self.centres)])
 
+        return F.arrow_udf(nearest, "bigint").asNondeterministic()(vector)
 
-def _seeds(rows: DataFrame, key: str, size: float) -> DataFrame:
-    cell = F.xxhash64("cell", F.pmod(F.xxhash64(key, "cell"), "n_shares"))
-    return (
-        rows.join(_shares(rows, size), "cell")
-        .groupBy(F.col("cell").alias("parent"), cell.alias("child"))
-        .agg(F.count("*"), F.min_by("vector", F.xxhash64(key)))
-        .toDF("parent", "cell", "size", "centre")
-    )
 
+def first_level(vectors: DataFrame, key: str, n_vectors: int, cell_size: int) -> Cells:
+    """Fit the centres to all stored rows of ``key, vector``, of which there must be some."""
+    n_cells, root = math.ceil(math.sqrt(n_vectors / cell_size)), F.lit(0).cast("bigint")
+    cell = F.xxhash64(root, F.pmod(F.xxhash64(key, root), n_cells)).alias("cell")
+    cells = _fetched(vectors.groupBy(cell).agg(F.min_by("vector", F.xxhash64(key)), F.count("*")))
+    for _ in range(_LLOYD_STEPS):
+        cells = _means(vectors, cells)
+    filled = _means(vectors, cells)
+    return filled._replace(centres=cells.centres[np.isin(cells.ids, filled.ids)])
 
-def _with_centres(rows: DataFrame, key: str, centres: DataFrame):
-    """Bounded shares of each cell's rows, each beside the centres into which that cell divides."""
-    shares = _shares(rows, ROWS_PER_TASK)
-    dealt = rows.join(shares, "cell").withColumn("share", F.pmod(F.xxhash64(key), "n_shares"))
-    copied = centres.withColumnRenamed("cell", "child").join(shares.toDF("parent", "n"), "parent")
-    copied = copied.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-    return dealt.groupBy("cell", "share").cogroup(copied.groupBy("parent", "copy"))
 
+def second_level(
+    vectors: np.ndarray, lots: np.ndarray, cell_size: int
+) -> tuple[Cells, list[np.ndarray]]:
+    """Divide the vectors of one task into cells; also give each cell's rows in ascending order.
 
-def _means(rows: DataFrame, key: str, centres: DataFrame, n_axes: int) -> DataFrame:
+    A row has two ``lots``. The first deals it to a share, and the second picks each share's seed.
+    """
+    order = np.argsort(lots[:, 1], kind="stable")
+    shares = lots[order, 0] % math.ceil(len(vectors) / cell_size)
+    centres = unit_rows(vectors[order[np.unique(shares, return_index=True)[1]]])
+    for _ in range(_LLOYD_STEPS):
+        centres = unit_rows(_sums(vectors, _members(vectors, centres)[1]))
+    ids, members = _members(vectors, centres)
+    return Cells(ids, centres[ids], np.array([*map(len, members)])), members
+
+
+def _fetched(cells: DataFrame) -> Cells:
+    table = cells.toDF("id", "centre", "size").toArrow().sort_by("id")
+    centres = unit_rows(to_matrix(table["centre"]))
+    return Cells(table["id"].to_numpy(), centres, table["size"].to_numpy())
+
+
+def _means(rows: DataFrame, cells: Cells) -> Cells:
     """One step of Lloyd's algorithm. Only the direction of a centre counts, so sums will do."""
-    members = _route(rows, key, centres, margin=-1, least=0).groupBy("parent", "cell")
-    return members.agg(F.count("*").alias("size"), vector_sum("vector", n_axes).alias("centre"))
-
-
-def _route(rows: DataFrame, key: str, centres: DataFrame, margin: float, least: int) -> DataFrame:
-    def route(own: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by("child")
-        sources, chosen = _choose(to_matrix(own["vector"]), offered, margin, least)
-        routed = own.select([key, "vector", "cell"]).rename_columns({"cell": "parent"})
-        return routed.take(sources).append_column("cell", offered["child"].take(chosen))
-
-    schema = rows.select(key, "vector").schema.add("parent", "long").add("cell", "long")
-    return _with_centres(rows, key, centres).applyInArrow(route, schema)
-
-
-def _choose(
-    vectors: np.ndarray, offered: pa.Table, margin: float, least: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a vector and a centre. A negative margin gives each vector just its nearest."""
-    if not offered.num_rows:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    centres, pairs = unit_rows(to_matrix(offered["centre"])), []
-    for first in range(0, len(vectors), _ROWS_AT_ONCE):
-        cosines = vectors[first : first + _ROWS_AT_ONCE] @ centres.T
-        nearest, best = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True)
-        chosen = nearest[:, None] == np.arange(len(centres))
-        if margin >= 0:
-            reach = margin * _distance(best) * _distance(centres[nearest] @ centres.T)
-            order = np.argsort(-cosines, axis=1)[:, :least]
-            sizes = offered["size"].to_numpy()[order]
-            np.put_along_axis(chosen, order, sizes.cumsum(axis=1) - sizes < least, axis=1)
-            chosen |= best - cosines <= reach
-        pairs.append(np.stack(np.nonzero(chosen)) + [[first], [0]])
-    return tuple(np.concatenate(pairs, axis=1))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = to_matrix(batch["vector"])
+            filled, members = _members(vectors, cells.centres)
+            columns = [cells.ids[filled], to_lists(_sums(vectors, members)), [*map(len, members)]]
+            yield pa.record_batch(columns, names=["cell", "vector", "size"])
+
+    sums = rows.select("vector").mapInArrow(add_up, "cell long, vector array<double>, size long")
+    n_axes = cells.centres.shape[1]
+    return _fetched(sums.groupBy("cell").agg(vector_sum("vector", n_axes), F.sum("size")))
+
+
+def _members(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The centres that are nearest to some vector, and for each the rows of these vectors."""
+    nearest = _nearest(vectors, centres)
+    filled, sizes = np.unique(nearest, return_counts=True)
+    return filled, np.split(np.argsort(nearest, kind="stable"), sizes.cumsum()[:-1])
+
+
+def _sums(vectors: np.ndarray, members: list[np.ndarray]) -> np.ndarray:
+    return np.stack([vectors[rows].sum(axis=0, dtype=np.float64) for rows in members])
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([(block @ centres.T).argmax(axis=1) for block in _blocks(vectors)])
+
+
+def _blocks(matrix: np.ndarray) -> list[np.ndarray]:
+    return np.split(matrix, range(_ROWS_AT_ONCE, len(matrix), _ROWS_AT_ONCE))
 
 
 def _distance(cosines: np.ndarray) -> np.ndarray:

@@ -6,15 +6,18 @@ table of pairs ever exists and neither side is broadcast.
 """
 
 import functools
+import itertools
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clipmood.functions.arrays import to_matrix
-from clipmood.operators.cells import build_index
-from clipmood.operators.joins import salted_join
+from clipmood.operators.cells import Cells, first_level, second_level
 from clipmood.operators.ranking import top_per_group
 from clipmood.sources.scratch import checkpoint
 from clipmood.threads import concurrently
@@ -22,8 +25,17 @@ from clipmood.threads import concurrently
 QUERIES_PER_TILE = 4096
 CANDIDATES_PER_TILE = 8192
 CANDIDATES_PER_CELL = 128
+# A task of the indexed search holds only its candidates. The queries stream past them.
+QUERIES_PER_INDEXED_TILE = 262_144
+CANDIDATES_PER_INDEXED_TILE = 65_536
+# Among more small cells than this, a fixed margin misses too much, so a task measures its recall.
+MAX_UNMEASURED_CELLS = 32
+RECALL_WITHIN_TILE = 0.98
 
 _QUERIES_AT_ONCE = 128
+_PROBES_PER_BATCH = 128
+_MARGIN_STEP = 0.02
+_SCORES_AT_ONCE = 2**18
 
 
 def nearest(
@@ -31,18 +43,20 @@ def nearest(
 ) -> DataFrame:
     """Each query's ``count`` best matches as ``query, candidate, similarity, place``, by an index.
 
-    A query searches only the cells near it; see ``CellIndex.visits`` for the ``margin``. The
-    default finds over 95% of the true neighbours among text vectors, and a larger one more.
-    Returned similarities are exact.
+    A query searches only the cells near it; see ``Cells.visits`` for the ``margin``, which is
+    widened inside large cells as far as their measured recall asks. Returned similarities are
+    exact. Vectors are shuffled once, to the cells of the first level.
     """
     (queries, _), (candidates, n_candidates) = _stored(queries, candidates)
-    index = build_index(candidates, "candidate", n_candidates, CANDIDATES_PER_CELL)
-    visits = index.visits(queries, "query", margin, count)
-    filled = index.levels[-1].select("cell", F.col("size").alias("n_candidates"))
-    sizes = visits.groupBy("cell").agg(F.count("*").alias("n_queries")).join(filled, "cell")
-    sizes = checkpoint(sizes)
-    sides = (salted_join(side, sizes, "cell") for side in (visits, index.filed))
-    return _search_tiles(*sides, count)
+    schema = _match_schema(queries, candidates)
+    if not n_candidates:
+        return _ranked(queries.sparkSession.createDataFrame([], schema), count)
+    cells = first_level(candidates, "candidate", n_candidates, CANDIDATES_PER_CELL)
+    visits = queries.withColumn("cell", cells.visited_by("vector", margin, count))
+    filed = candidates.withColumn("cell", cells.nearest_to("vector"))
+    tiles = _indexed_tiles(visits.withColumn("cell", F.explode("cell")), filed, cells)
+    matches = tiles.mapInArrow(lambda tile: _search_by_cells(tile, count, margin), schema)
+    return _ranked(matches, count)
 
 
 def exactly_nearest(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
@@ -68,6 +82,129 @@ def _stored(*tables: DataFrame) -> tuple[tuple[DataFrame, int], ...]:
     return concurrently(tables[0].sparkSession, *actions)
 
 
+def _match_schema(queries: DataFrame, candidates: DataFrame) -> StructType:
+    keys = [queries.schema["query"], candidates.schema["candidate"]]
+    return StructType(keys).add("similarity", "double")
+
+
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
+    return top_per_group(matches, ["query"], [F.desc("similarity"), "candidate"], count)
+
+
+def _indexed_tiles(visits: DataFrame, filed: DataFrame, cells: Cells) -> DataFrame:
+    """A partition per tile, candidates first. A cell is one tile, or a grid if it is crowded."""
+    n_visits, grids, n_tiles = dict(visits.groupBy("cell").count().collect()), [], 0
+    for cell, size in zip(cells.ids.tolist(), cells.sizes.tolist(), strict=True):
+        n_rows = math.ceil(n_visits.get(cell, 1) / QUERIES_PER_INDEXED_TILE)
+        n_columns = math.ceil(size / CANDIDATES_PER_INDEXED_TILE)
+        grids.append({"cell": cell, "first": n_tiles, "n_rows": n_rows, "n_columns": n_columns})
+        n_tiles += n_rows * n_columns
+    grids = F.broadcast(visits.sparkSession.createDataFrame(pa.Table.from_pylist(grids)))
+
+    def placed(side: DataFrame, key: str, dealt: str, copied: str) -> DataFrame:
+        return (
+            side.select(key, "vector", "cell", F.lit(key == "query").alias("is_query"))
+            .join(grids, "cell")
+            .withColumn(dealt, F.pmod(F.xxhash64(key), f"n_{dealt}s"))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(f"n_{copied}s") - 1)))
+            .withColumn("tile", F.expr("int(first + row * n_columns + column)"))
+        )
+
+    lots = F.array(F.xxhash64("candidate", "cell"), F.xxhash64("candidate"))
+    return (
+        placed(filed, "candidate", "column", "row")
+        .withColumn("lots", lots)
+        .unionByName(placed(visits, "query", "row", "column"), allowMissingColumns=True)
+        .select("tile", "is_query", "query", "candidate", "vector", "lots")
+        .repartitionById(n_tiles, "tile")
+        .sortWithinPartitions("is_query", "candidate", "query")
+    )
+
+
+def _search_by_cells(
+    tile: Iterator[pa.RecordBatch], count: int, margin: float
+) -> Iterator[pa.RecordBatch]:
+    """Divide a tile's candidates into cells, and search these for each batch of its queries."""
+    held, first_queries = [], None
+    for batch in tile:
+        n_candidates = batch["is_query"].false_count
+        held.append(batch.slice(0, n_candidates))
+        if n_candidates < batch.num_rows:
+            first_queries = batch.slice(n_candidates)
+            break
+    if first_queries is None or not held[0].num_rows:
+        return
+    keys = pa.concat_arrays([batch["candidate"] for batch in held])
+    vectors = to_matrix(pa.chunked_array([batch["vector"] for batch in held]))
+    lots = to_matrix(pa.chunked_array([batch["lots"] for batch in held]))
+    held.clear()
+    cells, members = second_level(vectors, lots, CANDIDATES_PER_CELL)
+
+    for batch in itertools.chain([first_queries], tile):
+        queries = to_matrix(batch["vector"])
+        visits = _measured_visits(queries, vectors, cells, members, margin, count)
+        found, similarities = _best_in_cells(queries, visits, vectors, members, count)
+        is_found = found >= 0
+        asking = batch["query"].take(np.nonzero(is_found)[0])
+        columns = [asking, keys.take(found[is_found]), similarities[is_found]]
+        yield pa.record_batch(columns, names=["query", "candidate", "similarity"])
+
+
+def _measured_visits(
+    queries: np.ndarray,
+    vectors: np.ndarray,
+    cells: Cells,
+    members: list[np.ndarray],
+    margin: float,
+    count: int,
+) -> np.ndarray:
+    """The visits at the least margin by which some probing queries find their true neighbours.
+
+    The probes are compared with all vectors. If no margin is enough, every cell is visited.
+    """
+    if len(members) <= MAX_UNMEASURED_CELLS:
+        return cells.visits(queries, margin, count)
+    cell_of_row = np.empty(len(vectors), np.int64)
+    cell_of_row[np.concatenate(members)] = np.arange(len(members)).repeat(cells.sizes)
+    probes = queries[:: math.ceil(len(queries) / _PROBES_PER_BATCH)]
+    step, n_best = max(1, _SCORES_AT_ONCE // len(vectors)), min(count, len(vectors))
+    blocks = np.split(probes, range(step, len(probes), step))
+    true = np.concatenate([_largest(block @ vectors.T, n_best)[0] for block in blocks])
+    needed = cell_of_row[true].reshape(len(probes), n_best)
+    for wider in np.arange(margin, 1, _MARGIN_STEP):
+        is_found = np.take_along_axis(cells.visits(probes, wider, count), needed, axis=1)
+        if is_found.mean() >= RECALL_WITHIN_TILE:
+            return cells.visits(queries, wider, count)
+    return np.ones((len(queries), len(members)), bool)
+
+
+def _best_in_cells(
+    queries: np.ndarray,
+    visits: np.ndarray,
+    vectors: np.ndarray,
+    members: list[np.ndarray],
+    count: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and cosines of each query's best vectors in the cells it visits; -1 fills a lack."""
+    found, best = np.full((len(queries), count), -1), np.full((len(queries), count), -np.inf)
+    for rows, is_visiting in zip(members, visits.T, strict=True):
+        matrix, visitors = vectors[rows].T, np.flatnonzero(is_visiting)
+        step = max(1, _SCORES_AT_ONCE // len(rows))
+        for some in np.split(visitors, range(step, len(visitors), step)):
+            scores = queries[some] @ matrix
+            is_gain = scores.max(axis=1) >= best[some, -1]
+            if not is_gain.any():
+                continue
+            some = some[is_gain]
+            columns, values = _largest(scores[is_gain], min(count, len(rows)))
+            rivals = np.hstack([found[some], rows[columns].reshape(len(some), -1)])
+            values = np.hstack([best[some], values.reshape(len(some), -1)])
+            order = np.lexsort((rivals, -values))[:, :count]
+            found[some] = np.take_along_axis(rivals, order, axis=1)
+            best[some] = np.take_along_axis(values, order, axis=1)
+    return found, best
+
+
 def _search_tiles(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """Search within each ``cell``, as a grid of tiles that grows with the size of its two sides."""
     n_rows = F.ceil(F.col("n_queries") / QUERIES_PER_TILE)
@@ -86,13 +223,13 @@ def _search_tiles(queries: DataFrame, candidates: DataFrame, count: int) -> Data
         F.explode(F.sequence(F.lit(0), n_rows - 1)).alias("row"),
         F.pmod(F.xxhash64("candidate"), n_columns).alias("column"),
     )
-    schema = queries.select("query").schema.add(candidates.schema["candidate"])
+    schema = _match_schema(queries, candidates)
     matches = (
         tiled_queries.groupBy("query_cell", "row", "column")
         .cogroup(tiled_candidates.groupBy("cell", "row", "column"))
-        .applyInArrow(lambda a, b: _best_in_tile(a, b, count), schema.add("similarity", "double"))
+        .applyInArrow(lambda a, b: _best_in_tile(a, b, count), schema)
     )
-    return top_per_group(matches, ["query"], [F.desc("similarity"), "candidate"], count)
+    return _ranked(matches, count)
 
 
 def _blocks(matrix: np.ndarray) -> list[np.ndarray]:

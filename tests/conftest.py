@@ -41,6 +41,19 @@ def new_scratch_files(spark):
     return lambda: listed() - before
 
 
+@pytest.fixture
+def shuffled(spark):
+    """A function that gives the bytes which the test has written to shuffles so far."""
+
+    def total() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    return lambda: total() - before
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at several scales."""

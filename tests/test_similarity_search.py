@@ -1,12 +1,15 @@
 """Nearest neighbours and clusters against searches over all pairs."""
 
+import functools
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from clipmood.functions.arrays import unit_rows
 from clipmood.inputs import Inputs
 from clipmood.operators import neighbours
+from clipmood.operators.cells import second_level
 from clipmood.operators.clustering import k_means
 from clipmood.plans.objects import topic_profiles
 from clipmood.plans.summaries import both_sides
@@ -56,6 +59,39 @@ def test_the_indexed_search_reaches_its_recall(spark, small_tiles):
     assert np.mean(found.similarity >= fifth_best - 1e-9) >= 0.93
 
 
+def test_the_indexed_search_holds_across_the_tiles_of_crowded_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERIES_PER_INDEXED_TILE", 100)
+    monkeypatch.setattr(neighbours, "CANDIDATES_PER_INDEXED_TILE", 200)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "32")
+    queries, candidates = _points(150, 1), _points(500, 2)
+    everywhere = functools.partial(neighbours.nearest, margin=100)
+    found = _search(session, queries, candidates, everywhere)
+    assert found.candidate.tolist() == np.argsort(-queries @ candidates.T)[:, :5].ravel().tolist()
+
+
+def test_a_query_is_not_shuffled_for_every_small_cell_that_it_visits(spark, shuffled):
+    # Without clusters, a query visits most of the 64 small cells, which lie in 8 large ones.
+    points = unit_rows(np.random.default_rng(0).normal(size=(12_000, 64)))
+    queries, candidates = points[:4000], points[4000:]
+    assert len(_search(spark, queries, candidates, neighbours.nearest)) == 5 * len(queries)
+    assert shuffled() < 1.5 * (8 * queries.nbytes + candidates.nbytes)
+
+
+def test_too_narrow_a_margin_is_widened_inside_a_large_cell():
+    random = np.random.default_rng(0)
+    queries, vectors = (unit_rows(random.normal(size=(n, 64))) for n in (1000, 10_000))
+    cells, members = second_level(vectors, random.integers(0, 2**62, (10_000, 2)), 128)
+    fifth_best = np.sort(queries @ vectors.T)[:, [-5]]
+
+    def recall(visits: np.ndarray) -> float:
+        _, best = neighbours._best_in_cells(queries, visits, vectors, members, 5)
+        return np.mean(best >= fifth_best - 1e-9)
+
+    assert recall(cells.visits(queries, 0.05, 5)) < 0.9
+    assert recall(neighbours._measured_visits(queries, vectors, cells, members, 0.05, 5)) > 0.96
+
+
 def test_the_index_copes_with_fewer_distinct_points_than_cells(spark):
     distinct = _points(3, 1)
     found = _search(spark, distinct, distinct.repeat(700, axis=0), neighbours.nearest)
