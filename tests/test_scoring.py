@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkContext
@@ -154,6 +155,19 @@ def test_workers_get_only_the_common_words_of_a_large_vocabulary(spark, monkeypa
     assert [row.similarity for row in compared] == [1, 1, 1, None, 1]
 
 
+def test_a_lookup_works_on_few_bytes_at_a_time(inputs):
+    def bytes_at_hand(entries, texts):
+        return pa.array([texts.get_total_buffer_size()] * len(texts))
+
+    table = lookup.WordTable(inputs.table("word_vectors"), F.array)
+    texts = inputs.spark.range(4000, numPartitions=1)
+    texts = texts.withColumn("clean", F.expr("repeat('good ', 1000) || id"))
+    sizes = table.apply(texts, bytes_at_hand, "bigint", {"n_bytes": ["clean"]})
+    assert sizes.agg(F.max("n_bytes")).first()[0] <= 2**20
+    rows = inputs.word_vectors().with_unknown_tokens(texts, "clean").drop("clean").collect()
+    assert rows == [(n, [str(n)]) for n in range(4000)]
+
+
 def test_joined_lookups_hold_across_many_blocks(joining_inputs, monkeypatch):
     monkeypatch.setattr(lookup, "BLOCK_BYTES", 100)
     texts = _frame(joining_inputs.spark, TEXTS[:3] * 7).repartition(2)
