@@ -5,7 +5,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from clipmood.sources.schemas import Columns
 
@@ -28,12 +35,15 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a new folder of CSV files and return the table that they hold.
 
     Arrays are spelled as JSON. Everything reads back without loss, except that an empty text
-    becomes null.
+    becomes null. A table without texts is read back in splits, however large its files are.
     """
     arrays = {f.name: f.dataType for f in df.schema if isinstance(f.dataType, ArrayType)}
     spelled = df.withColumns({name: F.to_json(name) for name in arrays})
     spelled.write.options(**_WRITE_OPTIONS).csv(path)
-    stored = df.sparkSession.read.options(**_READ_OPTIONS).csv(path, schema=spelled.schema)
+    # Spark cannot split files whose records may span lines. In JSON, line breaks are escaped.
+    has_texts = any(isinstance(field.dataType, StringType) for field in df.schema)
+    reader = df.sparkSession.read.options(**_READ_OPTIONS)
+    stored = reader.csv(path, schema=spelled.schema, multiLine=has_texts)
     return stored.withColumns({name: F.from_json(name, kind) for name, kind in arrays.items()})
 
 

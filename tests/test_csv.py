@@ -36,6 +36,16 @@ def test_arrays_read_back_without_loss(spark, tmp_path):
     assert sorted(write_csv(df, str(tmp_path / "out")).collect()) == rows
 
 
+def test_one_file_of_vectors_is_read_back_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    rows = [([n / 7, -n / 3], ["a\r\nb"], n) for n in range(1000)]
+    df = session.createDataFrame(rows, "features array<double>, words array<string>, label int")
+    stored = write_csv(df.coalesce(1), str(tmp_path / "out"))
+    assert sorted(stored.collect()) == rows
+    assert stored.rdd.getNumPartitions() >= 5
+
+
 def test_an_export_is_loaded_with_its_types_in_any_time_zone(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
