@@ -3,6 +3,7 @@ import json
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext, TaskContext
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from clipmood.training import examples, word_vectors
 from clipmood.training.descent import Coordinates, Descent, Steps, random_network
 from clipmood.training.word_vectors import SkipGram, plan_waves, train_word_vectors
 from tests import by_hand
+from tests.memory import peak_bytes
 
 CORPUS = by_hand.corpus()
 TEST_ROWS = [row for row in CORPUS if row["is_test"]]
@@ -73,6 +75,17 @@ def test_no_shard_outgrows_its_bound(n_tokens):
         assert (end - wave.start) * n_tokens / wave.n_shards < word_vectors.MAX_SHARD_TOKENS + 1
 
 
+def test_a_shard_needs_few_bytes_for_each_further_token():
+    text = " ".join(f"word{n}" for n in range(50))
+    known = pa.table({"word": pa.array([], pa.string()), "state": pa.array([], pa.binary())})
+
+    def needed(n_texts: int) -> int:
+        texts = pa.table({"clean": [text] * n_texts, "lot": range(n_texts)})
+        return peak_bytes(lambda: word_vectors._train_shard(texts, known, SkipGram(2, 1)))
+
+    assert needed(20_000) - needed(4000) < 6 * 50 * 16_000
+
+
 def test_words_used_alike_lie_close_in_any_layout(spark, monkeypatch):
     draws = np.random.default_rng(0).integers(0, 20, (16_000, 9))
     rows = [(n, " ".join(f"{n % 10}-{word}" for word in words)) for n, words in enumerate(draws)]
