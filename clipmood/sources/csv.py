@@ -25,7 +25,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
-_WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_WRITE_OPTIONS = {
+    **_DIALECT,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # One task reads the whole of a multi-line file, so files must not grow with the table.
+    "maxRecordsPerFile": 50_000,
+}
 
 # Headers of scraper exports that differ from our column names by more than camel case.
 _HEADER_ALIASES = {"object": "object_text"}

@@ -62,6 +62,14 @@ def test_an_export_is_loaded_with_its_types_in_any_time_zone(spark, tmp_path):
     assert (report["schema"], report["n_rows"]) == (dict(source.dtypes), 502)
 
 
+def test_a_large_partition_of_texts_is_loaded_by_several_tasks(spark, tmp_path):
+    source = spark.range(120_000, numPartitions=1).selectExpr("int(id)", "'a\\n' || id AS text")
+    write_csv(source, str(tmp_path / "export"))
+    assert len(list(tmp_path.glob("export/*.csv"))) == 3
+    table = ingest_csv(spark, str(tmp_path / "export"), str(tmp_path / "loaded"))
+    assert table.sort("id").toArrow().to_pydict() == source.toArrow().to_pydict()
+
+
 def test_a_scraper_export_is_read_by_its_headers(spark, tmp_path):
     path = tmp_path / "videos.csv"
     path.write_text('object,playCount,authorMeta.name\n"a ""b""\nc",12.0,x\nd,,y\n')
