@@ -26,7 +26,7 @@ from clipmood.plans.evaluation import held_out_figures, tally
 from clipmood.sources import files
 from clipmood.sources.models import load_networks, save_network, unused_saved_name
 from clipmood.sources.scratch import checkpoint, store
-from clipmood.sources.tables import write_table
+from clipmood.sources.tables import write_sides, write_table
 from clipmood.threads import concurrently
 from clipmood.training import spark_ml
 from clipmood.training.networks import MAX_PASSES, STANDARD_LAYERS, fit_networks
@@ -78,7 +78,7 @@ def train_models(
 
     vectors, labels = concurrently(spark, learn_vectors, lambda: store_label_index(rows, output))
     dataset = nulls.watch("vector_dataset", vector_dataset(rows, labels, vectors))
-    dataset = write_table(dataset, f"{output}/vector_dataset.parquet", partition_by="side")
+    dataset = write_sides(dataset, f"{output}/vector_dataset.parquet")
     # The label numbers depend on the test rows too, so training does not get to see them.
     training = dataset.where("side = 'train'").select("features", "category", "row_key")
 

@@ -14,6 +14,7 @@ from clipmood.jobs import end_to_end, refine, train
 from clipmood.jobs.evaluate import evaluate_dataset
 from clipmood.plans.corpus import SOURCES
 from clipmood.queries import training as queries
+from clipmood.sources.tables import write_sides
 from clipmood.training import examples, word_vectors
 from clipmood.training.descent import Coordinates, Descent, Steps, random_network
 from clipmood.training.word_vectors import SkipGram, plan_waves, train_word_vectors
@@ -101,6 +102,30 @@ def test_words_used_alike_lie_close_in_any_layout(spark, monkeypatch):
     assert [table[at].word[0] for at in closest] == [row.word[0] for row in table]
 
 
+def test_large_waves_learn_the_same_with_less_shuffling(spark, shuffled, monkeypatch):
+    draws = np.random.default_rng(0).integers(0, 500, (2000, 20))
+    rows = [(n, " ".join([*map(str, words), f"rare{n // 2}"])) for n, words in enumerate(draws)]
+    texts = spark.createDataFrame(rows, "id int, clean string")
+    waves = [word_vectors.Wave(0.0, 1), word_vectors.Wave(0.7, 12)]
+    monkeypatch.setattr(word_vectors, "plan_waves", lambda n_tokens: waves)
+    monkeypatch.setattr(word_vectors, "COMMON_WORDS", 500)
+
+    table, n_bytes = sorted(train_word_vectors(texts).collect()), shuffled()
+    monkeypatch.setattr(word_vectors, "MAX_JOINED_SHARDS", 12)
+    assert table == sorted(train_word_vectors(texts).collect())
+    assert len(table) == 1500 and n_bytes < 0.7 * (shuffled() - n_bytes)
+
+
+def test_text_vectors_are_written_by_side_without_a_sort(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "if(id % 2 = 0, 'train', 'test') AS side")
+    stored = write_sides(rows, str(tmp_path / "sides"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelation" in plan and "Sort" not in plan
+    assert sorted(stored.collect()) == rows.collect()
+
+
 def test_train_word_vectors_keeps_every_word(spark, made_up_dir):
     rows = queries.train_word_vectors(spark, made_up_dir).collect()
     counts = Counter(token for row in CORPUS for token in row["clean"].split())
